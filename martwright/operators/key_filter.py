@@ -1,0 +1,38 @@
+"""Picking the rows of a few keys out of a large table without shuffling the table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from martwright.operators.joins import having_keys
+from martwright.operators.sizing import is_small
+
+# The Bloom filter has at most this many 64-bit words, however many keys there are. It lets
+# through about 1% of foreign rows for ten million keys and 15% for thirty million.
+_FILTER_WORDS = 1 << 21
+
+
+def rows_of_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Exactly the rows whose key occurs in `keys`, which may be read twice.
+
+    Small keys are broadcast. Otherwise a Bloom filter of bounded size is, and only the rows
+    that pass it are shuffled for the exact test.
+    """
+    keys = keys.select(*key)
+    if is_small(keys):
+        return having_keys(rows, F.broadcast(keys), key)
+    word, bits = _word_and_bits(key)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return having_keys(rows.join(F.broadcast(words), passes, "left_semi"), keys.distinct(), key)
+
+
+def _word_and_bits(key: Sequence[str]) -> tuple[Column, Column]:
+    """The word that a key falls into and its three bits there, from separate parts of one hash."""
+    hashed = F.xxhash64(*key)
+    bits = F.lit(0).cast("bigint")
+    for offset in (32, 40, 48):
+        position = F.shiftrightunsigned(hashed, offset).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), position))
+    return hashed.bitwiseAND(_FILTER_WORDS - 1), bits
