@@ -43,9 +43,8 @@ def session_anomalies(
     days = F.col("history_days")
     distance = days * sessions - F.col("sum")
     variance = days * F.col("squares") - F.col("sum") * F.col("sum")
-    return history.where(
-        (days >= min_history_days) & (variance > 0) & (distance * distance > deviations**2 * variance)
-    ).select(
+    is_far = distance * distance > deviations**2 * variance
+    return history.where((days >= min_history_days) & (variance > 0) & is_far).select(
         "store_name",
         "source_medium",
         "date",

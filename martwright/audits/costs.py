@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.money import COUNT, FINE_MONEY, total
-from martwright.plans.channel_days import CHANNEL_DAY_KEY, channel_entries
+from martwright.plans.channel_days import (
+    CHANNEL_DAY_KEY,
+    COST,
+    FEE,
+    ORDER,
+    SESSIONS,
+    channel_entries,
+)
 from martwright.plans.channels import channel_label
 from martwright.plans.costs import all_channel_costs, booking_month
 from martwright.settings import RUN_DATE
@@ -41,19 +48,21 @@ def cost_fanout_audit(spark: SparkSession, source: Source, run_date: date = RUN_
 
     The reported figures follow from row counts; the multiplied rows are never built.
     """
-    cost_rows, session_rows = F.col("cost_rows"), F.col("session_rows")
+    kind, cost_rows, session_rows = F.col("kind"), F.col("cost_rows"), F.col("session_rows")
+    # All coupon fees of a day are billed as one cost row.
+    billed = F.count_if(kind == COST) + F.bool_or(kind == FEE).cast("int")
     return (
         channel_entries(spark, source, run_date)
         .groupBy(*CHANNEL_DAY_KEY)
         .agg(
-            F.count("*").alias("entries"),
-            F.count_if(F.col("kind") == "cost").alias("cost_rows"),
-            F.count_if(F.col("kind") == "sessions").alias("session_rows"),
+            F.bool_or(kind.isin(ORDER, SESSIONS)).alias("has_traffic"),
+            billed.alias("cost_rows"),
+            F.count_if(kind == SESSIONS).alias("session_rows"),
             total("cost", FINE_MONEY).alias("true_cost"),
             total("orders", COUNT).alias("true_orders"),
             total("sessions", COUNT).alias("true_sessions"),
         )
-        .where((cost_rows > 0) & (cost_rows < F.col("entries")))
+        .where(F.col("has_traffic") & (cost_rows > 0))
         .where((cost_rows > 1) | (session_rows > 1))
         .select(
             *CHANNEL_DAY_KEY,

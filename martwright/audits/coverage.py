@@ -1,11 +1,12 @@
-"""How well the hand-kept tables (store mappings, rules, calendar) cover the data."""
+"""How well the hand-kept tables of store mappings and rules cover the data."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.money import COUNT, or_zero, ratio, total
-from martwright.functions.orders import is_lost, storefront
+from martwright.functions.money import or_zero, ratio, total
+from martwright.functions.orders import is_lost, revenue, storefront
 from martwright.plans.channels import channel_label, order_source_detail, rule_list, rule_rows
+from martwright.plans.orders import kept_orders
 from martwright.plans.stores import view_projects, with_store_group, with_store_view
 from martwright.sources import Source, open_sources
 
@@ -45,6 +46,29 @@ def store_mapping_coverage(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def store_name_suggestions(spark: SparkSession, source: Source) -> DataFrame:
+    """Unlisted storefronts with the orders and revenue at stake, and the name probably meant.
+
+    That is the listed name that differs only in case and white space; null if there is none.
+    """
+    sources = open_sources(spark, source)
+    spelling = F.lower(F.regexp_replace("store_name", r"[\s\u00A0]", "")).alias("spelling")
+    listed = sources.lookup("store_groups")
+    meant = listed.groupBy(spelling).agg(
+        F.min("store_name").alias("suggested_name"),
+        F.min_by("store_group_nm", "store_name").alias("suggested_group"),
+    )
+    return (
+        kept_orders(sources)
+        .groupBy(storefront().alias("store_name"))
+        .agg(F.count("*").alias("orders"), total(revenue()).alias("revenue"))
+        .join(listed, "store_name", "left_anti")
+        .select("*", spelling)
+        .join(meant, "spelling", "left")
+        .drop("spelling")
+    )
+
+
 def source_rule_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """The traffic that each channel rule matches and wins, which exposes dead rules."""
     sources = open_sources(spark, source)

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.conform import stack
+from martwright.operators.unions import stack
 from martwright.operators.versions import VERSION_ORDER
 from martwright.plans.lines import is_return, is_shipment, stored_lines
 from martwright.plans.orders import join_orders, large_orders
 from martwright.sources import ITEM_KEY, ITEM_ORDER_KEY, ORDER_KEY, Source, open_sources
+from martwright.storage import materialize
 
 
 def mart_key_collisions(spark: SparkSession, source: Source) -> DataFrame:
@@ -42,7 +43,7 @@ def orphan_records(spark: SparkSession, source: Source) -> DataFrame:
     sources = open_sources(spark, source)
     stored_rows = F.count("*").alias("stored_rows")
     current = F.max_by(F.struct("order_id", "is_last_edition"), F.struct(*VERSION_ORDER))
-    items = (
+    items = materialize(
         sources.stored("order_items")
         .groupBy(*ITEM_KEY)
         .agg(stored_rows, current.alias("current"))

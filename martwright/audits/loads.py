@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.money import COUNT, total
-from martwright.operators.conform import stack
+from martwright.functions.money import COUNT, MONEY, or_zero, ratio, total
 from martwright.operators.running import max_before, running_per_key
-from martwright.operators.skew import find_hot_keys
+from martwright.operators.skew import find_hot_keys, gather_unless_hot
+from martwright.operators.unions import stack
+from martwright.operators.versions import latest_version
 from martwright.sources import TABLES, Source, open_sources
 
 
@@ -17,10 +18,15 @@ def load_statistics(rows: DataFrame, key: list[str]) -> DataFrame:
     if only the load number decides which of its rows is current.
     """
     version_at, newest_before = F.col("version_at"), F.col("newest_before")
-    loads = rows.groupBy(*key, "row_id", "version_at").agg(F.count("*").alias("copies"))
+    hot_keys = find_hot_keys(rows, key)
+    loads = (
+        gather_unless_hot(rows, key, hot_keys)
+        .groupBy(*key, "row_id", "version_at")
+        .agg(F.count("*").alias("copies"))
+    )
     seen = {"newest_before": max_before(version_at)}
     records = (
-        running_per_key(loads, key, ["row_id"], seen, find_hot_keys(rows, key))
+        running_per_key(loads, key, ["row_id"], seen, hot_keys)
         .groupBy(*key)
         .agg(
             F.sum("copies").alias("stored"),
@@ -74,3 +80,43 @@ def feed_gaps(spark: SparkSession, source: Source) -> DataFrame:
         F.date_sub("date", 1).alias("gap_to"),
         (F.datediff("date", previous) - 1).alias("days"),
     ).where(F.col("days") > 0)
+
+
+def feed_settling(spark: SparkSession, source: Source) -> DataFrame:
+    """How many days the sessions and the platform costs of a day take to reach their final value.
+
+    `restated` is what the versions made `days_after` their day changed in the feed's total, and
+    `completeness` the part of the final total that was known by then. It tells how many recent
+    days a dashboard should mark as provisional.
+    """
+    sources = open_sources(spark, source)
+
+    def restatements(name: str, figure: str) -> DataFrame:
+        key = TABLES[name].key
+        aged = sources.stored(name).withColumns(
+            {
+                "days_after": F.datediff(F.to_date("version_at"), "date"),
+                "figure": or_zero(figure).cast(MONEY),
+            }
+        )
+        # A record has one row per day of its age in this window.
+        before = F.lag("figure").over(Window.partitionBy(*key).orderBy("days_after"))
+        return latest_version(aged, [*key, "days_after"]).select(
+            F.lit(name).alias("table_name"),
+            "days_after",
+            before.isNull().alias("is_first"),
+            (F.col("figure") - or_zero(before)).alias("change"),
+        )
+
+    feed = Window.partitionBy("table_name")
+    known = F.sum("restated").over(feed.orderBy("days_after"))
+    return (
+        stack(restatements("web_sessions", "sessions"), restatements("ad_costs", "cost"))
+        .groupBy("table_name", "days_after")
+        .agg(
+            F.count_if("is_first").alias("new_records"),
+            F.count_if(~F.col("is_first") & (F.col("change") != 0)).alias("changed_records"),
+            total("change").alias("restated"),
+        )
+        .withColumn("completeness", ratio(known, F.sum("restated").over(feed)))
+    )

@@ -1,33 +1,20 @@
 -- uses: order_item_mart, previous_order_item_mart
-WITH both_marts AS (
-    FROM order_item_mart UNION ALL FROM previous_order_item_mart
-), as_text AS (
-    SELECT project, order_item_id, shipment_item_id,
-           coalesce('=' || COLUMNS(
-               * EXCLUDE (project, order_item_id, shipment_item_id, updated_at))::VARCHAR, 'null') AS "\0"
-    FROM both_marts
-), cells AS (
-    UNPIVOT as_text ON COLUMNS(* EXCLUDE (project, order_item_id, shipment_item_id))
-    INTO NAME column_name VALUE cell
-), differing AS (
-    SELECT project, order_item_id, shipment_item_id, column_name
-    FROM cells
-    GROUP BY ALL
-    HAVING min(cell) <> max(cell)
-), changed AS (
-    SELECT project, order_item_id, shipment_item_id,
-           string_agg(column_name, ',' ORDER BY column_name) AS changed_columns
-    FROM differing
-    GROUP BY ALL
-), effects AS (
-    SELECT project, order_item_id, shipment_item_id, sum(sign) AS rows_gained,
-           sum(sign * grand_total)::DECIMAL(18, 2) AS grand_total_delta,
-           sum(sign * margin_rub)::DECIMAL(18, 2) AS margin_delta
-    FROM (SELECT *, if(updated_at = DATE '2022-03-22', 1, -1) AS sign FROM both_marts)
-    GROUP BY ALL
+WITH new_rows AS (
+    SELECT project, order_item_id, shipment_item_id, grand_total, margin_rub, to_json(m) AS cells
+    FROM (SELECT * EXCLUDE (updated_at) FROM order_item_mart) m
+), old_rows AS (
+    SELECT project, order_item_id, shipment_item_id, grand_total, margin_rub, to_json(m) AS cells
+    FROM (SELECT * EXCLUDE (updated_at) FROM previous_order_item_mart) m
 )
 SELECT project, order_item_id, shipment_item_id,
-       CASE rows_gained WHEN 1 THEN 'added' WHEN -1 THEN 'removed' ELSE 'changed' END AS change,
-       changed_columns, grand_total_delta, margin_delta
-FROM effects LEFT JOIN changed USING (project, order_item_id, shipment_item_id)
-WHERE rows_gained <> 0 OR changed_columns IS NOT NULL
+       CASE WHEN o.cells IS NULL THEN 'added'
+            WHEN n.cells IS NULL THEN 'removed'
+            ELSE 'changed' END AS change,
+       if(change = 'changed',
+          array_to_string(list_sort(
+              [name FOR name IN json_keys(n.cells) IF (n.cells -> name) <> (o.cells -> name)]), ','),
+          NULL) AS changed_columns,
+       (coalesce(n.grand_total, 0) - coalesce(o.grand_total, 0))::DECIMAL(18, 2) AS grand_total_delta,
+       (coalesce(n.margin_rub, 0) - coalesce(o.margin_rub, 0))::DECIMAL(18, 2) AS margin_delta
+FROM new_rows n FULL JOIN old_rows o USING (project, order_item_id, shipment_item_id)
+WHERE n.cells IS DISTINCT FROM o.cells

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from martwright.functions.money import MONEY, or_zero, total
 from martwright.functions.orders import is_lost
-from martwright.operators.conform import stack
 from martwright.operators.diff import row_changes
+from martwright.operators.unions import stack
 from martwright.plans.item_mart import mart_facts, mart_rows
 from martwright.plans.item_mart_changes import history_of, touched_items
 from martwright.plans.item_mart_schema import ROW_KEY

@@ -6,9 +6,10 @@ from martwright.audits.coverage import (
     source_attribution_crosswalk,
     source_rule_coverage,
     store_mapping_coverage,
+    store_name_suggestions,
 )
 from martwright.audits.integrity import mart_key_collisions, orphan_records
-from martwright.audits.loads import feed_gaps, source_load_audit
+from martwright.audits.loads import feed_gaps, feed_settling, source_load_audit
 from martwright.audits.reconciliation import (
     mart_refresh_changes,
     marts_revenue_reconciliation,
@@ -22,6 +23,7 @@ from martwright.jobs.refresh import (
     channel_day_mart_refresh,
     compact_web_sessions,
     order_item_mart_refresh,
+    traffic_cost_mart_refresh,
 )
 from martwright.jobs.upsert import order_item_mart_upsert
 from martwright.models.forecast import store_order_forecast
@@ -29,7 +31,9 @@ from martwright.models.marketing_mix import marketing_mix_model
 from martwright.models.recommendations import product_recommendations
 from martwright.models.risk import cancellation_risk_model, return_risk_model
 from martwright.models.segments import customer_segments
+from martwright.plans.calendar import missing_calendar_days
 from martwright.plans.channels import classify_channel, order_source_detail
+from martwright.plans.cost_allocation import source_cost_allocation
 from martwright.plans.costs import (
     all_channel_costs,
     coupon_partner_cost,
@@ -40,18 +44,25 @@ from martwright.plans.costs import (
 )
 from martwright.plans.item_economics import item_line_economics
 from martwright.plans.item_mart import order_item_mart
-from martwright.plans.lines import return_to_shipment_match, shipment_return_lines
+from martwright.plans.lines import (
+    return_fifo_allocation,
+    return_to_shipment_match,
+    shipment_return_lines,
+)
 from martwright.plans.order_history import order_status_history, orders_as_of_month_start
 from martwright.plans.orders import current_order_items, current_orders
 from martwright.plans.traffic import daily_orders, order_session_stack
 from martwright.plans.traffic_mart import traffic_cost_mart
 from martwright.reports.customers import customer_cohorts, customer_rfm_scores, first_touch_value
 from martwright.reports.fulfilment import (
+    order_status_flow,
     order_to_shipment_months,
     shipping_lead_time,
     unshipped_backlog,
 )
+from martwright.reports.loyalty import multi_touch_revenue, repeat_purchase_curve
 from martwright.reports.margin import (
+    margin_bridge,
     margin_rollup,
     order_margin_after_marketing,
     top_products_by_margin,
@@ -80,17 +91,19 @@ from martwright.streaming.item_mart import stream_order_item_mart
 from martwright.streaming.orders import stream_current_orders, stream_daily_orders
 from martwright.streaming.shipments import stream_item_shipments, stream_shipped_units
 
-QUERIES = {
-    query.__name__: query
-    for query in (
+QUERY_GROUPS = {
+    "Jobs": (
         order_item_mart_refresh,
         order_item_mart_upsert,
         order_item_mart_incremental,
+        traffic_cost_mart_refresh,
         channel_day_mart_refresh,
         store_access_export,
         compact_web_sessions,
         mart_type_violations,
-        traffic_cost_mart,
+    ),
+    "Order-item mart": (
+        order_item_mart,
         current_orders,
         current_order_items,
         orders_as_of_month_start,
@@ -98,6 +111,11 @@ QUERIES = {
         shipment_return_lines,
         item_line_economics,
         return_to_shipment_match,
+        return_fifo_allocation,
+        missing_calendar_days,
+    ),
+    "Traffic and cost mart": (
+        traffic_cost_mart,
         daily_orders,
         order_session_stack,
         classify_channel,
@@ -106,59 +124,75 @@ QUERIES = {
         daily_commission_cost,
         coupon_partner_cost,
         paid_click_cost,
-        all_channel_costs,
-        order_item_mart,
         platform_costs,
-        mart_refresh_changes,
-        store_mapping_coverage,
-        mart_key_collisions,
+        all_channel_costs,
+        source_cost_allocation,
+    ),
+    "Streams": (
+        stream_order_item_mart,
+        stream_current_orders,
+        stream_daily_orders,
+        stream_shipped_units,
+        stream_item_shipments,
+        stream_ad_spend,
+    ),
+    "Audits": (
+        source_load_audit,
+        feed_gaps,
+        feed_settling,
+        session_anomalies,
         orphan_records,
+        mart_key_collisions,
         shipped_units_reconciliation,
         order_total_reconciliation,
         marts_revenue_reconciliation,
-        source_load_audit,
+        mart_refresh_changes,
         unattached_costs,
         cost_fanout_audit,
+        commission_restatement,
+        store_mapping_coverage,
+        store_name_suggestions,
         source_rule_coverage,
         source_attribution_crosswalk,
-        feed_gaps,
-        commission_restatement,
-        session_anomalies,
-        order_margin_after_marketing,
+    ),
+    "Reports": (
         margin_rollup,
         top_products_by_margin,
+        margin_bridge,
+        order_margin_after_marketing,
         product_abc_classes,
         return_rate_by_manufacturer,
+        product_price_periods,
+        products_bought_together,
         unshipped_backlog,
         shipping_lead_time,
         order_to_shipment_months,
+        order_status_flow,
         promo_rule_usage,
-        product_price_periods,
-        products_bought_together,
+        coupon_effectiveness,
         channel_return_on_spend,
         weekly_source_conversion,
+        spend_response,
         rolling_store_revenue,
         customer_cohorts,
         first_touch_value,
         customer_rfm_scores,
-        coupon_effectiveness,
-        spend_response,
+        repeat_purchase_curve,
+        multi_touch_revenue,
         related_order_groups,
         source_switching_shares,
         approx_distinct_customers,
         approx_order_value_quantiles,
         approx_frequent_products,
-        stream_current_orders,
-        stream_daily_orders,
-        stream_shipped_units,
-        stream_ad_spend,
-        stream_item_shipments,
-        stream_order_item_mart,
+    ),
+    "Models": (
         return_risk_model,
         cancellation_risk_model,
         store_order_forecast,
         customer_segments,
         product_recommendations,
         marketing_mix_model,
-    )
+    ),
 }
+
+QUERIES = {query.__name__: query for group in QUERY_GROUPS.values() for query in group}

@@ -9,9 +9,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.conform import stack
 from martwright.plans.item_mart import mart_rows
-from martwright.plans.item_mart_changes import MART_TABLES, history_of, touched_items
+from martwright.plans.item_mart_changes import history_of, tagged_rows, touched_items
 from martwright.plans.item_mart_schema import MART_SORT, mart_schema, summary_columns
 from martwright.settings import PREVIOUS_RUN_DATE
 from martwright.sources import ITEM_KEY, Source, Sources, open_sources
@@ -31,11 +30,8 @@ class SourcePosition:
 
     @classmethod
     def at_end_of(cls, sources: Sources, until: date | None) -> SourcePosition:
-        loads = stack(
-            *(sources.stored(name).select(F.lit(name).alias("name"), "row_id") for name in MART_TABLES)
-        )
-        last_loads = dict(loads.groupBy("name").agg(F.max("row_id")).take(len(MART_TABLES)))
-        return cls(last_loads, until.isoformat() if until else None)
+        per_table = tagged_rows(sources).groupBy("table").agg(F.max("row_id"))
+        return cls(dict(per_table.collect()), until.isoformat() if until else None)
 
     def covers(self, table: SourceTable) -> Column:
         if table.name not in self.last_loads:
@@ -84,7 +80,8 @@ def update_order_item_mart(
     sources = open_sources(spark, source, verify=True)
     table = live_mart_table(spark, target)
     reached = SourcePosition.at_end_of(sources, until)
-    applied = SourcePosition({}, reached.until) if table.is_new else SourcePosition(**table.progress)
+    start = SourcePosition({}, reached.until)
+    applied = start if table.is_new else SourcePosition(**table.progress)
     reached = reached.no_earlier_than(applied)
     if reached != applied:
         history = sources.where(reached.covers)

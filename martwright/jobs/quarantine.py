@@ -64,9 +64,7 @@ def mart_type_violations(
 ) -> DataFrame:
     """Quarantine the mart rows that the legacy target cannot hold and list each failed check."""
     target = target or new_folder(spark, "mart_quarantine")
-    return (
-        quarantine_mart_rows(spark, source, target, run_date)
-        .table.read()
-        .select(*ROW_KEY, "shipment_type", F.explode("reasons").alias("column_name", "value"))
-        .select("project", "order_item_id", "shipment_item_id", "column_name", "shipment_type", "value")
+    failing = quarantine_mart_rows(spark, source, target, run_date).table.read()
+    return failing.select("*", F.explode("reasons").alias("column_name", "value")).select(
+        "project", "order_item_id", "shipment_item_id", "column_name", "shipment_type", "value"
     )

@@ -37,7 +37,7 @@ def order_item_mart_upsert(
     previous_run_date: date = PREVIOUS_RUN_DATE,
     run_date: date = RUN_DATE,
 ) -> DataFrame:
-    """Load the mart as of the previous run and as of now into one table; return its main columns."""
+    """Load the previous run's mart and the present one into one table; return its main columns."""
     sources = open_sources(spark, source, verify=True)
     target = target or new_folder(spark, "order_item_mart")
     load_order_item_mart(spark, sources.before(previous_run_date), target, previous_run_date)

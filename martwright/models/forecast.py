@@ -1,4 +1,9 @@
-"""A daily order forecast for every storefront, set beside what then happened."""
+"""A daily order forecast for every storefront, set beside what then happened.
+
+A forecast is the store's weekly level times its share for the weekday. Both are exponentially
+weighted means. A busy store's counts are hardly noisy, so it goes by its last weeks, while a
+quiet store averages over many and borrows the weekday pattern of the whole platform.
+"""
 
 from datetime import date, timedelta
 
@@ -6,14 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import moment
-from martwright.functions.money import or_zero, ratio
+from martwright.functions.money import or_zero
 from martwright.functions.orders import storefront
 from martwright.settings import PREVIOUS_RUN_DATE
 from martwright.sources import Source, open_sources
 from martwright.storage import checkpoint
 
-# Candidates for the weight of a week relative to the week after it.
-_DECAYS = (0.5, 0.7, 0.85)
+# By which part of itself a store's true level may move in a week. A backtest picks among these.
+_LEVEL_DRIFTS = (0.04, 0.08, 0.16)
+_WEEKDAY_DRIFT = 0.005
 
 # A store's own weekday pattern counts as much as the platform's once it has this many orders.
 _WEEKDAY_PRIOR_ORDERS = 500
@@ -24,44 +30,44 @@ def store_order_forecast(
 ) -> DataFrame:
     """Forecast and actual orders per store for each day of the `weeks` weeks from `start`.
 
-    A forecast is the store's exponentially weighted weekly level times its share for the
-    weekday. How fast old weeks fade is chosen by forecasting the last weeks of the history,
-    jointly for stores of similar size. Orders from `start` on play no part in it.
+    How fast old weeks fade is chosen by forecasting the last weeks of the history. Orders from
+    `start` on play no part in the forecast.
     """
-    stores = checkpoint(_store_summaries(open_sources(spark, source).current("shop_orders"), start, weeks))
-    size = F.floor(F.log10("orders")).alias("size")
-
-    # One row per power of ten, so this side of the join cannot grow.
-    errors = F.array(*(F.sum(F.col("errors")[n]) for n in range(len(_DECAYS))))
-    tiers = stores.groupBy(size).agg(
-        F.array_position(errors, F.array_min(errors)).cast("int").alias("best"),
-        *(F.sum(F.col("weekdays")[day]).alias(f"on_{day}") for day in range(7)),
-    )
-    everywhere = [F.sum(f"on_{day}").over(Window.partitionBy()) + 1 for day in range(7)]
-    tiers = tiers.select(
-        "size", "best", F.array(*(ratio(n, sum(everywhere)) for n in everywhere)).alias("usual")
-    )
+    orders = open_sources(spark, source).current("shop_orders")
+    stores = checkpoint(_store_summaries(orders, start, weeks))
+
+    def summed(name: str, length: int) -> Column:
+        return F.array(*(or_zero(F.sum(F.col(name)[n])) for n in range(length)))
+
+    errors, usual = stores.agg(summed("errors", len(_LEVEL_DRIFTS)), summed("weekdays", 7)).first()
+    level = F.col("levels")[errors.index(min(errors))]
+    prior = F.lit([_WEEKDAY_PRIOR_ORDERS * (count + 1) / (sum(usual) + 7) for count in usual])
 
     weekday = F.col("day") % 7
-    share = ratio(
-        F.col("weekdays")[weekday] + _WEEKDAY_PRIOR_ORDERS * F.col("usual")[weekday],
-        F.col("orders") + _WEEKDAY_PRIOR_ORDERS,
-    )
-    return (
-        stores.withColumn("size", size)
-        .join(F.broadcast(tiers), "size")
-        .select("*", F.posexplode("actuals").alias("day", "actual_orders"))
-        .select(
-            "store_name",
-            F.date_add(F.lit(start), "day").alias("date"),
-            "actual_orders",
-            (F.element_at("levels", F.col("best")) * share).alias("forecast_orders"),
-        )
+    evidence = F.col("all_weekdays") + _WEEKDAY_PRIOR_ORDERS
+    return stores.select("*", F.posexplode("actuals").alias("day", "actual_orders")).select(
+        "store_name",
+        F.date_add(F.lit(start), "day").alias("date"),
+        "actual_orders",
+        (level * (F.col("weekdays")[weekday] + prior[weekday]) / evidence).alias("forecast_orders"),
     )
 
 
+def _fading(drift: float) -> Column:
+    """The weight of a week relative to the next, for a store with `weekly_orders`.
+
+    This is the steady state of the Kalman filter for a random walk seen through Poisson counts.
+    """
+    signal = F.col("weekly_orders") * drift**2
+    return 1 / (1 + signal / 2 + F.sqrt(signal + signal * signal / 4))
+
+
 def _store_summaries(orders: DataFrame, start: date, weeks: int) -> DataFrame:
     """One row for each store with a history. Days without orders need no rows to count as 0."""
+    day, weeks_ago = F.col("day"), F.col("weeks_ago")
+    # A store has one row per day in this window.
+    store = Window.partitionBy("store_name")
+    past_orders = F.sum(F.when(day < 0, F.col("count"))).over(store)
     daily = (
         orders.where(F.col("created_at") < moment(start + timedelta(weeks=weeks)))
         .groupBy(
@@ -69,29 +75,32 @@ def _store_summaries(orders: DataFrame, start: date, weeks: int) -> DataFrame:
             F.datediff(F.to_date("created_at"), F.lit(start)).alias("day"),
         )
         .count()
+        .withColumn("weeks_ago", F.floor((-day - 1) / 7))
+        .withColumn("weekly_orders", F.try_divide(past_orders, F.max(weeks_ago).over(store) + 1))
+        .where(F.col("weekly_orders") > 0)
+        .withColumn("fading", F.array(*map(_fading, _LEVEL_DRIFTS)))
+        .withColumn("faded", F.when(day < 0, F.col("count") * _fading(_WEEKDAY_DRIFT) ** weeks_ago))
     )
-    day = F.col("day")
-    weeks_ago = F.floor((-day - 1) / 7)
 
-    def orders_if(condition: Column, weight: Column | int = 1) -> Column:
-        return or_zero(F.sum(F.when(condition, F.col("count") * weight)))
+    def sum_if(condition: Column, value: Column = F.col("count")) -> Column:
+        return or_zero(F.sum(F.when(condition, value)))
 
-    def level(decay: float, skipped: int) -> Column:
+    def level(candidate: int, skipped: int) -> Column:
         """The weighted mean of the weeks since the first order, without the last `skipped`."""
-        weighted = orders_if(weeks_ago >= skipped, F.pow(decay, weeks_ago - skipped))
+        fading = F.col("fading")[candidate]
+        weighted = sum_if(weeks_ago >= skipped, F.col("count") * fading ** (weeks_ago - skipped))
         known_weeks = F.greatest(F.max(weeks_ago) + 1 - skipped, F.lit(1))
-        return weighted * (1 - decay) / (1 - F.pow(decay, known_weeks))
-
-    held_out = orders_if(weeks_ago.between(0, weeks - 1)) / weeks
-    weekdays = (orders_if((day < 0) & (F.pmod(day, 7) == weekday)) for weekday in range(7))
-    return (
-        daily.groupBy("store_name")
-        .agg(
-            orders_if(day < 0).alias("orders"),
-            F.array(*(level(decay, 0) for decay in _DECAYS)).alias("levels"),
-            F.array(*((level(decay, weeks) - held_out) ** 2 for decay in _DECAYS)).alias("errors"),
-            F.array(*weekdays).alias("weekdays"),
-            F.array(*(orders_if(day == ahead) for ahead in range(7 * weeks))).alias("actuals"),
-        )
-        .where(F.col("orders") > 0)
+        return weighted * (1 - F.max(fading)) / (1 - F.max(fading) ** known_weeks)
+
+    def error(candidate: int) -> Column:
+        held_out = sum_if(weeks_ago.between(0, weeks - 1)) / weeks
+        return (level(candidate, weeks) - held_out) ** 2
+
+    candidates = range(len(_LEVEL_DRIFTS))
+    return daily.groupBy("store_name").agg(
+        F.array(*(level(candidate, 0) for candidate in candidates)).alias("levels"),
+        F.array(*map(error, candidates)).alias("errors"),
+        F.array(*(sum_if(F.pmod(day, 7) == n, F.col("faded")) for n in range(7))).alias("weekdays"),
+        F.sum("faded").alias("all_weekdays"),
+        F.array(*(sum_if(day == ahead) for ahead in range(7 * weeks))).alias("actuals"),
     )

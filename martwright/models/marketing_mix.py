@@ -92,6 +92,9 @@ class _Curve:
     def at(self, pressure: np.ndarray | float) -> np.ndarray | float:
         return self.ceiling * pressure / (pressure + self.half_effect)
 
+    def slope(self, pressure: float) -> float:
+        return self.ceiling * self.half_effect / (pressure + self.half_effect) ** 2
+
     def over_time(self, spend: np.ndarray) -> np.ndarray:
         fading = (1 - self.carry_over) * self.carry_over ** np.arange(len(spend))
         return self.at(np.convolve(spend, fading[fading > 1e-9])[: len(spend)])
@@ -121,9 +124,7 @@ def _fit_store(rows: pd.DataFrame) -> pd.DataFrame:
             "return_on_spend": added / spend.sum(axis=1),
             "carry_over": [curve.carry_over for curve in curves],
             "half_effect_spend": [curve.half_effect for curve in curves],
-            "marginal_return": [
-                c.ceiling * c.half_effect / (now + c.half_effect) ** 2 for c, now in zip(curves, daily)
-            ],
+            "marginal_return": [curve.slope(now) for curve, now in zip(curves, daily)],
             "daily_spend": daily,
             "proposed_daily_spend": proposed,
             "expected_daily_gain": [
@@ -193,7 +194,8 @@ def _best_split(curves: list[_Curve], daily: np.ndarray) -> np.ndarray:
 
     # At a common marginal return of 1 / level², a channel's spend is strength * level - half.
     # Spend is linear in the level between the points where a channel meets one of its limits.
-    levels = np.sort(np.concatenate([(end + half)[works] / strength[works] for end in (least, most)]))
+    limits = [(end + half)[works] / strength[works] for end in (least, most)]
+    levels = np.sort(np.concatenate(limits))
     budgets = np.clip(np.outer(levels, strength) - half, least, most).sum(axis=1)
     split = np.clip(np.interp(daily.sum(), budgets, levels) * strength - half, least, most)
 

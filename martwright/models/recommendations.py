@@ -2,14 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import moment
-from martwright.functions.money import or_zero, ratio
+from martwright.functions.money import ratio
 from martwright.functions.orders import CANCELED, is_gift, is_guest
 from martwright.operators.running import running_per_key, sum_before, sum_of_all
-from martwright.operators.skew import find_hot_keys, salted_join, skew_safe_join
+from martwright.operators.skew import find_hot_keys, skew_safe_join
 from martwright.operators.versions import top_per_key
 from martwright.plans.orders import items_in_force, join_orders, large_orders
 from martwright.sources import ORDER_KEY, Source, Sources, open_sources
@@ -39,39 +39,31 @@ def product_recommendations(
     """
     purchases = materialize(_purchases(open_sources(spark, source), learn_before))
     products = materialize(
-        purchases.groupBy("product_id").agg(
-            F.count("*").alias("buyers"), F.min("category").alias("category")
-        )
+        purchases.groupBy("product_id", "category")
+        .count()
+        .groupBy("product_id")
+        .agg(F.sum("count").alias("buyers"), F.min("category").alias("category"))
     )
-    shelves = materialize(_shelves(products))
-    tastes = materialize(
-        _on_both_shelves(
-            skew_safe_join(purchases.drop("category"), products, ["product_id"])
-        )
+    # A customer has one row per shelf in this window, and all their purchases on the fullest.
+    all_bought = F.max("bought").over(Window.partitionBy("customer_id"))
+    weight = F.when(F.col("shelf") == _EVERYTHING, 0).otherwise(F.col("bought"))
+    places = (
+        _on_both_shelves(skew_safe_join(purchases.drop("category"), products, ["product_id"]))
         .groupBy("customer_id", "shelf")
         .agg(F.count("*").alias("bought"))
+        .withColumn("all_weights", all_bought + _PRIOR_PURCHASES)
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("bought") + offers)))
     )
-
-    everything = F.col("shelf") == _EVERYTHING
-    places = tastes.select(
-        "customer_id", "shelf", F.explode(F.sequence(F.lit(1), F.col("bought") + offers)).alias("place")
-    )
+    # A product that only the shelf of everything yields is scored without its category. If the
+    # customer does buy there, enough better products precede it for that not to matter.
+    appeal = weight * F.col("share") + _PRIOR_PURCHASES * F.col("overall_share")
     unbought = (
-        places.join(shelves, ["place", "shelf"])
-        .select("customer_id", "product_id")
-        .distinct()
-        .join(purchases, ["customer_id", "product_id"], "left_anti")
-    )
-    weight = F.when(everything, _PRIOR_PURCHASES).otherwise(or_zero("bought"))
-    appeal = (
-        skew_safe_join(unbought, shelves, ["product_id"])
-        .join(tastes, ["customer_id", "shelf"], "left")
+        places.join(_shelves(products), ["place", "shelf"])
         .groupBy("customer_id", "product_id")
-        .agg(
-            ratio(F.sum(weight * F.col("share")), F.max("bought") + _PRIOR_PURCHASES).alias("score")
-        )
+        .agg(F.max(appeal / F.col("all_weights")).alias("score"))
+        .join(purchases, ["customer_id", "product_id"], "left_anti")
     )
-    best = top_per_key(appeal, ["customer_id"], [F.desc("score"), "product_id"], offers, "rank")
+    best = top_per_key(unbought, ["customer_id"], [F.desc("score"), "product_id"], offers, "rank")
     return best.select("customer_id", "rank", "product_id", "score")
 
 
@@ -98,11 +90,13 @@ def _on_both_shelves(rows: DataFrame) -> DataFrame:
 def _shelves(products: DataFrame) -> DataFrame:
     """Each product's `place` by popularity and its `share` of the buyers, on both its shelves."""
     shelved = _on_both_shelves(products)
-    standing = {"ahead": sum_before(F.lit(1)), "all_buyers": sum_of_all(F.col("buyers"))}
+    long_shelves = find_hot_keys(shelved, ["shelf"])
+    standing = {"ahead": sum_before(F.lit(1)), "shelf_buyers": sum_of_all(F.col("buyers"))}
     order = [F.desc("buyers"), "product_id"]
-    return running_per_key(shelved, ["shelf"], order, standing, find_hot_keys(shelved, ["shelf"])).select(
+    return running_per_key(shelved, ["shelf"], order, standing, long_shelves).select(
         "shelf",
         "product_id",
         (F.col("ahead") + 1).alias("place"),
-        ratio("buyers", "all_buyers").alias("share"),
+        ratio("buyers", "shelf_buyers").alias("share"),
+        ratio("buyers", products.select(F.sum("buyers")).scalar()).alias("overall_share"),
     )

@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import moment
-from martwright.functions.money import or_zero
+from martwright.functions.money import COUNT, or_zero, total
 from martwright.functions.orders import CANCELED, is_guest, storefront
 from martwright.plans.orders import items_in_force, join_orders, large_orders
 from martwright.sources import ORDER_KEY, Source, open_sources
-from martwright.storage import materialize
+from martwright.storage import checkpoint, materialize
 
 SCORE_FROM = date(2021, 11, 1)
 
@@ -101,18 +101,27 @@ def score_outcome(
             *(value.alias(name) for name, value in features.items()),
         )
     )
-    past = examples.where("is_past").withColumn("label", F.col(outcome).cast("double"))
     scored = examples.where(~F.col("is_past"))
+    hasher = FeatureHasher(
+        numFeatures=_FEATURE_SLOTS, inputCols=list(features), outputCol="features"
+    )
+    # Examples that look alike become one weighted row, so passes stop growing with the history.
+    cases = checkpoint(
+        hasher.transform(examples.where("is_past").groupBy(outcome, *features).count()).select(
+            "features", "count", F.col(outcome).cast("double").alias("label")
+        )
+    )
 
-    count, positives = past.select(F.count("*"), F.count_if(outcome)).first()
+    weights = F.col("count"), F.col("count") * F.col("label")
+    count, positives = cases.agg(*(total(weight, COUNT) for weight in weights)).first()
     rate = (positives + 1) / (count + 2)
     if positives in (0, count):
         return scored.select(*key, outcome, F.lit(rate).alias("probability"))
 
-    hasher = FeatureHasher(numFeatures=_FEATURE_SLOTS, inputCols=list(features), outputCol="features")
     penalty = _EVIDENCE * math.sqrt(rate * (1 - rate) / count)
-    regression = LogisticRegression(regParam=penalty, elasticNetParam=1.0, maxIter=50, tol=1e-4)
-    model = regression.fit(hasher.transform(past))
+    model = LogisticRegression(
+        weightCol="count", regParam=penalty, elasticNetParam=1.0, maxIter=50, tol=1e-4
+    ).fit(cases)
     return hasher.transform(scored).select(*key, outcome, _probability(model).alias("probability"))
 
 
@@ -130,4 +139,5 @@ def _probability(model: LogisticRegressionModel) -> Column:
 
 
 def _magnitude(amount: str) -> Column:
-    return F.log1p(F.greatest(or_zero(amount), F.lit(0)))
+    """The number of binary digits of an amount, which is all the detail that a risk needs."""
+    return F.floor(F.log2(F.greatest(or_zero(amount), F.lit(0)) + 1))

@@ -39,8 +39,9 @@ def customer_segments(
         for value, mean, deviation in zip(logs, means, deviations)
     ]
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
+    k_means = KMeans(k=segments, maxIter=100, tol=0.005, predictionCol="segment")
     for seed in _SEEDS:
-        model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, predictionCol="segment").fit(points)
+        model = k_means.setSeed(seed).fit(points)
         if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
             break
     return model.transform(points).drop("features")

@@ -1,4 +1,4 @@
-"""Using one calendar table in several roles."""
+"""Making calendar rows, and using one calendar table in several roles."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -6,11 +6,34 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import month_start
+from martwright.functions.dates import month_start, yearmonth, yearquarter
 from martwright.functions.money import FINE_MONEY, divide_toward_zero
 
 CALENDAR_LABELS = ("week_from_to", "yearweek", "yearmonth", "yearquarter", "month_year", "year")
 
+# The months as the dashboards name them.
+MONTH_NAMES = tuple(
+    "январь февраль март апрель май июнь июль август сентябрь октябрь ноябрь декабрь".split()
+)
+
+
+def describe_days(days: DataFrame, month_names: Sequence[str] = MONTH_NAMES) -> DataFrame:
+    """Add all columns of the calendar to rows with a `date`. Weeks are ISO weeks."""
+    monday = F.date_sub("date", F.weekday("date"))
+    week_year = F.year(F.date_add(monday, 3))
+    month_name = F.element_at(F.lit(list(month_names)), F.month("date"))
+    return days.withColumns(
+        {
+            "week_from_to": F.concat_ws(" - ", monday, F.date_add(monday, 6)),
+            "yearweek": F.format_string("%04d%02d", week_year, F.weekofyear("date")),
+            "yearmonth": yearmonth("date"),
+            "yearquarter": yearquarter("date"),
+            "month_year": F.concat_ws(" ", month_name, F.year("date")),
+            "year": F.year("date").cast("string"),
+            "days_in_month": F.dayofmonth(F.last_day("date")),
+        }
+    )
+
 
 def with_calendar_labels(
     rows: DataFrame,

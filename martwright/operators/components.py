@@ -16,8 +16,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.conform import stack
 from martwright.operators.skew import skew_safe_join
+from martwright.operators.unions import stack
 from martwright.storage.workspace import Scratch, materialize
 
 # Tasks receive this module's functions with the job; executors need not have the package.

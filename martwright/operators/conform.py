@@ -1,11 +1,10 @@
 """Fitting rows to a declared schema."""
 
 from collections.abc import Iterable
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import StructType
 
 
 class MissingColumnsError(ValueError):
@@ -22,27 +21,15 @@ def require_columns(rows: DataFrame, names: Iterable[str], owner: str = "the inp
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Select the schema's columns by name and cast them to its types.
 
-    A missing column fails at once. A value that does not fit, or a null in a required column,
-    fails the job that meets it, whether or not the session runs in ANSI mode.
+    A missing column fails at once. A value that does not fit fails the job that meets it,
+    whether or not the session runs in ANSI mode.
     """
     require_columns(rows, schema.names)
-    types = {field.name: field.dataType for field in rows.schema}
-    return rows.select([_fitted(field, types[field.name]) for field in schema])
-
-
-def stack(*frames: DataFrame) -> DataFrame:
-    """All rows of the frames, matched by column name; columns that a frame lacks are null."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
-
-
-def _fitted(field: StructField, actual: DataType) -> Column | str:
-    if actual == field.dataType and field.nullable:
-        return field.name
-    value = F.col(field.name)
-    if actual != field.dataType:
-        problem = f"{field.name} has a value that does not fit {field.dataType.simpleString()}"
-        misfit = F.when(value.isNotNull(), F.raise_error(problem))
-        value = F.coalesce(value.try_cast(field.dataType), misfit)
-    if not field.nullable:
-        value = F.coalesce(value, F.raise_error(f"{field.name} must not be null"))
-    return value.alias(field.name)
+    return rows.to(schema.toNullable())
+
+
+def reject_nulls(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The same rows, but a null in one of the named columns fails the job that meets it."""
+    return rows.withColumns(
+        {name: F.coalesce(name, F.raise_error(f"{name} must not be null")) for name in names}
+    )

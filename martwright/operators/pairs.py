@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.conform import stack
 from martwright.operators.skew import skew_safe_join
+from martwright.operators.unions import stack
 from martwright.operators.versions import top_per_key
 from martwright.storage.workspace import materialize
 

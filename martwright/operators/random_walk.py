@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.money import or_zero
-from martwright.operators.conform import stack
 from martwright.operators.skew import find_hot_keys, salted_join
+from martwright.operators.unions import stack
 from martwright.settings import SMALL_TABLE_BYTES
 from martwright.storage.workspace import Scratch, materialize
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -21,7 +22,11 @@ class Rule:
     label: str
 
     def matches(self, value: Column) -> Column:
-        return value.like(self.pattern.replace("\\", "\\\\"))
+        whole = value.like(self.pattern.replace("\\", "\\\\"))
+        if "_" not in self.pattern:
+            return whole
+        # Spark runs such a pattern as a regular expression, which a plain search mostly spares.
+        return value.contains(max(re.split("[%_]", self.pattern), key=len)) & whole
 
 
 @dataclass(frozen=True)
@@ -44,7 +49,7 @@ class RuleList:
 
     def label(self, value: Column, default: str) -> Column:
         """The label of the first matching rule, else `default`. Null matches no rule."""
-        return F.coalesce(self._first_match(value, lambda rule: rule.label), F.lit(default))
+        return self._first_match(value, lambda rule: rule.label).otherwise(default)
 
     def winner(self, value: Column) -> Column:
         """The id of the first matching rule, else null."""

@@ -47,6 +47,14 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
     return F.broadcast(spark.createDataFrame(hot)) if hot.num_rows else None
 
 
+def gather_unless_hot(rows: DataFrame, key: Sequence[str], hot_keys: DataFrame | None) -> DataFrame:
+    """Shuffle by `key` once, for all later steps that go by this key or by a finer one.
+
+    If a key is hot, the rows stay where they are, and each step reduces them before its shuffle.
+    """
+    return rows.repartition(*key) if hot_keys is None else rows
+
+
 def salted_join(
     many: DataFrame, few: DataFrame, key: Sequence[str], how: str, hot_keys: DataFrame | None
 ) -> DataFrame:

@@ -2,17 +2,18 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.functions.money import COUNT, FINE_MONEY, MONEY, total
-from martwright.operators.conform import stack
-from martwright.plans.channels import channel_label
-from martwright.plans.costs import all_channel_costs
-from martwright.plans.traffic import order_session_stack
+from martwright.operators.unions import stack
+from martwright.plans.channels import COUPON_PARTNER, channel_label
+from martwright.plans.costs import coupon_fee, owes_coupon_fee, traffic_costs
+from martwright.plans.stores import grouped_orders
+from martwright.plans.traffic import is_reported, with_daily_figures
 from martwright.settings import FIRST_ORDER_DATE, RUN_DATE
-from martwright.sources import Source, open_sources
+from martwright.sources import Source, Sources, open_sources
 
 CHANNEL_DAY_KEY = ["store_group", "date", "channel"]
 CHANNEL_DAY_MEASURES = {
@@ -24,6 +25,9 @@ CHANNEL_DAY_MEASURES = {
     "cost": FINE_MONEY,
 }
 
+# Kinds of entries: one order, its coupon fee, a row of the sessions feed, any other cost row.
+ORDER, FEE, SESSIONS, COST = "order", "fee", "sessions", "cost"
+
 
 def channel_day_schema() -> StructType:
     schema = StructType.fromDDL("store_group string, date date not null, channel string not null")
@@ -32,40 +36,51 @@ def channel_day_schema() -> StructType:
     return schema
 
 
-def cost_entries(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> DataFrame:
-    """All cost rows under the key of the channel-day mart."""
-    return all_channel_costs(spark, source, run_date).select(
-        F.lit("cost").alias("kind"),
-        F.col("store_name").alias("store_group"),
-        "date",
-        F.lower("source").alias("channel"),
-        "clicks",
-        "cost",
-    )
-
-
 def channel_entries(
     spark: SparkSession,
     source: Source,
     run_date: date = RUN_DATE,
     first_order_date: date = FIRST_ORDER_DATE,
 ) -> DataFrame:
-    """Rows of `kind` 'orders', 'sessions' and 'cost' under one key, with the channel in lower case.
+    """Orders, session rows and costs under the mart's key, with the channel in lower case.
 
-    The three kinds are stacked, not joined, so none of them can multiply another.
+    The entries are stacked, not joined, so none can multiply another. `kind` tells them apart.
     """
     sources = open_sources(spark, source)
-    traffic = order_session_stack(spark, sources, first_order_date).select(
-        F.when(F.col("store_name").isNull(), "sessions").otherwise("orders").alias("kind"),
-        F.col("short_store_name").alias("store_group"),
+    channel = F.lower(channel_label(sources))
+    store_group = F.col("store_name").alias("store_group")
+    sessions = sources.current("web_sessions").select(
+        F.lit(SESSIONS).alias("kind"), store_group, "date", channel.alias("channel"), "sessions"
+    )
+    costs = traffic_costs(spark, sources, run_date).select(
+        F.lit(COST).alias("kind"),
+        store_group,
         "date",
-        F.lower(channel_label(sources)).alias("channel"),
-        "orders",
-        "orders_shipped",
-        "grand_total",
-        "sessions",
+        F.lower("source").alias("channel"),
+        "clicks",
+        "cost",
+    )
+    return stack(_order_entries(sources, channel, first_order_date), sessions, costs)
+
+
+def _order_entries(sources: Sources, channel: Column, first_order_date: date) -> DataFrame:
+    """An order yields its own entry and its coupon fee, so that orders are read only once."""
+    kinds = F.array(F.when(is_reported(first_order_date), ORDER), F.when(owes_coupon_fee(), FEE))
+    is_order = F.col("kind") == ORDER
+    figures = ("orders", "orders_shipped", "grand_total")
+    return (
+        with_daily_figures(grouped_orders(sources))
+        .withColumn("kind", F.explode(kinds))
+        .where(F.col("kind").isNotNull())
+        .select(
+            "kind",
+            "store_group",
+            "date",
+            F.when(is_order, channel).otherwise(COUPON_PARTNER.lower()).alias("channel"),
+            *(F.when(is_order, F.col(name)).alias(name) for name in figures),
+            F.when(~is_order, coupon_fee()).cast(FINE_MONEY).alias("cost"),
+        )
     )
-    return stack(traffic, cost_entries(spark, sources, run_date))
 
 
 def channel_day_mart(

@@ -11,7 +11,7 @@ from martwright.functions.orders import (
     source_medium,
 )
 from martwright.operators.rules import RuleList
-from martwright.plans.stores import UNASSIGNED, marketed_orders
+from martwright.plans.stores import UNASSIGNED, grouped_orders, is_marketed
 from martwright.sources import Source, Sources, open_sources
 
 COUPON_PARTNER = "Get4Click"
@@ -55,12 +55,13 @@ def classify_channel(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def order_source_detail(spark: SparkSession, source: Source) -> DataFrame:
-    """Each order of a marketed store with its net total and source; a partner coupon comes first."""
+    """Each order of a marketed store with its net total and source; partner coupons beat tags."""
     sources = open_sources(spark, source)
     by_tags = rule_list(sources, "order").label(F.col("source_medium"), UNASSIGNED)
     days = ("created_at", "shipment_created_at", "rma_created_at")
     return (
-        marketed_orders(sources)
+        grouped_orders(sources)
+        .where(is_marketed())
         .withColumn("source_medium", source_medium())
         .select(
             "project",

@@ -9,10 +9,10 @@ from martwright.functions.dates import month_start, yearmonth
 from martwright.functions.money import COUNT, FINE_MONEY, MONEY, divide_toward_zero
 from martwright.functions.orders import has_partner_coupon, is_lost, net_total
 from martwright.operators.calendar import spread_over_days
-from martwright.operators.conform import stack
+from martwright.operators.unions import stack
 from martwright.operators.versions import VERSION_ORDER
 from martwright.plans.channels import COUPON_PARTNER
-from martwright.plans.stores import marketed_orders
+from martwright.plans.stores import grouped_orders, is_marketed
 from martwright.settings import RUN_DATE
 from martwright.sources import TABLES, Source, Sources, open_sources
 
@@ -51,17 +51,25 @@ def daily_commission_cost(
     return days.select("store_name", "date", _no_clicks(), F.col("commission").alias("cost"))
 
 
-def coupon_partner_cost(spark: SparkSession, source: Source) -> DataFrame:
-    """The coupon partner's fee by store group and day: a percentage of each order it brought."""
+def owes_coupon_fee() -> Column:
+    return is_marketed() & has_partner_coupon()
+
+
+def coupon_fee() -> Column:
+    """The store group's agreed percentage of an order's net total; nothing for a lost order."""
     percent = F.lit(COUPON_FEE_PERCENT)
     for group, agreed in COUPON_FEE_PERCENT_BY_GROUP.items():
         percent = F.when(F.col("store_group") == group, agreed).otherwise(percent)
-    fee = F.when(is_lost(), 0).otherwise(divide_toward_zero(net_total() * percent, F.lit(100)))
+    return F.when(is_lost(), 0).otherwise(divide_toward_zero(net_total() * percent, F.lit(100)))
+
+
+def coupon_partner_cost(spark: SparkSession, source: Source) -> DataFrame:
+    """The coupon partner's fee by store group and day: a percentage of each order it brought."""
     return (
-        marketed_orders(open_sources(spark, source))
-        .where(has_partner_coupon())
+        grouped_orders(open_sources(spark, source))
+        .where(owes_coupon_fee())
         .groupBy(F.col("store_group").alias("store_name"), F.to_date("created_at").alias("date"))
-        .agg(_no_clicks(), F.sum(fee).cast(MONEY).alias("cost"))
+        .agg(_no_clicks(), F.sum(coupon_fee()).cast(MONEY).alias("cost"))
     )
 
 
@@ -94,15 +102,20 @@ def platform_costs(spark: SparkSession, source: Source) -> DataFrame:
     return _cost_rows(open_sources(spark, source).current("ad_costs"), F.col("source"))
 
 
+def session_charges(sources: Sources) -> DataFrame:
+    """One cost row for every stored row of the pay-per-session network's traffic."""
+    charged = _paid_sessions(sources).withColumns(
+        {"clicks": F.col("sessions"), "cost": _session_price(F.col("sessions"))}
+    )
+    return _cost_rows(charged, F.lit(CLICK_NETWORK))
+
+
 def traffic_costs(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> DataFrame:
     """The cost rows of the channels that send visitors: platforms, affiliates, paid sessions."""
     sources = open_sources(spark, source)
-    per_session = _paid_sessions(sources).withColumns(
-        {"clicks": F.col("sessions"), "cost": _session_price(F.col("sessions"))}
-    )
     return stack(
         platform_costs(spark, sources),
-        _cost_rows(per_session, F.lit(CLICK_NETWORK)),
+        session_charges(sources),
         _cost_rows(daily_commission_cost(spark, sources, run_date), F.lit(AFFILIATE_NETWORK)),
     )
 

@@ -1,2 +1,4 @@
 -- uses: priced_lines
-SELECT * EXCLUDE (row_id, created_at, cost) FROM priced_lines
+SELECT project, order_item_id, line_id, shipment_type, qty, shipped_qty,
+       row_total, grand_total, total_cost, margin_rub
+FROM priced_lines

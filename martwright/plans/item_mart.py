@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import local_date
 from martwright.functions.orders import storefront
 from martwright.operators.calendar import CALENDAR_LABELS, with_calendar_labels
-from martwright.operators.skew import find_hot_keys
+from martwright.operators.skew import find_hot_keys, gather_unless_hot
 from martwright.operators.versions import latest_version
 from martwright.plans.item_economics import attach_lines, fill_absent_lines, with_economics
 from martwright.plans.item_mart_schema import mart_schema
@@ -27,11 +27,12 @@ _CALENDAR_ROLES = {
 
 
 def keyed_item_lines(sources: Sources, hot_items: DataFrame | None) -> DataFrame:
-    """The items in force with one line per line id: a return before a shipment, else the last sent.
+    """The items in force with one line per id: a return before a shipment, then the last sent.
 
     Settling these collisions on the narrow lines saves a shuffle of the finished rows.
     """
-    lines = latest_version(stored_lines(sources), [*ITEM_KEY, "line_id"], ["type", "row_id"])
+    stored = gather_unless_hot(stored_lines(sources), ITEM_KEY, hot_items)
+    lines = latest_version(stored, [*ITEM_KEY, "line_id"], ["type", "row_id"])
     return attach_lines(items_in_force(sources), lines, hot_items)
 
 

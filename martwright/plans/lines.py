@@ -1,11 +1,21 @@
 """Shipment and return lines: the movements of goods behind each order item."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import local_date
-from martwright.operators.running import last_before, running_per_key, sum_before
-from martwright.operators.skew import find_hot_keys
+from martwright.functions.money import or_zero
+from martwright.operators.running import (
+    Running,
+    following,
+    last_before,
+    running_per_key,
+    sum_before,
+    sum_of_all,
+)
+from martwright.operators.skew import find_hot_keys, gather_unless_hot
 from martwright.operators.versions import latest_version
 from martwright.sources import ITEM_KEY, Source, Sources, open_sources
 
@@ -48,20 +58,28 @@ def stored_lines(sources: Sources) -> DataFrame:
     return shipments.unionByName(returns)
 
 
-def distinct_lines(sources: Sources) -> DataFrame:
-    """Each line as it was last sent."""
-    return latest_version(stored_lines(sources), LINE_KEY, ["row_id"])
-
-
 def busy_items(sources: Sources) -> DataFrame | None:
     """The items that have too many lines for one task."""
     return find_hot_keys(stored_lines(sources), ITEM_KEY)
 
 
+def distinct_lines(sources: Sources, hot_items: DataFrame | None) -> DataFrame:
+    """Each line as it was last sent, ready to be worked on item by item."""
+    lines = gather_unless_hot(stored_lines(sources), ITEM_KEY, hot_items)
+    return latest_version(lines, LINE_KEY, ["row_id"])
+
+
+def along_lines(sources: Sources, measures: Mapping[str, Running]) -> DataFrame:
+    """The distinct lines with running values over each item's lines in order of time."""
+    hot_items = busy_items(sources)
+    lines = distinct_lines(sources, hot_items)
+    return running_per_key(lines, ITEM_KEY, LINE_ORDER, measures, hot_items)
+
+
 def moved_units(sources: Sources) -> DataFrame:
     """The units on each item's shipment lines and on its return lines; null if it has none."""
     return (
-        distinct_lines(sources)
+        distinct_lines(sources, busy_items(sources))
         .groupBy(*ITEM_KEY)
         .agg(
             F.sum(F.when(is_shipment(), F.col("qty"))).alias("line_shipped"),
@@ -72,10 +90,8 @@ def moved_units(sources: Sources) -> DataFrame:
 
 def shipment_return_lines(spark: SparkSession, source: Source) -> DataFrame:
     """A ledger of all lines, with the units that the customer holds after each."""
-    sources = open_sources(spark, source)
     signed_qty = F.when(is_return(), -F.col("qty")).otherwise(F.col("qty"))
-    held = {"held": sum_before(signed_qty)}
-    ledger = running_per_key(distinct_lines(sources), ITEM_KEY, LINE_ORDER, held, busy_items(sources))
+    ledger = along_lines(open_sources(spark, source), {"held": sum_before(signed_qty)})
     return ledger.select(
         "project",
         "order_item_id",
@@ -95,9 +111,8 @@ def return_to_shipment_match(spark: SparkSession, source: Source) -> DataFrame:
     The shipment is carried forward along the item's lines, so returns are never paired with
     all of its shipments.
     """
-    sources = open_sources(spark, source)
-    latest = {"shipment": last_before(F.when(is_shipment(), F.struct("line_id", "created_at")))}
-    lines = running_per_key(distinct_lines(sources), ITEM_KEY, LINE_ORDER, latest, busy_items(sources))
+    shipment = F.when(is_shipment(), F.struct("line_id", "created_at"))
+    lines = along_lines(open_sources(spark, source), {"shipment": last_before(shipment)})
     return lines.where(is_return()).select(
         "project",
         "order_item_id",
@@ -108,3 +123,44 @@ def return_to_shipment_match(spark: SparkSession, source: Source) -> DataFrame:
         F.col("shipment.created_at").alias("shipped_at"),
         F.datediff(local_date("created_at"), local_date("shipment.created_at")).alias("days_kept"),
     )
+
+
+def return_fifo_allocation(spark: SparkSession, source: Source) -> DataFrame:
+    """How many units of each return stem from which shipment, first out being first back.
+
+    An item's shipped units and its returned units are each numbered in order of time, and equal
+    numbers are the same unit. Units beyond those shipped get a row without a shipment.
+    """
+    sources = open_sources(spark, source)
+    hot_items = busy_items(sources)
+    qty, sides = F.col("qty"), {"shipment": is_shipment(), "return": is_return()}
+
+    counts = {side: sum_before(F.when(is_side, qty)) for side, is_side in sides.items()}
+    counts["returned"] = sum_of_all(F.when(is_return(), qty))
+    lines = distinct_lines(sources, hot_items).where(qty > 0)
+    earlier = F.when(is_return(), F.col("return")).otherwise(F.col("shipment"))
+    numbered = (
+        running_per_key(lines, ITEM_KEY, LINE_ORDER, counts, hot_items)
+        .where(F.col("returned") > 0)
+        .select(*ITEM_KEY, *LINE_ORDER, (earlier + qty).alias("last_unit"))
+    )
+
+    # Going down the unit numbers, each stretch belongs to the latest line seen of either side.
+    # That finds all overlaps in one pass, without pairing an item's returns and shipments.
+    line = F.struct("line_id", local_date("created_at").alias("day"))
+    own = {side: F.when(is_side, line) for side, is_side in sides.items()}
+    carried = {side: last_before(value) for side, value in own.items()}
+    carried["next_end"] = following(F.col("last_unit"))
+    return (
+        running_per_key(numbered, ITEM_KEY, [F.desc("last_unit"), "type"], carried, hot_items)
+        .withColumns({side: F.coalesce(value, side) for side, value in own.items()})
+        .select(
+            "project",
+            "order_item_id",
+            F.col("return.line_id").alias("return_id"),
+            F.col("shipment.line_id").alias("shipment_item_id"),
+            (F.col("last_unit") - or_zero("next_end")).alias("units"),
+            F.datediff("return.day", "shipment.day").alias("days_kept"),
+        )
+        .where(F.col("return_id").isNotNull() & (F.col("units") > 0))
+    )

@@ -9,10 +9,10 @@ from martwright.functions.dates import moment, month_start
 from martwright.functions.money import COUNT, total
 from martwright.functions.orders import revenue
 from martwright.operators.running import following, last_before, running_per_key, sum_before
-from martwright.operators.skew import find_hot_keys
+from martwright.operators.skew import find_hot_keys, gather_unless_hot
 from martwright.operators.versions import latest_version
 from martwright.settings import RUN_DATE
-from martwright.sources import ORDER_KEY, Source, open_sources
+from martwright.sources import ORDER_KEY, Source, Sources, open_sources
 
 FIRST_SNAPSHOT = date(2019, 11, 1)
 
@@ -25,11 +25,12 @@ def orders_as_of_month_start(
 ) -> DataFrame:
     """Orders and revenue by project and status as they stood when each month began."""
     first, last = first_snapshot.replace(day=1), run_date.replace(day=1)
+    next_month = F.add_months(month_start("version_at"), 1)
     versions = (
         open_sources(spark, source)
         .stored("shop_orders")
         .where(F.col("version_at") < moment(last))
-        .withColumn("seen_from", F.greatest(F.add_months(month_start("version_at"), 1), F.lit(first)))
+        .withColumn("seen_from", F.greatest(next_month, F.lit(first)))
     )
     # From here on an order has at most one row per snapshot.
     seen = latest_version(versions, [*ORDER_KEY, "seen_from"])
@@ -50,10 +51,11 @@ def orders_as_of_month_start(
     )
 
 
-def order_status_history(spark: SparkSession, source: Source) -> DataFrame:
-    """The periods during which each order had one status; the last one is still open."""
-    stored = open_sources(spark, source).stored("shop_orders")
+def status_periods(sources: Sources) -> DataFrame:
+    """One row per order and run of versions with one status, with the statuses around it."""
+    stored = sources.stored("shop_orders")
     much_edited = find_hot_keys(stored, ORDER_KEY)
+    stored = gather_unless_hot(stored, ORDER_KEY, much_edited)
     versions = latest_version(stored, [*ORDER_KEY, "version_at"], ["row_id"]).select(
         *ORDER_KEY, "status", F.col("version_at").alias("valid_from")
     )
@@ -63,8 +65,17 @@ def order_status_history(spark: SparkSession, source: Source) -> DataFrame:
         ~F.col("status").eqNullSafe(F.col("previous_status"))
     )
 
-    period = {"earlier": sum_before(F.lit(1)), "valid_to": following(F.col("valid_from"))}
-    return running_per_key(changes, ORDER_KEY, ["valid_from"], period, much_edited).select(
+    period = {
+        "earlier": sum_before(F.lit(1)),
+        "valid_to": following(F.col("valid_from")),
+        "next_status": following(F.col("status")),
+    }
+    return running_per_key(changes, ORDER_KEY, ["valid_from"], period, much_edited)
+
+
+def order_status_history(spark: SparkSession, source: Source) -> DataFrame:
+    """The periods during which each order had one status; the last one is still open."""
+    return status_periods(open_sources(spark, source)).select(
         "project",
         "entity_id",
         (F.col("earlier") + 1).cast("int").alias("step"),

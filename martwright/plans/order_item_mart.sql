@@ -1,17 +1,18 @@
--- uses: priced_lines, items_in_force, current_orders
+-- uses: priced_lines, current_orders
 WITH keyed AS (
+    SELECT *, (created_at + INTERVAL 3 HOUR)::DATE AS order_day,
+           (line_created_at + INTERVAL 3 HOUR)::DATE AS line_day
     FROM priced_lines
     QUALIFY row_number() OVER (
         PARTITION BY project, order_item_id, line_id
-        ORDER BY shipment_type = 'rma' DESC, row_id DESC) = 1
+        ORDER BY shipment_type = 'rma' DESC, line_row_id DESC) = 1
 )
-SELECT i.project, i.order_item_id, coalesce(nullif(l.line_id, 0)::VARCHAR, '') AS shipment_item_id,
+SELECT i.project, order_item_id, coalesce(nullif(line_id, 0)::VARCHAR, '') AS shipment_item_id,
        attribute_set, business_group, is_gift, item_rule_ids, manufacturer, name, order_id,
        parent_group_product_sku, price, product_id, qty_returned, qty_shipped, retail_price,
        related_order_increment_id, sku, special_price,
-       shipment_type, qty, shipped_qty, l.cost, l.row_total, grand_total AS row_total_with_discount,
-       (i.created_at + INTERVAL 3 HOUR)::DATE AS order_created_at,
-       (l.created_at + INTERVAL 3 HOUR)::DATE AS shipment_created_at,
+       shipment_type, qty, shipped_qty, cost, row_total, grand_total AS row_total_with_discount,
+       order_day AS order_created_at, line_day AS shipment_created_at,
        coalesce(COLUMNS(ordered.* EXCLUDE (date, days_in_month)), '') AS "order_\0",
        COLUMNS(shipped.* EXCLUDE (date, days_in_month)) AS "shipment_\0",
        city, complete_date, country_id, coupon_code, customer_group, customer_id, ext_type,
@@ -22,9 +23,8 @@ SELECT i.project, i.order_item_id, coalesce(nullif(l.line_id, 0)::VARCHAR, '') A
        payment_method AS invoice_method, trim(o.store_name, ' ') AS store_name, delivery_date,
        COLUMNS(due.* EXCLUDE (date, days_in_month)) AS "delivery_\0",
        DATE '2022-03-22' AS updated_at
-FROM keyed l
-JOIN items_in_force i ON i.project = l.project AND i.order_item_id = l.order_item_id
+FROM keyed i
 JOIN current_orders o ON o.project = i.project AND o.entity_id = i.order_id
-LEFT JOIN calendar_days ordered ON ordered.date = (i.created_at + INTERVAL 3 HOUR)::DATE
-LEFT JOIN calendar_days shipped ON shipped.date = (l.created_at + INTERVAL 3 HOUR)::DATE
+LEFT JOIN calendar_days ordered ON ordered.date = order_day
+LEFT JOIN calendar_days shipped ON shipped.date = line_day
 LEFT JOIN calendar_days due ON due.date = o.delivery_date

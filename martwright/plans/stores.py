@@ -1,6 +1,6 @@
 """From a storefront to its store group, the group's main store view and that view's project."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.orders import storefront
@@ -32,11 +32,12 @@ def view_projects(sources: Sources) -> DataFrame:
     return sources.lookup("store_views").withColumnRenamed("name", "store_name_filter")
 
 
-def marketed_orders(sources: Sources) -> DataFrame:
-    """Current orders, of any status, of the listed stores that marketing works for."""
-    orders = (
-        sources.current("shop_orders")
-        .where(F.col("project") != UNMARKETED_PROJECT)
-        .withColumn("store_name", storefront())
-    )
-    return with_store_group(orders, sources).where(F.col("store_group") != CATCH_ALL_GROUP)
+def grouped_orders(sources: Sources) -> DataFrame:
+    """Current orders, of any status, with a trimmed `store_name` and its `store_group`."""
+    orders = sources.current("shop_orders").withColumn("store_name", storefront())
+    return with_store_group(orders, sources)
+
+
+def is_marketed() -> Column:
+    """Whether an order comes from a listed store that marketing works for."""
+    return (F.col("project") != UNMARKETED_PROJECT) & (F.col("store_group") != CATCH_ALL_GROUP)

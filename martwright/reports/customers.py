@@ -74,7 +74,8 @@ def first_touch_value(spark: SparkSession, source: Source) -> DataFrame:
         running_per_key(orders, ["customer_id"], PURCHASE_ORDER, earliest, busy_customers(sources))
         .withColumn("first", F.coalesce("first", touch))
         .where(F.col("created_at") < F.col("first.created_at") + hours(FIRST_YEAR_HOURS))
-        .groupBy("customer_id", "first.source_medium", yearmonth("first.created_at").alias("cohort"))
+        .withColumn("cohort", yearmonth("first.created_at"))
+        .groupBy("customer_id", "first.source_medium", "cohort")
         .agg(F.count("*").alias("orders"), total("revenue").alias("revenue"))
     )
     return customers.groupBy(channel_label(sources).alias("channel"), "cohort").agg(
@@ -85,7 +86,9 @@ def first_touch_value(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def customer_rfm_scores(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> DataFrame:
+def customer_rfm_scores(
+    spark: SparkSession, source: Source, run_date: date = RUN_DATE
+) -> DataFrame:
     """Scores from 1 to 5 for recency, frequency and revenue; equal values get equal scores.
 
     A customer gains a point for each full fifth of all customers that does strictly worse. That

@@ -11,7 +11,8 @@ from martwright.functions.money import or_zero, ratio, total
 from martwright.functions.orders import storefront
 from martwright.operators.quantiles import histogram_quantiles
 from martwright.plans.item_mart import mart_facts, with_labels
-from martwright.plans.lines import distinct_lines, is_shipment
+from martwright.plans.lines import busy_items, distinct_lines, is_shipment
+from martwright.plans.order_history import status_periods
 from martwright.plans.orders import items_in_force, join_orders, kept_orders, large_orders
 from martwright.settings import RUN_DATE
 from martwright.sources import ITEM_KEY, ITEM_ORDER_KEY, ORDER_KEY, Source, open_sources
@@ -28,7 +29,7 @@ def unshipped_backlog(spark: SparkSession, source: Source, run_date: date = RUN_
     """
     sources = open_sources(spark, source)
     shipped = (
-        distinct_lines(sources)
+        distinct_lines(sources, busy_items(sources))
         .where(is_shipment())
         .groupBy(*ITEM_KEY)
         .agg(F.sum("qty").alias("shipped"))
@@ -103,3 +104,23 @@ def order_to_shipment_months(spark: SparkSession, source: Source) -> DataFrame:
         )
         .withColumn("unit_share", ratio("units", F.sum("units").over(of_order_month)))
     )
+
+
+def order_status_flow(spark: SparkSession, source: Source) -> DataFrame:
+    """Where orders go from each status and how long they wait there first, by project.
+
+    `share` is the part of all departures from the status that take this way. Rare ways, such as
+    from canceled back to processing, point at manual work or at faults.
+    """
+    way = ["project", "status", "next_status"]
+    histogram = (
+        status_periods(open_sources(spark, source))
+        .where(F.col("next_status").isNotNull())
+        .groupBy(*way, whole_minutes("valid_from", "valid_to").alias("value"))
+        .count()
+    )
+    quantiles = {"median_minutes": Fraction(1, 2), "p90_minutes": Fraction(9, 10)}
+    departures = F.sum("moves").over(Window.partitionBy("project", "status"))
+    return histogram_quantiles(
+        histogram, way, quantiles, F.sum("count").alias("moves"), bounded_values=True
+    ).select(*way, "moves", ratio("moves", departures).alias("share"), *quantiles)

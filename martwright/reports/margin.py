@@ -2,20 +2,23 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martwright.functions.dates import yearquarter
 from martwright.functions.money import (
     COUNT,
     FINE_MONEY,
+    MONEY,
     divide_toward_zero,
     or_zero,
+    prorate,
     ratio,
     total,
 )
 from martwright.operators.skew import find_hot_keys, salted_join
 from martwright.operators.versions import top_per_key
-from martwright.plans.channel_days import CHANNEL_DAY_KEY, cost_entries
+from martwright.plans.channel_days import CHANNEL_DAY_KEY, SESSIONS, channel_entries
 from martwright.plans.channels import channel_label
 from martwright.plans.item_economics import with_economics
 from martwright.plans.item_mart import keyed_item_lines, realized_facts, with_labels
@@ -44,14 +47,14 @@ def margin_rollup(spark: SparkSession, source: Source) -> DataFrame:
     )
     # An order has one store but may span months. Counting it in its first month only makes
     # order counts add up to the subtotals, which then need no distinct count of their own.
-    month_number = F.row_number().over(Window.partitionBy(*ITEM_ORDER_KEY).orderBy("order_yearmonth"))
+    months_of_order = Window.partitionBy(*ITEM_ORDER_KEY).orderBy("order_yearmonth")
     groups = ["project", "store_name", "order_yearmonth"]
     sums = [
         total("units", COUNT).alias("units"),
         *(total(name).alias(name) for name in ("revenue", "total_cost", "margin")),
     ]
     per_month = (
-        per_order_month.withColumn("is_first", month_number == 1)
+        per_order_month.withColumn("is_first", F.row_number().over(months_of_order) == 1)
         .groupBy(*groups)
         .agg(F.count("*").alias("active"), F.count_if("is_first").alias("begun"), *sums)
     )
@@ -90,6 +93,53 @@ def top_products_by_margin(spark: SparkSession, source: Source, top: int = 10) -
     return best.select(*ranking, "rank", "product_id", "units", "revenue", "margin")
 
 
+def margin_bridge(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> DataFrame:
+    """Why each store's quarterly margin differs from a year before.
+
+    For a product that sold in both quarters, last year's revenue and cost are scaled to this
+    year's units, which separates the effects of volume, price and unit cost. All other products
+    make up the effect of the assortment. The four add up to the change exactly.
+    """
+    is_now = F.col("years_back") == 0
+    figures = {
+        "units": (F.col("shipped_qty"), COUNT),
+        "revenue": (F.col("grand_total"), MONEY),
+        "margin": (F.col("margin_rub"), MONEY),
+    }
+    quarter = F.trunc("shipment_created_at", "quarter")
+    compared_in = F.posexplode(F.array(quarter, F.add_months(quarter, 12)))
+    products = (
+        realized_facts(open_sources(spark, source))
+        .select("*", compared_in.alias("years_back", "quarter"))
+        .where(F.col("quarter") <= F.lit(run_date))
+        .groupBy("product_id", "store_name", "quarter")
+        .agg(
+            *(
+                total(F.when(is_then, value), result).alias(prefix + name)
+                for prefix, is_then in (("", is_now), ("old_", ~is_now))
+                for name, (value, result) in figures.items()
+            )
+        )
+    )
+
+    def beyond_volume(name: str) -> Column:
+        return F.col(name) - prorate(F.col(f"old_{name}"), F.col("units"), F.col("old_units"))
+
+    continues = (F.col("units") > 0) & (F.col("old_units") > 0)
+    change = F.col("margin") - F.col("old_margin")
+    effects = {
+        "volume_effect": F.when(continues, change - beyond_volume("margin")),
+        "price_effect": F.when(continues, beyond_volume("revenue")),
+        "cost_effect": F.when(continues, beyond_volume("margin") - beyond_volume("revenue")),
+        "assortment_effect": F.when(~continues, change),
+    }
+    return products.groupBy("store_name", yearquarter("quarter").alias("yearquarter")).agg(
+        total("old_margin").alias("margin_year_ago"),
+        *(total(effect).alias(name) for name, effect in effects.items()),
+        total("margin").alias("margin"),
+    )
+
+
 def order_margin_after_marketing(
     spark: SparkSession,
     source: Source,
@@ -106,16 +156,13 @@ def order_margin_after_marketing(
 
     orders = by_channel_day(sources.current("shop_orders"))
     busy_days = find_hot_keys(by_channel_day(sources.stored("shop_orders")), CHANNEL_DAY_KEY)
-    costs = (
-        cost_entries(spark, sources, run_date)
-        .groupBy(*CHANNEL_DAY_KEY)
-        .agg(total("cost", FINE_MONEY).alias("cost"))
-    )
-    share = divide_toward_zero(F.col("cost"), F.col("count"), FINE_MONEY)
+    share = divide_toward_zero(F.col("cost"), F.col("orders"), FINE_MONEY)
     shares = (
-        orders.groupBy(*CHANNEL_DAY_KEY)
-        .count()
-        .join(costs, CHANNEL_DAY_KEY)
+        channel_entries(spark, sources, run_date, first_order_date)
+        .where(F.col("kind") != SESSIONS)
+        .groupBy(*CHANNEL_DAY_KEY)
+        .agg(F.sum("orders").alias("orders"), total("cost", FINE_MONEY).alias("cost"))
+        .where((F.col("orders") > 0) & (F.col("cost") != 0))
         .select(*CHANNEL_DAY_KEY, share.alias("marketing_cost"))
     )
 

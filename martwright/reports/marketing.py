@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import yearmonth
 from martwright.functions.money import COUNT, FINE_MONEY, or_zero, ratio, total
-from martwright.operators.conform import stack
+from martwright.operators.unions import stack
 from martwright.plans.channel_days import channel_entries
 from martwright.plans.traffic import order_session_stack
 from martwright.settings import FIRST_ORDER_DATE, RUN_DATE

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from martwright.functions.orders import source_medium
 from martwright.operators.components import connected_components
-from martwright.operators.conform import stack
 from martwright.operators.random_walk import stationary_shares
 from martwright.operators.running import last_before, running_per_key
 from martwright.operators.skew import skew_safe_join
+from martwright.operators.unions import stack
 from martwright.plans.orders import PURCHASE_ORDER, busy_customers, customer_orders
 from martwright.sources import ORDER_KEY, Source, Sources, open_sources
 from martwright.storage import materialize
@@ -26,7 +26,8 @@ def related_order_groups(spark: SparkSession, source: Source) -> DataFrame:
         sources.current("shop_orders").select(*ORDER_KEY, "last_order_id", "last_increment_id")
     )
     links = stack(_edit_links(orders), _follow_up_links(orders, sources))
-    members = connected_components(links.select(_node("entity_id"), _node("linked_id")).toDF("a", "b"))
+    ends = links.select(_node("entity_id").alias("one"), _node("linked_id").alias("other"))
+    members = connected_components(ends)
     sizes = members.groupBy("component").count()
     cases = skew_safe_join(members, sizes, ["component"])
 
@@ -62,7 +63,7 @@ def _follow_up_links(orders: DataFrame, sources: Sources) -> DataFrame:
 
     Both kinds are linked to one bearer, which connects them without pairing each with each.
     """
-    citations = (
+    citations = materialize(
         sources.current("order_items")
         .where(F.col("related_order_increment_id") != "")
         .select(
@@ -72,7 +73,7 @@ def _follow_up_links(orders: DataFrame, sources: Sources) -> DataFrame:
         )
         .distinct()
     )
-    citing = skew_safe_join(materialize(citations), orders.select(*ORDER_KEY), ORDER_KEY, "left_semi")
+    citing = skew_safe_join(citations, orders.select(*ORDER_KEY), ORDER_KEY, "left_semi")
     anchors = (
         orders.groupBy(*_NUMBER_KEY)
         .agg(F.min("entity_id").alias("linked_id"))

@@ -87,11 +87,15 @@ def product_price_periods(spark: SparkSession, source: Source) -> DataFrame:
             F.min_by("price_before", "day").alias("previous_price"),
             F.sum("units").alias("units"),
         )
-        .select("project", "product_id", "first_day", "last_day", "price", "previous_price", "units")
+        .select(
+            "project", "product_id", "first_day", "last_day", "price", "previous_price", "units"
+        )
     )
 
 
-def products_bought_together(spark: SparkSession, source: Source, min_baskets: int = 3) -> DataFrame:
+def products_bought_together(
+    spark: SparkSession, source: Source, min_baskets: int = 3
+) -> DataFrame:
     """Pairs of products that share at least `min_baskets` orders, with their lift.
 
     A lift above 1 means that the two meet more often than their own popularity explains.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.money import COUNT, total
 from martwright.functions.orders import is_guest, is_lost, revenue
-from martwright.operators.conform import stack
+from martwright.operators.unions import stack
 from martwright.plans.orders import items_in_force, join_orders, kept_orders, large_orders
 from martwright.sources import ORDER_KEY, Source, open_sources
 

@@ -82,6 +82,8 @@ def approx_frequent_products(
         items_in_force(open_sources(spark, source))
         .groupBy("project")
         .agg(F.count("*").alias("project_items"), leaders.alias("leaders"))
-        .select("project", F.inline("leaders").alias("product_id", "estimated_items"), "project_items")
+        .select(
+            "project", F.inline("leaders").alias("product_id", "estimated_items"), "project_items"
+        )
         .where(F.col("estimated_items") >= cut * F.col("project_items"))
     )

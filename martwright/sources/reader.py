@@ -47,12 +47,12 @@ class Sources:
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespace: str) -> Sources:
         """Tables or views named `<namespace>.<table>` in any catalog that Spark knows."""
-        return cls(lambda name: _typed(spark.table(f"{namespace}.{name}"), name))
+        return cls(lambda name: conform(spark.table(f"{namespace}.{name}"), TABLES[name].schema))
 
     @classmethod
     def from_frames(cls, frames: Mapping[str, DataFrame]) -> Sources:
         """DataFrames by table name. Only the tables that a job reads have to be given."""
-        return cls(lambda name: _typed(frames[name], name))
+        return cls(lambda name: conform(frames[name], TABLES[name].schema))
 
     def stored(self, name: str) -> DataFrame:
         """Every row of a table, with its superseded versions and repeats."""
@@ -96,8 +96,3 @@ def open_sources(spark: SparkSession, source: Source, verify: bool = False) -> S
     if isinstance(source, Sources):
         return source
     return Sources.from_folder(spark, str(source), verify=verify)
-
-
-def _typed(frame: DataFrame, name: str) -> DataFrame:
-    """Give a foreign table the declared types. Null checks would stop filter pushdown."""
-    return conform(frame, TABLES[name].schema.toNullable())

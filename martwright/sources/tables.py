@@ -142,6 +142,16 @@ _SOURCE_RULES = SourceTable(
     """,
 )
 
+_STORE_GROUPS = SourceTable(
+    "store_groups", "store_name string not null, store_group_nm string not null"
+)
+
+_STORE_VIEW_MAP = SourceTable(
+    "store_view_map", "short_store_name string not null, view_name string not null"
+)
+
+_STORE_VIEWS = SourceTable("store_views", "name string not null, project string not null")
+
 TABLES = {
     table.name: table
     for table in (
@@ -154,8 +164,8 @@ TABLES = {
         _AFFILIATE_COMMISSIONS,
         _CALENDAR_DAYS,
         _SOURCE_RULES,
-        SourceTable("store_groups", "store_name string not null, store_group_nm string not null"),
-        SourceTable("store_view_map", "short_store_name string not null, view_name string not null"),
-        SourceTable("store_views", "name string not null, project string not null"),
+        _STORE_GROUPS,
+        _STORE_VIEW_MAP,
+        _STORE_VIEWS,
     )
 }

@@ -17,14 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.operators.conform import conform, stack
+from martwright.operators.conform import conform, reject_nulls
 from martwright.operators.joins import join_null_safe, without_keys
+from martwright.operators.unions import stack
 from martwright.storage.files import SharedPath
 
-# Merged changes are kept apart from the base until there are more sets of them than this,
-# or until they are this many times its size.
+# Sets of merged changes are folded into one when there are more than this many, and into the
+# base when together they pass this share of its size.
 MAX_CHANGE_SETS = 8
-MAX_CHANGES_PER_BASE = 2
+MAX_CHANGE_SHARE = 0.25
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -44,6 +45,10 @@ class Commit:
     changes: list[str] = field(default_factory=list)
     progress: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def layout(self) -> tuple[Any, ...]:
+        return self.schema, self.key, self.partition_by
+
 
 class StoredTable:
     """A table at `path`, for one writer and any number of readers."""
@@ -65,15 +70,15 @@ class StoredTable:
     ) -> StoredTable:
         """Open the table, creating it empty if need be.
 
-        `key` is what `merge` replaces by. Files are sorted by `sort_by`, which lets readers
-        that filter on those columns skip most of each file.
+        `key` is what `merge` replaces by. Readers that filter on `partition_by`, which are text
+        columns without nulls, skip whole folders; those that filter on `sort_by`, most of a file.
         """
         table = cls(spark, path)
         wanted = Commit(0, schema.jsonValue(), list(key), list(partition_by), list(sort_by))
         if not table._commit_numbers():
             table._commit(wanted)
-        elif (table.schema, table._head().key) != (schema, wanted.key):
-            raise ValueError(f"{path} holds a table with another schema or key")
+        elif table._head().layout != wanted.layout:
+            raise ValueError(f"{path} holds a table with another schema, key or partitioning")
         return table
 
     @property
@@ -112,7 +117,7 @@ class StoredTable:
         if head.base is None:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(0).limit(0).select(nulls)
-        base = self.spark.read.schema(schema).parquet(self._data(head.base))
+        base = self._read(head.base, schema)
         if not head.changes:
             return base
         if head.key:
@@ -123,7 +128,7 @@ class StoredTable:
     def replace(self, rows: DataFrame, progress: dict[str, Any] | None = None) -> None:
         """Make `rows` the whole content."""
         head = self._head()
-        base = self._write(conform(rows, self.schema), head)
+        base = self._write(self._prepared(rows), head)
         self._advance(head, base=base, changes=[], progress=progress or {})
 
     def merge(
@@ -141,7 +146,7 @@ class StoredTable:
         if head.base is None:
             self.replace(rows, progress)
             return
-        change = conform(rows, self.schema).withColumn("_removed", F.lit(False))
+        change = self._prepared(rows).withColumn("_removed", F.lit(False))
         if removed is not None:
             change = stack(change, removed.select(*head.key, F.lit(True).alias("_removed")))
         changes = [*head.changes, self._write(change, head)]
@@ -153,24 +158,34 @@ class StoredTable:
         if self._head().changes:
             self.replace(self.read(), self.progress)
 
+    def publish(self, view: str) -> None:
+        """Point a catalog view at the current content, for tools that read through SQL."""
+        self.compact()
+        head = self._head()
+        if head.base is None:
+            raise ValueError(f"nothing has been written to {self.path} yet")
+        # Folder names have no types, and an empty one reads as null.
+        as_text = {name: f"coalesce(string(`{name}`), '') `{name}`" for name in head.partition_by}
+        columns = (as_text.get(name, f"`{name}`") for name in self.schema.names)
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {view} AS "
+            f"SELECT {', '.join(columns)} FROM parquet.`{self._data(head.base)}`"
+        )
+
     def _limit_changes(self) -> None:
         head = self._head()
         if len(head.changes) < 2:
             return
         base, *changes = (SharedPath(self.spark, folder).size() for folder in self.folders)
-        if sum(changes) > MAX_CHANGES_PER_BASE * base:
+        if sum(changes) > MAX_CHANGE_SHARE * base:
             self.compact()
         elif len(changes) > MAX_CHANGE_SETS:
             self._advance(head, changes=[self._write(self._newest_changes(head), head)])
 
     def _all_changes(self, head: Commit) -> DataFrame:
         schema = self.schema.add("_removed", "boolean")
-        return stack(
-            *(
-                self.spark.read.schema(schema).parquet(self._data(name)).withColumn("_set", F.lit(n))
-                for n, name in enumerate(head.changes)
-            )
-        )
+        sets = (self._read(name, schema) for name in head.changes)
+        return stack(*(rows.withColumn("_set", F.lit(age)) for age, rows in enumerate(sets)))
 
     def _newest_changes(self, head: Commit) -> DataFrame:
         changes = self._all_changes(head)
@@ -182,10 +197,23 @@ class StoredTable:
     def _data(self, name: str) -> str:
         return f"{self.path}/data/{name}"
 
-    def _write(self, rows: DataFrame, head: Commit) -> str:
-        name = f"{head.number + 1:010d}-{uuid4().hex}"
+    def _read(self, name: str, schema: StructType) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(self._data(name))
+        folders = self._head().partition_by
+        return rows.fillna("", folders).select(schema.names) if folders else rows
+
+    def _prepared(self, rows: DataFrame) -> DataFrame:
+        head, schema = self._head(), self.schema
+        rows = conform(rows, schema)
         if head.sort_by:
             rows = rows.sortWithinPartitions(*head.partition_by, *head.sort_by)
+        # Before the sort, these checks would share a generated method with the joins that made
+        # the rows, and on a wide table that method grows too long for the JVM to compile.
+        required = (column.name for column in schema if not column.nullable)
+        return reject_nulls(rows, [name for name in required if name not in head.partition_by])
+
+    def _write(self, rows: DataFrame, head: Commit) -> str:
+        name = f"{head.number + 1:010d}-{uuid4().hex}"
         rows.write.parquet(self._data(name), partitionBy=head.partition_by or None)
         return name
 

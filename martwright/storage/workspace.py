@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.storage.files import SharedPath
+from martwright.storage.files import OwnFolder, SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -37,16 +37,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write `rows` below `folder`, by default the shared one, and return them as read back.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write `rows` to the shared folder until the application ends, and return them as read back.
 
     Unlike a checkpoint, a written table has a measured size, so that Spark can plan the joins
     that read it, and it can be read column by column.
     """
-    spark = rows.sparkSession
-    path = f"{folder or shared_folder(spark)}/rows-{uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _own_folder(rows.sparkSession)
+    folder.remove_at_exit()
+    return _written(rows, folder)
 
 
 class Scratch:
@@ -56,11 +55,21 @@ class Scratch:
         self._spark = spark
 
     def __enter__(self) -> Scratch:
-        self._folder = SharedPath(self._spark, shared_folder(self._spark)).make_child("scratch")
+        self._folder = _own_folder(self._spark)
         return self
 
     def __exit__(self, *error: object) -> None:
         self._folder.remove()
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        return materialize(rows, str(self._folder))
+        return _written(rows, self._folder)
+
+
+def _own_folder(spark: SparkSession) -> OwnFolder:
+    return SharedPath(spark, shared_folder(spark)).make_child("scratch")
+
+
+def _written(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    path = f"{folder}/rows-{uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

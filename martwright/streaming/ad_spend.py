@@ -6,8 +6,8 @@ from pyspark.sql.types import StructType
 
 from martwright.functions.dates import month_start
 from martwright.functions.money import or_zero
-from martwright.operators.conform import stack
 from martwright.operators.key_filter import rows_of_keys
+from martwright.operators.unions import stack
 from martwright.operators.versions import VERSION_ORDER, latest_version
 from martwright.sources import TABLES
 from martwright.storage import StoredTable, new_folder
@@ -32,7 +32,8 @@ def stream_ad_spend(
     figures = stream_sources(spark, source, pace).stored("ad_costs")
     figures = figures.withColumns({"month": month_start("date"), "cost": or_zero("cost")})
     target = target or new_folder(spark, "ad_spend")
-    spend = StoredTable.create_if_missing(spark, target, StructType.fromDDL(_SPEND_DDL), _FEED_MONTH)
+    schema = StructType.fromDDL(_SPEND_DDL)
+    spend = StoredTable.create_if_missing(spark, target, schema, _FEED_MONTH)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         known = stack(batch, rows_of_keys(spend.read(), batch, _FEED_MONTH))

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.functions.dates import hours, local_date
-from martwright.operators.conform import stack
 from martwright.operators.key_filter import rows_of_keys
 from martwright.operators.skew import skew_safe_join
+from martwright.operators.unions import stack
 from martwright.plans.lines import LINE_KEY, is_return, is_shipment, stored_lines
 from martwright.sources import ITEM_KEY
 from martwright.storage import StoredTable, new_folder

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.conform import stack
 from martwright.operators.key_filter import rows_of_keys
+from martwright.operators.unions import stack
 from martwright.operators.versions import latest_version
 from martwright.storage import Scratch, StoredTable
 from martwright.streaming.runner import batch_progress, has_batch
