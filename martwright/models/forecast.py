@@ -93,8 +93,12 @@ def _store_summaries(orders: DataFrame, start: date, weeks: int) -> DataFrame:
         return weighted * (1 - F.max(fading)) / (1 - F.max(fading) ** known_weeks)
 
     def error(candidate: int) -> Column:
-        held_out = sum_if(weeks_ago.between(0, weeks - 1)) / weeks
-        return (level(candidate, weeks) - held_out) ** 2
+        """The squared misses of forecasts made one, two and up to `weeks` weeks ago."""
+        misses = (
+            level(candidate, since) - sum_if(weeks_ago.between(0, since - 1)) / since
+            for since in range(1, weeks + 1)
+        )
+        return sum(miss**2 for miss in misses)
 
     candidates = range(len(_LEVEL_DRIFTS))
     return daily.groupBy("store_name").agg(
