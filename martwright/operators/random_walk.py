@@ -1,82 +1,117 @@
-"""Where a random walk over counted moves spends its time."""
+"""Where a random walk over counted moves spends its time.
+
+This is the block Jacobi method. Nodes are hashed into as many blocks as the number of moves
+calls for. In each pass Spark adds up the flow between blocks, and tasks then settle the shares
+within their blocks, so the fewer moves cross a border, the fewer passes are needed.
+"""
+
+import sys
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from martwright.functions.money import or_zero
+from martwright.functions.money import or_zero, ratio
 from martwright.operators.skew import find_hot_keys, salted_join
 from martwright.operators.unions import stack
-from martwright.settings import SMALL_TABLE_BYTES
 from martwright.storage.workspace import Scratch, materialize
 
-# The walk has settled when one more step moves less than this much of the total share.
-_TOLERANCE = 1e-12
+# Tasks receive this module's functions with the job; executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# There is one block for every so many rows of moves.
+BLOCK_MOVES = 1_000_000
+
+# The walk has settled when a pass moves no more than this part of the total share.
+_TOLERANCE = 1e-10
 
+_STATE_DDL = "node string, moves_out bigint, previous double, share double"
 
-def stationary_shares(moves: DataFrame, follow: float) -> DataFrame:
+
+def stationary_shares(moves: DataFrame, follow: float, block_moves: int = BLOCK_MOVES) -> DataFrame:
     """The `moves_out` and the long-run `share` of every `node`.
 
     `moves` has a `count` per `origin` and `target`. With probability `follow` the walk takes
     one of its node's moves; otherwise, or if there is none, it jumps to any node.
     """
-    spark = moves.sparkSession
-    with Scratch(spark) as scratch:
+    if not 0 <= follow < 1:
+        raise ValueError("follow must be at least 0 and below 1")
+    with Scratch(moves.sparkSession) as scratch:
         moves = scratch.keep(moves)
-        row_bytes = F.octet_length("origin") + F.octet_length("target") + 8
-        if moves.select(or_zero(F.sum(row_bytes))).first()[0] <= SMALL_TABLE_BYTES.value(spark):
-            # Each step on a table of this size takes far less time than starting a job.
-            shares = _walk_in_memory(moves.toArrow(), follow)
-            return spark.createDataFrame(shares, "node string, moves_out bigint, share double")
-        return materialize(_walk_by_joins(moves, follow, scratch))
+        blocks, hubs = 1 + moves.count() // block_moves, find_hot_keys(moves, ["origin"])
+        state = _first_guess(moves)
+        totals, settled = _totals(state), False
+        while totals.nodes and not settled:
+            jump = (totals.share - follow * totals.walking) / totals.nodes
+            state = scratch.keep(_next_pass(state, moves, follow, jump, blocks, hubs))
+            totals = _totals(state)
+            settled = blocks == 1 or totals.moved <= _TOLERANCE * totals.share
+        share = ratio("share", F.lit(totals.share)).alias("share")
+        return materialize(state.select("node", "moves_out", share))
 
 
-def _walk_by_joins(moves: DataFrame, follow: float, scratch: Scratch) -> DataFrame:
+def _first_guess(moves: DataFrame) -> DataFrame:
     ends = stack(
         moves.select(F.col("origin").alias("node"), F.col("count").alias("moves_out")),
         moves.select(F.col("target").alias("node")),
     )
-    nodes = scratch.keep(ends.groupBy("node").agg(or_zero(F.sum("moves_out")).alias("moves_out")))
-    size = nodes.count()
-    hubs = find_hot_keys(moves, ["origin"])
-
-    state = nodes.withColumns({"share": F.lit(1 / size), "previous": F.lit(0.0)})
-    while True:
-        change, walking = state.select(
-            F.sum(F.abs(F.col("share") - F.col("previous"))),
-            F.sum(F.when(F.col("moves_out") > 0, F.col("share"))),
-        ).first()
-        if change < _TOLERANCE:
-            return state.select("node", "moves_out", "share")
-        origins = state.withColumnRenamed("node", "origin")
-        flows = salted_join(moves, origins, ["origin"], "inner", hubs).select(
-            F.col("target").alias("node"),
-            (F.col("share") * F.col("count") / F.col("moves_out")).alias("inflow"),
-        )
-        jump = (1 - follow * walking) / size
-        state = scratch.keep(
-            stack(state, flows)
-            .groupBy("node")
-            .agg(
-                F.max("moves_out").alias("moves_out"),
-                F.max("share").alias("previous"),
-                (follow * or_zero(F.sum("inflow")) + jump).alias("share"),
-            )
-        )
+    return (
+        ends.groupBy("node")
+        .agg(or_zero(F.sum("moves_out")).alias("moves_out"))
+        .withColumns({"previous": F.lit(0.0), "share": F.col("moves_out") + 1.0})
+    )
 
 
-def _walk_in_memory(moves: pa.Table, follow: float) -> pa.Table:
-    ends = moves["origin"].chunks + moves["target"].chunks
-    nodes = pc.unique(pa.chunked_array(ends, moves["origin"].type))
-    origin, target = (pc.index_in(moves[end], nodes).to_numpy() for end in ("origin", "target"))
-    count, size = moves["count"].to_numpy(), len(nodes)
-    moves_out = np.bincount(origin, count, size)
-    taken = follow * count / moves_out[origin]
+def _totals(state: DataFrame) -> Row:
+    return state.agg(
+        F.count("*").alias("nodes"),
+        F.sum("share").alias("share"),
+        F.sum(F.when(F.col("moves_out") > 0, F.col("share"))).alias("walking"),
+        F.sum(F.abs(F.col("share") - F.col("previous"))).alias("moved"),
+    ).first()
 
-    share, previous = np.ones(size) / size, np.zeros(size)
-    while np.abs(share - previous).sum() >= _TOLERANCE:
-        inflow = np.bincount(target, share[origin] * taken, size)
-        share, previous = inflow + (1 - inflow.sum()) / size, share
-    return pa.table({"node": nodes, "moves_out": moves_out.astype("int64"), "share": share})
+
+def _next_pass(
+    state: DataFrame,
+    moves: DataFrame,
+    follow: float,
+    jump: float,
+    blocks: int,
+    hubs: DataFrame | None,
+) -> DataFrame:
+    def block_of(node: str) -> Column:
+        return F.pmod(F.xxhash64(node), F.lit(blocks))
+
+    is_inner = block_of("origin") == block_of("target")
+    origins = state.withColumnRenamed("node", "origin")
+    crossing = salted_join(moves.where(~is_inner), origins, ["origin"], "inner", hubs, ["target"])
+    flow = follow * F.col("share") * ratio("count", "moves_out")
+    nodes = (
+        stack(
+            state.withColumns({"previous": F.col("share"), "inflow": F.lit(jump)}),
+            crossing.select(F.col("target").alias("node"), flow.alias("inflow")),
+        )
+        .groupBy("node")
+        .agg(*(F.sum(name).alias(name) for name in ("moves_out", "previous", "inflow")))
+        .withColumn("block", block_of("node"))
+    )
+    inner = moves.where(is_inner).withColumn("block", block_of("origin"))
+    together = nodes.groupBy("block").cogroup(inner.groupBy("block"))
+    return together.applyInArrow(partial(_settle_block, follow), _STATE_DDL)
+
+
+def _settle_block(follow: float, nodes: pa.Table, inner: pa.Table) -> pa.Table:
+    """The shares that a constant `inflow` from outside leads to, given the moves within."""
+    origin, target = (
+        pc.index_in(inner[end], nodes["node"]).to_numpy() for end in ("origin", "target")
+    )
+    taken = follow * inner["count"].to_numpy() / nodes["moves_out"].to_numpy()[origin]
+    share = arriving = nodes["inflow"].to_numpy()
+    while arriving.sum() > _TOLERANCE / 1_000 * share.sum():
+        arriving = np.bincount(target, arriving[origin] * taken, len(nodes))
+        share = share + arriving
+    return nodes.select(["node", "moves_out", "previous"]).append_column("share", pa.array(share))

@@ -56,22 +56,29 @@ def gather_unless_hot(rows: DataFrame, key: Sequence[str], hot_keys: DataFrame |
 
 
 def salted_join(
-    many: DataFrame, few: DataFrame, key: Sequence[str], how: str, hot_keys: DataFrame | None
+    many: DataFrame,
+    few: DataFrame,
+    key: Sequence[str],
+    how: str,
+    hot_keys: DataFrame | None,
+    spread_by: Sequence[str],
 ) -> DataFrame:
     """`many.join(few, key, how)`, with the hot keys of `many` spread over several tasks.
 
-    `how` is 'inner', 'left', 'left_semi', 'left_anti' or 'right'. For 'right', every hot key
-    must be free of nulls and have a row in `many`.
+    `spread_by` are columns of `many` that vary within a key. `how` is 'inner', 'left',
+    'left_semi', 'left_anti' or 'right'. For 'right', every hot key must be free of nulls and
+    have a row in `many`.
     """
     if hot_keys is None:
         return many.join(few, list(key), how)
 
     ways = F.coalesce("_ways", F.lit(1))
-    # Salting by input partition also separates exact copies, and unlike a random salt it
-    # gives a recomputed task the same salts after the loss of an executor.
+    # The input partition separates even exact copies. Unlike a random number, it gives a task
+    # the same salts when it is recomputed after the loss of an executor.
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *spread_by), ways).cast("int")
     salted = (
         join_null_safe(many, hot_keys, key, "left")
-        .withColumns({"_salt": F.spark_partition_id() % ways, "_matched": F.lit(True)})
+        .withColumns({"_salt": salt, "_matched": F.lit(True)})
         .drop("_ways")
     )
     copied = join_null_safe(few, hot_keys, key, "left").withColumn(
@@ -87,5 +94,5 @@ def salted_join(
 def skew_safe_join(
     many: DataFrame, few: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """A salted join that finds its own hot keys, for a `many` that is cheap to read twice."""
-    return salted_join(many, few, key, how, find_hot_keys(many, key))
+    """A salted join that finds its own hot keys, for a narrow `many` that may be read twice."""
+    return salted_join(many, few, key, how, find_hot_keys(many, key), many.columns)

@@ -34,7 +34,7 @@ def attach_lines(items: DataFrame, lines: DataFrame, hot_items: DataFrame | None
         F.col("qty").alias("line_qty"),
         F.col("created_at").alias("line_created_at"),
     )
-    return salted_join(own_names, items, ITEM_KEY, "right", hot_items)
+    return salted_join(own_names, items, ITEM_KEY, "right", hot_items, ["line_id"])
 
 
 def fill_absent_lines(item_lines: DataFrame) -> DataFrame:

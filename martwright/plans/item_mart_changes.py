@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.key_filter import rows_of_keys
+from martwright.operators.sizing import reads_little
 from martwright.operators.unions import stack
 from martwright.plans.lines import stored_lines
 from martwright.sources import ITEM_KEY, ITEM_ORDER_KEY, ORDER_KEY, Sources
@@ -40,9 +41,16 @@ def history_of(
 ) -> Sources:
     """The source rows that the mart rows of some items are made from.
 
-    `items` are materialized keys; `keep` materializes the keys of their orders.
+    `items` are materialized keys. `keep` materializes the rows picked from a large table, so
+    that it is scanned once however often the mart reads them.
     """
-    tables = {name: rows_of_keys(history.stored(name), items, ITEM_KEY) for name in ITEM_TABLES}
-    their_orders = keep(tables["order_items"].select(*ITEM_ORDER_KEY).toDF(*ORDER_KEY).distinct())
-    orders = rows_of_keys(history.stored("shop_orders"), their_orders, ORDER_KEY)
-    return history.replacing({**tables, "shop_orders": orders})
+
+    def picked(name: str, keys: DataFrame, key: list[str]) -> DataFrame:
+        table = history.stored(name)
+        rows = rows_of_keys(table, keys, key)
+        return rows if reads_little(table) else keep(rows)
+
+    tables = {name: picked(name, items, ITEM_KEY) for name in ITEM_TABLES}
+    their_orders = tables["order_items"].select(*ITEM_ORDER_KEY).toDF(*ORDER_KEY)
+    tables["shop_orders"] = picked("shop_orders", their_orders, ORDER_KEY)
+    return history.replacing(tables)

@@ -41,7 +41,7 @@ def join_orders(
 ) -> DataFrame:
     """Join each item to its order, which has one row per `entity_id` and `project`."""
     by_item_key = orders.withColumnRenamed("entity_id", "order_id")
-    return salted_join(items, by_item_key, ITEM_ORDER_KEY, how, hot_orders)
+    return salted_join(items, by_item_key, ITEM_ORDER_KEY, how, hot_orders, ["order_item_id"])
 
 
 def current_orders(spark: SparkSession, source: Source) -> DataFrame:

@@ -168,7 +168,7 @@ def order_margin_after_marketing(
 
     margin, marketing_cost = or_zero("margin"), or_zero("marketing_cost")
     earning = orders.join(_order_margins(sources), ORDER_KEY, "left")
-    return salted_join(earning, shares, CHANNEL_DAY_KEY, "left", busy_days).select(
+    return salted_join(earning, shares, CHANNEL_DAY_KEY, "left", busy_days, ORDER_KEY).select(
         "project",
         "entity_id",
         *CHANNEL_DAY_KEY,

@@ -113,7 +113,8 @@ def products_bought_together(
     pairs = frequent_pairs(members, min_baskets)
     for side in "ab":
         hot = None if bestsellers is None else bestsellers.withColumnRenamed("item", side)
-        pairs = salted_join(pairs, popularity.toDF(side, f"baskets_{side}"), [side], "inner", hot)
+        of_side = popularity.toDF(side, f"baskets_{side}")
+        pairs = salted_join(pairs, of_side, [side], "inner", hot, ["a", "b"])
 
     all_baskets = members.select(F.count_distinct("basket")).scalar()
     return pairs.select(

@@ -13,12 +13,13 @@ from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.operators.conform import conform, reject_nulls
 from martwright.operators.joins import join_null_safe, without_keys
+from martwright.operators.key_filter import rows_of_keys
 from martwright.operators.unions import stack
 from martwright.storage.files import SharedPath
 
@@ -125,6 +126,23 @@ class StoredTable:
         merged = self._newest_changes(head).where(~F.col("_removed")).drop("_removed")
         return base.unionByName(merged)
 
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current rows of the given keys, each of which has few rows.
+
+        The keys are picked out before changes are applied, so the table is not shuffled.
+        """
+        head = self._head()
+        if not head.changes:
+            return rows_of_keys(self.read(), keys, head.key)
+        stored = stack(self._read(head.base, self.schema), self._all_changes(head))
+        recency = F.rank().over(Window.partitionBy(*head.key).orderBy(F.desc_nulls_last("_set")))
+        return (
+            rows_of_keys(stored, keys, head.key)
+            .withColumn("_recency", recency)
+            .where((F.col("_recency") == 1) & ~F.col("_removed").eqNullSafe(True))
+            .select(self.schema.names)
+        )
+
     def replace(self, rows: DataFrame, progress: dict[str, Any] | None = None) -> None:
         """Make `rows` the whole content."""
         head = self._head()

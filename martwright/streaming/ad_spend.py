@@ -6,7 +6,6 @@ from pyspark.sql.types import StructType
 
 from martwright.functions.dates import month_start
 from martwright.functions.money import or_zero
-from martwright.operators.key_filter import rows_of_keys
 from martwright.operators.unions import stack
 from martwright.operators.versions import VERSION_ORDER, latest_version
 from martwright.sources import TABLES
@@ -36,7 +35,7 @@ def stream_ad_spend(
     spend = StoredTable.create_if_missing(spark, target, schema, _FEED_MONTH)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        known = stack(batch, rows_of_keys(spend.read(), batch, _FEED_MONTH))
+        known = stack(batch, spend.lookup(batch))
         so_far = Window.partitionBy(*_FEED_MONTH).orderBy("date")
         spend.merge(
             latest_version(known, TABLES["ad_costs"].key).withColumns(

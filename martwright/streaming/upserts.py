@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.key_filter import rows_of_keys
 from martwright.operators.unions import stack
 from martwright.operators.versions import latest_version
 from martwright.storage import Scratch, StoredTable
@@ -27,7 +26,7 @@ def version_changes(current: StoredTable, batch: DataFrame, order: Sequence[str]
         row = F.struct(*columns, F.lit(sign).alias("sign"))
         return rows.select(*key, row.alias(side), F.struct(*order).alias(f"{side}_order"))
 
-    stored = rows_of_keys(current.read(), batch, key)
+    stored = current.lookup(batch)
     return (
         packed(incoming, "new", 1)
         .join(packed(stored, "old", -1), key, "left")
@@ -66,7 +65,7 @@ class RunningTotals:
         measures = [name for name in self.totals.schema.names if name not in key]
         deltas = signed.select(*key, *((F.col(m) * F.col("sign")).alias(m) for m in measures))
         updated = (
-            stack(deltas, rows_of_keys(self.totals.read(), deltas, key))
+            stack(deltas, self.totals.lookup(deltas))
             .groupBy(*key)
             .agg(*(F.sum(name).alias(name) for name in measures))
             .where(F.greatest(*(F.col(name) != 0 for name in measures)))

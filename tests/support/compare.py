@@ -44,8 +44,11 @@ def tuples(table: pa.Table) -> list[tuple]:
 
 
 def assert_as_defined(result: DataFrame, folder: str, name: str) -> None:
-    """The result has the columns, types and rows of the SQL definition `name`, in any order."""
-    actual, expected = result.toArrow(), by_sql(folder, name)
+    assert_same_table(result.toArrow(), by_sql(folder, name))
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """Both have the same columns, types and rows. The order of the rows does not matter."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
 
     inexact = [column.name for column in actual.schema if column.type == pa.float64()]

@@ -70,6 +70,13 @@ def test_merging_replaces_and_removes_all_rows_of_a_key(table, frame):
     assert rows(table.read()) == [(None, "x", 2), ("a", "z", 2), ("c", "x", 1), ("d", "x", 2)]
 
 
+def test_a_lookup_sees_what_a_full_read_sees(table, frame, any_scale):
+    table.replace(frame(("a", "x", 1), ("b", "x", 1), ("c", "x", 1), ("d", "x", 1), (None, "x", 1)))
+    table.merge(frame(("a", "y", 2), ("a", "z", 2)), removed=frame(("a", "", 0), ("b", "", 0)))
+    keys = materialize(frame(*((key, "", 0) for key in ("a", "b", "c", "unknown", None))))
+    assert rows(table.lookup(keys)) == [(None, "x", 1), ("a", "y", 2), ("a", "z", 2), ("c", "x", 1)]
+
+
 def test_many_small_merges_are_folded_without_rewriting_the_base(table, frame):
     content = {str(number): 0 for number in range(30_000)}
     table.replace(frame(*((key, "x", value) for key, value in content.items())))
