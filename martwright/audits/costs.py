@@ -38,7 +38,9 @@ def unattached_costs(spark: SparkSession, source: Source, run_date: date = RUN_D
             total("cost", FINE_MONEY).alias("cost"),
         )
         .withColumn("channel", F.lower("source"))
-        .join(visited, visited.columns, "left_anti")
+        # Spark would push an anti join down into every kind of cost and run it once for each.
+        .join(visited.withColumn("is_visited", F.lit(True)), visited.columns, "left")
+        .where(F.col("is_visited").isNull())
         .select("source", "store_name", "date", "cost_rows", "clicks", "cost")
     )
 

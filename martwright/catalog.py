@@ -17,7 +17,7 @@ from martwright.audits.reconciliation import (
     shipped_units_reconciliation,
 )
 from martwright.jobs.export import store_access_export
-from martwright.jobs.incremental import order_item_mart_incremental
+from martwright.jobs.incremental import channel_day_mart_incremental, order_item_mart_incremental
 from martwright.jobs.quarantine import mart_type_violations
 from martwright.jobs.refresh import (
     channel_day_mart_refresh,
@@ -49,6 +49,7 @@ from martwright.plans.lines import (
     return_to_shipment_match,
     shipment_return_lines,
 )
+from martwright.plans.order_charges import item_charge_allocation
 from martwright.plans.order_history import order_status_history, orders_as_of_month_start
 from martwright.plans.orders import current_order_items, current_orders
 from martwright.plans.traffic import daily_orders, order_session_stack
@@ -80,6 +81,7 @@ from martwright.reports.products import (
     return_rate_by_manufacturer,
 )
 from martwright.reports.promotions import coupon_effectiveness, promo_rule_usage
+from martwright.reports.reserves import return_reserve
 from martwright.reports.revenue import rolling_store_revenue
 from martwright.reports.sketches import (
     approx_distinct_customers,
@@ -98,6 +100,7 @@ QUERY_GROUPS = {
         order_item_mart_incremental,
         traffic_cost_mart_refresh,
         channel_day_mart_refresh,
+        channel_day_mart_incremental,
         store_access_export,
         compact_web_sessions,
         mart_type_violations,
@@ -110,6 +113,7 @@ QUERY_GROUPS = {
         order_status_history,
         shipment_return_lines,
         item_line_economics,
+        item_charge_allocation,
         return_to_shipment_match,
         return_fifo_allocation,
         missing_calendar_days,
@@ -162,6 +166,7 @@ QUERY_GROUPS = {
         order_margin_after_marketing,
         product_abc_classes,
         return_rate_by_manufacturer,
+        return_reserve,
         product_price_periods,
         products_bought_together,
         unshipped_backlog,

@@ -5,16 +5,24 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.catalog import QUERIES, QUERY_GROUPS
+from martwright.jobs.incremental import update_channel_day_mart, update_order_item_mart
+from martwright.jobs.refresh import compact_source
+from martwright.jobs.upsert import load_order_item_mart
 from martwright.session import build_session
 from martwright.sources import Sources
 from martwright.storage import StoredTable
 from martwright.streaming.runner import Pace
 
-Query = Callable[..., DataFrame]
+Runnable = Callable[..., DataFrame | StoredTable]
+
+# What a schedule calls to move an existing table on by one step.
+_STEPS = (update_order_item_mart, update_channel_day_mart, load_order_item_mart, compact_source)
+_RUNNABLE: dict[str, Runnable] = {**QUERIES, **{step.__name__: step for step in _STEPS}}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -28,90 +36,103 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser("martwright", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    commands.add_parser("list", help="name all queries").set_defaults(action=_list)
+    def command(name: str, action: Callable[[Namespace], None]) -> ArgumentParser:
+        added = commands.add_parser(name, help=action.__doc__)
+        added.set_defaults(action=action)
+        return added
 
-    run = commands.add_parser("run", help="run a query")
-    run.set_defaults(action=_run)
-    names = run.add_subparsers(dest="query", metavar="QUERY", required=True)
-    for name, query in QUERIES.items():
+    command("list", _list)
+    names = command("run", _run).add_subparsers(dest="query", metavar="QUERY", required=True)
+    for name, query in _RUNNABLE.items():
         _add_options(names.add_parser(name, description=inspect.getdoc(query)), query)
 
-    publish = commands.add_parser("publish", help="point a catalog view at a stored table")
-    publish.set_defaults(action=_publish)
-    publish.add_argument("table", help="the folder of the stored table")
+    publish = command("publish", _publish)
+    for upkeep in (publish, command("compact", _compact), command("unused", _unused)):
+        upkeep.add_argument("table", help="the folder of the stored table")
     publish.add_argument("view", help="the name of the view, such as marts.order_items")
-
-    unused = commands.add_parser("unused", help="list the folders that a table no longer reads")
-    unused.set_defaults(action=_unused)
-    unused.add_argument("table", help="the folder of the stored table")
     return parser
 
 
-def _add_options(parser: ArgumentParser, query: Query) -> None:
-    """Every keyword argument of the query becomes an option of the same name."""
-    defaults = _defaults(query)
+def _add_options(parser: ArgumentParser, query: Runnable) -> None:
+    """Every argument of the query becomes an option of the same name."""
+    options = _options(query)
     parser.add_argument("--source", required=True, help="the folder of the source tables")
-    parser.add_argument("--output", help="a new folder for the result; without it, rows are shown")
-    if defaults.pop("pace", None):
+    parser.add_argument("--output", help="a new folder to write the returned rows to")
+    if options.pop("pace", None):
         parser.add_argument("--interval", help="keep running, with a batch every '5 minutes' or so")
         parser.add_argument("--files-per-batch", type=int)
     else:
         parser.add_argument(
             "--format",
             choices=("parquet", "orc", "catalog"),
-            help="with 'catalog', --source names a namespace of tables (default: parquet)",
+            default="parquet",
+            help="with 'catalog', --source names a namespace of tables",
         )
-    for name, default in defaults.items():
-        option = "--" + name.replace("_", "-")
-        if default is None:
-            parser.add_argument(option)
-        elif isinstance(default, bool):
-            parser.add_argument(option, action="store_true")
+    for name, option in options.items():
+        flag, kind = "--" + name.replace("_", "-"), _without_none(option.annotation)
+        convert = _day if kind is date else kind
+        if kind is bool:
+            parser.add_argument(flag, action="store_true")
+        elif option.default is option.empty:
+            parser.add_argument(flag, type=convert, required=True)
         else:
-            convert = _day if isinstance(default, date) else type(default)
-            parser.add_argument(option, type=convert, default=default, help="default: %(default)s")
+            parser.add_argument(flag, type=convert, default=option.default, help="[%(default)s]")
+
+
+def _options(query: Runnable) -> dict[str, inspect.Parameter]:
+    """The parameters after the session and the sources."""
+    return dict(list(inspect.signature(query, eval_str=True).parameters.items())[2:])
 
 
-def _defaults(query: Query) -> dict[str, object]:
-    parameters = inspect.signature(query).parameters.values()
-    return {each.name: each.default for each in parameters if each.default is not each.empty}
+def _without_none(annotation: type) -> type:
+    return next(iter(get_args(annotation)), annotation)
 
 
 def _day(text: str) -> date:
     return datetime.now(UTC).date() if text == "today" else date.fromisoformat(text)
 
 
-def _session(purpose: str) -> SparkSession:
-    return SparkSession.getActiveSession() or build_session(f"martwright {purpose}")
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
 
 
 def _list(_arguments: Namespace) -> None:
-    for group, queries in QUERY_GROUPS.items():
+    """Name everything that can be run."""
+    for group, queries in {"Scheduled steps": _STEPS, **QUERY_GROUPS}.items():
         print(f"{group}:")
         for query in queries:
             print(f"  {query.__name__:30} {inspect.getdoc(query).splitlines()[0]}")
 
 
 def _run(arguments: Namespace) -> None:
-    spark, query, source = _session(arguments.query), QUERIES[arguments.query], arguments.source
+    """Run a query or a job."""
+    spark, query, source = _session(), _RUNNABLE[arguments.query], arguments.source
     if "interval" in arguments:
         arguments.pace = Pace(arguments.interval, arguments.files_per_batch)
     elif arguments.format == "catalog":
         source = Sources.from_catalog(spark, source)
     else:
-        source = Sources.from_folder(spark, source, arguments.format or "parquet", verify=True)
+        source = Sources.from_folder(spark, source, arguments.format, verify=True)
 
-    result = query(spark, source, **{name: getattr(arguments, name) for name in _defaults(query)})
+    result = query(spark, source, **{name: getattr(arguments, name) for name in _options(query)})
+    rows = result.read() if isinstance(result, StoredTable) else result
     if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show()
+        rows.write.parquet(arguments.output)
+    elif not getattr(arguments, "target", None):
+        rows.show()
 
 
 def _publish(arguments: Namespace) -> None:
-    StoredTable(_session("publish"), arguments.table).publish(arguments.view)
+    """Point a catalog view at the current content of a stored table."""
+    StoredTable(_session(), arguments.table).publish(arguments.view)
+
+
+def _compact(arguments: Namespace) -> None:
+    """Fold a stored table's merged changes into plain files."""
+    StoredTable(_session(), arguments.table).compact()
 
 
 def _unused(arguments: Namespace) -> None:
-    for folder in StoredTable(_session("unused"), arguments.table).unused_folders():
+    """List the folders that a stored table no longer reads."""
+    for folder in StoredTable(_session(), arguments.table).unused_folders():
         print(folder)

@@ -51,3 +51,14 @@ def prorate(amount: Column, units: Column, all_units: Column) -> Column:
         .when((units == all_units) & (all_units > 0), amount)
         .otherwise(divide_toward_zero(amount * units, F.greatest(all_units, F.lit(1))))
     )
+
+
+def allot(
+    amount: Column, earlier: Column, weight: Column, whole: Column, result: DecimalType = MONEY
+) -> Column:
+    """A row's part of `amount`, given its whole-number `weight` and that of the `earlier` rows.
+
+    The running totals are cut, not the parts, so that the parts add up to the amount exactly.
+    """
+    through_this = divide_toward_zero(amount * (earlier + weight), whole, result)
+    return (through_this - divide_toward_zero(amount * earlier, whole, result)).cast(result)

@@ -1,52 +1,33 @@
-"""Keeping the order-item mart fresh by recomputing only the items that new rows touch."""
+"""Keeping the marts fresh by recomputing only what new source rows touch.
 
-from __future__ import annotations
+Each table records how far it has applied the sources, in the same commit as its rows.
+"""
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 from datetime import date
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
+from pyspark.sql import DataFrame, SparkSession
+
+from martwright.operators.joins import having_keys
+from martwright.operators.unions import stack
+from martwright.plans.channel_day_changes import (
+    CHANNEL_TABLES,
+    STORE_DAY,
+    history_of_days,
+    rebooked_store_days,
+    touched_store_days,
+)
+from martwright.plans.channel_days import channel_day_mart, channel_day_schema
 from martwright.plans.item_mart import mart_rows
-from martwright.plans.item_mart_changes import history_of, tagged_rows, touched_items
+from martwright.plans.item_mart_changes import MART_TABLES, history_of, touched_items
 from martwright.plans.item_mart_schema import MART_SORT, mart_schema, summary_columns
-from martwright.settings import PREVIOUS_RUN_DATE
+from martwright.settings import PREVIOUS_RUN_DATE, RUN_DATE
 from martwright.sources import ITEM_KEY, Source, Sources, open_sources
-from martwright.sources.tables import SourceTable
+from martwright.sources.position import SourcePosition
 from martwright.storage import Scratch, StoredTable, new_folder
 
 
-@dataclass(frozen=True)
-class SourcePosition:
-    """How far the sources have been applied: up to a load of each table, and up to a time.
-
-    Going by load numbers is what catches rows that arrive weeks after their own timestamps.
-    """
-
-    last_loads: dict[str, int]
-    until: str | None
-
-    @classmethod
-    def at_end_of(cls, sources: Sources, until: date | None) -> SourcePosition:
-        per_table = tagged_rows(sources).groupBy("table").agg(F.max("row_id"))
-        return cls(dict(per_table.collect()), until.isoformat() if until else None)
-
-    def covers(self, table: SourceTable) -> Column:
-        if table.name not in self.last_loads:
-            return F.lit(False)
-        loaded = F.col("row_id") <= self.last_loads[table.name]
-        if self.until is None:
-            return loaded
-        return loaded & (F.col(table.time_column) < F.lit(self.until).cast("timestamp_ntz"))
-
-    def no_earlier_than(self, other: SourcePosition) -> SourcePosition:
-        """This position with the later of the two time limits."""
-        limits = (self.until, other.until)
-        return SourcePosition(self.last_loads, None if None in limits else max(limits))
-
-
 def live_mart_table(spark: SparkSession, target: str) -> StoredTable:
     """The mart table that is kept up item by item and so has no date of load."""
     schema = mart_schema(stamped=False)
@@ -79,14 +60,12 @@ def update_order_item_mart(
     """
     sources = open_sources(spark, source, verify=True)
     table = live_mart_table(spark, target)
-    reached = SourcePosition.at_end_of(sources, until)
-    start = SourcePosition({}, reached.until)
-    applied = start if table.is_new else SourcePosition(**table.progress)
-    reached = reached.no_earlier_than(applied)
+    applied = _applied(table)
+    reached = SourcePosition.at_end_of(sources, MART_TABLES, until, applied)
     if reached != applied:
         history = sources.where(reached.covers)
-        changes = history.where(lambda source_table: ~applied.covers(source_table))
-        merge_item_changes(table, history, changes, asdict(reached))
+        changes = history.where(applied.misses) if applied else history
+        merge_item_changes(table, history, changes, {"position": asdict(reached)})
     return table
 
 
@@ -101,3 +80,51 @@ def order_item_mart_incremental(
     target = target or new_folder(spark, "live_order_item_mart")
     update_order_item_mart(spark, sources, target, until=previous_run_date)
     return summary_columns(update_order_item_mart(spark, sources, target).read())
+
+
+def update_channel_day_mart(
+    spark: SparkSession, source: Source, target: str, run_date: date, until: date | None = None
+) -> StoredTable:
+    """Bring the channel-day mart to `run_date`, optionally with only the rows before `until`.
+
+    The first run builds the table. Later ones exchange the store days that can have changed.
+    """
+    sources = open_sources(spark, source, verify=True)
+    table = StoredTable.create_if_missing(
+        spark, target, channel_day_schema(), STORE_DAY, sort_by=["date"]
+    )
+    applied = _applied(table)
+    reached = SourcePosition.at_end_of(sources, CHANNEL_TABLES, until, applied)
+    history = sources.where(reached.covers)
+    progress = {"position": asdict(reached), "run_date": run_date.isoformat()}
+
+    if applied is None:
+        table.replace(channel_day_mart(spark, history, run_date), progress)
+    elif progress != table.progress:
+        seen = sources.where(applied.covers)
+        last_run = date.fromisoformat(table.progress["run_date"])
+        touched = touched_store_days(history, history.where(applied.misses))
+        rebooked = rebooked_store_days(spark, seen, last_run, history, run_date)
+        with Scratch(spark) as scratch:
+            days = scratch.keep(stack(touched, rebooked).distinct())
+            rows = channel_day_mart(spark, history_of_days(history, days, scratch.keep), run_date)
+            table.merge(having_keys(rows, days, STORE_DAY), removed=days, progress=progress)
+    return table
+
+
+def channel_day_mart_incremental(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    previous_run_date: date = PREVIOUS_RUN_DATE,
+    run_date: date = RUN_DATE,
+) -> DataFrame:
+    """Build the channel-day mart as of the previous run, merge in what has changed, return it."""
+    sources = open_sources(spark, source, verify=True)
+    target = target or new_folder(spark, "live_channel_day_mart")
+    update_channel_day_mart(spark, sources, target, previous_run_date, until=previous_run_date)
+    return update_channel_day_mart(spark, sources, target, run_date).read()
+
+
+def _applied(table: StoredTable) -> SourcePosition | None:
+    return None if table.is_new else SourcePosition(**table.progress["position"])

@@ -1,7 +1,6 @@
 """How likely a new order is to be canceled, and a new item to be sent back."""
 
 import json
-import math
 from collections.abc import Mapping
 from datetime import date
 
@@ -22,8 +21,11 @@ SCORE_FROM = date(2021, 11, 1)
 # Levels are hashed into a fixed number of slots, so the model does not grow with the data.
 _FEATURE_SLOTS = 1 << 14
 
-# A level gets a weight once its effect exceeds about this many standard errors.
-_EVIDENCE = 2.5
+# Effects on the log-odds are expected to be about this large before any data is seen.
+_USUAL_EFFECT = 0.5
+
+# A level gets no weight until it has this many more, or fewer, outcomes than expected.
+_NOTABLE_OUTCOMES = 3
 
 
 def cancellation_risk_model(
@@ -86,8 +88,8 @@ def score_outcome(
 ) -> DataFrame:
     """Fit a logistic regression to the rows created before `score_from` and score the others.
 
-    The L1 penalty shrinks with the amount of evidence, so rare or irrelevant levels get no
-    weight at any data size. Null is a level, and a level never seen simply adds nothing.
+    The penalties act as a fixed prior, so rare levels get no weight, and more data outweighs
+    them. Null is a level, and a level never seen simply adds nothing.
     """
     features = {
         **{f"level_{name}": F.coalesce(v.cast("string"), F.lit("?")) for name, v in levels.items()},
@@ -114,13 +116,18 @@ def score_outcome(
 
     weights = F.col("count"), F.col("count") * F.col("label")
     count, positives = cases.agg(*(total(weight, COUNT) for weight in weights)).first()
-    rate = (positives + 1) / (count + 2)
     if positives in (0, count):
+        rate = (positives + 1) / (count + 2)
         return scored.select(*key, outcome, F.lit(rate).alias("probability"))
 
-    penalty = _EVIDENCE * math.sqrt(rate * (1 - rate) / count)
+    penalty = _NOTABLE_OUTCOMES + 1 / _USUAL_EFFECT**2
     model = LogisticRegression(
-        weightCol="count", regParam=penalty, elasticNetParam=1.0, maxIter=50, tol=1e-4
+        weightCol="count",
+        regParam=penalty / count,
+        elasticNetParam=_NOTABLE_OUTCOMES / penalty,
+        standardization=False,
+        maxIter=50,
+        tol=1e-4,
     ).fit(cases)
     return hasher.transform(scored).select(*key, outcome, _probability(model).alias("probability"))
 

@@ -1,0 +1,63 @@
+"""Which part of the channel-day mart new source rows and a later run date can change."""
+
+from collections.abc import Callable
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from martwright.functions.orders import storefront
+from martwright.operators.key_filter import rows_of_keys
+from martwright.operators.unions import stack
+from martwright.plans.costs import daily_commission_cost
+from martwright.plans.stores import with_store_group
+from martwright.sources import ORDER_KEY, Sources
+
+# The growing tables that the channel-day mart is made from.
+_FEEDS = ("web_sessions", "ad_costs")
+CHANNEL_TABLES = ("shop_orders", "affiliate_commissions", *_FEEDS)
+
+# The mart is recomputed by store group and day, for all channels at once.
+STORE_DAY = ["date", "store_group"]
+_FEED_DAY = ["date", "store_name"]
+
+
+def touched_store_days(history: Sources, changes: Sources) -> DataFrame:
+    """The store days with a new feed row, or named by any version of a changed order."""
+    versions = rows_of_keys(history.stored("shop_orders"), changes.stored("shop_orders"), ORDER_KEY)
+    delivered = (changes.stored(name).select(*_FEED_DAY).toDF(*STORE_DAY) for name in _FEEDS)
+    return stack(_store_days(versions, history).select(*STORE_DAY), *delivered)
+
+
+def rebooked_store_days(
+    spark: SparkSession, old: Sources, old_run_date: date, new: Sources, new_run_date: date
+) -> DataFrame:
+    """The store days whose part of the affiliate commission is not what it was.
+
+    That depends on the run date as well as on the rows. Both bookings are simply compared,
+    which is cheap because commissions are by far the smallest source.
+    """
+    bookings = stack(
+        daily_commission_cost(spark, old, old_run_date),
+        daily_commission_cost(spark, new, new_run_date),
+    )
+    in_only_one = bookings.groupBy(*_FEED_DAY, "cost").count().where(F.col("count") == 1)
+    return in_only_one.select(*_FEED_DAY).toDF(*STORE_DAY)
+
+
+def history_of_days(
+    history: Sources, store_days: DataFrame, keep: Callable[[DataFrame], DataFrame]
+) -> Sources:
+    """Sources from which the mart comes out right for the given, materialized store days."""
+    feed_days = store_days.select(*STORE_DAY).toDF(*_FEED_DAY)
+    tables = {name: rows_of_keys(history.stored(name), feed_days, _FEED_DAY) for name in _FEEDS}
+    versions = history.stored("shop_orders")
+    orders = keep(rows_of_keys(_store_days(versions, history), store_days, STORE_DAY))
+    tables["shop_orders"] = rows_of_keys(versions, orders, ORDER_KEY)
+    return history.replacing(tables)
+
+
+def _store_days(versions: DataFrame, sources: Sources) -> DataFrame:
+    return with_store_group(versions.withColumn("store_name", storefront()), sources).select(
+        *ORDER_KEY, F.to_date("created_at").alias("date"), "store_group"
+    )

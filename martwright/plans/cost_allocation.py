@@ -2,10 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.money import FINE_MONEY, divide_toward_zero, or_zero
+from martwright.functions.money import FINE_MONEY, allot, or_zero
 from martwright.operators.running import running_per_key, sum_before, sum_of_all
 from martwright.operators.skew import find_hot_keys
 from martwright.operators.unions import stack
@@ -27,7 +27,7 @@ def source_cost_allocation(
     """
     sources = open_sources(spark, source)
     channel = F.lower(channel_label(sources)).alias("channel")
-    sessions, earlier = F.col("sessions"), F.col("earlier")
+    sessions = F.col("sessions")
 
     def visits(feed: DataFrame) -> DataFrame:
         group = F.col("store_name").alias("short_store_name")
@@ -48,11 +48,7 @@ def source_cost_allocation(
         find_hot_keys(visits(sources.stored("web_sessions")), COST_KEY),
     )
 
-    def cost_of_first(count: Column) -> Column:
-        return divide_toward_zero(F.col("all_cost") * count, F.col("all_sessions"), FINE_MONEY)
-
-    # Cutting running totals and not the parts themselves lets no remainder get lost.
-    part = cost_of_first(earlier + sessions) - cost_of_first(earlier)
+    part = allot(F.col("all_cost"), F.col("earlier"), sessions, F.col("all_sessions"), FINE_MONEY)
     cost = F.when(F.col("all_sessions").isNull(), F.col("cost")).otherwise(part)
     return entries.where(cost.isNotNull()).select(
         F.col("short_store_name").alias("store_group"),

@@ -3,7 +3,6 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from martwright.operators.key_filter import rows_of_keys
 from martwright.operators.sizing import reads_little
@@ -16,11 +15,6 @@ ITEM_TABLES = ("order_items", "shipment_items", "return_items")
 MART_TABLES = ("shop_orders", *ITEM_TABLES)
 
 
-def tagged_rows(sources: Sources) -> DataFrame:
-    """The rows of all these tables in one frame, each with the name of its `table`."""
-    return stack(*(sources.stored(name).withColumn("table", F.lit(name)) for name in MART_TABLES))
-
-
 def touched_items(history: Sources, changes: Sources) -> DataFrame:
     """The keys of items with a new version, a new line, or a new version of their order.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import cache
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import moment
 from martwright.operators.conform import conform, require_columns
 from martwright.operators.sizing import broadcast_if_small
+from martwright.operators.unions import stack
 from martwright.operators.versions import latest_version
 from martwright.sources.tables import TABLES, SourceTable
 
@@ -66,6 +67,10 @@ class Sources:
         """A fixed table to join to, broadcast if its size allows."""
         return broadcast_if_small(self.stored(name))
 
+    def tagged(self, names: Sequence[str]) -> DataFrame:
+        """The stored rows of several tables in one frame, each with the name of its `table`."""
+        return stack(*(self.stored(name).withColumn("table", F.lit(name)) for name in names))
+
     def replacing(self, frames: Mapping[str, DataFrame]) -> Sources:
         """The same sources with some tables exchanged."""
         return Sources(lambda name: frames[name] if name in frames else self.stored(name))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.jobs.incremental import live_mart_table, merge_item_changes
-from martwright.plans.item_mart_changes import MART_TABLES, tagged_rows
+from martwright.plans.item_mart_changes import MART_TABLES
 from martwright.plans.item_mart_schema import summary_columns
 from martwright.sources import TABLES, Sources
 from martwright.storage import new_folder
@@ -29,7 +29,7 @@ def stream_order_item_mart(
     query and share one position.
     """
     streams = stream_sources(spark, source, pace)
-    arrivals = tagged_rows(streams)
+    arrivals = streams.tagged(MART_TABLES)
     mart = live_mart_table(spark, target or new_folder(spark, "live_order_item_mart"))
     log = state_table(mart, _numbered(arrivals, 0).schema, partition_by=["table"])
 

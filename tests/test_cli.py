@@ -4,13 +4,14 @@ import pytest
 
 from martwright.catalog import QUERIES
 from martwright.cli import main
+from martwright.storage import StoredTable
 from tests.support.compare import rows
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     listed = [line.split() for line in capsys.readouterr().out.splitlines() if line[0] == " "]
-    assert [name for name, *purpose in listed if purpose] == list(QUERIES)
+    assert set(QUERIES) < {name for name, *purpose in listed if purpose}
 
 
 def test_options_reach_the_query(spark, shop, target):
@@ -32,6 +33,21 @@ def test_a_job_can_be_rerun_published_and_asked_for_leftovers(spark, shop, targe
     assert len(capsys.readouterr().out.splitlines()) == 1
 
 
+def test_a_scheduled_step_needs_its_arguments_and_can_be_compacted(spark, shop, target):
+    shop.commission(1, 30, created_at="2022-03-01 00:00")
+    step = ["run", "update_channel_day_mart", "--source", shop.deliver(), "--target", target]
+    with pytest.raises(SystemExit):
+        main(step)
+    for day in ("2022-03-02", "2022-03-03"):
+        main([*step, "--run-date", day])
+    main(["compact", target])
+    [folder] = StoredTable(spark, target).folders
+    assert rows(spark.read.parquet(folder), "date", "cost") == [
+        ("2022-03-01", "15.0000"),
+        ("2022-03-02", "15.0000"),
+    ]
+
+
 def test_a_stream_takes_its_pace_from_options(spark, shop, capsys):
     shop.order("first")
     shop.order("second")

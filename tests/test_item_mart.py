@@ -10,6 +10,7 @@ from martwright.plans.lines import (
     return_to_shipment_match,
     shipment_return_lines,
 )
+from martwright.plans.order_charges import item_charge_allocation
 from martwright.plans.order_history import order_status_history, orders_as_of_month_start
 from martwright.plans.orders import current_order_items
 from tests.support.compare import rows
@@ -104,6 +105,19 @@ def test_zero_fill_shows_a_waiting_item_as_an_empty_shipment(spark, shop):
     ]
 
 
+def test_order_charges_follow_the_value_of_items_and_add_up(spark, shop):
+    for order, values in (("paid", (10, 20)), ("free", (0, 0))):
+        shop.order(order, shipping_amount=1, giftcard_amount=None)
+        for number, value in enumerate(values):
+            shop.item(f"{order} {number}", order_id=order, row_total_with_discount=value)
+    assert rows(item_charge_allocation(spark, shop.deliver()), "order_item_id", "paid_amount") == [
+        ("free 0", "0.50"),
+        ("free 1", "0.50"),
+        ("paid 0", "10.33"),
+        ("paid 1", "20.67"),
+    ]
+
+
 def test_the_ledger_and_both_ways_of_matching_returns(spark, shop):
     shop.refund(7, qty=1, created_at="2021-06-01 12:00")
     shop.shipment(1, qty=9, created_at="2021-06-02 12:00")

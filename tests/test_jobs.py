@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from martwright.jobs.export import store_access_export
-from martwright.jobs.incremental import update_order_item_mart
+from martwright.jobs.incremental import update_channel_day_mart, update_order_item_mart
 from martwright.jobs.quarantine import quarantine_mart_rows
 from martwright.jobs.refresh import compact_web_sessions, order_item_mart_refresh
 from martwright.jobs.upsert import load_order_item_mart
@@ -101,6 +101,18 @@ def test_an_update_rewrites_only_touched_items_and_survives_a_stop(spark, shop,
     assert update_order_item_mart(spark, folder, target).folders == [base, change]
 
 
+def test_a_channel_update_empties_the_day_that_an_order_leaves(spark, shop, target):
+    shop.order("moves", created_at="2021-06-01 12:00", store_name="Unlisted")
+    shop.order("stays", created_at="2021-06-02 12:00")
+    shop.order("untouched", created_at="2021-06-03 12:00")
+    update_channel_day_mart(spark, shop.deliver(), target, date(2021, 7, 1))
+
+    shop.order("moves", created_at="2021-06-02 12:00", version_at=LATER)
+    table = update_channel_day_mart(spark, shop.deliver(), target, date(2021, 7, 2))
+    assert rows(table.read(), "date", "orders") == [("2021-06-02", 2), ("2021-06-03", 1)]
+    assert ("2021-06-03",) not in rows(spark.read.parquet(table.folders[-1]), "date")
+
+
 def test_the_export_keeps_awkward_stores_apart_and_forgets_closed_ones(spark, shop, target):
     names = ["", "Shop", "shop", "Shop\t", "a/b=c%20", "Магазин", "Лавка", "long " * 99 + "name"]
     for number, name in enumerate(["Closing", *names]):

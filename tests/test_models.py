@@ -20,6 +20,11 @@ from martwright.sources import Sources
 from tests.support.compare import by_sql, rows
 
 
+@pytest.fixture(params=["sample", "large_sample"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
 def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     positives, negatives = outcomes.sum(), (~outcomes).sum()
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / positives / negatives
@@ -39,17 +44,17 @@ def assert_beats_group_rates(scored, known, outcome, group, tolerance):
     assert area_under_curve(later["probability"], later[outcome]) >= baseline - tolerance > 0.6
 
 
-def test_cancellation_risk_on_later_orders(spark, large_sample):
-    orders = by_sql(large_sample, "current_orders").to_pandas()
+def test_cancellation_risk_on_later_orders(spark, folder):
+    orders = by_sql(folder, "current_orders").to_pandas()
     orders["canceled"] = orders["status"] == "canceled"
-    scored = cancellation_risk_model(spark, large_sample).toPandas()
+    scored = cancellation_risk_model(spark, folder).toPandas()
     assert_beats_group_rates(scored, orders, "canceled", "payment_method", tolerance=0.01)
 
 
-def test_return_risk_on_later_items(spark, large_sample):
+def test_return_risk_on_later_items(spark, folder):
     shipped = "SELECT *, qty_returned > 0 AS returned FROM defined WHERE qty_shipped > 0"
-    items = by_sql(large_sample, "items_in_force", shipped).to_pandas()
-    scored = return_risk_model(spark, large_sample).toPandas()
+    items = by_sql(folder, "items_in_force", shipped).to_pandas()
+    scored = return_risk_model(spark, folder).toPandas()
     assert_beats_group_rates(scored, items, "returned", "attribute_set", tolerance=0.01)
 
 
@@ -112,9 +117,8 @@ def test_a_busy_store_is_forecast_at_its_new_level_and_on_its_own_weekdays(spark
     assert forecast[0] > 0.9 * sum(forecast[:7])
 
 
-@pytest.mark.parametrize("tables", ["sample", "large_sample"])
-def test_segments_are_compact_and_all_used(spark, request, tables):
-    folder, traits = request.getfixturevalue(tables), ["recency_days", "orders", "revenue"]
+def test_segments_are_compact_and_all_used(spark, folder):
+    traits = ["recency_days", "orders", "revenue"]
     found = customer_segments(spark, folder).toPandas()
     profiles = by_sql(folder, "customer_rfm_scores").to_pandas()
     assert len(found.merge(profiles, on=["customer_id", *traits])) == len(found) == len(profiles)

@@ -11,6 +11,7 @@ from martwright.reports.customers import customer_rfm_scores, first_touch_value
 from martwright.reports.loyalty import multi_touch_revenue, repeat_purchase_curve
 from martwright.reports.margin import margin_bridge, margin_rollup
 from martwright.reports.products import product_abc_classes
+from martwright.reports.reserves import return_reserve
 from tests.support.compare import rows
 
 SEEK = {"utm_source": "seek", "utm_medium": "cpc"}
@@ -81,6 +82,18 @@ def test_the_margin_bridge_separates_its_four_effects(spark, shop):
     ]
 
 
+def test_young_orders_are_expected_to_come_back_like_old_ones(spark, shop):
+    shop.order()
+    for item, day in (("old", "2022-01-10"), ("young", "2022-03-20")):
+        shop.item(item, created_at=day, qty_returned=1, returned_amount=25)
+        shop.shipment(1, item, created_at=day)
+    shop.refund(2, "old", created_at="2022-01-20")
+    assert rows(return_reserve(spark, shop.deliver())) == [
+        (None, "202201", "100.00", "25.00", 0.0),
+        (None, "202203", "100.00", "0.00", 25.0),
+    ]
+
+
 def test_a_product_behind_exactly_eighty_percent_is_in_class_b(spark, shop, any_scale):
     for product, revenue in zip("abcd", (80, 10, 5, 5)):
         shop.item(product, product_id=product, row_total_with_discount=revenue)
