@@ -1,6 +1,7 @@
 """Keeping the marts fresh by recomputing only what new source rows touch.
 
-Each table records how far it has applied the sources, in the same commit as its rows.
+Each table records how far it has applied the sources, in the same commit as its rows. The first
+run builds the whole table, and so does the first one after an edit of a fixed table.
 """
 
 from dataclasses import asdict
@@ -42,9 +43,6 @@ def merge_item_changes(
     Replacing an item as a whole covers inserts, updates and deletions alike, and doing it
     twice is harmless.
     """
-    if table.is_new:
-        table.replace(mart_rows(history), progress)
-        return
     with Scratch(table.spark) as scratch:
         items = scratch.keep(touched_items(history, changes))
         rows = mart_rows(history_of(history, items, scratch.keep))
@@ -54,18 +52,17 @@ def merge_item_changes(
 def update_order_item_mart(
     spark: SparkSession, source: Source, target: str, until: date | None = None
 ) -> StoredTable:
-    """Apply the source rows that the table has not seen, optionally only those before `until`.
-
-    The first run builds the table. The new position is committed together with the rows.
-    """
+    """Apply the source rows that the table has not seen, optionally only those before `until`."""
     sources = open_sources(spark, source, verify=True)
     table = live_mart_table(spark, target)
     applied = _applied(table)
-    reached = SourcePosition.at_end_of(sources, MART_TABLES, until, applied)
-    if reached != applied:
-        history = sources.where(reached.covers)
-        changes = history.where(applied.misses) if applied else history
-        merge_item_changes(table, history, changes, {"position": asdict(reached)})
+    reached = SourcePosition.at_end_of(sources, [*MART_TABLES, "calendar_days"], until, applied)
+    history, progress = sources.where(reached.covers), {"position": asdict(reached)}
+
+    if applied is None or not applied.can_advance_to(reached):
+        table.replace(mart_rows(history), progress)
+    elif progress != table.progress:
+        merge_item_changes(table, history, history.where(applied.misses), progress)
     return table
 
 
@@ -85,10 +82,7 @@ def order_item_mart_incremental(
 def update_channel_day_mart(
     spark: SparkSession, source: Source, target: str, run_date: date, until: date | None = None
 ) -> StoredTable:
-    """Bring the channel-day mart to `run_date`, optionally with only the rows before `until`.
-
-    The first run builds the table. Later ones exchange the store days that can have changed.
-    """
+    """Bring the channel-day mart to `run_date`, optionally with only the rows before `until`."""
     sources = open_sources(spark, source, verify=True)
     table = StoredTable.create_if_missing(
         spark, target, channel_day_schema(), STORE_DAY, sort_by=["date"]
@@ -98,7 +92,7 @@ def update_channel_day_mart(
     history = sources.where(reached.covers)
     progress = {"position": asdict(reached), "run_date": run_date.isoformat()}
 
-    if applied is None:
+    if applied is None or not applied.can_advance_to(reached):
         table.replace(channel_day_mart(spark, history, run_date), progress)
     elif progress != table.progress:
         seen = sources.where(applied.covers)

@@ -46,19 +46,20 @@ def product_recommendations(
     )
     # A customer has one row per shelf in this window, and all their purchases on the fullest.
     all_bought = F.max("bought").over(Window.partitionBy("customer_id"))
-    weight = F.when(F.col("shelf") == _EVERYTHING, 0).otherwise(F.col("bought"))
-    places = (
+    tastes = materialize(
         _on_both_shelves(skew_safe_join(purchases.drop("category"), products, ["product_id"]))
         .groupBy("customer_id", "shelf")
         .agg(F.count("*").alias("bought"))
         .withColumn("all_weights", all_bought + _PRIOR_PURCHASES)
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("bought") + offers)))
     )
+    places = tastes.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("bought") + offers)))
+
     # A product that only the shelf of everything yields is scored without its category. If the
     # customer does buy there, enough better products precede it for that not to matter.
+    weight = F.when(F.col("shelf") == _EVERYTHING, 0).otherwise(F.col("bought"))
     appeal = weight * F.col("share") + _PRIOR_PURCHASES * F.col("overall_share")
     unbought = (
-        places.join(_shelves(products), ["place", "shelf"])
+        skew_safe_join(places, _shelves(products), ["place", "shelf"])
         .groupBy("customer_id", "product_id")
         .agg(F.max(appeal / F.col("all_weights")).alias("score"))
         .join(purchases, ["customer_id", "product_id"], "left_anti")

@@ -1,38 +1,49 @@
-"""Picking the rows of a few keys out of a large table without shuffling the table."""
+"""Picking the rows of some keys out of a large table without shuffling the table."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import having_keys
-from martwright.operators.sizing import is_small
+from martwright.operators.sizing import reads_little
+from martwright.settings import SMALL_TABLE_BYTES
 
-# The Bloom filter has at most this many 64-bit words, however many keys there are. It lets
-# through about 1% of foreign rows for ten million keys and 15% for thirty million.
-_FILTER_WORDS = 1 << 21
+# What a key is reckoned to take in a file, to turn the size limit into a number of keys.
+_KEY_BYTES = 16
+
+# With this many keys per 64-bit word, the Bloom filter lets through about 1% of foreign rows.
+_KEYS_PER_WORD = 4
+
+# The filter stops growing at this many words. With this many keys it is too full to be of use.
+_MAX_WORDS = 1 << 22
+_MAX_FILTERED_KEYS = 32 * _MAX_WORDS
 
 
 def rows_of_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Exactly the rows whose key occurs in `keys`, which may be read twice.
+    """Exactly the rows whose key occurs in `keys`, which may be read several times.
 
-    Small keys are broadcast. Otherwise a Bloom filter of bounded size is, and only the rows
-    that pass it are shuffled for the exact test.
+    Few keys are broadcast. For more, a Bloom filter of bounded size is, and only the rows that
+    pass it are shuffled for the exact test. Beyond that this is an ordinary join.
     """
     keys = keys.select(*key)
-    if is_small(keys):
+    few = SMALL_TABLE_BYTES.value(keys.sparkSession) // _KEY_BYTES
+    if reads_little(keys) or (count := keys.count()) <= few:
         return having_keys(rows, F.broadcast(keys), key)
-    word, bits = _word_and_bits(key)
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return having_keys(rows.join(F.broadcast(words), passes, "left_semi"), keys.distinct(), key)
+    if count <= _MAX_FILTERED_KEYS:
+        rows = _likely_rows(rows, keys, key, min(count // _KEYS_PER_WORD + 1, _MAX_WORDS))
+    return having_keys(rows, keys.distinct(), key)
 
 
-def _word_and_bits(key: Sequence[str]) -> tuple[Column, Column]:
-    """The word that a key falls into and its three bits there, from separate parts of one hash."""
+def _likely_rows(rows: DataFrame, keys: DataFrame, key: Sequence[str], words: int) -> DataFrame:
+    """A key sets three bits in one word, all taken from separate parts of its hash."""
     hashed = F.xxhash64(*key)
+    word = hashed.bitwiseAND(0xFFFFFFFF) % words
     bits = F.lit(0).cast("bigint")
     for offset in (32, 40, 48):
         position = F.shiftrightunsigned(hashed, offset).bitwiseAND(63).cast("int")
         bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), position))
-    return hashed.bitwiseAND(_FILTER_WORDS - 1), bits
+
+    known = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(known), passes, "left_semi")

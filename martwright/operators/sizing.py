@@ -6,22 +6,17 @@ from pyspark.sql import functions as F
 from martwright.settings import SMALL_TABLE_BYTES
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate, which starts from file sizes, is within the setting.
+def reads_little(rows: DataFrame) -> bool:
+    """Whether the tables that `rows` are computed from are within the size limit together.
 
-    No job is run. Data of unknown size counts as large.
+    The sizes are those of the files, which Spark knows without running a job but has no public
+    Python call for. Data of unknown size counts as large.
     """
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= SMALL_TABLE_BYTES.value(rows.sparkSession)
-
-
-def reads_little(rows: DataFrame) -> bool:
-    """Whether all tables that `rows` are computed from are small even together."""
     inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     sizes = (int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
     return sum(sizes) <= SMALL_TABLE_BYTES.value(rows.sparkSession)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark the side of a join for broadcast if it is small; a large one is shuffled."""
-    return F.broadcast(rows) if is_small(rows) else rows
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcast in joins if it is small; a large one is shuffled."""
+    return F.broadcast(table) if reads_little(table) else table

@@ -13,9 +13,10 @@ from martwright.plans.costs import daily_commission_cost
 from martwright.plans.stores import with_store_group
 from martwright.sources import ORDER_KEY, Sources
 
-# The growing tables that the channel-day mart is made from.
+# The tables that the channel-day mart is made from.
 _FEEDS = ("web_sessions", "ad_costs")
-CHANNEL_TABLES = ("shop_orders", "affiliate_commissions", *_FEEDS)
+_FIXED = ("calendar_days", "store_groups", "source_rules")
+CHANNEL_TABLES = ("shop_orders", "affiliate_commissions", *_FEEDS, *_FIXED)
 
 # The mart is recomputed by store group and day, for all channels at once.
 STORE_DAY = ["date", "store_group"]

@@ -6,11 +6,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.unions import stack
 from martwright.sources.reader import Sources
-from martwright.sources.tables import SourceTable
+from martwright.sources.tables import TABLES, SourceTable
 
 
 @dataclass(frozen=True)
@@ -18,10 +19,12 @@ class SourcePosition:
     """The rows up to a load of each table and, if `until` is set, before that time.
 
     Going by load numbers is what catches rows that arrive weeks after their own timestamps.
+    Fixed tables have no loads; a checksum of each tells when someone has edited it.
     """
 
     last_loads: dict[str, int]
     until: str | None
+    checksums: dict[str, int]
 
     @classmethod
     def at_end_of(
@@ -33,8 +36,21 @@ class SourcePosition:
     ) -> SourcePosition:
         """Everything loaded so far. The time limit never falls behind that of `applied`."""
         limits = [until and until.isoformat(), *([applied.until] if applied else [])]
-        per_table = sources.tagged(tables).groupBy("table").agg(F.max("row_id"))
-        return cls(dict(per_table.take(len(tables))), None if None in limits else max(limits))
+        marks = (
+            stack(*(_row_marks(sources, name) for name in tables))
+            .groupBy("name")
+            .agg(F.max("row_id"), F.sum("row_hash"))
+            .collect()
+        )
+        return cls(
+            last_loads={name: load for name, load, _ in marks if load is not None},
+            until=None if None in limits else max(limits),
+            checksums={name: checksum for name, _, checksum in marks if checksum is not None},
+        )
+
+    def can_advance_to(self, later: SourcePosition) -> bool:
+        """Whether nothing but new rows of growing tables lies between the two."""
+        return self.checksums == later.checksums
 
     def covers(self, table: SourceTable) -> Column:
         if table.name not in self.last_loads:
@@ -46,3 +62,12 @@ class SourcePosition:
 
     def misses(self, table: SourceTable) -> Column:
         return ~self.covers(table)
+
+
+def _row_marks(sources: Sources, name: str) -> DataFrame:
+    grows, nothing = TABLES[name].time_column is not None, F.lit(None).cast("bigint")
+    return sources.stored(name).select(
+        F.lit(name).alias("name"),
+        (F.col("row_id") if grows else nothing).alias("row_id"),
+        (nothing if grows else F.hash("*")).alias("row_hash"),
+    )

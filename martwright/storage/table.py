@@ -113,7 +113,10 @@ class StoredTable:
         return [folder for folder in found if folder not in used]
 
     def read(self) -> DataFrame:
-        """The current rows. The DataFrame keeps showing them after later writes."""
+        """The current rows. The DataFrame keeps showing them after later writes.
+
+        Until merged changes are compacted, reading joins the base to their keys.
+        """
         head, schema = self._head(), self.schema
         if head.base is None:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
@@ -132,6 +135,8 @@ class StoredTable:
         The keys are picked out before changes are applied, so the table is not shuffled.
         """
         head = self._head()
+        if head.base is None:
+            return self.read()
         if not head.changes:
             return rows_of_keys(self.read(), keys, head.key)
         stored = stack(self._read(head.base, self.schema), self._all_changes(head))

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.jobs.incremental import live_mart_table, merge_item_changes
+from martwright.operators.unions import stack
+from martwright.plans.item_mart import mart_rows
 from martwright.plans.item_mart_changes import MART_TABLES
 from martwright.plans.item_mart_schema import summary_columns
 from martwright.sources import TABLES, Sources
@@ -29,7 +31,8 @@ def stream_order_item_mart(
     query and share one position.
     """
     streams = stream_sources(spark, source, pace)
-    arrivals = streams.tagged(MART_TABLES)
+    tagged = (streams.stored(name).withColumn("table", F.lit(name)) for name in MART_TABLES)
+    arrivals = stack(*tagged)
     mart = live_mart_table(spark, target or new_folder(spark, "live_order_item_mart"))
     log = state_table(mart, _numbered(arrivals, 0).schema, partition_by=["table"])
 
@@ -46,8 +49,11 @@ def stream_order_item_mart(
         if not has_batch(log, batch_id):
             log.merge(_numbered(batch, batch_id), progress=progress)
         history = log.read()
-        changes = history.where(F.col("batch") == batch_id)
-        merge_item_changes(mart, as_sources(history), as_sources(changes), progress)
+        if mart.is_new:
+            mart.replace(mart_rows(as_sources(history)), progress)
+        else:
+            changes = history.where(F.col("batch") == batch_id)
+            merge_item_changes(mart, as_sources(history), as_sources(changes), progress)
 
     run_stream(arrivals, mart, apply, pace)
     return summary_columns(mart.read())

@@ -113,6 +113,14 @@ def test_a_channel_update_empties_the_day_that_an_order_leaves(spark, shop, targ
     assert ("2021-06-03",) not in rows(spark.read.parquet(table.folders[-1]), "date")
 
 
+def test_a_new_rule_reaches_the_days_that_were_stored_before_it(spark, shop, target):
+    shop.visits("late / cpc")
+    update_channel_day_mart(spark, shop.deliver(), target, date(2021, 7, 1))
+    shop.add("source_rules", rule_id=1, rule_set="channel", pattern="late%", label="Late")
+    table = update_channel_day_mart(spark, shop.deliver(), target, date(2021, 7, 1))
+    assert rows(table.read(), "channel") == [("late",)]
+
+
 def test_the_export_keeps_awkward_stores_apart_and_forgets_closed_ones(spark, shop, target):
     names = ["", "Shop", "shop", "Shop\t", "a/b=c%20", "Магазин", "Лавка", "long " * 99 + "name"]
     for number, name in enumerate(["Closing", *names]):
