@@ -1,6 +1,7 @@
 """Every query by name. Each takes a session and the sources, and returns a DataFrame."""
 
 from martwright.audits.anomalies import session_anomalies
+from martwright.audits.completeness import source_field_completeness
 from martwright.audits.costs import commission_restatement, cost_fanout_audit, unattached_costs
 from martwright.audits.coverage import (
     source_attribution_crosswalk,
@@ -26,6 +27,7 @@ from martwright.jobs.refresh import (
     traffic_cost_mart_refresh,
 )
 from martwright.jobs.upsert import order_item_mart_upsert
+from martwright.models.customer_value import customer_future_value
 from martwright.models.forecast import store_order_forecast
 from martwright.models.marketing_mix import marketing_mix_model
 from martwright.models.recommendations import product_recommendations
@@ -54,12 +56,12 @@ from martwright.plans.order_history import order_status_history, orders_as_of_mo
 from martwright.plans.orders import current_order_items, current_orders
 from martwright.plans.traffic import daily_orders, order_session_stack
 from martwright.plans.traffic_mart import traffic_cost_mart
+from martwright.reports.backlog import backlog_history, unshipped_backlog
 from martwright.reports.customers import customer_cohorts, customer_rfm_scores, first_touch_value
 from martwright.reports.fulfilment import (
     order_status_flow,
     order_to_shipment_months,
     shipping_lead_time,
-    unshipped_backlog,
 )
 from martwright.reports.loyalty import multi_touch_revenue, repeat_purchase_curve
 from martwright.reports.margin import (
@@ -82,7 +84,7 @@ from martwright.reports.products import (
 )
 from martwright.reports.promotions import coupon_effectiveness, promo_rule_usage
 from martwright.reports.reserves import return_reserve
-from martwright.reports.revenue import rolling_store_revenue
+from martwright.reports.revenue import revenue_change_causes, rolling_store_revenue
 from martwright.reports.sketches import (
     approx_distinct_customers,
     approx_frequent_products,
@@ -142,6 +144,7 @@ QUERY_GROUPS = {
     ),
     "Audits": (
         source_load_audit,
+        source_field_completeness,
         feed_gaps,
         feed_settling,
         session_anomalies,
@@ -170,6 +173,7 @@ QUERY_GROUPS = {
         product_price_periods,
         products_bought_together,
         unshipped_backlog,
+        backlog_history,
         shipping_lead_time,
         order_to_shipment_months,
         order_status_flow,
@@ -179,6 +183,7 @@ QUERY_GROUPS = {
         weekly_source_conversion,
         spend_response,
         rolling_store_revenue,
+        revenue_change_causes,
         customer_cohorts,
         first_touch_value,
         customer_rfm_scores,
@@ -195,6 +200,7 @@ QUERY_GROUPS = {
         cancellation_risk_model,
         store_order_forecast,
         customer_segments,
+        customer_future_value,
         product_recommendations,
         marketing_mix_model,
     ),

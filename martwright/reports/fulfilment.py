@@ -1,59 +1,16 @@
-"""How fast orders leave the warehouse, and what is still waiting."""
+"""How fast orders move through their statuses and out of the warehouse."""
 
-from datetime import date
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import local_date, whole_minutes, yearmonth
-from martwright.functions.money import or_zero, ratio, total
-from martwright.functions.orders import storefront
+from martwright.functions.money import ratio, total
 from martwright.operators.quantiles import histogram_quantiles
 from martwright.plans.item_mart import mart_facts, with_labels
-from martwright.plans.lines import busy_items, distinct_lines, is_shipment
 from martwright.plans.order_history import status_periods
-from martwright.plans.orders import items_in_force, join_orders, kept_orders, large_orders
-from martwright.settings import RUN_DATE
-from martwright.sources import ITEM_KEY, ITEM_ORDER_KEY, ORDER_KEY, Source, open_sources
-
-# The greatest age in days of each band but the last.
-AGE_BANDS = {"0-2": 2, "3-7": 7, "8-30": 30}
-OLDEST_BAND = "31+"
-
-
-def unshipped_backlog(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> DataFrame:
-    """The units that open orders still wait for, by storefront and age.
-
-    Shipped units come from the lines, because the items' own counters lag behind.
-    """
-    sources = open_sources(spark, source)
-    shipped = (
-        distinct_lines(sources, busy_items(sources))
-        .where(is_shipment())
-        .groupBy(*ITEM_KEY)
-        .agg(F.sum("qty").alias("shipped"))
-    )
-    waiting = (
-        items_in_force(sources)
-        .join(shipped, ITEM_KEY, "left")
-        .withColumn("open_units", F.col("qty_ordered") - or_zero("shipped"))
-        .where(F.col("open_units") > 0)
-    )
-    orders = kept_orders(sources).select(*ORDER_KEY, storefront().alias("store_name"))
-
-    age = F.datediff(F.lit(run_date), local_date("created_at"))
-    bands = [F.when(age <= oldest, band) for band, oldest in AGE_BANDS.items()]
-    return (
-        join_orders(waiting, orders, large_orders(sources))
-        .groupBy("store_name", F.coalesce(*bands, F.lit(OLDEST_BAND)).alias("age_band"))
-        .agg(
-            F.count_distinct(*ITEM_ORDER_KEY).alias("orders"),
-            F.count("*").alias("open_items"),
-            F.sum("open_units").alias("open_units"),
-            total(F.col("price") * F.col("open_units")).alias("open_value"),
-        )
-    )
+from martwright.sources import Source, open_sources
 
 
 def shipping_lead_time(spark: SparkSession, source: Source) -> DataFrame:

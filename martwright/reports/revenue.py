@@ -1,16 +1,26 @@
-"""Each storefront's revenue as an unbroken daily series."""
+"""Each storefront's revenue over time, and what moves it."""
+
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.money import MONEY, or_zero, total
-from martwright.functions.orders import revenue, storefront
+from martwright.functions.dates import moment
+from martwright.functions.money import MONEY, or_zero, prorate, total
+from martwright.functions.orders import revenue, source_medium, storefront
+from martwright.operators.skew import skew_safe_join
+from martwright.operators.versions import top_per_key
 from martwright.plans.orders import kept_orders
+from martwright.settings import RUN_DATE
 from martwright.sources import Source, open_sources
+from martwright.storage import materialize
 
 # 52 weeks, so that a day is compared with the same weekday.
 YEAR_DAYS = 364
 
+# The fields of an order in which the cause of a change is looked for.
+DIMENSIONS = ("source_medium", "payment_method", "shipping_method", "region", "customer_group")
+
 
 def rolling_store_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue per day from a store's first order to its last, with trailing and year-ago totals."""
@@ -38,3 +48,40 @@ def rolling_store_revenue(spark: SparkSession, source: Source) -> DataFrame:
         trailing(28).alias("revenue_28d"),
         trailing(28, ending=YEAR_DAYS).alias("revenue_28d_year_ago"),
     )
+
+
+def revenue_change_causes(
+    spark: SparkSession, source: Source, run_date: date = RUN_DATE, days: int = 28, top: int = 5
+) -> DataFrame:
+    """The kinds of orders that best explain how each store's last `days` differ from those before.
+
+    A traffic source, region or the like is expected to grow as its whole store does. `surprise`
+    is its revenue beyond that, and the `top` values with the largest, up or down, are listed.
+    """
+    start, middle = (moment(run_date - timedelta(n * days)) for n in (2, 1))
+    is_recent = F.col("created_at") >= middle
+    segments = materialize(
+        kept_orders(open_sources(spark, source))
+        .where((F.col("created_at") >= start) & (F.col("created_at") < moment(run_date)))
+        .withColumns(
+            {"store_name": storefront(), "source_medium": source_medium(), "amount": revenue()}
+        )
+        .unpivot(["store_name", "created_at", "amount"], DIMENSIONS, "dimension", "value")
+        .groupBy("store_name", "dimension", "value")
+        .agg(
+            total(F.when(~is_recent, F.col("amount"))).alias("revenue_before"),
+            total(F.when(is_recent, F.col("amount"))).alias("revenue"),
+        )
+    )
+    cents = {name: (F.sum(name) * 100).cast("bigint") for name in ("revenue_before", "revenue")}
+    stores = (
+        segments.where(F.col("dimension") == DIMENSIONS[0])
+        .groupBy("store_name")
+        .agg(*(amount.alias(f"store_{name}") for name, amount in cents.items()))
+    )
+    expected = prorate(*map(F.col, ("revenue_before", "store_revenue", "store_revenue_before")))
+    judged = skew_safe_join(segments, stores, ["store_name"]).select(
+        *segments.columns, (F.col("revenue") - expected).cast(MONEY).alias("surprise")
+    )
+    order = [F.abs("surprise").desc(), "dimension", "value"]
+    return top_per_key(judged.where(F.col("surprise") != 0), ["store_name"], order, top, "rank")

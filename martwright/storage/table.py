@@ -33,6 +33,10 @@ class ConcurrentWriteError(RuntimeError):
     """Another run changed the table while this one was writing. Run the job again."""
 
 
+class ShrunkenTableError(RuntimeError):
+    """The new content has far fewer rows than the old, as after a load that broke off."""
+
+
 @dataclass(frozen=True)
 class Commit:
     """One state of the table: a base folder, then change folders from oldest to newest."""
@@ -148,10 +152,16 @@ class StoredTable:
             .select(self.schema.names)
         )
 
-    def replace(self, rows: DataFrame, progress: dict[str, Any] | None = None) -> None:
-        """Make `rows` the whole content."""
+    def replace(
+        self, rows: DataFrame, progress: dict[str, Any] | None = None, min_share: float = 0.0
+    ) -> None:
+        """Make `rows` the whole content, if they number at least `min_share` of the old rows."""
         head = self._head()
         base = self._write(self._prepared(rows), head)
+        if min_share:
+            new, old = self._read(base, self.schema).count(), self.read().count()
+            if new < min_share * old:
+                raise ShrunkenTableError(f"{self.path} would go from {old} to {new} rows")
         self._advance(head, base=base, changes=[], progress=progress or {})
 
     def merge(

@@ -15,6 +15,7 @@ from martwright.jobs.upsert import load_order_item_mart
 from martwright.operators.conform import MissingColumnsError
 from martwright.sources import Sources
 from martwright.storage import StoredTable
+from martwright.storage.table import ShrunkenTableError
 from tests.support.compare import assert_as_defined, rows
 from tests.support.faults import stopped_at_commit
 
@@ -43,6 +44,15 @@ def test_a_refresh_replaces_everything_or_nothing(spark, shop, target):
     assert rows(order_item_mart_refresh(spark, shop.deliver(), target), "order_item_id") == [("2",)]
 
 
+def test_a_refresh_from_half_loaded_sources_is_not_published(spark, shop, empty, target):
+    shop.order()
+    shop.item()
+    order_item_mart_refresh(spark, shop.deliver(), target, min_share=0.9)
+    with pytest.raises(ShrunkenTableError, match="from 1 to 0 rows"):
+        order_item_mart_refresh(spark, empty, target, min_share=0.9)
+    assert StoredTable(spark, target).read().count() == 1
+
+
 def test_a_refresh_refuses_a_source_that_lacks_a_column(spark, shop, target):
     shop.order()
     [file] = Path(shop.deliver(), "shop_orders.parquet").iterdir()

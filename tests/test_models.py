@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import moment
+from martwright.models.customer_value import customer_future_value
 from martwright.models.forecast import store_order_forecast
 from martwright.models.marketing_mix import fit_marketing_mix, marketing_mix_model
 from martwright.models.recommendations import LEARN_BEFORE, product_recommendations
@@ -139,6 +140,30 @@ def test_equal_customers_share_a_segment(spark, shop):
     assert len(set(alike)) == 1 and rich not in alike
 
 
+def test_future_value_beats_repeating_the_past_and_the_plain_average(spark, large_sample):
+    start = date(2021, 9, 21)
+    periods = f"""
+        SELECT customer_id,
+               sum(if(date - DATE '{start}' BETWEEN -182 AND -1, revenue, 0))::DOUBLE AS past,
+               sum(if(date - DATE '{start}' BETWEEN 0 AND 181, revenue, 0))::DOUBLE AS future
+        FROM defined GROUP BY customer_id HAVING min(date) < DATE '{start}'
+    """
+    actual = by_sql(large_sample, "customer_orders", periods).to_pandas()
+    found = customer_future_value(spark, large_sample, start).toPandas().merge(actual, how="outer")
+
+    def error(guess):
+        return ((guess - found["future"]) ** 2).sum(skipna=False)
+
+    assert error(found["expected_revenue"]) < error(found["past"])
+    assert error(found["expected_revenue"]) < error(found["future"].mean())
+
+
+def test_future_value_of_few_and_odd_customers(spark, messy, shop):
+    assert np.isfinite(customer_future_value(spark, messy).toPandas()["expected_revenue"]).all()
+    shop.order(created_at="2022-03-01 12:00")
+    assert rows(customer_future_value(spark, shop.deliver())) == [("7", 1, "100.00", 0.0, 0.0)]
+
+
 def purchases_before_and_after(folder):
     orders = by_sql(folder, "current_orders").to_pandas().rename(columns={"entity_id": "order_id"})
     items = by_sql(folder, "items_in_force").to_pandas().drop(columns="created_at")

@@ -3,15 +3,19 @@
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from martwright.audits.anomalies import session_anomalies
+from martwright.audits.completeness import source_field_completeness
 from martwright.audits.coverage import source_rule_coverage, store_name_suggestions
 from martwright.audits.loads import feed_settling, source_load_audit
+from martwright.reports.backlog import backlog_history, unshipped_backlog
 from martwright.reports.customers import customer_rfm_scores, first_touch_value
 from martwright.reports.loyalty import multi_touch_revenue, repeat_purchase_curve
 from martwright.reports.margin import margin_bridge, margin_rollup
 from martwright.reports.products import product_abc_classes
 from martwright.reports.reserves import return_reserve
+from martwright.reports.revenue import revenue_change_causes
 from tests.support.compare import rows
 
 SEEK = {"utm_source": "seek", "utm_medium": "cpc"}
@@ -94,6 +98,31 @@ def test_young_orders_are_expected_to_come_back_like_old_ones(spark, shop):
     ]
 
 
+def test_the_backlog_history_ends_at_the_present_backlog(spark, messy):
+    last = backlog_history(spark, messy).groupBy("store_name").agg(F.max_by("open_units", "date"))
+    present = unshipped_backlog(spark, messy).groupBy("store_name").sum("open_units")
+    assert [row for row in rows(last) if row[1]] == rows(present)
+
+
+def test_a_region_that_grows_less_than_its_store_is_a_surprise(spark, shop):
+    sales = [("02", "East", 100), ("02", "West", 100), ("03", "East", 300), ("03", "West", 100)]
+    for number, (month, region, subtotal) in enumerate(sales):
+        shop.order(number, created_at=f"2022-{month}-10", region=region, subtotal=subtotal)
+    causes = revenue_change_causes(spark, shop.deliver())
+    assert rows(causes, "value", "surprise") == [("East", "100.00"), ("West", "-100.00")]
+
+
+def test_a_field_that_goes_blank_falls_below_its_earlier_share(spark, shop):
+    shop.order(1, version_at="2021-05-01", utm_source="seek")
+    for number, tag in enumerate(["seek", "", None, None], start=2):
+        shop.order(number, version_at="2021-06-01", utm_source=tag)
+    tags = source_field_completeness(spark, shop.deliver()).where("column_name = 'utm_source'")
+    assert rows(tags, "yearmonth", "filled_share", "earlier_share") == [
+        ("202105", 1.0, None),
+        ("202106", 0.25, 1.0),
+    ]
+
+
 def test_a_product_behind_exactly_eighty_percent_is_in_class_b(spark, shop, any_scale):
     for product, revenue in zip("abcd", (80, 10, 5, 5)):
         shop.item(product, product_id=product, row_total_with_discount=revenue)
