@@ -34,10 +34,14 @@ def divide_toward_zero(amount: Column, divisor: Column, result: DecimalType = MO
     """Divide a decimal by a whole number and drop the digits that `result` has no room for.
 
     A plain cast would go to the nearest value, and the parts could then exceed the whole.
-    Taking the remainder off first makes the division exact.
     """
-    step = F.lit(Decimal(1).scaleb(-result.scale)) * divisor
-    return ((amount - amount % step) / divisor).cast(result)
+    step = F.lit(Decimal(1).scaleb(-result.scale))
+    steps = (amount * 10**result.scale).try_cast("bigint")
+    # Only amounts beyond 64 bits need decimal division, which is many times slower.
+    return F.coalesce(
+        (F.call_function("div", steps, divisor) * step).cast(result),
+        ((amount - amount % (step * divisor)) / divisor).cast(result),
+    )
 
 
 def prorate(amount: Column, units: Column, all_units: Column) -> Column:
@@ -45,12 +49,8 @@ def prorate(amount: Column, units: Column, all_units: Column) -> Column:
 
     Nothing falls on a share of zero units, and a negative `all_units` counts as one.
     """
-    return (
-        F.when(all_units == 0, F.lit(0).cast(MONEY))
-        # Most items leave in one piece and need no wide decimal division.
-        .when((units == all_units) & (all_units > 0), amount)
-        .otherwise(divide_toward_zero(amount * units, F.greatest(all_units, F.lit(1))))
-    )
+    part = divide_toward_zero(amount * units, F.greatest(all_units, F.lit(1)))
+    return F.when(all_units == 0, F.lit(0).cast(MONEY)).otherwise(part)
 
 
 def allot(

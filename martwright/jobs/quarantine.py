@@ -28,14 +28,18 @@ class QuarantineReport:
     failed_rows: int
 
 
-def violations() -> Column:
-    """A map from each offending column of a mart row to its value as text."""
-    failed = {name: ~F.col(name).between(0, UNSIGNED_MAX) for name in UNSIGNED_COLUMNS}
+def failed_checks() -> dict[str, Column]:
+    """By column name, whether a mart row's value is one that the legacy target cannot hold."""
+    checks = {name: ~F.col(name).between(0, UNSIGNED_MAX) for name in UNSIGNED_COLUMNS}
     # A day that the calendar lacks leaves the required order labels empty.
-    failed["order_created_at"] = F.col("order_yearmonth") == ""
+    return {**checks, "order_created_at": F.col("order_yearmonth") == ""}
+
+
+def _reasons() -> Column:
+    """A map from each offending column to its value as text."""
     entries = [
         F.when(fails, F.struct(F.lit(name).alias("key"), F.col(name).cast("string").alias("value")))
-        for name, fails in failed.items()
+        for name, fails in failed_checks().items()
     ]
     return F.map_from_entries(F.array_compact(F.array(*entries)))
 
@@ -48,11 +52,12 @@ def quarantine_mart_rows(
     table = StoredTable.create_if_missing(spark, target, schema, ROW_KEY)
     mart = order_item_mart(spark, open_sources(spark, source, verify=True), run_date)
 
-    fails, counts = F.size("reasons") > 0, Observation()
+    fails, counts = F.col("fails"), Observation()
     table.replace(
-        mart.withColumn("reasons", violations())
+        mart.withColumn("fails", F.greatest(*failed_checks().values()))
         .observe(counts, F.count_if(~fails).alias("passed"), F.count_if(fails).alias("failed"))
         .where(fails)
+        .withColumn("reasons", _reasons())
     )
     report = QuarantineReport(table, counts.get["passed"], counts.get["failed"])
     _log.info("%d mart rows passed, %d are in %s", report.passed_rows, report.failed_rows, target)

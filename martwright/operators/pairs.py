@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from martwright.operators.skew import skew_safe_join
 from martwright.operators.unions import stack
 from martwright.operators.versions import top_per_key
+from martwright.settings import shuffle_width
 from martwright.storage.workspace import materialize
 
 # No task pairs more than about this many items of a basket with as many others.
@@ -29,8 +30,9 @@ def frequent_pairs(members: DataFrame, min_baskets: int, block: int = BLOCK_ITEM
     if large.isEmpty():
         return _counted(_pairs_in_small(members)).where(F.col("baskets") >= min_baskets)
 
-    in_small = skew_safe_join(members, large, ["basket"], "left_anti")
-    in_large = materialize(skew_safe_join(members, large, ["basket"]))
+    sized = skew_safe_join(members, large, ["basket"], "left")
+    in_small = sized.where(F.col("size").isNull())
+    in_large = materialize(sized.where(F.col("size").isNotNull()))
     by_size = [F.desc("size"), F.col("basket")]
     withheld = materialize(
         top_per_key(in_large, ["item"], by_size, min_baskets - 1, "place").select("basket", "item")
@@ -76,7 +78,7 @@ def _pairs_by_blocks(members: DataFrame, block: int) -> DataFrame:
     )
     # The join yields far more than it reads, so it is not left to be sized by its input.
     tile = ["basket", "low", "high"]
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_width(members.sparkSession)
     return (
         low.repartition(tasks, *tile)
         .join(high.repartition(tasks, *tile), tile)

@@ -12,14 +12,21 @@ from pyspark.sql import functions as F
 
 from martwright.operators.joins import join_null_safe
 from martwright.operators.sizing import reads_little
-from martwright.settings import HOT_KEY_ROWS
+from martwright.operators.unions import stack
+from martwright.settings import HOT_KEY_ROWS, shuffle_width
 
 # Bounds the list that is broadcast. A key beyond it holds under 0.01% of the rows and is
 # handled like any ordinary key.
 MAX_HOT_KEYS = 10_000
 
-# A key on the threshold is seen this often while counting, which puts estimates within ~10%.
-_SIGHTINGS_AT_THRESHOLD = 100
+# A key is not worth splitting while it fills less than this part of an average task.
+_TASK_SHARE = 0.25
+
+# Pieces land in tasks at random, so they are made this many times smaller than that limit.
+PIECES_PER_LIMIT = 8
+
+# The smallest key that can be hot is seen this often while counting, give or take a tenth.
+_MIN_SIGHTINGS = 100
 
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
@@ -31,20 +38,32 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
     """
     if reads_little(rows):
         return None
-    spark = rows.sparkSession
-    threshold = HOT_KEY_ROWS.value(spark)
-    fraction = min(1.0, _SIGHTINGS_AT_THRESHOLD / threshold)
-    hot = (
+    spark, seen = rows.sparkSession, F.col("_seen")
+    min_rows = HOT_KEY_ROWS.value(spark)
+    min_seen = min(min_rows, _MIN_SIGHTINGS)
+    counts = (
         rows.select(*key)
-        .sample(fraction, seed=1)
-        .groupBy(*key)
-        .agg(F.ceil(F.count("*") / (fraction * threshold)).cast("int").alias("_ways"))
-        .where(F.col("_ways") > 1)
-        .orderBy(F.desc("_ways"))
-        .limit(MAX_HOT_KEYS)
+        .sample(min_seen / min_rows, seed=1)
+        .groupingSets([key, []], *key)
+        .agg(F.count("*").alias("_seen"), F.grouping_id().alias("_is_total"))
+        .where(seen > min_seen)
+        .orderBy(F.desc("_is_total"), seen.desc())
+        .limit(1 + MAX_HOT_KEYS)
         .toArrow()
     )
-    return F.broadcast(spark.createDataFrame(hot)) if hot.num_rows else None
+    total, *largest = counts["_seen"].to_pylist() or [0]
+    limit = max(min_seen, _TASK_SHARE * total / shuffle_width(spark))
+    hot = counts.slice(1, sum(count > limit for count in largest))
+    if not hot.num_rows:
+        return None
+    ways = F.ceil(PIECES_PER_LIMIT * seen / limit).cast("int").alias("_ways")
+    return F.broadcast(spark.createDataFrame(hot).select(*key, ways))
+
+
+def combine_hot_keys(key: Sequence[str], *lists: DataFrame | None) -> DataFrame:
+    """One list of hot keys from several, each of which has at most `MAX_HOT_KEYS` rows."""
+    listed = stack(*(keys.select(*key, "_ways") for keys in lists if keys is not None))
+    return F.broadcast(listed.groupBy(*key).agg(F.sum("_ways").cast("int").alias("_ways")))
 
 
 def gather_unless_hot(rows: DataFrame, key: Sequence[str], hot_keys: DataFrame | None) -> DataFrame:

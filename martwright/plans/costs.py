@@ -103,11 +103,11 @@ def platform_costs(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def session_charges(sources: Sources) -> DataFrame:
-    """One cost row for every stored row of the pay-per-session network's traffic."""
+    """A cost row, with its `row_id`, for each stored row of the pay-per-session traffic."""
     charged = _paid_sessions(sources).withColumns(
         {"clicks": F.col("sessions"), "cost": _session_price(F.col("sessions"))}
     )
-    return _cost_rows(charged, F.lit(CLICK_NETWORK))
+    return _cost_rows(charged, F.lit(CLICK_NETWORK), "row_id")
 
 
 def traffic_costs(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> DataFrame:
@@ -124,7 +124,7 @@ def all_channel_costs(spark: SparkSession, source: Source, run_date: date = RUN_
     """Every marketing cost in one daily table; a channel may have several rows for a day."""
     sources = open_sources(spark, source)
     coupon_fees = _cost_rows(coupon_partner_cost(spark, sources), F.lit(COUPON_PARTNER))
-    return stack(traffic_costs(spark, sources, run_date), coupon_fees)
+    return stack(traffic_costs(spark, sources, run_date).drop("row_id"), coupon_fees)
 
 
 def _paid_sessions(sources: Sources) -> DataFrame:
@@ -139,6 +139,6 @@ def _no_clicks() -> Column:
     return F.lit(0).cast(COUNT).alias("clicks")
 
 
-def _cost_rows(rows: DataFrame, channel: Column) -> DataFrame:
-    cost = F.col("cost").cast(FINE_MONEY)
-    return rows.select(channel.alias("source"), "store_name", "date", "clicks", cost.alias("cost"))
+def _cost_rows(rows: DataFrame, channel: Column, *others: str) -> DataFrame:
+    cost = F.col("cost").cast(FINE_MONEY).alias("cost")
+    return rows.select(channel.alias("source"), "store_name", "date", "clicks", cost, *others)

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import local_date
 from martwright.functions.orders import storefront
 from martwright.operators.calendar import CALENDAR_LABELS, with_calendar_labels
-from martwright.operators.skew import find_hot_keys, gather_unless_hot
+from martwright.operators.skew import gather_unless_hot
 from martwright.operators.versions import latest_version
 from martwright.plans.item_economics import attach_lines, fill_absent_lines, with_economics
 from martwright.plans.item_mart_schema import mart_schema
 from martwright.plans.lines import busy_items, has_line, stored_lines
 from martwright.plans.orders import items_in_force, join_orders, large_orders
 from martwright.settings import RUN_DATE, UTC_OFFSET_HOURS
-from martwright.sources import ITEM_KEY, ITEM_ORDER_KEY, Source, Sources, open_sources
+from martwright.sources import ITEM_KEY, Source, Sources, open_sources
 
 # The roles of the calendar: the date that each describes, and its labels for unknown dates.
 _CALENDAR_ROLES = {
@@ -48,12 +48,7 @@ def mart_facts(
     if zero_fill:
         item_lines = fill_absent_lines(item_lines)
 
-    # An item with very many lines makes its order hot too, which the item table does not show.
-    if hot_items is None:
-        hot_orders = large_orders(sources)
-    else:
-        hot_orders = find_hot_keys(item_lines, ITEM_ORDER_KEY)
-
+    hot_orders = large_orders(sources, hot_items)
     orders = sources.current("shop_orders").drop(
         "row_id", "version_at", "created_at", "shipment_created_at"
     )

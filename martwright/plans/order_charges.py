@@ -1,6 +1,6 @@
 """Amounts that belong to a whole order, shared out over its items."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.money import MONEY, allot, or_zero
@@ -33,18 +33,19 @@ def item_charge_allocation(spark: SparkSession, source: Source) -> DataFrame:
         "all_items": sum_of_all(one),
     }
 
-    def part_of(name: str) -> Column:
-        amount = or_zero(name)
-        by_value = allot(amount, F.col("cents_before"), cents, F.col("all_cents"))
-        by_count = allot(amount, F.col("items_before"), one, F.col("all_items"))
-        is_whole = (amount == 0) | (F.col("all_items") == 1)
-        return F.when(is_whole, amount).when(F.col("all_cents") > 0, by_value).otherwise(by_count)
+    by_value = {"earlier": F.col("cents_before"), "weight": cents, "whole": F.col("all_cents")}
+    by_count = {"earlier": F.col("items_before"), "weight": one, "whole": F.col("all_items")}
+    weights = {
+        name: F.when(F.col("all_cents") > 0, by_value[name]).otherwise(by_count[name])
+        for name in by_value
+    }
 
     charged = join_orders(items, orders, hot_orders)
     paid = goods + F.col("shipping_amount") - F.col("giftcard_amount")
     return (
         running_per_key(charged, ITEM_ORDER_KEY, ["order_item_id"], sums, hot_orders)
-        .withColumns({name: part_of(name) for name in _CHARGES})
+        .withColumns(weights)
+        .withColumns({name: allot(or_zero(name), *map(F.col, weights)) for name in _CHARGES})
         .select("project", "order_item_id", "order_id", goods, *_CHARGES)
         .withColumn("paid_amount", paid.cast(MONEY))
     )

@@ -4,8 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.orders import is_guest, is_lost
-from martwright.operators.skew import find_hot_keys, salted_join
-from martwright.sources import ITEM_ORDER_KEY, ORDER_KEY, TABLES, Source, Sources, open_sources
+from martwright.operators.skew import combine_hot_keys, find_hot_keys, salted_join
+from martwright.operators.versions import latest_version
+from martwright.sources import (
+    ITEM_KEY,
+    ITEM_ORDER_KEY,
+    ORDER_KEY,
+    TABLES,
+    Source,
+    Sources,
+    open_sources,
+)
 
 # The sequence of a customer's orders; the load number settles those of the same moment.
 PURCHASE_ORDER = ["created_at", "row_id"]
@@ -26,9 +35,17 @@ def items_in_force(sources: Sources) -> DataFrame:
     return sources.current("order_items").where(F.col("is_last_edition") == 1)
 
 
-def large_orders(sources: Sources) -> DataFrame | None:
-    """The orders, such as standing ones, that have too many items for one task."""
-    return find_hot_keys(sources.stored("order_items"), ITEM_ORDER_KEY)
+def large_orders(sources: Sources, hot_items: DataFrame | None = None) -> DataFrame | None:
+    """The orders, such as standing ones, that have too many items for one task.
+
+    Once items are joined to their lines, the order of each of the `hot_items` is large too.
+    """
+    items = sources.stored("order_items")
+    by_items = find_hot_keys(items, ITEM_ORDER_KEY)
+    if hot_items is None:
+        return by_items
+    by_lines = latest_version(items.join(hot_items, ITEM_KEY), ITEM_KEY)
+    return combine_hot_keys(ITEM_ORDER_KEY, by_items, by_lines)
 
 
 def busy_customers(sources: Sources) -> DataFrame | None:
@@ -39,9 +56,10 @@ def busy_customers(sources: Sources) -> DataFrame | None:
 def join_orders(
     items: DataFrame, orders: DataFrame, hot_orders: DataFrame | None, how: str = "inner"
 ) -> DataFrame:
-    """Join each item to its order, which has one row per `entity_id` and `project`."""
+    """Join items, or their lines, to `orders`, which has one row per `entity_id` and `project`."""
     by_item_key = orders.withColumnRenamed("entity_id", "order_id")
-    return salted_join(items, by_item_key, ITEM_ORDER_KEY, how, hot_orders, ["order_item_id"])
+    row_key = [name for name in ("order_item_id", "line_id") if name in items.columns]
+    return salted_join(items, by_item_key, ITEM_ORDER_KEY, how, hot_orders, row_key)
 
 
 def current_orders(spark: SparkSession, source: Source) -> DataFrame:

@@ -30,5 +30,9 @@ class Setting:
 # A table of at most this size may be broadcast, and is not searched for hot keys.
 SMALL_TABLE_BYTES = Setting("spark.martwright.smallTableBytes", 8 * 1024 * 1024)
 
-# A key with more rows than this is spread over several tasks.
+# A key with no more rows than this is never spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.martwright.hotKeyRows", 100_000)
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

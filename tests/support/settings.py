@@ -14,7 +14,6 @@ LARGE_SCALE = {
     HOT_KEY_ROWS.name: "12",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.shuffle.partitions": "4",
 }
 
 

@@ -19,7 +19,7 @@ from martwright.operators.running import (
     sum_of_all,
 )
 from martwright.operators.sizing import broadcast_if_small
-from martwright.operators.skew import find_hot_keys, skew_safe_join
+from martwright.operators.skew import PIECES_PER_LIMIT, find_hot_keys, skew_safe_join
 from martwright.settings import SMALL_TABLE_BYTES
 from martwright.storage import materialize
 from tests.support.compare import in_order, rows
@@ -53,7 +53,14 @@ def test_a_sample_finds_the_key_that_holds_a_third(spark):
     frame = spark.range(3_000_000).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
     [(key, ways)] = rows(find_hot_keys(frame.toDF("key"), ["key"]))
     assert key == 0
-    assert 8 <= ways <= 12
+    assert 8 <= ways / PIECES_PER_LIMIT <= 12
+
+
+@pytest.mark.parametrize(("tasks", "is_hot"), [("2", False), ("200", True)])
+def test_a_key_is_hot_only_if_it_would_unbalance_the_tasks(spark, tasks, is_hot):
+    with overridden(spark, {"spark.sql.shuffle.partitions": tasks}):
+        frame = spark.range(3_000_000).select(F.greatest("id", F.lit(200_000)).alias("key"))
+        assert (find_hot_keys(frame, ["key"]) is not None) == is_hot
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
