@@ -1,11 +1,16 @@
-"""Picking the rows of some keys out of a large table without shuffling the table."""
+"""Keeping or dropping the rows of some keys in a large table without shuffling the table.
 
-from collections.abc import Sequence
+Few keys are broadcast. For more, a Bloom filter of bounded size is, and only the rows that pass
+it are shuffled for the exact test. Beyond that an ordinary join is made. The keys are read
+several times, so they should come straight from files.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import having_keys
+from martwright.operators.joins import having_keys, without_keys
 from martwright.operators.sizing import reads_little
 from martwright.settings import SMALL_TABLE_BYTES
 
@@ -19,25 +24,38 @@ _KEYS_PER_WORD = 4
 _MAX_WORDS = 1 << 22
 _MAX_FILTERED_KEYS = 32 * _MAX_WORDS
 
+# Gives the rows that may have one of the keys ('left_semi') or surely have none ('left_anti').
+_Sift = Callable[[DataFrame, str], DataFrame]
+
 
 def rows_of_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Exactly the rows whose key occurs in `keys`, which may be read several times.
+    """Exactly the rows whose key occurs in `keys`."""
+    keys, sift = _prepared(keys, key)
+    return having_keys(sift(rows, "left_semi") if sift else rows, keys, key)
+
+
+def rows_of_other_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Exactly the rows whose key does not occur in `keys`."""
+    keys, sift = _prepared(keys, key)
+    if sift is None:
+        return without_keys(rows, keys, key)
+    return sift(rows, "left_anti").unionByName(without_keys(sift(rows, "left_semi"), keys, key))
+
 
-    Few keys are broadcast. For more, a Bloom filter of bounded size is, and only the rows that
-    pass it are shuffled for the exact test. Beyond that this is an ordinary join.
-    """
+def _prepared(keys: DataFrame, key: Sequence[str]) -> tuple[DataFrame, _Sift | None]:
+    """The keys as the exact test should join them, and the filter to apply first, if any."""
     keys = keys.select(*key)
     few = SMALL_TABLE_BYTES.value(keys.sparkSession) // _KEY_BYTES
     if reads_little(keys) or (count := keys.count()) <= few:
-        return having_keys(rows, F.broadcast(keys), key)
-    if count <= _MAX_FILTERED_KEYS:
-        rows = _likely_rows(rows, keys, key, min(count // _KEYS_PER_WORD + 1, _MAX_WORDS))
-    return having_keys(rows, keys.distinct(), key)
+        return F.broadcast(keys), None
+    if count > _MAX_FILTERED_KEYS:
+        return keys.distinct(), None
+    return keys.distinct(), _bloom_filter(keys, min(count // _KEYS_PER_WORD + 1, _MAX_WORDS))
 
 
-def _likely_rows(rows: DataFrame, keys: DataFrame, key: Sequence[str], words: int) -> DataFrame:
+def _bloom_filter(keys: DataFrame, words: int) -> _Sift:
     """A key sets three bits in one word, all taken from separate parts of its hash."""
-    hashed = F.xxhash64(*key)
+    hashed = F.xxhash64(*keys.columns)
     word = hashed.bitwiseAND(0xFFFFFFFF) % words
     bits = F.lit(0).cast("bigint")
     for offset in (32, 40, 48):
@@ -46,4 +64,4 @@ def _likely_rows(rows: DataFrame, keys: DataFrame, key: Sequence[str], words: in
 
     known = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(known), passes, "left_semi")
+    return lambda rows, how: rows.join(F.broadcast(known), passes, how)

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from martwright.operators.conform import conform, reject_nulls
 from martwright.operators.joins import join_null_safe, without_keys
-from martwright.operators.key_filter import rows_of_keys
+from martwright.operators.key_filter import rows_of_keys, rows_of_other_keys
 from martwright.operators.unions import stack
 from martwright.storage.files import SharedPath
 
@@ -129,7 +129,9 @@ class StoredTable:
         if not head.changes:
             return base
         if head.key:
-            base = without_keys(base, self._all_changes(head), head.key)
+            # Sifting pays only while most of the base is unchanged.
+            drop = without_keys if self._is_much_changed() else rows_of_other_keys
+            base = drop(base, self._all_changes(head), head.key)
         merged = self._newest_changes(head).where(~F.col("_removed")).drop("_removed")
         return base.unionByName(merged)
 
@@ -209,12 +211,15 @@ class StoredTable:
         head = self._head()
         if len(head.changes) < 2:
             return
-        base, *changes = (SharedPath(self.spark, folder).size() for folder in self.folders)
-        if sum(changes) > MAX_CHANGE_SHARE * base:
+        if self._is_much_changed():
             self.compact()
-        elif len(changes) > MAX_CHANGE_SETS:
+        elif len(head.changes) > MAX_CHANGE_SETS:
             self._advance(head, changes=[self._write(self._newest_changes(head), head)])
 
+    def _is_much_changed(self) -> bool:
+        base, *changes = (SharedPath(self.spark, folder).size() for folder in self.folders)
+        return sum(changes) > MAX_CHANGE_SHARE * base
+
     def _all_changes(self, head: Commit) -> DataFrame:
         schema = self.schema.add("_removed", "boolean")
         sets = (self._read(name, schema) for name in head.changes)

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.operators.key_filter import rows_of_keys
+from martwright.operators.key_filter import rows_of_keys, rows_of_other_keys
 from martwright.operators.quantiles import histogram_quantiles
 from martwright.operators.running import (
     first_before,
@@ -110,10 +110,13 @@ def test_quantiles_are_values_at_exact_positions(many, events, large_scale, boun
     assert rows(found) == in_order(map(expected, keys))
 
 
-def test_rows_of_keys_are_exactly_those_asked_for(many, few, events, any_scale):
-    wanted = {key for _, key in rows(few)}
-    found = rows_of_keys(many, materialize(few), ["key"])
-    assert rows(found) == in_order(event for event in events if event[0] in wanted)
+@pytest.mark.parametrize("filter_capacity", [0, 1_000])
+def test_keys_split_the_rows_exactly(many, few, events, any_scale, monkeypatch, filter_capacity):
+    monkeypatch.setattr("martwright.operators.key_filter._MAX_FILTERED_KEYS", filter_capacity)
+    keys, wanted = materialize(few), {key for _, key in rows(few)}
+    picked, others = rows_of_keys(many, keys, ["key"]), rows_of_other_keys(many, keys, ["key"])
+    assert rows(picked) == in_order(event for event in events if event[0] in wanted)
+    assert rows(others) == in_order(event for event in events if event[0] not in wanted)
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [("1000000", True), ("100", False)])
