@@ -24,6 +24,8 @@ _WEEKDAY_DRIFT = 0.005
 # A store's own weekday pattern counts as much as the platform's once it has this many orders.
 _WEEKDAY_PRIOR_ORDERS = 500
 
+_RECENT_WEEKS = 26
+
 
 def store_order_forecast(
     spark: SparkSession, source: Source, start: date = PREVIOUS_RUN_DATE, weeks: int = 4
@@ -62,12 +64,23 @@ def _fading(drift: float) -> Column:
     return 1 / (1 + signal / 2 + F.sqrt(signal + signal * signal / 4))
 
 
+def _weekly_orders() -> Column:
+    """Roughly how busy a row's store is; null without a history. A store has a row per day."""
+    store, weeks_ago = Window.partitionBy("store_name"), F.col("weeks_ago")
+
+    def orders_if(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count"))).over(store)
+
+    # One order with a stray old date would make the mean over all weeks alone far too low.
+    return F.greatest(
+        F.try_divide(orders_if(weeks_ago >= 0), F.max(weeks_ago).over(store) + 1),
+        orders_if(weeks_ago.between(0, _RECENT_WEEKS - 1)) / _RECENT_WEEKS,
+    )
+
+
 def _store_summaries(orders: DataFrame, start: date, weeks: int) -> DataFrame:
     """One row for each store with a history. Days without orders need no rows to count as 0."""
     day, weeks_ago = F.col("day"), F.col("weeks_ago")
-    # A store has one row per day in this window.
-    store = Window.partitionBy("store_name")
-    past_orders = F.sum(F.when(day < 0, F.col("count"))).over(store)
     daily = (
         orders.where(F.col("created_at") < moment(start + timedelta(weeks=weeks)))
         .groupBy(
@@ -76,7 +89,7 @@ def _store_summaries(orders: DataFrame, start: date, weeks: int) -> DataFrame:
         )
         .count()
         .withColumn("weeks_ago", F.floor((-day - 1) / 7))
-        .withColumn("weekly_orders", F.try_divide(past_orders, F.max(weeks_ago).over(store) + 1))
+        .withColumn("weekly_orders", _weekly_orders())
         .where(F.col("weekly_orders") > 0)
         .withColumn("fading", F.array(*map(_fading, _LEVEL_DRIFTS)))
         .withColumn("faded", F.when(day < 0, F.col("count") * _fading(_WEEKDAY_DRIFT) ** weeks_ago))

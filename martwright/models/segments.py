@@ -39,9 +39,10 @@ def customer_segments(
         for value, mean, deviation in zip(logs, means, deviations)
     ]
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
-    k_means = KMeans(k=segments, maxIter=100, tol=0.005, predictionCol="segment")
+    # The block solver fails when there are fewer distinct points than segments.
+    k_means = KMeans(k=segments, maxIter=100, tol=0.005, solver="row", predictionCol="segment")
     for seed in _SEEDS:
         model = k_means.setSeed(seed).fit(points)
-        if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
+        if sum(size > 0 for size in model.summary.clusterSizes) == segments:
             break
     return model.transform(points).drop("features")

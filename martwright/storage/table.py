@@ -7,9 +7,7 @@ Nothing is overwritten or deleted; `unused_folders` tells a retention job what m
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
@@ -21,6 +19,7 @@ from martwright.operators.conform import conform, reject_nulls
 from martwright.operators.joins import join_null_safe, without_keys
 from martwright.operators.key_filter import rows_of_keys, rows_of_other_keys
 from martwright.operators.unions import stack
+from martwright.storage.commits import Commit, Commits
 from martwright.storage.files import SharedPath
 
 # Sets of merged changes are folded into one when there are more than this many, and into the
@@ -29,39 +28,17 @@ MAX_CHANGE_SETS = 8
 MAX_CHANGE_SHARE = 0.25
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another run changed the table while this one was writing. Run the job again."""
-
-
 class ShrunkenTableError(RuntimeError):
     """The new content has far fewer rows than the old, as after a load that broke off."""
 
 
-@dataclass(frozen=True)
-class Commit:
-    """One state of the table: a base folder, then change folders from oldest to newest."""
-
-    number: int
-    schema: dict[str, Any]
-    key: list[str]
-    partition_by: list[str]
-    sort_by: list[str]
-    base: str | None = None
-    changes: list[str] = field(default_factory=list)
-    progress: dict[str, Any] = field(default_factory=dict)
-
-    @property
-    def layout(self) -> tuple[Any, ...]:
-        return self.schema, self.key, self.partition_by
-
-
 class StoredTable:
     """A table at `path`, for one writer and any number of readers."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = SharedPath(spark, str(path))
-        self._known: Commit | None = None
+        self._commits = Commits(self.path)
 
     @classmethod
     def create_if_missing(
@@ -80,34 +57,34 @@ class StoredTable:
         """
         table = cls(spark, path)
         wanted = Commit(0, schema.jsonValue(), list(key), list(partition_by), list(sort_by))
-        if not table._commit_numbers():
-            table._commit(wanted)
-        elif table._head().layout != wanted.layout:
+        if not table._commits.exist():
+            table._commits.add(wanted)
+        elif table._commits.head().layout != wanted.layout:
             raise ValueError(f"{path} holds a table with another schema, key or partitioning")
         return table
 
     @property
     def schema(self) -> StructType:
-        return StructType.fromJson(self._head().schema)
+        return StructType.fromJson(self._commits.head().schema)
 
     @property
     def key(self) -> list[str]:
-        return self._head().key
+        return self._commits.head().key
 
     @property
     def progress(self) -> dict[str, Any]:
         """What the last write recorded about its input. It changes together with the rows."""
-        return self._head().progress
+        return self._commits.head().progress
 
     @property
     def is_new(self) -> bool:
         """Whether nothing has been written since the table was created."""
-        return self._head().base is None
+        return self._commits.head().base is None
 
     @property
     def folders(self) -> list[str]:
         """The folders of the current content. After `replace` it is one, of plain Parquet."""
-        head = self._head()
+        head = self._commits.head()
         return [self._data(name) for name in (head.base, *head.changes) if name]
 
     def unused_folders(self) -> list[str]:
@@ -121,7 +98,7 @@ class StoredTable:
 
         Until merged changes are compacted, reading joins the base to their keys.
         """
-        head, schema = self._head(), self.schema
+        head, schema = self._commits.head(), self.schema
         if head.base is None:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(0).limit(0).select(nulls)
@@ -140,7 +117,7 @@ class StoredTable:
 
         The keys are picked out before changes are applied, so the table is not shuffled.
         """
-        head = self._head()
+        head = self._commits.head()
         if head.base is None:
             return self.read()
         if not head.changes:
@@ -158,13 +135,13 @@ class StoredTable:
         self, rows: DataFrame, progress: dict[str, Any] | None = None, min_share: float = 0.0
     ) -> None:
         """Make `rows` the whole content, if they number at least `min_share` of the old rows."""
-        head = self._head()
+        head = self._commits.head()
         base = self._write(self._prepared(rows), head)
         if min_share:
             new, old = self._read(base, self.schema).count(), self.read().count()
             if new < min_share * old:
                 raise ShrunkenTableError(f"{self.path} would go from {old} to {new} rows")
-        self._advance(head, base=base, changes=[], progress=progress or {})
+        self._commits.advance(head, base=base, changes=[], progress=progress or {})
 
     def merge(
         self,
@@ -177,7 +154,7 @@ class StoredTable:
         A table without a key just gains the rows. Only the change is written, so the cost does
         not grow with the table.
         """
-        head = self._head()
+        head = self._commits.head()
         if head.base is None:
             self.replace(rows, progress)
             return
@@ -185,18 +162,18 @@ class StoredTable:
         if removed is not None:
             change = stack(change, removed.select(*head.key, F.lit(True).alias("_removed")))
         changes = [*head.changes, self._write(change, head)]
-        self._advance(head, changes=changes, progress=progress or {})
+        self._commits.advance(head, changes=changes, progress=progress or {})
         self._limit_changes()
 
     def compact(self) -> None:
         """Fold all merged changes into a new base, which any Parquet reader can use."""
-        if self._head().changes:
+        if self._commits.head().changes:
             self.replace(self.read(), self.progress)
 
     def publish(self, view: str) -> None:
         """Point a catalog view at the current content, for tools that read through SQL."""
         self.compact()
-        head = self._head()
+        head = self._commits.head()
         if head.base is None:
             raise ValueError(f"nothing has been written to {self.path} yet")
         # Folder names have no types, and an empty one reads as null.
@@ -208,13 +185,13 @@ class StoredTable:
         )
 
     def _limit_changes(self) -> None:
-        head = self._head()
+        head = self._commits.head()
         if len(head.changes) < 2:
             return
         if self._is_much_changed():
             self.compact()
         elif len(head.changes) > MAX_CHANGE_SETS:
-            self._advance(head, changes=[self._write(self._newest_changes(head), head)])
+            self._commits.advance(head, changes=[self._write(self._newest_changes(head), head)])
 
     def _is_much_changed(self) -> bool:
         base, *changes = (SharedPath(self.spark, folder).size() for folder in self.folders)
@@ -237,11 +214,11 @@ class StoredTable:
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
         rows = self.spark.read.schema(schema).parquet(self._data(name))
-        folders = self._head().partition_by
+        folders = self._commits.head().partition_by
         return rows.fillna("", folders).select(schema.names) if folders else rows
 
     def _prepared(self, rows: DataFrame) -> DataFrame:
-        head, schema = self._head(), self.schema
+        head, schema = self._commits.head(), self.schema
         rows = conform(rows, schema)
         if head.sort_by:
             rows = rows.sortWithinPartitions(*head.partition_by, *head.sort_by)
@@ -254,28 +231,3 @@ class StoredTable:
         name = f"{head.number + 1:010d}-{uuid4().hex}"
         rows.write.parquet(self._data(name), partitionBy=head.partition_by or None)
         return name
-
-    def _commit_file(self, number: int) -> SharedPath:
-        return self.path / f"_commits/{number:010d}.json"
-
-    def _commit_numbers(self) -> list[int]:
-        names = (self.path / "_commits").names()
-        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-
-    def _head(self) -> Commit:
-        if self._known is None or self._commit_file(self._known.number + 1).exists():
-            numbers = self._commit_numbers()
-            if not numbers:
-                raise FileNotFoundError(f"there is no table at {self.path}")
-            self._known = Commit(**json.loads(self._commit_file(numbers[-1]).read_text()))
-        return self._known
-
-    def _advance(self, head: Commit, **changed: Any) -> None:
-        self._commit(replace(head, number=head.number + 1, **changed))
-
-    def _commit(self, commit: Commit) -> None:
-        try:
-            self._commit_file(commit.number).create_text(json.dumps(asdict(commit)))
-        except FileExistsError as taken:
-            raise ConcurrentWriteError(str(self.path)) from taken
-        self._known = commit

@@ -6,22 +6,22 @@ from contextlib import contextmanager
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from martwright.storage import StoredTable
+from martwright.storage.commits import Commits
 
 
 @contextmanager
 def stopped_at_commit(number: int, after: bool = False) -> Iterator[None]:
     """Expect the block to be killed at its `number`th change to any table, before or after it."""
-    advance, calls = StoredTable._advance, []
+    advance, calls = Commits.advance, []
 
-    def failing(table, head, **changed):
-        calls.append(table)
+    def failing(commits, head, **changed):
+        calls.append(head)
         if len(calls) < number or after:
-            advance(table, head, **changed)
+            advance(commits, head, **changed)
         if len(calls) == number:
             raise RuntimeError("stopped by the test")
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(StoredTable, "_advance", failing)
+        patch.setattr(Commits, "advance", failing)
         with pytest.raises((RuntimeError, StreamingQueryException), match="stopped by the test"):
             yield

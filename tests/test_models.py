@@ -109,6 +109,7 @@ def test_later_orders_do_not_reach_the_forecast(spark, messy):
 
 
 def test_a_busy_store_is_forecast_at_its_new_level_and_on_its_own_weekdays(spark, shop):
+    shop.order("stray", created_at="1970-01-01")
     for weeks_ago in range(1, 9):
         for number in range(1_500 if weeks_ago <= 3 else 500):
             day = PREVIOUS_RUN_DATE - timedelta(weeks=weeks_ago)
@@ -140,6 +141,13 @@ def test_equal_customers_share_a_segment(spark, shop):
     assert len(set(alike)) == 1 and rich not in alike
 
 
+def test_fewer_customers_than_segments_get_one_each(spark, shop):
+    shop.order(1, customer_id="once", created_at="2020-01-01")
+    shop.order(2, customer_id="twice")
+    shop.order(3, customer_id="twice")
+    assert rows(customer_segments(spark, shop.deliver()), "segment") == [(0,), (1,)]
+
+
 def test_future_value_beats_repeating_the_past_and_the_plain_average(spark, large_sample):
     start = date(2021, 9, 21)
     periods = f"""

@@ -9,7 +9,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from martwright.storage import Scratch, StoredTable, checkpoint, materialize
-from martwright.storage.table import MAX_CHANGE_SETS, ConcurrentWriteError
+from martwright.storage.commits import ConcurrentWriteError
+from martwright.storage.table import MAX_CHANGE_SETS
 from martwright.storage.workspace import SHARED_FOLDER_SETTING, shared_folder
 from tests.support.compare import in_order, rows
 
