@@ -34,6 +34,14 @@ def rows_of_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFr
     return having_keys(sift(rows, "left_semi") if sift else rows, keys, key)
 
 
+def rows_of_likely_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows of the `keys`, and perhaps all rows of other keys too. None is shuffled."""
+    keys = keys.select(*key)
+    if _are_few(keys):
+        return having_keys(rows, F.broadcast(keys), key)
+    return _bloom_filter(keys, keys.count())(rows, "left_semi")
+
+
 def rows_of_other_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
     """Exactly the rows whose key does not occur in `keys`."""
     keys, sift = _prepared(keys, key)
@@ -45,16 +53,20 @@ def rows_of_other_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) ->
 def _prepared(keys: DataFrame, key: Sequence[str]) -> tuple[DataFrame, _Sift | None]:
     """The keys as the exact test should join them, and the filter to apply first, if any."""
     keys = keys.select(*key)
-    few = SMALL_TABLE_BYTES.value(keys.sparkSession) // _KEY_BYTES
-    if reads_little(keys) or (count := keys.count()) <= few:
+    if _are_few(keys):
         return F.broadcast(keys), None
-    if count > _MAX_FILTERED_KEYS:
-        return keys.distinct(), None
-    return keys.distinct(), _bloom_filter(keys, min(count // _KEYS_PER_WORD + 1, _MAX_WORDS))
+    count = keys.count()
+    return keys.distinct(), _bloom_filter(keys, count) if count <= _MAX_FILTERED_KEYS else None
+
+
+def _are_few(keys: DataFrame) -> bool:
+    limit = SMALL_TABLE_BYTES.value(keys.sparkSession) // _KEY_BYTES
+    return reads_little(keys) or keys.count() <= limit
 
 
-def _bloom_filter(keys: DataFrame, words: int) -> _Sift:
+def _bloom_filter(keys: DataFrame, count: int) -> _Sift:
     """A key sets three bits in one word, all taken from separate parts of its hash."""
+    words = min(count // _KEYS_PER_WORD + 1, _MAX_WORDS)
     hashed = F.xxhash64(*keys.columns)
     word = hashed.bitwiseAND(0xFFFFFFFF) % words
     bits = F.lit(0).cast("bigint")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.orders import storefront
-from martwright.operators.key_filter import rows_of_keys
+from martwright.operators.key_filter import rows_of_keys, rows_of_likely_keys
 from martwright.operators.unions import stack
 from martwright.plans.costs import daily_commission_cost
 from martwright.plans.stores import with_store_group
@@ -49,12 +49,17 @@ def rebooked_store_days(
 def history_of_days(
     history: Sources, store_days: DataFrame, keep: Callable[[DataFrame], DataFrame]
 ) -> Sources:
-    """Sources from which the mart comes out right for the given, materialized store days."""
+    """Sources from which the mart comes out right for the given, materialized store days.
+
+    It may also have rows for other days; those are incomplete and must be dropped.
+    """
     feed_days = store_days.select(*STORE_DAY).toDF(*_FEED_DAY)
-    tables = {name: rows_of_keys(history.stored(name), feed_days, _FEED_DAY) for name in _FEEDS}
+    tables = {
+        name: rows_of_likely_keys(history.stored(name), feed_days, _FEED_DAY) for name in _FEEDS
+    }
     versions = history.stored("shop_orders")
-    orders = keep(rows_of_keys(_store_days(versions, history), store_days, STORE_DAY))
-    tables["shop_orders"] = rows_of_keys(versions, orders, ORDER_KEY)
+    named = rows_of_likely_keys(_store_days(versions, history), store_days, STORE_DAY)
+    tables["shop_orders"] = rows_of_likely_keys(versions, keep(named), ORDER_KEY)
     return history.replacing(tables)
 
 
