@@ -18,26 +18,30 @@ from pyspark.sql import functions as F
 
 from martwright.operators.skew import skew_safe_join
 from martwright.operators.unions import stack
+from martwright.settings import Setting
 from martwright.storage.workspace import Scratch, materialize
 
 # Tasks receive this module's functions with the job; executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A task holds the edges that it contracts in memory, so it is given at most about this many.
+EDGES_PER_TASK = Setting("spark.martwright.edgesPerTask", 500_000)
+
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Give each `node` of the links, two string columns, its `component`: the least node in it.
+    """Give each `node` of the links its `component`: the least node in it.
 
-    Direction and repeats do not matter. A node that is linked only to itself is left out.
+    `links` has two columns of strings or of integers. Direction and repeats do not matter. A node
+    that is linked only to itself is left out.
     """
     one, other = links.columns
     edges = links.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")
     )
     with Scratch(links.sparkSession) as scratch:
-        edges = scratch.keep(_contracted(scratch.keep(edges)))
+        edges = _contracted(edges, scratch)
         while not _are_stars(edges):
-            edges = scratch.keep(_large_star(edges))
-            edges = scratch.keep(_contracted(_small_star(edges)))
+            edges = _contracted(_small_star(scratch.keep(_large_star(edges))), scratch)
         centres = edges.select(F.col("parent").alias("node"), "parent").distinct()
         return materialize(stack(edges, centres).withColumnRenamed("parent", "component"))
 
@@ -79,10 +83,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def _contracted(edges: DataFrame) -> DataFrame:
-    return edges.repartitionByRange("parent", "node").mapInArrow(
-        _stars_of_partition, "node string, parent string"
-    )
+def _contracted(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    edges = scratch.keep(edges.distinct())
+    spark = edges.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, edges.count() // EDGES_PER_TASK.value(spark))
+    ranges = edges.repartitionByRange(tasks, "parent", "node")
+    return scratch.keep(ranges.mapInArrow(_stars_of_partition, edges.schema))
 
 
 def _stars_of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

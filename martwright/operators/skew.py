@@ -15,10 +15,6 @@ from martwright.operators.sizing import reads_little
 from martwright.operators.unions import stack
 from martwright.settings import HOT_KEY_ROWS, shuffle_width
 
-# Bounds the list that is broadcast. A key beyond it holds under 0.01% of the rows and is
-# handled like any ordinary key.
-MAX_HOT_KEYS = 10_000
-
 # A key is not worth splitting while it fills less than this part of an average task.
 _TASK_SHARE = 0.25
 
@@ -34,7 +30,8 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
 
     Returns None if there are none. This runs one job over the key columns and estimates the
     counts from a sample. The list only decides where rows are processed: results are the same
-    whichever keys are on it.
+    whichever keys are on it. It is complete and yet small enough to broadcast, since at most four
+    keys for each shuffle partition can fill over a quarter of an average task.
     """
     if reads_little(rows):
         return None
@@ -48,7 +45,7 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
         .agg(F.count("*").alias("_seen"), F.grouping_id().alias("_is_total"))
         .where(seen > min_seen)
         .orderBy(F.desc("_is_total"), seen.desc())
-        .limit(1 + MAX_HOT_KEYS)
+        .limit(1 + int(shuffle_width(spark) / _TASK_SHARE))
         .toArrow()
     )
     total, *largest = counts["_seen"].to_pylist() or [0]
@@ -61,7 +58,7 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
 
 
 def combine_hot_keys(key: Sequence[str], *lists: DataFrame | None) -> DataFrame:
-    """One list of hot keys from several, each of which has at most `MAX_HOT_KEYS` rows."""
+    """One list of hot keys from several, each of which is small enough to broadcast."""
     listed = stack(*(keys.select(*key, "_ways") for keys in lists if keys is not None))
     return F.broadcast(listed.groupBy(*key).agg(F.sum("_ways").cast("int").alias("_ways")))
 
@@ -85,11 +82,13 @@ def salted_join(
     """`many.join(few, key, how)`, with the hot keys of `many` spread over several tasks.
 
     `spread_by` are columns of `many` that vary within a key. `how` is 'inner', 'left',
-    'left_semi', 'left_anti' or 'right'. For 'right', every hot key must be free of nulls and
-    have a row in `many`.
+    'left_semi', 'left_anti' or 'right'.
     """
     if hot_keys is None:
         return many.join(few, list(key), how)
+    if how == "right":
+        # Only keys with a partner are split, so that an unmatched row of `few` is never copied.
+        hot_keys = F.broadcast(many.select(*key).join(hot_keys, list(key)).distinct())
 
     ways = F.coalesce("_ways", F.lit(1))
     # The input partition separates even exact copies. Unlike a random number, it gives a task
@@ -115,3 +114,12 @@ def skew_safe_join(
 ) -> DataFrame:
     """A salted join that finds its own hot keys, for a narrow `many` that may be read twice."""
     return salted_join(many, few, key, how, find_hot_keys(many, key), many.columns)
+
+
+def lookup_join(
+    many: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a stored table of any size: broadcast if it is small, else with hot keys salted."""
+    if reads_little(table):
+        return many.join(F.broadcast(table), list(key), how)
+    return skew_safe_join(many, table, key, how)
