@@ -1,21 +1,19 @@
 """A small table of pages whose main text is known, from which the default block tree is learned.
 
 Every page is made up: an article of drawn shape stands among drawn pieces of page furniture. The
-features of a block do not depend on its words, so all text is filler.
+features of a block do not depend on its words, so those are random digits.
 """
 
 import re
 from collections.abc import Iterator
-from itertools import cycle, islice
 from random import Random
 
-_FILLER = "the harbour board agreed to repair the old ferry landing before winter".split()
-
 # In the pieces below, {3-9} stands for three to nine words.
 _HEADLINE = "<h1>{1-14}</h1>"
 _PARAGRAPHS = ("<p>{1-12}</p>", "<p>{10-60}</p>", "<p>{40-250}</p>")
 _ARTICLE_PARTS = _PARAGRAPHS * 3 + (
     '<p>{5-40} <a href="/">{1-4}</a> {1-40}</p>',
+    '<p><a href="/">{1-5}</a> {6-14} <a href="/">{1-4}</a> {3-6}</p>',
     "<h2>{1-8}</h2>",
     "<ul><li>{1-5}</li><li>{3-20}</li><li>{1-9}</li></ul>",
     "<blockquote>{4-50}</blockquote>",
@@ -32,7 +30,7 @@ _LINK_LISTS = (
 )
 _NAMED_FURNITURE = (
     f"<nav>{_MENU}</nav>",
-    "<header><h1>{1-4}</h1><p>{3-10}</p></header>",
+    "<header><h2>{1-4}</h2><p>{3-10}</p></header>",
     "<footer>{3-40}</footer>",
     "<aside><h3>{1-3}</h3><p>{10-90}</p></aside>",
     '<div class="ad">{1-40}</div>',
@@ -54,7 +52,8 @@ def labelled_pages(count: int = 240, seed: int = 1) -> Iterator[tuple[str, str]]
 
     def filled(pieces: list[str]) -> list[str]:
         def filler(bounds: re.Match) -> str:
-            return " ".join(islice(cycle(_FILLER), draw.randint(int(bounds[1]), int(bounds[2]))))
+            words = draw.randint(int(bounds[1]), int(bounds[2]))
+            return draw.randbytes(3 * words).hex(" ", 3)
 
         return [re.sub(r"\{(\d+)-(\d+)\}", filler, piece) for piece in pieces]
 
