@@ -10,14 +10,13 @@ from martwright.functions.orders import is_lost
 from martwright.operators.diff import row_changes
 from martwright.operators.unions import stack
 from martwright.plans.item_mart import mart_facts, mart_rows
-from martwright.plans.item_mart_changes import history_of, touched_items
+from martwright.plans.item_mart_changes import history_touched_by
 from martwright.plans.item_mart_schema import ROW_KEY
 from martwright.plans.lines import is_return, moved_units
 from martwright.plans.orders import items_in_force
 from martwright.plans.traffic import order_contributions
 from martwright.settings import FIRST_ORDER_DATE, PREVIOUS_RUN_DATE
 from martwright.sources import ITEM_KEY, ITEM_ORDER_KEY, ORDER_KEY, Source, open_sources
-from martwright.storage import materialize
 
 
 def shipped_units_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
@@ -116,8 +115,7 @@ def mart_refresh_changes(
     Only items that a later source row touches can differ, so only they are computed, twice.
     """
     sources = open_sources(spark, source)
-    items = materialize(touched_items(sources, sources.since(previous_run_date)))
-    affected = history_of(sources, items, materialize)
+    affected = history_touched_by(sources, sources.since(previous_run_date))
     old, new = mart_rows(affected.before(previous_run_date)), mart_rows(affected)
     return row_changes(old, new, ROW_KEY).select(
         "project",

@@ -47,14 +47,17 @@ def _parser() -> ArgumentParser:
         _add_options(names.add_parser(name, description=inspect.getdoc(query)), query)
 
     publish = command("publish", _publish)
-    for upkeep in (publish, command("compact", _compact), command("unused", _unused)):
+    for upkeep in (publish, command("unused", _unused)):
         upkeep.add_argument("table", help="the folder of the stored table")
     publish.add_argument("view", help="the name of the view, such as marts.order_items")
     return parser
 
 
 def _add_options(parser: ArgumentParser, query: Runnable) -> None:
-    """Every argument of the query becomes an option of the same name."""
+    """Every argument of the query becomes an option of the same name.
+
+    Run dates must always be given: their defaults fit only the sample tables.
+    """
     options = _options(query)
     parser.add_argument("--source", required=True, help="the folder of the source tables")
     parser.add_argument("--output", help="a new folder to write the returned rows to")
@@ -73,7 +76,7 @@ def _add_options(parser: ArgumentParser, query: Runnable) -> None:
         convert = _day if kind is date else kind
         if kind is bool:
             parser.add_argument(flag, action="store_true")
-        elif option.default is option.empty:
+        elif option.default is option.empty or name.endswith("run_date"):
             parser.add_argument(flag, type=convert, required=True)
         else:
             parser.add_argument(flag, type=convert, default=option.default, help="[%(default)s]")
@@ -127,11 +130,6 @@ def _publish(arguments: Namespace) -> None:
     StoredTable(_session(), arguments.table).publish(arguments.view)
 
 
-def _compact(arguments: Namespace) -> None:
-    """Fold a stored table's merged changes into plain files."""
-    StoredTable(_session(), arguments.table).compact()
-
-
 def _unused(arguments: Namespace) -> None:
     """List the folders that a stored table no longer reads."""
     for folder in StoredTable(_session(), arguments.table).unused_folders():

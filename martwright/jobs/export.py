@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.functions.money import total
+from martwright.jobs.refresh import published
 from martwright.plans.item_mart import order_item_mart
 from martwright.plans.item_mart_schema import MART_SORT, mart_schema
 from martwright.settings import RUN_DATE
@@ -25,11 +26,16 @@ def store_folder(store_name: Column) -> Column:
 
 
 def store_access_export(
-    spark: SparkSession, source: Source, target: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    run_date: date = RUN_DATE,
+    view: str | None = None,
 ) -> DataFrame:
     """Write the mart into one folder per store and return a manifest of the written files.
 
-    Every run publishes a complete new set of folders, so a store that is gone is not in it.
+    Every run publishes a complete new set of folders, so a store that is gone is not in it. `view`
+    is repointed to that set; grant access through views on it that name one `store_folder`.
     """
     table = StoredTable.create_if_missing(
         spark,
@@ -46,7 +52,7 @@ def store_access_export(
         )
     )
     return (
-        table.read()
+        published(table, view)
         .groupBy("store_name")
         .agg(
             F.count("*").alias("mart_rows"),

@@ -6,47 +6,22 @@ run builds the whole table, and so does the first one after an edit of a fixed t
 
 from dataclasses import asdict
 from datetime import date
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.operators.joins import having_keys
-from martwright.operators.unions import stack
-from martwright.plans.channel_day_changes import (
+from martwright.jobs.live_channel_mart import (
     CHANNEL_TABLES,
-    STORE_DAY,
-    history_of_days,
-    rebooked_store_days,
-    touched_store_days,
+    LiveChannelMart,
+    charges_per_date,
+    rebooked_days,
 )
-from martwright.plans.channel_days import channel_day_mart, channel_day_schema
-from martwright.plans.item_mart import mart_rows
-from martwright.plans.item_mart_changes import MART_TABLES, history_of, touched_items
-from martwright.plans.item_mart_schema import MART_SORT, mart_schema, summary_columns
+from martwright.jobs.live_item_mart import LiveItemMart
+from martwright.plans.item_mart_changes import MART_TABLES
+from martwright.plans.item_mart_schema import summary_columns
 from martwright.settings import PREVIOUS_RUN_DATE, RUN_DATE
-from martwright.sources import ITEM_KEY, Source, Sources, open_sources
+from martwright.sources import Source, open_sources
 from martwright.sources.position import SourcePosition
-from martwright.storage import Scratch, StoredTable, new_folder
-
-
-def live_mart_table(spark: SparkSession, target: str) -> StoredTable:
-    """The mart table that is kept up item by item and so has no date of load."""
-    schema = mart_schema(stamped=False)
-    return StoredTable.create_if_missing(spark, target, schema, ITEM_KEY, sort_by=MART_SORT)
-
-
-def merge_item_changes(
-    table: StoredTable, history: Sources, changes: Sources, progress: dict[str, Any]
-) -> None:
-    """Exchange all mart rows of the items that `changes`, a part of `history`, touch.
-
-    Replacing an item as a whole covers inserts, updates and deletions alike, and doing it
-    twice is harmless.
-    """
-    with Scratch(table.spark) as scratch:
-        items = scratch.keep(touched_items(history, changes))
-        rows = mart_rows(history_of(history, items, scratch.keep))
-        table.merge(rows, removed=items, progress=progress)
+from martwright.storage import StoredTable, new_folder
 
 
 def update_order_item_mart(
@@ -54,16 +29,16 @@ def update_order_item_mart(
 ) -> StoredTable:
     """Apply the source rows that the table has not seen, optionally only those before `until`."""
     sources = open_sources(spark, source, verify=True)
-    table = live_mart_table(spark, target)
-    applied = _applied(table)
+    mart = LiveItemMart(spark, target, sources)
+    applied = _applied(mart.table)
     reached = SourcePosition.at_end_of(sources, [*MART_TABLES, "calendar_days"], until, applied)
     history, progress = sources.where(reached.covers), {"position": asdict(reached)}
 
     if applied is None or not applied.can_advance_to(reached):
-        table.replace(mart_rows(history), progress)
-    elif progress != table.progress:
-        merge_item_changes(table, history, history.where(applied.misses), progress)
-    return table
+        mart.rebuild(history, progress)
+    elif progress != mart.table.progress:
+        mart.apply(history.where(applied.misses), progress)
+    return mart.table
 
 
 def order_item_mart_incremental(
@@ -84,25 +59,21 @@ def update_channel_day_mart(
 ) -> StoredTable:
     """Bring the channel-day mart to `run_date`, optionally with only the rows before `until`."""
     sources = open_sources(spark, source, verify=True)
-    table = StoredTable.create_if_missing(
-        spark, target, channel_day_schema(), STORE_DAY, sort_by=["date"]
-    )
+    table = LiveChannelMart.table_at(spark, target)
     applied = _applied(table)
     reached = SourcePosition.at_end_of(sources, CHANNEL_TABLES, until, applied)
     history = sources.where(reached.covers)
-    progress = {"position": asdict(reached), "run_date": run_date.isoformat()}
+    mart, charges = LiveChannelMart(table, history), charges_per_date(history)
+    progress = {"position": asdict(reached), "run_date": run_date.isoformat(), "charges": charges}
 
     if applied is None or not applied.can_advance_to(reached):
-        table.replace(channel_day_mart(spark, history, run_date), progress)
+        mart.rebuild(run_date, progress)
     elif progress != table.progress:
-        seen = sources.where(applied.covers)
+        grown = charges.items() - table.progress["charges"].items()
+        recharged = [date.fromisoformat(day) for day, _ in grown]
         last_run = date.fromisoformat(table.progress["run_date"])
-        touched = touched_store_days(history, history.where(applied.misses))
-        rebooked = rebooked_store_days(spark, seen, last_run, history, run_date)
-        with Scratch(spark) as scratch:
-            days = scratch.keep(stack(touched, rebooked).distinct())
-            rows = channel_day_mart(spark, history_of_days(history, days, scratch.keep), run_date)
-            table.merge(having_keys(rows, days, STORE_DAY), removed=days, progress=progress)
+        rebooked = rebooked_days(spark, sources.where(applied.covers), last_run, history, run_date)
+        mart.apply(history.where(applied.misses), recharged, rebooked, run_date, progress)
     return table
 
 

@@ -47,7 +47,10 @@ def _reasons() -> Column:
 def quarantine_mart_rows(
     spark: SparkSession, source: Source, target: str, run_date: date = RUN_DATE
 ) -> QuarantineReport:
-    """Store each failing mart row once, with its `reasons`, and count all rows on the way."""
+    """Store each failing mart row once, with its `reasons`, and count all rows on the way.
+
+    The counts are stored too, as the table's `progress`.
+    """
     schema = StructType(list(mart_schema())).add("reasons", MapType(StringType(), StringType()))
     table = StoredTable.create_if_missing(spark, target, schema, ROW_KEY)
     mart = order_item_mart(spark, open_sources(spark, source, verify=True), run_date)
@@ -59,6 +62,7 @@ def quarantine_mart_rows(
         .where(fails)
         .withColumn("reasons", _reasons())
     )
+    table.record(counts.get)
     report = QuarantineReport(table, counts.get["passed"], counts.get["failed"])
     _log.info("%d mart rows passed, %d are in %s", report.passed_rows, report.failed_rows, target)
     return report

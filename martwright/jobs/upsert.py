@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.jobs.refresh import item_mart_table
-from martwright.operators.joins import without_keys
+from martwright.operators.unions import stack
+from martwright.operators.versions import latest_version
 from martwright.plans.item_mart import order_item_mart
 from martwright.plans.item_mart_schema import MART_KEY, summary_columns
 from martwright.settings import PREVIOUS_RUN_DATE, RUN_DATE
@@ -24,9 +25,10 @@ def load_order_item_mart(
     """
     table = item_mart_table(spark, target)
     load = order_item_mart(spark, open_sources(spark, source, verify=True), run_date)
-    # File statistics settle this check without reading rows, unless loads are out of order.
-    later = table.read().where(F.col("updated_at") > F.lit(run_date))
-    table.merge(load if later.isEmpty() else without_keys(load, later, MART_KEY))
+    if not table.is_new:
+        both = stack(table.read(), load.withColumn("is_load", F.lit(True)))
+        load = latest_version(both, MART_KEY, ["updated_at", "is_load"])
+    table.replace(load)
     return table
 
 

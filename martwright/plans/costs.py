@@ -73,6 +73,10 @@ def coupon_partner_cost(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def is_paid_session() -> Column:
+    return F.col("source_medium").contains(CLICK_NETWORK_MARK)
+
+
 def paid_click_cost(spark: SparkSession, source: Source) -> DataFrame:
     """The pay-per-session network's bill by store group and day, priced in two ways.
 
@@ -128,7 +132,7 @@ def all_channel_costs(spark: SparkSession, source: Source, run_date: date = RUN_
 
 
 def _paid_sessions(sources: Sources) -> DataFrame:
-    return sources.stored("web_sessions").where(F.col("source_medium").contains(CLICK_NETWORK_MARK))
+    return sources.stored("web_sessions").where(is_paid_session())
 
 
 def _session_price(sessions: Column) -> Column:

@@ -1,50 +1,35 @@
-"""Which part of the order-item mart a batch of new source rows can change."""
-
-from collections.abc import Callable
+"""Which part of the order-item mart some of the source rows can change."""
 
 from pyspark.sql import DataFrame
 
-from martwright.operators.key_filter import rows_of_keys
-from martwright.operators.sizing import reads_little
+from martwright.operators.skew import lookup_join
 from martwright.operators.unions import stack
 from martwright.plans.lines import stored_lines
 from martwright.sources import ITEM_KEY, ITEM_ORDER_KEY, ORDER_KEY, Sources
+from martwright.storage import materialize
 
 # The growing tables that the order-item mart is made from.
 ITEM_TABLES = ("order_items", "shipment_items", "return_items")
 MART_TABLES = ("shop_orders", *ITEM_TABLES)
 
 
-def touched_items(history: Sources, changes: Sources) -> DataFrame:
-    """The keys of items with a new version, a new line, or a new version of their order.
+def history_touched_by(history: Sources, changes: Sources) -> Sources:
+    """All source rows of the items with a changed version, line or order, and of their orders.
 
     `history` holds all rows, the changes among them. An item counts as part of every order
-    that any of its versions names, which may recompute an item needlessly but never misses one.
-    """
-    changed_orders = changes.stored("shop_orders").select(*ORDER_KEY).toDF(*ITEM_ORDER_KEY)
-    touched = (
-        rows_of_keys(history.stored("order_items"), changed_orders, ITEM_ORDER_KEY),
-        changes.stored("order_items"),
-        stored_lines(changes),
-    )
-    return stack(*(rows.select(*ITEM_KEY) for rows in touched)).distinct()
-
-
-def history_of(
-    history: Sources, items: DataFrame, keep: Callable[[DataFrame], DataFrame]
-) -> Sources:
-    """The source rows that the mart rows of some items are made from.
-
-    `items` are materialized keys. `keep` materializes the rows picked from a large table, so
-    that it is scanned once however often the mart reads them.
+    that any of its versions names, which may include an item needlessly but never misses one.
     """
 
-    def picked(name: str, keys: DataFrame, key: list[str]) -> DataFrame:
-        table = history.stored(name)
-        rows = rows_of_keys(table, keys, key)
-        return rows if reads_little(table) else keep(rows)
+    def distinct(key: list[str], *parts: DataFrame) -> DataFrame:
+        return materialize(stack(*(rows.select(*key) for rows in parts)).distinct())
 
-    tables = {name: picked(name, items, ITEM_KEY) for name in ITEM_TABLES}
-    their_orders = tables["order_items"].select(*ITEM_ORDER_KEY).toDF(*ORDER_KEY)
-    tables["shop_orders"] = picked("shop_orders", their_orders, ORDER_KEY)
+    def picked(name: str, keys: DataFrame, key: list[str]) -> DataFrame:
+        return lookup_join(history.stored(name), keys.toDF(*key), key, "left_semi")
+
+    orders = distinct(ORDER_KEY, changes.stored("shop_orders"))
+    through_orders = picked("order_items", orders, ITEM_ORDER_KEY)
+    items = distinct(ITEM_KEY, through_orders, changes.stored("order_items"), stored_lines(changes))
+    tables = {name: materialize(picked(name, items, ITEM_KEY)) for name in ITEM_TABLES}
+    their_orders = distinct(ITEM_ORDER_KEY, tables["order_items"])
+    tables["shop_orders"] = materialize(picked("shop_orders", their_orders, ORDER_KEY))
     return history.replacing(tables)

@@ -1,6 +1,15 @@
 """The raw tables of the shop platform and the ways to read them."""
 
-from martwright.sources.reader import Source, Sources, open_sources
+from martwright.sources.reader import Source, Sources, once_per_sources, open_sources
 from martwright.sources.tables import ITEM_KEY, ITEM_ORDER_KEY, ORDER_KEY, TABLES
 
-__all__ = ["ITEM_KEY", "ITEM_ORDER_KEY", "ORDER_KEY", "TABLES", "Source", "Sources", "open_sources"]
+__all__ = [
+    "ITEM_KEY",
+    "ITEM_ORDER_KEY",
+    "ORDER_KEY",
+    "TABLES",
+    "Source",
+    "Sources",
+    "once_per_sources",
+    "open_sources",
+]

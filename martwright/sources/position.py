@@ -34,16 +34,20 @@ class SourcePosition:
         until: date | None = None,
         applied: SourcePosition | None = None,
     ) -> SourcePosition:
-        """Everything loaded so far. The time limit never falls behind that of `applied`."""
+        """Everything loaded so far. The time limit never falls behind that of `applied`.
+
+        Only loads after those of `applied` are looked at, so that the scan skips earlier files.
+        """
         limits = [until and until.isoformat(), *([applied.until] if applied else [])]
+        known = applied.last_loads if applied else {}
         marks = (
-            stack(*(_row_marks(sources, name) for name in tables))
+            stack(*(_row_marks(sources, name, known.get(name)) for name in tables))
             .groupBy("name")
             .agg(F.max("row_id"), F.sum("row_hash"))
             .collect()
         )
         return cls(
-            last_loads={name: load for name, load, _ in marks if load is not None},
+            last_loads=known | {name: load for name, load, _ in marks if load is not None},
             until=None if None in limits else max(limits),
             checksums={name: checksum for name, _, checksum in marks if checksum is not None},
         )
@@ -64,9 +68,10 @@ class SourcePosition:
         return ~self.covers(table)
 
 
-def _row_marks(sources: Sources, name: str) -> DataFrame:
+def _row_marks(sources: Sources, name: str, after: int | None) -> DataFrame:
     grows, nothing = TABLES[name].time_column is not None, F.lit(None).cast("bigint")
-    return sources.stored(name).select(
+    rows = sources.stored(name)
+    return (rows if after is None else rows.where(F.col("row_id") > after)).select(
         F.lit(name).alias("name"),
         (F.col("row_id") if grows else nothing).alias("row_id"),
         (nothing if grows else F.hash("*")).alias("row_hash"),

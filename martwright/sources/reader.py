@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date
-from functools import cache
+from functools import cache, wraps
+from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +14,12 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import moment
 from martwright.operators.conform import conform, require_columns
 from martwright.operators.sizing import broadcast_if_small
+from martwright.operators.unions import stack
 from martwright.operators.versions import latest_version
 from martwright.sources.tables import TABLES, SourceTable
 
+_Finding = TypeVar("_Finding")
+
 
 class Sources:
     """The source tables as DataFrames of their declared schemas.
@@ -70,6 +75,15 @@ class Sources:
         """The same sources with some tables exchanged."""
         return Sources(lambda name: frames[name] if name in frames else self.stored(name))
 
+    def tagged(self, names: Iterable[str]) -> DataFrame:
+        """The rows of several tables in one, each with the name of its `table`."""
+        return stack(*(self.stored(name).withColumn("table", F.lit(name)) for name in names))
+
+    def untagged(self, rows: DataFrame, names: Iterable[str]) -> Sources:
+        """The same sources with some tables taken from `tagged` rows."""
+        parts = {name: rows.where(F.col("table") == name) for name in names}
+        return self.replacing({n: part.select(TABLES[n].schema.names) for n, part in parts.items()})
+
     def where(self, condition: Callable[[SourceTable], Column]) -> Sources:
         """The same sources with a filter on each growing table."""
 
@@ -88,6 +102,19 @@ class Sources:
         return self.where(lambda table: F.col(table.time_column) >= moment(cutoff))
 
 
+def once_per_sources(search: Callable[[Sources], _Finding]) -> Callable[[Sources], _Finding]:
+    """Remember what a search finds for as long as the sources are in use."""
+    found: WeakKeyDictionary[Sources, _Finding] = WeakKeyDictionary()
+
+    @wraps(search)
+    def remembered(sources: Sources) -> _Finding:
+        if sources not in found:
+            found[sources] = search(sources)
+        return found[sources]
+
+    return remembered
+
+
 # What every query accepts: a folder of Parquet tables, or sources opened in any other way.
 Source = str | Sources
 

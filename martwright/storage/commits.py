@@ -1,6 +1,7 @@
 """The small numbered files that say which folders make up a stored table."""
 
 import json
+from bisect import bisect_left
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -13,20 +14,20 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of the table: a base folder, then change folders from oldest to newest."""
+    """One state of the table. `folders` says where each range of keys lies below `data/`."""
 
     number: int
     schema: dict[str, Any]
     key: list[str]
     partition_by: list[str]
     sort_by: list[str]
-    base: str | None = None
-    changes: list[str] = field(default_factory=list)
+    range_by: str | None
+    folders: dict[str, str] = field(default_factory=dict)
     progress: dict[str, Any] = field(default_factory=dict)
 
     @property
     def layout(self) -> tuple[Any, ...]:
-        return self.schema, self.key, self.partition_by
+        return self.schema, self.key, self.partition_by, self.range_by
 
 
 class Commits:
@@ -37,15 +38,12 @@ class Commits:
         self._known: Commit | None = None
 
     def exist(self) -> bool:
-        return bool(self._numbers())
+        return self._file(0).exists()
 
     def head(self) -> Commit:
         """The newest state, whoever wrote it."""
         if self._known is None or self._file(self._known.number + 1).exists():
-            numbers = self._numbers()
-            if not numbers:
-                raise FileNotFoundError(f"there is no table at {self._table}")
-            self._known = Commit(**json.loads(self._file(numbers[-1]).read_text()))
+            self._known = Commit(**json.loads(self._file(self._last_number()).read_text()))
         return self._known
 
     def advance(self, head: Commit, **changed: Any) -> None:
@@ -62,6 +60,11 @@ class Commits:
     def _file(self, number: int) -> SharedPath:
         return self._table / f"_commits/{number:010d}.json"
 
-    def _numbers(self) -> list[int]:
-        names = (self._table / "_commits").names()
-        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+    def _last_number(self) -> int:
+        """Numbers have no gaps, so the last is found by bisection, without listing the folder."""
+        if not self.exist():
+            raise FileNotFoundError(f"there is no table at {self._table}")
+        beyond = 1
+        while self._file(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(beyond), True, key=lambda n: not self._file(n).exists()) - 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -19,8 +20,12 @@ class SharedPath:
     def __str__(self) -> str:
         return self._text
 
-    def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self._text}/{name}")
+    def __truediv__(self, name: str) -> Self:
+        return type(self)(self._spark, f"{self._text}/{name}")
+
+    @property
+    def name(self) -> str:
+        return self._path.getName()
 
     def exists(self) -> bool:
         return self._system.exists(self._path)

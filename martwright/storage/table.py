@@ -1,31 +1,34 @@
-"""A Parquet table whose content changes in one step.
+"""A table of plain Parquet folders whose content changes in one step.
 
 Data goes into a fresh folder below `data/`. It becomes visible when a numbered file in
 `_commits/` names that folder, so a run that stops half-way leaves the old content readable.
-Nothing is overwritten or deleted; `unused_folders` tells a retention job what may go.
+A table may have a folder for each range of its keys; a change then rewrites only the ranges
+that it touches.
+
+A run frees the folders that it has itself written and replaced. What earlier runs wrote is never
+deleted; `unused_folders` tells a retention job what may go.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Callable, Collection, Sequence
 from typing import Any
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.operators.conform import conform, reject_nulls
-from martwright.operators.joins import join_null_safe, without_keys
-from martwright.operators.key_filter import rows_of_keys, rows_of_other_keys
-from martwright.operators.unions import stack
+from martwright.operators.joins import having_keys, without_keys
+from martwright.operators.versions import latest_version
 from martwright.storage.commits import Commit, Commits
-from martwright.storage.files import SharedPath
+from martwright.storage.files import OwnFolder, SharedPath
+
+# A replaced folder outlasts this many further writes, for the readers that are still on it.
+GRACE_WRITES = 8
 
-# Sets of merged changes are folded into one when there are more than this many, and into the
-# base when together they pass this share of its size.
-MAX_CHANGE_SETS = 8
-MAX_CHANGE_SHARE = 0.25
+Progress = dict[str, Any]
 
 
 class ShrunkenTableError(RuntimeError):
@@ -39,6 +42,8 @@ class StoredTable:
         self.spark = spark
         self.path = SharedPath(spark, str(path))
         self._commits = Commits(self.path)
+        self._written: dict[str, OwnFolder] = {}
+        self._replaced: deque[list[OwnFolder]] = deque()
 
     @classmethod
     def create_if_missing(
@@ -49,20 +54,31 @@ class StoredTable:
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        range_by: str | None = None,
     ) -> StoredTable:
         """Open the table, creating it empty if need be.
 
-        `key` is what `merge` replaces by. Readers that filter on `partition_by`, which are text
-        columns without nulls, skip whole folders; those that filter on `sort_by`, most of a file.
+        `key` is what `merge` replaces by, and `range_by` an expression from `ranges` over its
+        columns. Readers that filter on `partition_by`, which are text columns without nulls, skip
+        whole folders; those that filter on `sort_by`, most of a file.
         """
+        if partition_by and range_by:
+            raise ValueError("a table has folders either for columns or for ranges of its key")
         table = cls(spark, path)
-        wanted = Commit(0, schema.jsonValue(), list(key), list(partition_by), list(sort_by))
+        wanted = Commit(0, schema.jsonValue(), [*key], [*partition_by], [*sort_by], range_by)
         if not table._commits.exist():
             table._commits.add(wanted)
         elif table._commits.head().layout != wanted.layout:
             raise ValueError(f"{path} holds a table with another schema, key or partitioning")
         return table
 
+    def companion(
+        self, name: str, schema: StructType, key: Sequence[str], range_by: str
+    ) -> StoredTable:
+        """A table inside this one, in which the job that writes it remembers what it has seen."""
+        path = f"{self.path}/_state/{name}"
+        return self.create_if_missing(self.spark, path, schema.toNullable(), key, range_by=range_by)
+
     @property
     def schema(self) -> StructType:
         return StructType.fromJson(self._commits.head().schema)
@@ -72,162 +88,138 @@ class StoredTable:
         return self._commits.head().key
 
     @property
-    def progress(self) -> dict[str, Any]:
+    def progress(self) -> Progress:
         """What the last write recorded about its input. It changes together with the rows."""
         return self._commits.head().progress
 
     @property
     def is_new(self) -> bool:
         """Whether nothing has been written since the table was created."""
-        return self._commits.head().base is None
+        return self._commits.head().number == 0
 
     @property
     def folders(self) -> list[str]:
-        """The folders of the current content. After `replace` it is one, of plain Parquet."""
-        head = self._commits.head()
-        return [self._data(name) for name in (head.base, *head.changes) if name]
+        """The Parquet folders that hold the current rows, each row once."""
+        return sorted(map(self._data, self._commits.head().folders.values()))
 
     def unused_folders(self) -> list[str]:
         """Data of earlier states and of stopped runs, and of a write that is still going on."""
-        used = set(self.folders)
-        found = (self._data(name) for name in (self.path / "data").names())
-        return [folder for folder in found if folder not in used]
+        writes = (self.path / "data").names()
+        found = {self._data(folder) for name in writes for folder in self._ranges_in(name).values()}
+        return sorted(found - set(self.folders))
 
     def read(self) -> DataFrame:
-        """The current rows. The DataFrame keeps showing them after later writes.
-
-        Until merged changes are compacted, reading joins the base to their keys.
-        """
-        head, schema = self._commits.head(), self.schema
-        if head.base is None:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(0).limit(0).select(nulls)
-        base = self._read(head.base, schema)
-        if not head.changes:
-            return base
-        if head.key:
-            # Sifting pays only while most of the base is unchanged.
-            drop = without_keys if self._is_much_changed() else rows_of_other_keys
-            base = drop(base, self._all_changes(head), head.key)
-        merged = self._newest_changes(head).where(~F.col("_removed")).drop("_removed")
-        return base.unionByName(merged)
+        return self._read(self._commits.head().folders.values())
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the given keys, each of which has few rows.
-
-        The keys are picked out before changes are applied, so the table is not shuffled.
-        """
-        head = self._commits.head()
-        if head.base is None:
-            return self.read()
-        if not head.changes:
-            return rows_of_keys(self.read(), keys, head.key)
-        stored = stack(self._read(head.base, self.schema), self._all_changes(head))
-        recency = F.rank().over(Window.partitionBy(*head.key).orderBy(F.desc_nulls_last("_set")))
-        return (
-            rows_of_keys(stored, keys, head.key)
-            .withColumn("_recency", recency)
-            .where((F.col("_recency") == 1) & ~F.col("_removed").eqNullSafe(True))
-            .select(self.schema.names)
-        )
+        """The current rows of the given keys. Only the folders of their ranges are read."""
+        folders = self._commits.head().folders
+        near = self._read([folders[name] for name in self._ranges_of(keys) & folders.keys()])
+        return having_keys(near, keys.select(*self.key).distinct(), self.key)
 
     def replace(
-        self, rows: DataFrame, progress: dict[str, Any] | None = None, min_share: float = 0.0
+        self, rows: DataFrame, progress: Progress | None = None, min_share: float = 0.0
     ) -> None:
         """Make `rows` the whole content, if they number at least `min_share` of the old rows."""
         head = self._commits.head()
-        base = self._write(self._prepared(rows), head)
+        folders = self._write(rows, head)
         if min_share:
-            new, old = self._read(base, self.schema).count(), self.read().count()
+            new, old = self._read(folders.values()).count(), self.read().count()
             if new < min_share * old:
                 raise ShrunkenTableError(f"{self.path} would go from {old} to {new} rows")
-        self._commits.advance(head, base=base, changes=[], progress=progress or {})
+        self._commit(head, folders, progress)
 
-    def merge(
+    def rewrite(
         self,
-        rows: DataFrame,
-        removed: DataFrame | None = None,
-        progress: dict[str, Any] | None = None,
+        keys: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        progress: Progress | None = None,
     ) -> None:
-        """Drop the stored rows of every key in `rows` or `removed`, then add `rows`.
+        """Exchange all rows in the ranges of `keys` for what `change` makes of them."""
+        head = self._commits.head()
+        touched = self._ranges_of(keys) & head.folders.keys()
+        written = self._write(change(self._read([head.folders[name] for name in touched])), head)
+        kept = {name: head.folders[name] for name in head.folders.keys() - touched}
+        if kept.keys() & written.keys():
+            raise ValueError("the changed rows reach beyond the ranges of the given keys")
+        self._commit(head, kept | written, progress)
 
-        A table without a key just gains the rows. Only the change is written, so the cost does
-        not grow with the table.
-        """
+    def merge(self, rows: DataFrame, keys: DataFrame, progress: Progress | None = None) -> None:
+        """Exchange the stored rows of `keys` for `rows`. A key that has none of them is removed."""
+
+        def exchanged(stored: DataFrame) -> DataFrame:
+            others = without_keys(stored, keys.select(*self.key).distinct(), self.key)
+            return others.unionByName(conform(rows, self.schema))
+
+        self.rewrite(keys, exchanged, progress)
+
+    def keep_newest(self, versions: DataFrame, record: Sequence[str]) -> None:
+        """Add versioned rows, and keep only the newest of those that agree in `record`."""
+        self.rewrite(versions, lambda stored: latest_version(stored.unionByName(versions), record))
+
+    def record(self, progress: Progress) -> None:
+        """Change only what is recorded beside the rows."""
         head = self._commits.head()
-        if head.base is None:
-            self.replace(rows, progress)
-            return
-        change = self._prepared(rows).withColumn("_removed", F.lit(False))
-        if removed is not None:
-            change = stack(change, removed.select(*head.key, F.lit(True).alias("_removed")))
-        changes = [*head.changes, self._write(change, head)]
-        self._commits.advance(head, changes=changes, progress=progress or {})
-        self._limit_changes()
-
-    def compact(self) -> None:
-        """Fold all merged changes into a new base, which any Parquet reader can use."""
-        if self._commits.head().changes:
-            self.replace(self.read(), self.progress)
+        self._commit(head, head.folders, progress)
 
     def publish(self, view: str) -> None:
         """Point a catalog view at the current content, for tools that read through SQL."""
-        self.compact()
         head = self._commits.head()
-        if head.base is None:
-            raise ValueError(f"nothing has been written to {self.path} yet")
-        # Folder names have no types, and an empty one reads as null.
-        as_text = {name: f"coalesce(string(`{name}`), '') `{name}`" for name in head.partition_by}
-        columns = (as_text.get(name, f"`{name}`") for name in self.schema.names)
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {view} AS "
-            f"SELECT {', '.join(columns)} FROM parquet.`{self._data(head.base)}`"
-        )
-
-    def _limit_changes(self) -> None:
+        if head.folders:
+            # Folder names have no types, and an empty one reads as null.
+            as_text = {name: f"coalesce(string(`{name}`), '') " for name in head.partition_by}
+            columns = (f"{as_text.get(name, '')}`{name}`" for name in self.schema.names)
+            source = "parquet.`" + self._data("{" + ",".join(head.folders.values()) + "}") + "`"
+        else:
+            columns = (f"CAST(NULL AS {c.dataType.simpleString()}) `{c.name}`" for c in self.schema)
+            source = "range(0)"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(columns)} FROM {source}")
+
+    def _data(self, folder: str) -> str:
+        return f"{self.path}/data/{folder}"
+
+    def _ranges_of(self, keys: DataFrame) -> set[str]:
         head = self._commits.head()
-        if len(head.changes) < 2:
-            return
-        if self._is_much_changed():
-            self.compact()
-        elif len(head.changes) > MAX_CHANGE_SETS:
-            self._commits.advance(head, changes=[self._write(self._newest_changes(head), head)])
-
-    def _is_much_changed(self) -> bool:
-        base, *changes = (SharedPath(self.spark, folder).size() for folder in self.folders)
-        return sum(changes) > MAX_CHANGE_SHARE * base
-
-    def _all_changes(self, head: Commit) -> DataFrame:
-        schema = self.schema.add("_removed", "boolean")
-        sets = (self._read(name, schema) for name in head.changes)
-        return stack(*(rows.withColumn("_set", F.lit(age)) for age, rows in enumerate(sets)))
-
-    def _newest_changes(self, head: Commit) -> DataFrame:
-        changes = self._all_changes(head)
-        if head.key and len(head.changes) > 1:
-            newest = changes.groupBy(*head.key).agg(F.max("_set").alias("_set"))
-            changes = join_null_safe(changes, newest, [*head.key, "_set"], "left_semi")
-        return changes.drop("_set")
-
-    def _data(self, name: str) -> str:
-        return f"{self.path}/data/{name}"
-
-    def _read(self, name: str, schema: StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(self._data(name))
-        folders = self._commits.head().partition_by
-        return rows.fillna("", folders).select(schema.names) if folders else rows
-
-    def _prepared(self, rows: DataFrame) -> DataFrame:
-        head, schema = self._commits.head(), self.schema
-        rows = conform(rows, schema)
+        if not head.range_by or not head.folders:
+            return {""}
+        return {f"range={n}" for (n,) in keys.selectExpr(head.range_by).distinct().collect()}
+
+    def _ranges_in(self, write: str) -> dict[str, str]:
+        if not self._commits.head().range_by:
+            return {"": write}
+        names = (self.path / "data" / write).names()
+        return {name: f"{write}/{name}" for name in names if name.startswith(("range=", "_temp"))}
+
+    def _read(self, folders: Collection[str]) -> DataFrame:
+        schema, by_columns = self.schema, self._commits.head().partition_by
+        if not folders:
+            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+            return self.spark.range(0).limit(0).select(nulls)
+        rows = self.spark.read.schema(schema).parquet(*map(self._data, folders))
+        return rows.fillna("", by_columns).select(schema.names) if by_columns else rows
+
+    def _write(self, rows: DataFrame, head: Commit) -> dict[str, str]:
+        rows, folder_by = conform(rows, self.schema), head.partition_by
+        if head.range_by:
+            # Rebalancing gathers a small range in one file and splits a large one over tasks.
+            rows = rows.withColumn("range", F.expr(head.range_by)).hint("rebalance", "range")
+            folder_by = ["range"]
         if head.sort_by:
-            rows = rows.sortWithinPartitions(*head.partition_by, *head.sort_by)
+            rows = rows.sortWithinPartitions(*folder_by, *head.sort_by)
         # Before the sort, these checks would share a generated method with the joins that made
         # the rows, and on a wide table that method grows too long for the JVM to compile.
-        required = (column.name for column in schema if not column.nullable)
-        return reject_nulls(rows, [name for name in required if name not in head.partition_by])
-
-    def _write(self, rows: DataFrame, head: Commit) -> str:
-        name = f"{head.number + 1:010d}-{uuid4().hex}"
-        rows.write.parquet(self._data(name), partitionBy=head.partition_by or None)
-        return name
+        required = [c.name for c in self.schema if not c.nullable and c.name not in folder_by]
+
+        fresh = (self.path / "data").make_child(f"{head.number + 1:010d}")
+        reject_nulls(rows, required).write.parquet(str(fresh), "append", folder_by or None)
+        folders = self._ranges_in(fresh.name)
+        self._written |= {folder: fresh / name for name, folder in folders.items()}
+        return folders
+
+    def _commit(self, head: Commit, folders: dict[str, str], progress: Progress | None) -> None:
+        self._commits.advance(head, folders=folders, progress=progress or {})
+        replaced = self._written.keys() - folders.values()
+        self._replaced.append([self._written.pop(folder) for folder in replaced])
+        if len(self._replaced) > GRACE_WRITES:
+            for folder in self._replaced.popleft():
+                folder.remove()

@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep stored tables up to date as source files arrive.
 
 Rows may arrive weeks late and in any order, so no watermark could ever release state. State is
-therefore kept in stored tables on shared storage and not in the executors' memory. A job that
-is started again with the same `target` resumes where it stopped.
+therefore kept in stored tables on shared storage, with a folder for each range of ids or month,
+and a batch opens only the folders that it touches. A job that is started again with the same
+`target` resumes where it stopped.
 """

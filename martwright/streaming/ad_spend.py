@@ -10,6 +10,7 @@ from martwright.operators.unions import stack
 from martwright.operators.versions import VERSION_ORDER, latest_version
 from martwright.sources import TABLES
 from martwright.storage import StoredTable, new_folder
+from martwright.storage.ranges import months
 from martwright.streaming.runner import CATCH_UP, Pace, run_stream, stream_sources
 
 _FEED_MONTH = ["store_name", "source", "month"]
@@ -32,16 +33,17 @@ def stream_ad_spend(
     figures = figures.withColumns({"month": month_start("date"), "cost": or_zero("cost")})
     target = target or new_folder(spark, "ad_spend")
     schema = StructType.fromDDL(_SPEND_DDL)
-    spend = StoredTable.create_if_missing(spark, target, schema, _FEED_MONTH)
+    spend = StoredTable.create_if_missing(spark, target, schema, _FEED_MONTH, range_by=months("month"))
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        known = stack(batch, spend.lookup(batch))
-        so_far = Window.partitionBy(*_FEED_MONTH).orderBy("date")
-        spend.merge(
-            latest_version(known, TABLES["ad_costs"].key).withColumns(
-                {f"month_{name}": F.sum(name).over(so_far) for name in ("clicks", "cost")}
-            )
-        )
+        spend.rewrite(batch, lambda stored: _month_to_date(stack(stored, batch)))
 
     run_stream(figures, spend, apply, pace)
     return spend.read().drop("month", *VERSION_ORDER)
+
+
+def _month_to_date(figures: DataFrame) -> DataFrame:
+    so_far = Window.partitionBy(*_FEED_MONTH).orderBy("date")
+    return latest_version(figures, TABLES["ad_costs"].key).withColumns(
+        {f"month_{name}": F.sum(name).over(so_far) for name in ("clicks", "cost")}
+    )

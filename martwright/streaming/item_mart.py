@@ -1,24 +1,12 @@
 """The order-item mart, kept fresh from the streams of orders, items, shipments and returns."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from martwright.jobs.incremental import live_mart_table, merge_item_changes
-from martwright.operators.unions import stack
-from martwright.plans.item_mart import mart_rows
+from martwright.jobs.live_item_mart import LiveItemMart
 from martwright.plans.item_mart_changes import MART_TABLES
 from martwright.plans.item_mart_schema import summary_columns
-from martwright.sources import TABLES, Sources
 from martwright.storage import new_folder
-from martwright.streaming.runner import (
-    CATCH_UP,
-    Pace,
-    batch_progress,
-    has_batch,
-    run_stream,
-    state_table,
-    stream_sources,
-)
+from martwright.streaming.runner import CATCH_UP, Pace, run_stream, stream_sources
 
 
 def stream_order_item_mart(
@@ -26,38 +14,14 @@ def stream_order_item_mart(
 ) -> DataFrame:
     """Merge each batch's inserts, updates and deletions into the mart; return its main columns.
 
-    An item, its order and its lines may arrive any time apart, so all arrivals are logged, and
-    a batch recomputes the items that it touches from that log. The four streams run as one
-    query and share one position.
+    The four streams run as one query and share one position.
     """
     streams = stream_sources(spark, source, pace)
-    tagged = (streams.stored(name).withColumn("table", F.lit(name)) for name in MART_TABLES)
-    arrivals = stack(*tagged)
-    mart = live_mart_table(spark, target or new_folder(spark, "live_order_item_mart"))
-    log = state_table(mart, _numbered(arrivals, 0).schema, partition_by=["table"])
+    mart = LiveItemMart(spark, target or new_folder(spark, "live_order_item_mart"), streams)
 
-    def as_sources(logged: DataFrame) -> Sources:
-        return streams.replacing(
-            {
-                name: logged.where(F.col("table") == name).select(TABLES[name].schema.names)
-                for name in MART_TABLES
-            }
-        )
+    def apply(batch: DataFrame, _batch_id: int) -> None:
+        step = mart.rebuild if mart.table.is_new else mart.apply
+        step(streams.untagged(batch, MART_TABLES))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        progress = batch_progress(batch_id)
-        if not has_batch(log, batch_id):
-            log.merge(_numbered(batch, batch_id), progress=progress)
-        history = log.read()
-        if mart.is_new:
-            mart.replace(mart_rows(as_sources(history)), progress)
-        else:
-            changes = history.where(F.col("batch") == batch_id)
-            merge_item_changes(mart, as_sources(history), as_sources(changes), progress)
-
-    run_stream(arrivals, mart, apply, pace)
-    return summary_columns(mart.read())
-
-
-def _numbered(rows: DataFrame, batch_id: int) -> DataFrame:
-    return rows.withColumn("batch", F.lit(batch_id).cast("bigint"))
+    run_stream(streams.tagged(MART_TABLES), mart.table, apply, pace)
+    return summary_columns(mart.table.read())

@@ -12,8 +12,9 @@ from martwright.plans.traffic import DAILY_KEY, ORDER_MEASURES, order_contributi
 from martwright.settings import FIRST_ORDER_DATE
 from martwright.sources import ORDER_KEY
 from martwright.storage import StoredTable, new_folder
-from martwright.streaming.runner import CATCH_UP, Pace, run_stream, state_table, stream_sources
-from martwright.streaming.upserts import RunningTotals, version_changes
+from martwright.storage.ranges import id_ranges, months
+from martwright.streaming.runner import CATCH_UP, Pace, run_stream, stream_sources
+from martwright.streaming.upserts import RunningTotals
 
 _AMOUNTS = ("subtotal", "shipping_amount", "discount_amount", "giftcard_amount")
 
@@ -36,12 +37,10 @@ def stream_current_orders(
         *VERSION_ORDER,
     )
     target = target or new_folder(spark, "current_orders")
-    orders = StoredTable.create_if_missing(spark, target, versions.schema, ORDER_KEY)
-
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        orders.merge(version_changes(orders, batch, VERSION_ORDER).where(F.col("sign") > 0))
-
-    run_stream(versions, orders, apply, pace)
+    orders = StoredTable.create_if_missing(
+        spark, target, versions.schema, ORDER_KEY, range_by=id_ranges("entity_id")
+    )
+    run_stream(versions, orders, lambda batch, _: orders.keep_newest(batch, ORDER_KEY), pace)
     return orders.read()
 
 
@@ -73,10 +72,10 @@ def stream_daily_orders(
     for name, result in ORDER_MEASURES.items():
         schema = schema.add(name, result)
     target = target or new_folder(spark, "daily_orders")
-    daily = StoredTable.create_if_missing(spark, target, schema, DAILY_KEY)
+    daily = StoredTable.create_if_missing(spark, target, schema, DAILY_KEY, range_by=months("date"))
 
     totals = RunningTotals(
-        current=state_table(daily, versions.schema, ORDER_KEY),
+        current=daily.companion("orders", versions.schema, ORDER_KEY, id_ranges("entity_id")),
         totals=daily,
         order=VERSION_ORDER,
         contributions=partial(order_contributions, first_order_date=first_order_date),

@@ -5,21 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.functions.dates import hours, local_date
-from martwright.operators.key_filter import rows_of_keys
 from martwright.operators.skew import skew_safe_join
 from martwright.operators.unions import stack
 from martwright.plans.lines import LINE_KEY, is_return, is_shipment, stored_lines
 from martwright.sources import ITEM_KEY
 from martwright.storage import StoredTable, new_folder
-from martwright.streaming.runner import (
-    CATCH_UP,
-    Pace,
-    batch_progress,
-    has_batch,
-    run_stream,
-    state_table,
-    stream_sources,
-)
+from martwright.storage.ranges import id_ranges, months
+from martwright.streaming.runner import CATCH_UP, Pace, run_stream, stream_sources
 from martwright.streaming.upserts import RunningTotals
 
 PROMISED_HOURS = 7 * 24
@@ -47,8 +39,9 @@ def stream_shipped_units(
         target or new_folder(spark, "shipped_units"),
         StructType.fromDDL(_SHIPPED_UNITS_DDL),
         ["local_date", "project"],
+        range_by=months("local_date"),
     )
-    current = state_table(daily, lines.schema, LINE_KEY)
+    current = daily.companion("lines", lines.schema, LINE_KEY, id_ranges("order_item_id"))
     run_stream(lines, daily, RunningTotals(current, daily, ["row_id"], _line_figures).apply, pace)
     return daily.read()
 
@@ -72,8 +65,8 @@ def stream_item_shipments(
 ) -> DataFrame:
     """Keep for every item whether it first shipped within seven days, and return the table.
 
-    A line may come before its item, and a late version may move the order time back. All times
-    are therefore remembered, and each batch settles anew the items that it mentions.
+    A line may come before its item, and a late version may move the order time back. Its
+    distinct times are therefore remembered, and each batch settles anew the items that it names.
     """
     streams = stream_sources(spark, source, pace)
     shipments = streams.stored("shipment_items").where(is_shipment())
@@ -82,15 +75,13 @@ def stream_item_shipments(
         shipments.select(*ITEM_KEY, F.col("created_at").alias("shipped_at")),
     )
     target = target or new_folder(spark, "item_shipments")
-    schema = StructType.fromDDL(_ITEM_SHIPMENTS_DDL)
-    items = StoredTable.create_if_missing(spark, target, schema, ITEM_KEY)
-    seen = state_table(items, events.schema)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if not has_batch(seen, batch_id):
-            seen.merge(batch, progress=batch_progress(batch_id))
-        mentioned = seen.read() if items.is_new else rows_of_keys(seen.read(), batch, ITEM_KEY)
-        items.merge(_first_shipments(mentioned))
+    schema, ranges = StructType.fromDDL(_ITEM_SHIPMENTS_DDL), id_ranges("order_item_id")
+    items = StoredTable.create_if_missing(spark, target, schema, ITEM_KEY, range_by=ranges)
+    seen = items.companion("times", events.schema, ITEM_KEY, ranges)
+
+    def apply(batch: DataFrame, _batch_id: int) -> None:
+        seen.rewrite(batch, lambda stored: stack(stored, batch).distinct())
+        items.merge(_first_shipments(seen.read() if items.is_new else seen.lookup(batch)), batch)
 
     run_stream(events, items, apply, pace)
     return items.read()

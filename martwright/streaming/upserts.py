@@ -58,7 +58,7 @@ class RunningTotals:
             changes = scratch.keep(version_changes(self.current, batch, self.order))
             if not has_batch(self.totals, batch_id):
                 self._add(self.contributions(changes), batch_id)
-            self.current.merge(changes.where(F.col("sign") > 0), progress=batch_progress(batch_id))
+            self.current.merge(changes.where(F.col("sign") > 0), changes, batch_progress(batch_id))
 
     def _add(self, signed: DataFrame, batch_id: int) -> None:
         key = self.totals.key
@@ -70,5 +70,4 @@ class RunningTotals:
             .agg(*(F.sum(name).alias(name) for name in measures))
             .where(F.greatest(*(F.col(name) != 0 for name in measures)))
         )
-        touched = deltas.select(*key).distinct()
-        self.totals.merge(updated, removed=touched, progress=batch_progress(batch_id))
+        self.totals.merge(updated, deltas, batch_progress(batch_id))

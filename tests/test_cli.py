@@ -33,14 +33,13 @@ def test_a_job_can_be_rerun_published_and_asked_for_leftovers(spark, shop, targe
     assert len(capsys.readouterr().out.splitlines()) == 1
 
 
-def test_a_scheduled_step_needs_its_arguments_and_can_be_compacted(spark, shop, target):
+def test_a_scheduled_step_needs_its_arguments(spark, shop, target):
     shop.commission(1, 30, created_at="2022-03-01 00:00")
     step = ["run", "update_channel_day_mart", "--source", shop.deliver(), "--target", target]
     with pytest.raises(SystemExit):
         main(step)
     for day in ("2022-03-02", "2022-03-03"):
         main([*step, "--run-date", day])
-    main(["compact", target])
     [folder] = StoredTable(spark, target).folders
     assert rows(spark.read.parquet(folder), "date", "cost") == [
         ("2022-03-01", "15.0000"),
@@ -57,6 +56,11 @@ def test_a_stream_takes_its_pace_from_options(spark, shop, capsys):
     assert "first" in shown and "second" in shown
 
 
+def test_the_run_date_must_be_given():
+    with pytest.raises(SystemExit):
+        main(["run", "monthly_commission", "--source", "anywhere"])
+
+
 def test_a_bad_date_is_refused():
     with pytest.raises(SystemExit):
         main(["run", "monthly_commission", "--source", "anywhere", "--run-date", "soon"])

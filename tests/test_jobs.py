@@ -13,6 +13,7 @@ from martwright.jobs.quarantine import quarantine_mart_rows
 from martwright.jobs.refresh import compact_web_sessions, order_item_mart_refresh
 from martwright.jobs.upsert import load_order_item_mart
 from martwright.operators.conform import MissingColumnsError
+from martwright.settings import RUN_DATE
 from martwright.sources import Sources
 from martwright.storage import StoredTable
 from martwright.storage.table import ShrunkenTableError
@@ -80,12 +81,12 @@ def test_loads_may_come_in_any_order_and_twice(spark, shop, target):
 
 
 def test_an_update_rewrites_only_touched_items_and_survives_a_stop(spark, shop, target):
-    cases = ("edited", "moved", "order changed", "order late", "shipped", "stale", "untouched")
+    cases = ("edited", "moved", "order changed", "order late", "shipped", "stale", "5000")
     for case in cases:
         shop.item(case, order_id=case)
         if case != "order late":
             shop.order(case, status="pending")
-    update_order_item_mart(spark, shop.deliver(), target)
+    before = update_order_item_mart(spark, shop.deliver(), target).folders
 
     shop.item("edited", order_id="edited", is_last_edition=0, version_at=LATER)
     shop.item("moved", order_id="order changed", version_at=LATER)
@@ -99,28 +100,41 @@ def test_an_update_rewrites_only_touched_items_and_survives_a_stop(spark, shop,
     table = update_order_item_mart(spark, folder, target)
 
     assert rows(table.read(), "order_item_id", "status", "shipment_type") == [
+        ("5000", "pending", "w/o shipment"),
         ("moved", "holded", "w/o shipment"),
         ("order changed", "holded", "w/o shipment"),
         ("order late", "pending", "w/o shipment"),
         ("shipped", "pending", "shipment"),
         ("stale", "pending", "w/o shipment"),
-        ("untouched", "pending", "w/o shipment"),
     ]
-    base, change = table.folders
-    assert ("untouched",) not in rows(spark.read.parquet(change), "order_item_id")
-    assert update_order_item_mart(spark, folder, target).folders == [base, change]
+    untouched = spark.read.parquet(*set(before) & set(table.folders))
+    assert rows(untouched, "order_item_id") == [("5000",)]
+    written = table.folders
+    assert update_order_item_mart(spark, folder, target).folders == written
 
 
 def test_a_channel_update_empties_the_day_that_an_order_leaves(spark, shop, target):
     shop.order("moves", created_at="2021-06-01 12:00", store_name="Unlisted")
     shop.order("stays", created_at="2021-06-02 12:00")
-    shop.order("untouched", created_at="2021-06-03 12:00")
-    update_channel_day_mart(spark, shop.deliver(), target, date(2021, 7, 1))
+    shop.order("untouched", created_at="2021-05-03 12:00")
+    may, _ = update_channel_day_mart(spark, shop.deliver(), target, date(2021, 7, 1)).folders
 
     shop.order("moves", created_at="2021-06-02 12:00", version_at=LATER)
     table = update_channel_day_mart(spark, shop.deliver(), target, date(2021, 7, 2))
-    assert rows(table.read(), "date", "orders") == [("2021-06-02", 2), ("2021-06-03", 1)]
-    assert ("2021-06-03",) not in rows(spark.read.parquet(table.folders[-1]), "date")
+    assert rows(table.read(), "date", "orders") == [("2021-05-03", 1), ("2021-06-02", 2)]
+    assert may in table.folders
+
+
+def test_a_retried_delivery_of_paid_sessions_is_charged_as_in_a_refresh(spark, shop, target):
+    delivered = shop.visits("addigital_network / cpc")
+    update_channel_day_mart(spark, shop.deliver(), target, RUN_DATE)
+    shop.add("web_sessions", **delivered)
+    folder = shop.deliver()
+    with stopped_at_commit(1, after=True):
+        update_channel_day_mart(spark, folder, target, RUN_DATE)
+    mart = update_channel_day_mart(spark, folder, target, RUN_DATE).read()
+    assert rows(mart, "sessions", "clicks", "cost") == [(10, 20, "100.0000")]
+    assert_as_defined(mart, folder, "channel_day_mart_refresh")
 
 
 def test_a_new_rule_reaches_the_days_that_were_stored_before_it(spark, shop, target):
@@ -136,9 +150,10 @@ def test_the_export_keeps_awkward_stores_apart_and_forgets_closed_ones(spark, sh
     for number, name in enumerate(["Closing", *names]):
         shop.order(number, store_name=name)
         shop.item(number, order_id=number)
-    store_access_export(spark, shop.deliver(), target)
+    store_access_export(spark, shop.deliver(), target, view="exported")
     shop.item(0, order_id=0, is_last_edition=0)
-    manifest = store_access_export(spark, shop.deliver(), target)
+    manifest = store_access_export(spark, shop.deliver(), target, view="exported")
+    assert rows(spark.table("exported"), "store_name") == [(name,) for name in sorted(names)]
 
     assert rows(manifest, "store_name", "mart_rows") == [(name, 1) for name in sorted(names)]
     [export] = StoredTable(spark, target).folders
@@ -154,6 +169,7 @@ def test_a_failing_row_is_quarantined_once_with_all_its_reasons(spark, shop, tar
     shop.refund(1, "returned")
     report = quarantine_mart_rows(spark, shop.deliver(), target)
     assert (report.passed_rows, report.failed_rows) == (1, 2)
+    assert StoredTable(spark, target).progress == {"passed": 1, "failed": 2}
     assert rows(report.table.read(), "order_item_id", "reasons") == [
         ("huge and old", {"qty": "65536", "order_created_at": "1970-01-01"}),
         ("returned", {"shipped_qty": "-1"}),

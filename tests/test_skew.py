@@ -7,7 +7,6 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.operators.key_filter import rows_of_keys, rows_of_other_keys
 from martwright.operators.quantiles import histogram_quantiles
 from martwright.operators.running import (
     first_before,
@@ -19,12 +18,20 @@ from martwright.operators.running import (
     sum_of_all,
 )
 from martwright.operators.sizing import broadcast_if_small
-from martwright.operators.skew import PIECES_PER_LIMIT, find_hot_keys, skew_safe_join
+from martwright.operators.skew import (
+    PIECES_PER_LIMIT,
+    find_hot_keys,
+    lookup_join,
+    salted_join,
+    skew_safe_join,
+)
 from martwright.settings import SMALL_TABLE_BYTES
 from martwright.storage import materialize
 from tests.support.compare import in_order, rows
 from tests.support.settings import overridden
 
+JOIN_TYPES = ["inner", "left", "right", "left_semi", "left_anti"]
+
 
 @pytest.fixture(scope="module")
 def events():
@@ -63,14 +70,17 @@ def test_a_key_is_hot_only_if_it_would_unbalance_the_tasks(spark, tasks, is_hot)
         assert (find_hot_keys(frame, ["key"]) is not None) == is_hot
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("how", JOIN_TYPES)
 def test_a_salted_join_equals_the_plain_one(many, few, large_scale, how):
     assert rows(skew_safe_join(many, few, ["key"], how)) == rows(many.join(few, "key", how))
 
 
-def test_a_salted_right_join_invents_no_unmatched_rows(many, few, large_scale):
-    many = many.where(F.col("key").isNotNull())
-    assert rows(skew_safe_join(many, few, ["key"], "right")) == rows(many.join(few, "key", "right"))
+@pytest.mark.parametrize("how", JOIN_TYPES)
+def test_a_salted_join_is_right_for_any_list_of_hot_keys(spark, many, few, large_scale, how):
+    keys = ["hot", "key 1", "unmatched", "nowhere", None]
+    listed = spark.createDataFrame([(key, 7) for key in keys], "key string, _ways int")
+    joined = salted_join(many, few, ["key"], how, listed, ["at"])
+    assert rows(joined) == rows(many.join(few, "key", how))
 
 
 def test_exact_copies_of_one_row_are_joined_in_many_tasks(spark, few, large_scale):
@@ -110,13 +120,9 @@ def test_quantiles_are_values_at_exact_positions(many, events, large_scale, boun
     assert rows(found) == in_order(map(expected, keys))
 
 
-@pytest.mark.parametrize("filter_capacity", [0, 1_000])
-def test_keys_split_the_rows_exactly(many, few, events, any_scale, monkeypatch, filter_capacity):
-    monkeypatch.setattr("martwright.operators.key_filter._MAX_FILTERED_KEYS", filter_capacity)
-    keys, wanted = materialize(few), {key for _, key in rows(few)}
-    picked, others = rows_of_keys(many, keys, ["key"]), rows_of_other_keys(many, keys, ["key"])
-    assert rows(picked) == in_order(event for event in events if event[0] in wanted)
-    assert rows(others) == in_order(event for event in events if event[0] not in wanted)
+def test_a_lookup_join_equals_the_plain_one(many, few, any_scale):
+    joined = lookup_join(many, materialize(few), ["key"], "left")
+    assert rows(joined) == rows(many.join(few, "key", "left"))
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [("1000000", True), ("100", False)])

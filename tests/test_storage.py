@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 
 from martwright.storage import Scratch, StoredTable, checkpoint, materialize
 from martwright.storage.commits import ConcurrentWriteError
-from martwright.storage.table import MAX_CHANGE_SETS
+from martwright.storage.ranges import id_ranges
+from martwright.storage.table import GRACE_WRITES
 from martwright.storage.workspace import SHARED_FOLDER_SETTING, shared_folder
 from tests.support.compare import in_order, rows
 
@@ -21,6 +22,10 @@ def local(location: str) -> Path:
     return Path(urlparse(location).path)
 
 
+def merge_all(table, changed, progress=None):
+    table.merge(changed, changed, progress)
+
+
 @pytest.fixture
 def frame(spark):
     return lambda *content: spark.createDataFrame(content, DDL.replace(" not null", "")).coalesce(1)
@@ -28,7 +33,8 @@ def frame(spark):
 
 @pytest.fixture
 def table(spark, target):
-    return StoredTable.create_if_missing(spark, target, StructType.fromDDL(DDL), ["key"])
+    schema = StructType.fromDDL(DDL)
+    return StoredTable.create_if_missing(spark, target, schema, ["key"], range_by=id_ranges("key"))
 
 
 def test_a_new_table_is_empty_and_typed(table):
@@ -56,7 +62,7 @@ def test_replacing_leaves_running_readers_their_rows(table, frame):
     assert table.unused_folders() == earlier_folders
 
 
-@pytest.mark.parametrize("write", [StoredTable.replace, StoredTable.merge])
+@pytest.mark.parametrize("write", [StoredTable.replace, merge_all])
 def test_a_failed_write_changes_neither_rows_nor_progress(spark, table, target, frame, write):
     table.replace(frame(("a", "x", 1)), progress={"load": 1})
     with pytest.raises(PySparkException, match="value must not be null"):
@@ -66,35 +72,44 @@ def test_a_failed_write_changes_neither_rows_nor_progress(spark, table, target,
 
 
 def test_merging_replaces_and_removes_all_rows_of_a_key(table, frame):
-    table.merge(frame(("a", "x", 1), ("a", "y", 1), ("b", "x", 1), ("c", "x", 1), (None, "x", 1)))
-    table.merge(frame(("a", "z", 2), (None, "x", 2), ("d", "x", 2)), removed=frame(("b", "", 0)))
+    merge_all(table, frame(*((key, "x", 1) for key in ("a", "a", "b", "c", None))))
+    changed = frame(("a", "z", 2), (None, "x", 2), ("d", "x", 2))
+    table.merge(changed, keys=changed.union(frame(("b", "", 0))))
     assert rows(table.read()) == [(None, "x", 2), ("a", "z", 2), ("c", "x", 1), ("d", "x", 2)]
 
 
 def test_a_lookup_sees_what_a_full_read_sees(table, frame, any_scale):
     table.replace(frame(("a", "x", 1), ("b", "x", 1), ("c", "x", 1), ("d", "x", 1), (None, "x", 1)))
-    table.merge(frame(("a", "y", 2), ("a", "z", 2)), removed=frame(("a", "", 0), ("b", "", 0)))
+    table.merge(frame(("a", "y", 2), ("a", "z", 2)), keys=frame(("a", "", 0), ("b", "", 0)))
     keys = materialize(frame(*((key, "", 0) for key in ("a", "b", "c", "unknown", None))))
     assert rows(table.lookup(keys)) == [(None, "x", 1), ("a", "y", 2), ("a", "z", 2), ("c", "x", 1)]
 
 
-def test_many_small_merges_are_folded_without_rewriting_the_base(table, frame):
+def test_small_merges_rewrite_one_folder_and_free_what_they_replace(spark, table, frame, capsys):
     content = {str(number): 0 for number in range(30_000)}
     table.replace(frame(*((key, "x", value) for key, value in content.items())))
-    [base] = table.folders
-    for step in range(1, MAX_CHANGE_SETS + 3):
+    first = set(table.folders)
+    for step in range(1, GRACE_WRITES + 4):
         # Each key is removed in one step, and every other one comes back in the next.
-        gone, back = str(step), str(step - 1 if step % 2 else 100 + step)
-        table.merge(frame((back, "x", step)), removed=frame((gone, "", 0)), progress={"at": step})
+        gone, back = str(step), str(step - 1 if step % 2 else 40 + step)
+        table.merge(frame((back, "x", step)), frame((back, "", 0), (gone, "", 0)), {"at": step})
         del content[gone]
         content[back] = step
 
-    expected = in_order(content.items())
-    assert table.folders[0] == base and len(table.folders) < MAX_CHANGE_SETS
-    assert rows(table.read(), "key", "value") == expected
-    table.compact()
-    assert len(table.folders) == 1 and table.progress == {"at": MAX_CHANGE_SETS + 2}
-    assert rows(table.read(), "key", "value") == expected
+    assert len(first) > 20 and len(first - set(table.folders)) == 1
+    assert len(table.unused_folders()) == GRACE_WRITES
+    assert StoredTable(spark, table.path).progress == {"at": GRACE_WRITES + 3}
+    table.publish("published_ranges")
+    for plain in table.read(), spark.read.parquet(*table.folders), spark.table("published_ranges"):
+        assert rows(plain, "key", "value") == in_order(content.items())
+    table.read().explain()
+    assert "Join" not in capsys.readouterr().out
+
+
+def test_a_table_without_rows_can_be_published(spark, table):
+    table.publish("published_nothing")
+    view = spark.table("published_nothing")
+    assert view.dtypes == table.read().dtypes and view.isEmpty()
 
 
 def test_the_slower_of_two_writers_fails(spark, table, target, frame, monkeypatch):
@@ -113,7 +128,7 @@ def test_the_slower_of_two_writers_fails(spark, table, target, frame, monkeypatc
 def test_partition_values_read_back_unchanged_also_through_a_view(spark, target, frame):
     table = StoredTable.create_if_missing(spark, target, StructType.fromDDL(DDL), ["key"], ["part"])
     table.replace(frame(("a", "202106", 1), ("b", "", 1)))
-    table.merge(frame(("c", "202107", 2)))
+    merge_all(table, frame(("c", "202107", 2)))
     expected = [("a", "202106", 1), ("b", "", 1), ("c", "202107", 2)]
     assert rows(table.read()) == expected
     table.publish("published_parts")
