@@ -85,8 +85,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _contracted(edges: DataFrame, scratch: Scratch) -> DataFrame:
     edges = scratch.keep(edges.distinct())
-    spark = edges.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, edges.count() // EDGES_PER_TASK.value(spark))
+    tasks = 1 + edges.count() // EDGES_PER_TASK.value(edges.sparkSession)
     ranges = edges.repartitionByRange(tasks, "parent", "node")
     return scratch.keep(ranges.mapInArrow(_stars_of_partition, edges.schema))
 

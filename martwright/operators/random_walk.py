@@ -1,38 +1,25 @@
 """Where a random walk over counted moves spends its time.
 
-This is the block Jacobi method. Nodes are hashed into as many blocks as the number of moves
-calls for. In each pass Spark adds up the flow between blocks, and tasks then settle the shares
-within their blocks, so the fewer moves cross a border, the fewer passes are needed.
+Each pass joins the nodes' shares to their moves and adds up what arrives at each node. A node's
+moves to itself are solved for directly, so nodes that mostly keep the walk do not slow it down.
 """
 
-import sys
-from functools import partial
+from typing import Any
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from martwright.functions.money import or_zero, ratio
+from martwright.operators.sizing import broadcast_if_small
 from martwright.operators.skew import find_hot_keys, salted_join
 from martwright.operators.unions import stack
 from martwright.storage.workspace import Scratch, materialize
 
-# Tasks receive this module's functions with the job; executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# There is one block for every so many rows of moves.
-BLOCK_MOVES = 1_000_000
-
 # The walk has settled when a pass moves no more than this part of the total share.
 _TOLERANCE = 1e-10
 
-_STATE_DDL = "node string, moves_out bigint, previous double, share double"
-
 
-def stationary_shares(moves: DataFrame, follow: float, block_moves: int = BLOCK_MOVES) -> DataFrame:
+def stationary_shares(moves: DataFrame, follow: float) -> DataFrame:
     """The `moves_out` and the long-run `share` of every `node`.
 
     `moves` has a `count` per `origin` and `target`. With probability `follow` the walk takes
@@ -42,76 +29,54 @@ def stationary_shares(moves: DataFrame, follow: float, block_moves: int = BLOCK_
         raise ValueError("follow must be at least 0 and below 1")
     with Scratch(moves.sparkSession) as scratch:
         moves = scratch.keep(moves)
-        blocks, hubs = 1 + moves.count() // block_moves, find_hot_keys(moves, ["origin"])
-        state = _first_guess(moves)
-        totals, settled = _totals(state), False
-        while totals.nodes and not settled:
-            jump = (totals.share - follow * totals.walking) / totals.nodes
-            state = scratch.keep(_next_pass(state, moves, follow, jump, blocks, hubs))
-            totals = _totals(state)
-            settled = blocks == 1 or totals.moved <= _TOLERANCE * totals.share
-        share = ratio("share", F.lit(totals.share)).alias("share")
+        crossing = moves.where(F.col("origin") != F.col("target"))
+        hubs = find_hot_keys(crossing, ["origin"])
+        state, totals = _stored(_first_guess(moves), scratch)
+        while totals["nodes"] and totals["moved"] > _TOLERANCE * totals["share"]:
+            jump = (totals["share"] - follow * totals["walking"]) / totals["nodes"]
+            state, totals = _stored(_next_pass(state, crossing, follow, jump, hubs), scratch)
+        share = ratio("share", F.lit(totals["share"])).alias("share")
         return materialize(state.select("node", "moves_out", share))
 
 
 def _first_guess(moves: DataFrame) -> DataFrame:
+    loops = F.when(F.col("origin") == F.col("target"), F.col("count")).alias("loops")
     ends = stack(
-        moves.select(F.col("origin").alias("node"), F.col("count").alias("moves_out")),
+        moves.select(F.col("origin").alias("node"), F.col("count").alias("moves_out"), loops),
         moves.select(F.col("target").alias("node")),
     )
     return (
         ends.groupBy("node")
-        .agg(or_zero(F.sum("moves_out")).alias("moves_out"))
+        .agg(*(or_zero(F.sum(name)).alias(name) for name in ("moves_out", "loops")))
         .withColumns({"previous": F.lit(0.0), "share": F.col("moves_out") + 1.0})
     )
 
 
-def _totals(state: DataFrame) -> Row:
-    return state.agg(
+def _stored(state: DataFrame, scratch: Scratch) -> tuple[DataFrame, dict[str, Any]]:
+    """The state as written, and its totals, which are taken while it is written."""
+    totals = Observation()
+    observed = state.observe(
+        totals,
         F.count("*").alias("nodes"),
         F.sum("share").alias("share"),
         F.sum(F.when(F.col("moves_out") > 0, F.col("share"))).alias("walking"),
         F.sum(F.abs(F.col("share") - F.col("previous"))).alias("moved"),
-    ).first()
+    )
+    return scratch.keep(observed), totals.get
 
 
 def _next_pass(
-    state: DataFrame,
-    moves: DataFrame,
-    follow: float,
-    jump: float,
-    blocks: int,
-    hubs: DataFrame | None,
+    state: DataFrame, crossing: DataFrame, follow: float, jump: float, hubs: DataFrame | None
 ) -> DataFrame:
-    def block_of(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(blocks))
-
-    is_inner = block_of("origin") == block_of("target")
-    origins = state.withColumnRenamed("node", "origin")
-    crossing = salted_join(moves.where(~is_inner), origins, ["origin"], "inner", hubs, ["target"])
-    flow = follow * F.col("share") * ratio("count", "moves_out")
-    nodes = (
-        stack(
-            state.withColumns({"previous": F.col("share"), "inflow": F.lit(jump)}),
-            crossing.select(F.col("target").alias("node"), flow.alias("inflow")),
-        )
-        .groupBy("node")
-        .agg(*(F.sum(name).alias(name) for name in ("moves_out", "previous", "inflow")))
-        .withColumn("block", block_of("node"))
+    per_move = (follow * ratio("share", "moves_out")).alias("per_move")
+    origins = broadcast_if_small(state.select(F.col("node").alias("origin"), per_move))
+    arriving = salted_join(crossing, origins, ["origin"], "inner", hubs, ["target"]).select(
+        F.col("target").alias("node"), (F.col("per_move") * F.col("count")).alias("inflow")
     )
-    inner = moves.where(is_inner).withColumn("block", block_of("origin"))
-    together = nodes.groupBy("block").cogroup(inner.groupBy("block"))
-    return together.applyInArrow(partial(_settle_block, follow), _STATE_DDL)
-
-
-def _settle_block(follow: float, nodes: pa.Table, inner: pa.Table) -> pa.Table:
-    """The shares that a constant `inflow` from outside leads to, given the moves within."""
-    origin, target = (
-        pc.index_in(inner[end], nodes["node"]).to_numpy() for end in ("origin", "target")
+    stays = follow * or_zero(ratio("loops", "moves_out"))
+    return (
+        stack(state.withColumns({"previous": F.col("share"), "inflow": F.lit(jump)}), arriving)
+        .groupBy("node")
+        .agg(*(F.sum(name).alias(name) for name in ("moves_out", "loops", "previous", "inflow")))
+        .withColumn("share", F.col("inflow") / (1 - stays))
     )
-    taken = follow * inner["count"].to_numpy() / nodes["moves_out"].to_numpy()[origin]
-    share = arriving = nodes["inflow"].to_numpy()
-    while arriving.sum() > _TOLERANCE / 1_000 * share.sum():
-        arriving = np.bincount(target, arriving[origin] * taken, len(nodes))
-        share = share + arriving
-    return nodes.select(["node", "moves_out", "previous"]).append_column("share", pa.array(share))

@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rules are configuration that people write. A list beyond this size is a broken table.
-MAX_RULES = 5_000
+# Rules are tested in chunks of this many, so that no single expression grows with their number.
+_CHUNK_RULES = 200
 
 
 @dataclass(frozen=True, order=True)
@@ -41,15 +41,16 @@ class RuleList:
 
     @classmethod
     def from_table(cls, rules: DataFrame) -> RuleList:
-        """Read rows of `rule_id`, `pattern` and `label`; the smallest id takes precedence."""
-        rows = rules.select("rule_id", "pattern", "label").take(MAX_RULES + 1)
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"a rule list may hold at most {MAX_RULES} rules")
+        """Read rows of `rule_id`, `pattern` and `label`; the smallest id takes precedence.
+
+        Rules are configuration that people write, so they do not grow with the data.
+        """
+        rows = rules.select("rule_id", "pattern", "label").collect()
         return cls(tuple(sorted(Rule(*row) for row in rows)))
 
     def label(self, value: Column, default: str) -> Column:
         """The label of the first matching rule, else `default`. Null matches no rule."""
-        return self._first_match(value, lambda rule: rule.label).otherwise(default)
+        return F.coalesce(self._first_match(value, lambda rule: rule.label), F.lit(default))
 
     def winner(self, value: Column) -> Column:
         """The id of the first matching rule, else null."""
@@ -61,7 +62,10 @@ class RuleList:
         return F.array_compact(F.array(*hits).cast("array<bigint>"))
 
     def _first_match(self, value: Column, outcome: Callable[[Rule], int | str]) -> Column:
-        chain = F.when(F.lit(False), None)
-        for rule in self.rules:
-            chain = chain.when(rule.matches(value), outcome(rule))
-        return chain
+        chunks = []
+        for start in range(0, len(self.rules) + 1, _CHUNK_RULES):
+            chain = F.when(F.lit(False), None)
+            for rule in self.rules[start : start + _CHUNK_RULES]:
+                chain = chain.when(rule.matches(value), outcome(rule))
+            chunks.append(chain)
+        return F.coalesce(*chunks)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import having_keys, join_null_safe, without_keys
-from martwright.storage.workspace import checkpoint
+from martwright.storage.workspace import checkpoint, materialize
 
 
 @dataclass(frozen=True)
@@ -104,12 +104,14 @@ def running_per_key(
 ) -> DataFrame:
     """Add running values along each key's rows. `order` must leave no ties within a key.
 
-    Ordinary keys cost one window; only the rows of `hot_keys` are sliced.
+    Ordinary keys cost one window; only the rows of `hot_keys` are sliced. The rows are then
+    stored first, so that the two parts do not each compute them.
     """
     window = Window.partitionBy(*key).orderBy(*order)
     columns = {name: measure.scan(measure.value, window) for name, measure in measures.items()}
     if hot_keys is None:
         return rows.withColumns(columns)
+    rows = materialize(rows)
     ordinary = without_keys(rows, hot_keys, key).withColumns(columns)
     hot = running_in_slices(having_keys(rows, hot_keys, key), key, order, measures)
     return ordinary.unionByName(hot)

@@ -17,7 +17,7 @@ from martwright.operators.running import (
 )
 from martwright.operators.skew import find_hot_keys, gather_unless_hot
 from martwright.operators.versions import latest_version
-from martwright.sources import ITEM_KEY, Source, Sources, open_sources
+from martwright.sources import ITEM_KEY, Source, Sources, once_per_sources, open_sources
 
 # Values of a line's `type`. Shipment rows of any other type are moves between warehouses.
 SHIPMENT = 0
@@ -58,6 +58,7 @@ def stored_lines(sources: Sources) -> DataFrame:
     return shipments.unionByName(returns)
 
 
+@once_per_sources
 def busy_items(sources: Sources) -> DataFrame | None:
     """The items that have too many lines for one task."""
     return find_hot_keys(stored_lines(sources), ITEM_KEY)

@@ -13,6 +13,7 @@ from martwright.sources import (
     TABLES,
     Source,
     Sources,
+    once_per_sources,
     open_sources,
 )
 
@@ -40,14 +41,19 @@ def large_orders(sources: Sources, hot_items: DataFrame | None = None) -> DataFr
 
     Once items are joined to their lines, the order of each of the `hot_items` is large too.
     """
-    items = sources.stored("order_items")
-    by_items = find_hot_keys(items, ITEM_ORDER_KEY)
+    by_items = _orders_of_many_items(sources)
     if hot_items is None:
         return by_items
-    by_lines = latest_version(items.join(hot_items, ITEM_KEY), ITEM_KEY)
+    by_lines = latest_version(sources.stored("order_items").join(hot_items, ITEM_KEY), ITEM_KEY)
     return combine_hot_keys(ITEM_ORDER_KEY, by_items, by_lines)
 
 
+@once_per_sources
+def _orders_of_many_items(sources: Sources) -> DataFrame | None:
+    return find_hot_keys(sources.stored("order_items"), ITEM_ORDER_KEY)
+
+
+@once_per_sources
 def busy_customers(sources: Sources) -> DataFrame | None:
     """The customers, such as resellers, that have too many orders for one task."""
     return find_hot_keys(sources.stored("shop_orders").where(~is_guest()), ["customer_id"])

@@ -110,12 +110,11 @@ def test_no_pair_is_lost_to_the_handling_of_giant_baskets(spark, large_scale, mi
     )
 
 
-@pytest.mark.parametrize("block_moves", [1_000, 10])
-def test_the_walk_settles_with_dead_ends_and_loops(spark, large_scale, block_moves):
+def test_the_walk_settles_with_dead_ends_and_loops(spark, large_scale):
     moves = [("a", "a", 1), ("a", "b", 3), ("a", "end", 2), ("b", "a", 1), ("b", "end", 4)]
     moves += [("b", f"leaf {n}", 1) for n in range(30)]
     table = spark.createDataFrame(moves, ["origin", "target", "count"])
-    assert rows(stationary_shares(table, 0.85, block_moves)) == solved_shares(moves, 0.85)
+    assert rows(stationary_shares(table, 0.85)) == solved_shares(moves, 0.85)
 
 
 @pytest.mark.parametrize("tables", ["sample", "messy"])

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from martwright.operators.calendar import describe_days
 from martwright.operators.conform import MissingColumnsError, conform, reject_nulls
 from martwright.operators.diff import row_changes
-from martwright.operators.rules import MAX_RULES, Rule, RuleList
+from martwright.operators.rules import Rule, RuleList
 from martwright.operators.versions import latest_version
 from martwright.sources import Sources
 from tests.support.compare import rows
@@ -71,10 +71,11 @@ def test_without_rules_everything_gets_the_default(spark):
     assert rows(spark.range(1).select(*verdicts(RuleList(()), F.lit("a")))) == [("rest", None, [])]
 
 
-def test_an_overlong_rule_table_is_refused(spark):
-    table = spark.range(MAX_RULES + 1).selectExpr("id AS rule_id", "'a' AS pattern", "'a' AS label")
-    with pytest.raises(ValueError, match="at most"):
-        RuleList.from_table(table)
+def test_the_least_rule_wins_among_thousands(spark):
+    table = spark.range(5_200).selectExpr("id rule_id", "string(id % 5100) pattern", "'a' label")
+    values = spark.createDataFrame([("7",), ("5099",), ("none",)], ["value"])
+    winners = values.select(RuleList.from_table(table).winner(F.col("value")))
+    assert rows(winners) == [(None,), (7,), (5099,)]
 
 
 def test_described_days_reproduce_the_sample_calendar(spark, sample):
