@@ -6,6 +6,7 @@ A day's revenue is modelled as a baseline (weekday and trend) plus, for each cha
 
 where `pressure` is the channel's spend carried over from day to day. Spark reduces orders and
 costs to one row per store group, day and channel, and the groups are then fitted in parallel.
+Groups with a short history start from what each channel returns in the others.
 """
 
 import sys
@@ -16,13 +17,15 @@ from itertools import product
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.money import or_zero
+from martwright.functions.money import or_zero, ratio
+from martwright.operators.skew import lookup_join
 from martwright.plans.channel_days import channel_entries
 from martwright.settings import FIRST_ORDER_DATE, RUN_DATE
 from martwright.sources import Source
+from martwright.storage import materialize
 
 # Tasks receive this module's functions with the job; executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,7 +36,7 @@ _CARRY_OVERS = (0.0, 0.3, 0.6, 0.8)
 _HALF_EFFECTS = (0.5, 1.0, 2.0, 4.0)
 _SWEEPS = 8
 
-# Fewer days than this do not tell channels apart; the budget is then left as it is.
+# Fewer days than this do not tell channels apart without the help of other store groups.
 _MIN_DAYS = 56
 
 # The last fifth of the days is held out once, to show whether the channels explain anything.
@@ -46,7 +49,7 @@ _RESULT_DDL = """
     store_group string, channel string, days int, spend double, added_revenue double,
     return_on_spend double, carry_over double, half_effect_spend double, marginal_return double,
     daily_spend double, proposed_daily_spend double, expected_daily_gain double,
-    holdout_error_reduction double
+    holdout_error_reduction double, is_pooled boolean
 """
 
 
@@ -67,21 +70,35 @@ def fit_marketing_mix(channel_days: DataFrame) -> DataFrame:
     """Fit rows of `store_group`, `date`, `channel`, `grand_total` and `cost`.
 
     A store's proposals add up to its present daily budget. `holdout_error_reduction` is the part
-    of the baseline's squared error on unseen days that the channels remove; where it is not
-    positive, the proposal rests on no evidence.
+    of the baseline's squared error on unseen days that the channels remove; unless it is positive,
+    the budget is left as it is. `is_pooled` marks the fits that lean on other stores, and effects
+    are null where those do not know the channel either. `spend` is net of refunds, which buy no
+    pressure and take none away.
     """
     paid_channel = F.when(F.col("cost") != 0, F.col("channel"))
-    return (
+    store = Window.partitionBy("store_group")
+    daily = materialize(
         channel_days.where(F.col("store_group").isNotNull())
         .groupBy("store_group", F.unix_date("date").alias("day"), paid_channel.alias("channel"))
         .agg(
             or_zero(F.sum("grand_total")).cast("double").alias("revenue"),
-            F.greatest(F.sum("cost"), F.lit(0)).cast("double").alias("spend"),
+            or_zero(F.sum("cost")).cast("double").alias("spend"),
         )
-        .groupBy("store_group")
-        .applyInPandas(_fit_store, _RESULT_DDL)
+        .withColumn("days", F.max("day").over(store) - F.min("day").over(store) + 1)
     )
 
+    def fitted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("store_group").applyInPandas(_fit_store, _RESULT_DDL)
+
+    established = materialize(fitted(daily.where(F.col("days") >= _MIN_DAYS)))
+    bought = F.col("daily_spend") * F.col("days")
+    pooled = established.groupBy("channel").agg(
+        ratio(F.sum("added_revenue"), F.sum(bought)).alias("pooled_return"),
+        ratio(F.sum(bought * F.col("carry_over")), F.sum(bought)).alias("pooled_carry_over"),
+    )
+    young = lookup_join(daily.where(F.col("days") < _MIN_DAYS), pooled, ["channel"], "left")
+    return established.unionByName(fitted(young))
+
 
 @dataclass(frozen=True)
 class _Curve:
@@ -101,36 +118,43 @@ class _Curve:
 
 
 def _fit_store(rows: pd.DataFrame) -> pd.DataFrame:
-    paid = rows[rows["spend"] > 0]
+    paid = rows[rows["channel"].notna()]
     if paid.empty:
         return pd.DataFrame()
     days = np.arange(rows["day"].min(), rows["day"].max() + 1)
     revenue = rows.groupby("day")["revenue"].sum().reindex(days, fill_value=0).to_numpy()
     by_channel = paid.pivot(index="channel", columns="day", values="spend").reindex(columns=days)
-    spend = by_channel.fillna(0).to_numpy()
+    spend, net = by_channel.fillna(0).clip(lower=0).to_numpy(), by_channel.sum(axis=1).to_numpy()
     calendar = np.column_stack([np.eye(7)[days % 7], np.linspace(0, 1, len(days))])
 
-    curves = _fit_curves(spend, revenue, calendar)
+    is_pooled, support = len(days) < _MIN_DAYS, _holdout_error_reduction(spend, revenue, calendar)
+    if is_pooled:
+        priors = paid.groupby("channel")[["pooled_return", "pooled_carry_over"]].first().to_numpy()
+        curves = _fit_around_priors(spend, revenue, calendar, priors)
+    else:
+        curves = _fit_curves(spend, revenue, calendar)
     daily = spend.mean(axis=1)
-    proposed = _best_split(curves, daily)
-    added = _effects(curves, spend).sum(axis=1)
+    proposed = _best_split(curves, daily) if support > 0 else daily
+    known = np.where((daily > 0) & np.isfinite([curve.ceiling for curve in curves]), 1, np.nan)
+    added = known * _effects(curves, spend).sum(axis=1)
     return pd.DataFrame(
         {
             "store_group": rows["store_group"].iloc[0],
             "channel": by_channel.index,
             "days": len(days),
-            "spend": spend.sum(axis=1),
+            "spend": net,
             "added_revenue": added,
-            "return_on_spend": added / spend.sum(axis=1),
-            "carry_over": [curve.carry_over for curve in curves],
-            "half_effect_spend": [curve.half_effect for curve in curves],
-            "marginal_return": [curve.slope(now) for curve, now in zip(curves, daily)],
+            "return_on_spend": added / np.where(net > 0, net, np.nan),
+            "carry_over": known * [curve.carry_over for curve in curves],
+            "half_effect_spend": known * [curve.half_effect for curve in curves],
+            "marginal_return": known * [curve.slope(now) for curve, now in zip(curves, daily)],
             "daily_spend": daily,
             "proposed_daily_spend": proposed,
             "expected_daily_gain": [
                 curve.at(then) - curve.at(now) for curve, now, then in zip(curves, daily, proposed)
             ],
-            "holdout_error_reduction": _holdout_error_reduction(spend, revenue, calendar),
+            "holdout_error_reduction": support,
+            "is_pooled": is_pooled,
         }
     )
 
@@ -139,27 +163,48 @@ def _effects(curves: list[_Curve], spend: np.ndarray) -> np.ndarray:
     return np.array([curve.over_time(series) for curve, series in zip(curves, spend)])
 
 
-def _fit_curves(spend: np.ndarray, revenue: np.ndarray, calendar: np.ndarray) -> list[_Curve]:
-    """Refit one channel at a time to what the baseline and the others leave unexplained."""
-    usual = [series[series > 0].mean() if series.any() else 1.0 for series in spend]
-    curves = [_Curve(0.0, level, ceiling=0.0) for level in usual]
-    if len(revenue) < _MIN_DAYS:
-        return curves
+def _usual_spend(spend: np.ndarray) -> list[float]:
+    return [series[series > 0].mean() if series.any() else 1.0 for series in spend]
+
 
-    basis = np.linalg.qr(calendar).Q
+def _off_baseline(series: np.ndarray, calendar: np.ndarray) -> np.ndarray:
+    return series - (calendar @ np.linalg.lstsq(calendar, series.T)[0]).T
 
-    def off_baseline(series: np.ndarray) -> np.ndarray:
-        return series - series @ basis @ basis.T
 
+def _fit_around_priors(
+    spend: np.ndarray, revenue: np.ndarray, calendar: np.ndarray, priors: np.ndarray
+) -> list[_Curve]:
+    """Move each channel's pooled return as far as the store's own days justify.
+
+    The return is taken to be uncertain by its own size, or by 1 if that is more. A channel without
+    a pooled return gets an unknown ceiling.
+    """
+    returns, carry_overs = np.nan_to_num(priors).T
+    shapes = [_Curve(*shape) for shape in zip(carry_overs, _usual_spend(spend))]
+    effects = _effects(shapes, spend)
+    ceiling_per_return = spend.sum(axis=1) / np.maximum(effects.sum(axis=1), 1e-9)
+    responses = _off_baseline(effects * ceiling_per_return[:, None], calendar)
+
+    surprise = _off_baseline(revenue, calendar) - returns @ responses
+    noise = max(surprise @ surprise / max(len(revenue) - calendar.shape[1], 1), 1.0)
+    precision = responses @ responses.T + np.diag(noise / np.maximum(returns, 1) ** 2)
+    returns = np.maximum(priors[:, 0] + np.linalg.solve(precision, responses @ surprise), 0)
+    return [replace(shape, ceiling=top) for shape, top in zip(shapes, returns * ceiling_per_return)]
+
+
+def _fit_curves(spend: np.ndarray, revenue: np.ndarray, calendar: np.ndarray) -> list[_Curve]:
+    """Refit one channel at a time to what the baseline and the others leave unexplained."""
+    usual = _usual_spend(spend)
+    curves = [_Curve(0.0, level, ceiling=0.0) for level in usual]
     shapes = [
         [_Curve(carry, level * half) for carry, half in product(_CARRY_OVERS, _HALF_EFFECTS)]
         for level in usual
     ]
     responses = [
-        off_baseline(np.array([shape.over_time(series) for shape in options]))
+        _off_baseline(np.array([shape.over_time(series) for shape in options]), calendar)
         for options, series in zip(shapes, spend)
     ]
-    target, explained = off_baseline(revenue), np.zeros_like(spend)
+    target, explained = _off_baseline(revenue, calendar), np.zeros_like(spend)
     for _, (channel, options) in product(range(_SWEEPS), enumerate(responses)):
         overlap = options @ (target - explained.sum(axis=0) + explained[channel])
         ceilings = np.maximum(overlap, 0) / np.maximum((options**2).sum(axis=1), 1e-9)
@@ -176,10 +221,9 @@ def _holdout_error_reduction(spend: np.ndarray, revenue: np.ndarray, calendar: n
         baseline = np.linalg.lstsq(calendar[:seen], series[:seen])[0]
         return ((series[seen:] - calendar[seen:] @ baseline) ** 2).sum()
 
-    curves = _fit_curves(spend[:, :seen], revenue[:seen], calendar[:seen])
-    plain = unseen_error(revenue)
-    if seen < _MIN_DAYS or plain == 0:
+    if seen < _MIN_DAYS or (plain := unseen_error(revenue)) == 0:
         return np.nan
+    curves = _fit_curves(spend[:, :seen], revenue[:seen], calendar[:seen])
     return 1 - unseen_error(revenue - _effects(curves, spend).sum(axis=0)) / plain
 
 
@@ -200,6 +244,6 @@ def _best_split(curves: list[_Curve], daily: np.ndarray) -> np.ndarray:
     split = np.clip(np.interp(daily.sum(), budgets, levels) * strength - half, least, most)
 
     # What the working channels may not take stays with the others.
-    if not works.all():
+    if daily[~works].any():
         split[~works] += (daily.sum() - split.sum()) * daily[~works] / daily[~works].sum()
     return split

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import local_date
+from martwright.functions.dates import local_date, month_start
 from martwright.operators.calendar import describe_days
 from martwright.operators.unions import stack
 from martwright.plans.lines import stored_lines
@@ -15,7 +15,8 @@ def missing_calendar_days(spark: SparkSession, source: Source) -> DataFrame:
     """Calendar rows, ready to append, for the days that the sources use and the calendar lacks.
 
     Such days leave the marts' labels empty. `mentions` counts how often stored rows name the
-    day, which tells a calendar that has run out from a stray date in 1970 or 2099.
+    day, which tells a calendar that has run out from a stray date in 1970 or 2099. A commission
+    is spread over a whole month, so it names every day of the months that it may be booked to.
     """
     sources = open_sources(spark, source)
 
@@ -27,11 +28,20 @@ def missing_calendar_days(spark: SparkSession, source: Source) -> DataFrame:
         days(sources.stored("order_items"), local_date("created_at")),
         days(stored_lines(sources), local_date("created_at")),
         days(sources.stored("web_sessions"), "date"),
+        days(sources.stored("ad_costs"), "date"),
+    )
+    booking_months = F.array_distinct(F.array(month_start("created_at"), month_start("updated_at")))
+    booked = (
+        sources.stored("affiliate_commissions")
+        .select(F.explode(booking_months).alias("month"))
+        .groupBy("month")
+        .count()
+        .withColumn("date", F.explode(F.sequence("month", F.last_day("month"))))
     )
     missing = (
-        mentioned.dropna()
+        stack(mentioned.dropna().withColumn("count", F.lit(1)), booked)
         .groupBy("date")
-        .agg(F.count("*").alias("mentions"))
+        .agg(F.sum("count").alias("mentions"))
         .join(sources.lookup("calendar_days"), "date", "left_anti")
     )
     return describe_days(missing).select(*TABLES["calendar_days"].schema.names, "mentions")

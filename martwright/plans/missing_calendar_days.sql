@@ -5,6 +5,11 @@ WITH mentioned(date) AS (
     UNION ALL SELECT (created_at + INTERVAL 3 HOUR)::DATE FROM order_items
     UNION ALL SELECT (created_at + INTERVAL 3 HOUR)::DATE FROM stored_lines
     UNION ALL SELECT date FROM web_sessions
+    UNION ALL SELECT date FROM ad_costs
+    UNION ALL SELECT unnest(generate_series(month, last_day(month), INTERVAL 1 DAY))::DATE
+    FROM (SELECT unnest(list_distinct([date_trunc('month', created_at),
+                                       date_trunc('month', updated_at)])) AS month
+          FROM affiliate_commissions)
 )
 SELECT date,
        date_trunc('week', date)::DATE || ' - ' || (date_trunc('week', date)::DATE + 6) AS week_from_to,

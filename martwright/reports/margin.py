@@ -99,6 +99,9 @@ def margin_bridge(spark: SparkSession, source: Source, run_date: date = RUN_DATE
     For a product that sold in both quarters, last year's revenue and cost are scaled to this
     year's units, which separates the effects of volume, price and unit cost. All other products
     make up the effect of the assortment. The four add up to the change exactly.
+
+    The running quarter is compared with the same days of the year before. If a store sold nothing
+    in the earlier quarter, there is nothing to bridge from, and all but `margin` are null.
     """
     is_now = F.col("years_back") == 0
     figures = {
@@ -106,19 +109,20 @@ def margin_bridge(spark: SparkSession, source: Source, run_date: date = RUN_DATE
         "revenue": (F.col("grand_total"), MONEY),
         "margin": (F.col("margin_rub"), MONEY),
     }
-    quarter = F.trunc("shipment_created_at", "quarter")
-    compared_in = F.posexplode(F.array(quarter, F.add_months(quarter, 12)))
+    day = F.col("shipment_created_at")
+    compared_on = F.posexplode(F.array(day, F.add_months(day, 12)))
     products = (
         realized_facts(open_sources(spark, source))
-        .select("*", compared_in.alias("years_back", "quarter"))
-        .where(F.col("quarter") <= F.lit(run_date))
-        .groupBy("product_id", "store_name", "quarter")
+        .select("*", compared_on.alias("years_back", "day"))
+        .where(F.col("day") < F.lit(run_date))
+        .groupBy("product_id", "store_name", F.trunc("day", "quarter").alias("quarter"))
         .agg(
+            F.bool_or(~is_now).alias("has_base"),
             *(
                 total(F.when(is_then, value), result).alias(prefix + name)
                 for prefix, is_then in (("", is_now), ("old_", ~is_now))
                 for name, (value, result) in figures.items()
-            )
+            ),
         )
     )
 
@@ -127,15 +131,15 @@ def margin_bridge(spark: SparkSession, source: Source, run_date: date = RUN_DATE
 
     continues = (F.col("units") > 0) & (F.col("old_units") > 0)
     change = F.col("margin") - F.col("old_margin")
-    effects = {
+    bridge = {
+        "margin_year_ago": F.col("old_margin"),
         "volume_effect": F.when(continues, change - beyond_volume("margin")),
         "price_effect": F.when(continues, beyond_volume("revenue")),
         "cost_effect": F.when(continues, beyond_volume("margin") - beyond_volume("revenue")),
         "assortment_effect": F.when(~continues, change),
     }
     return products.groupBy("store_name", yearquarter("quarter").alias("yearquarter")).agg(
-        total("old_margin").alias("margin_year_ago"),
-        *(total(effect).alias(name) for name, effect in effects.items()),
+        *(F.when(F.bool_or("has_base"), total(part)).alias(name) for name, part in bridge.items()),
         total("margin").alias("margin"),
     )
 

@@ -230,20 +230,33 @@ def test_the_marketing_mix_recovers_a_planted_effect(spark):
     for channel, costs in spend.items():
         entries += [("North", day, channel, 0.0, float(cost)) for day, cost in zip(dates, costs)]
     entries += [("Young", dates[0], "works", 10.0, 5.0), ("Unpaid", dates[0], "direct", 10.0, 0.0)]
+    entries += [("Young", dates[0], "unseen", 0.0, 9.0), ("Young", dates[1], "unseen", 0.0, -2.0)]
+    entries += [("Young", dates[1], "works", 0.0, 5.0)]
     columns = ["store_group", "date", "channel", "grand_total", "cost"]
     mix = fit_marketing_mix(spark.createDataFrame(entries, columns))
 
-    idle, works, young = sorted(mix.collect())
+    idle, works, unseen, young = sorted(mix.collect())
     assert works.carry_over == 0.6 and works.holdout_error_reduction > 0.9
     assert works.added_revenue == pytest.approx(added.sum(), rel=0.1)
     assert idle.added_revenue < 0.05 * added.sum()
     assert works.proposed_daily_spend > works.daily_spend
     assert (young.proposed_daily_spend, young.holdout_error_reduction) == (5.0, None)
+    assert young.is_pooled and young.return_on_spend == pytest.approx(works.return_on_spend)
+    assert (unseen.spend, unseen.added_revenue, unseen.marginal_return) == (7.0, None, None)
 
 
 @pytest.mark.parametrize("tables", ["large_sample", "messy"])
 def test_a_proposed_budget_is_as_large_as_the_present_one_and_no_worse(spark, request, tables):
-    mix = marketing_mix_model(spark, request.getfixturevalue(tables)).toPandas()
+    folder = request.getfixturevalue(tables)
+    mix = marketing_mix_model(spark, folder).toPandas()
+    ledger = """
+        SELECT sum(cost)::DOUBLE FROM defined
+        WHERE store_group IS NOT NULL AND date >= '2020-01-01' AND date < '2022-03-22'
+    """
+    [spent] = by_sql(folder, "channel_day_mart", ledger)[0].to_pylist()
+    assert mix["spend"].sum() == pytest.approx(spent)
+    unsupported = mix[~(mix["holdout_error_reduction"] > 0)]
+    assert unsupported["proposed_daily_spend"].equals(unsupported["daily_spend"])
     stores = mix.groupby("store_group").sum(numeric_only=True)
     assert len(stores) > 1 and (mix["proposed_daily_spend"] > 0).all()
     assert stores["proposed_daily_spend"].tolist() == pytest.approx(stores["daily_spend"].tolist())

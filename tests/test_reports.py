@@ -9,6 +9,8 @@ from martwright.audits.anomalies import session_anomalies
 from martwright.audits.completeness import source_field_completeness
 from martwright.audits.coverage import source_rule_coverage, store_name_suggestions
 from martwright.audits.loads import feed_settling, source_load_audit
+from martwright.plans.calendar import missing_calendar_days, with_complete_calendar
+from martwright.plans.costs import daily_commission_cost
 from martwright.reports.backlog import backlog_history, unshipped_backlog
 from martwright.reports.customers import customer_rfm_scores, first_touch_value
 from martwright.reports.loyalty import multi_touch_revenue, repeat_purchase_curve
@@ -80,8 +82,11 @@ def test_the_margin_bridge_separates_its_four_effects(spark, shop):
         amounts = {"row_total_with_discount": units * price, "cost": cost}
         shop.item(item, product_id=product, qty_shipped=units, **amounts)
         shop.shipment(1, item, qty=units, created_at=f"{year}-02-01 12:00")
+    # The running quarter has not reached this day yet.
+    shop.item("late")
+    shop.shipment(1, "late", created_at="2021-03-22 12:00")
     assert rows(margin_bridge(spark, shop.deliver()).drop("store_name")) == [
-        ("2021Q1", "0.00", "0.00", "0.00", "0.00", "80.00", "80.00"),
+        ("2021Q1", None, None, None, None, None, "120.00"),
         ("2022Q1", "80.00", "40.00", "30.00", "-15.00", "7.00", "142.00"),
     ]
 
@@ -98,6 +103,24 @@ def test_young_orders_are_expected_to_come_back_like_old_ones(spark, shop):
     ]
 
 
+def test_the_backlog_keeps_an_item_that_has_only_returns(spark, shop, any_scale):
+    shop.order(status="processing")
+    shop.item(qty_ordered=7, qty_shipped=0)
+    for line in range(40):
+        shop.refund(line)
+    assert rows(backlog_history(spark, shop.deliver()), "open_units") == [(7,)]
+
+
+def test_costs_beyond_the_calendar_are_kept_in_full(spark, shop):
+    shop.ad_cost("Seek Ads", 5, date="2023-03-05")
+    shop.commission(1, 310, created_at="2023-01-10 12:00", updated_at="2023-01-11 12:00")
+    folder = shop.deliver()
+    missing = missing_calendar_days(spark, folder).groupBy("yearmonth").count()
+    assert rows(missing) == [("202301", 31), ("202303", 1)]
+    spread = daily_commission_cost(spark, with_complete_calendar(spark, folder), date(2023, 4, 1))
+    assert rows(spread.agg(F.sum("cost"))) == [("310.0000",)]
+
+
 def test_the_backlog_history_ends_at_the_present_backlog(spark, messy):
     last = backlog_history(spark, messy).groupBy("store_name").agg(F.max_by("open_units", "date"))
     present = unshipped_backlog(spark, messy).groupBy("store_name").sum("open_units")
