@@ -1,6 +1,7 @@
 """Every query by name. Each takes a session and the sources, and returns a DataFrame."""
 
 from martwright.audits.anomalies import session_anomalies
+from martwright.audits.commissions import commission_order_audit
 from martwright.audits.completeness import source_field_completeness
 from martwright.audits.costs import commission_restatement, cost_fanout_audit, unattached_costs
 from martwright.audits.coverage import (
@@ -58,6 +59,7 @@ from martwright.plans.traffic import daily_orders, order_session_stack
 from martwright.plans.traffic_mart import traffic_cost_mart
 from martwright.reports.backlog import backlog_history, unshipped_backlog
 from martwright.reports.customers import customer_cohorts, customer_rfm_scores, first_touch_value
+from martwright.reports.edits import order_edit_changes
 from martwright.reports.fulfilment import (
     order_status_flow,
     order_to_shipment_months,
@@ -90,6 +92,7 @@ from martwright.reports.sketches import (
     approx_frequent_products,
     approx_order_value_quantiles,
 )
+from martwright.reports.waterfall import price_waterfall
 from martwright.streaming.ad_spend import stream_ad_spend
 from martwright.streaming.item_mart import stream_order_item_mart
 from martwright.streaming.orders import stream_current_orders, stream_daily_orders
@@ -157,6 +160,7 @@ QUERY_GROUPS = {
         unattached_costs,
         cost_fanout_audit,
         commission_restatement,
+        commission_order_audit,
         store_mapping_coverage,
         store_name_suggestions,
         source_rule_coverage,
@@ -166,6 +170,7 @@ QUERY_GROUPS = {
         margin_rollup,
         top_products_by_margin,
         margin_bridge,
+        price_waterfall,
         order_margin_after_marketing,
         product_abc_classes,
         return_rate_by_manufacturer,
@@ -177,6 +182,7 @@ QUERY_GROUPS = {
         shipping_lead_time,
         order_to_shipment_months,
         order_status_flow,
+        order_edit_changes,
         promo_rule_usage,
         coupon_effectiveness,
         channel_return_on_spend,
