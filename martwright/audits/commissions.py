@@ -17,8 +17,12 @@ from martwright.storage import materialize
 # What happens at the same moment, in order: both ends of an order's window count.
 _OPENS, _CHARGED, _CLOSES = range(3)
 
+_COMMISSION = ("commission_id", "store_name", "created_at", "final_commission")
 
-def commission_order_audit(spark: SparkSession, source: Source, window_minutes: int = 10) -> DataFrame:
+
+def commission_order_audit(
+    spark: SparkSession, source: Source, window_minutes: int = 10
+) -> DataFrame:
     """Each affiliate commission with the order that it is probably for, and what is amiss.
 
     Commissions name no order. Candidates are the store group's affiliate orders of the minutes
@@ -41,7 +45,7 @@ def commission_order_audit(spark: SparkSession, source: Source, window_minutes:
         running_per_key(events, ["store_name"], ["created_at", "step", "row_id"], seen, busy_stores)
         .where(F.col("step") == _CHARGED)
         .withColumn("latest", F.when(candidates > 0, F.col("latest")))
-        .select("commission_id", "store_name", "created_at", "final_commission", candidates, "latest.*")
+        .select(*_COMMISSION, candidates, "latest.*")
         .withColumn("finding", finding)
         .drop("has_fee")
     )
@@ -66,5 +70,5 @@ def _timeline(sources: Sources, window_minutes: int) -> DataFrame:
             F.when(opens, order).alias("order"),
         )
     )
-    commissions = sources.current("affiliate_commissions").drop("version_at", "updated_at")
+    commissions = sources.current("affiliate_commissions").select(*_COMMISSION, "row_id")
     return stack(windows, commissions.withColumn("step", F.lit(_CHARGED)))

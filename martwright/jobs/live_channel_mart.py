@@ -51,8 +51,9 @@ class LiveChannelMart:
 
     @staticmethod
     def table_at(spark: SparkSession, target: str) -> StoredTable:
+        schema = channel_day_schema()
         return StoredTable.create_if_missing(
-            spark, target, channel_day_schema(), _STORE_DAY, sort_by=["date"], range_by=months("date")
+            spark, target, schema, _STORE_DAY, sort_by=["date"], range_by=months("date")
         )
 
     def rebuild(self, run_date: date, progress: Progress) -> None:
@@ -89,12 +90,8 @@ class LiveChannelMart:
 
     def _sources_of(self, days: DataFrame, scratch: Scratch) -> Sources:
         """Sources from which the mart comes out right for some store days, and only for those."""
-        midnight = F.col("date").cast("timestamp_ntz")
-        first, last = days.agg(F.min(midnight).cast("string"), F.max(midnight).cast("string")).first()
-        start, end = (F.lit(day).cast("timestamp_ntz") for day in (first, last))
-        recent = self._orders.read().where(
-            (F.col("created_at") >= start) & (F.col("created_at") < end + F.expr("INTERVAL 1 DAY"))
-        )
+        first, last = days.agg(F.min("date"), F.max("date")).first()
+        recent = self._orders.read().where(F.col("date").between(first, last))
         named = scratch.keep(having_keys(self._store_days(recent), days, _STORE_DAY))
         feeds = self._feeds.lookup(days.toDF(*_FEED_DAY))
         return self._history.untagged(feeds, _FEEDS).replacing(
@@ -102,9 +99,8 @@ class LiveChannelMart:
         )
 
     def _store_days(self, orders: DataFrame) -> DataFrame:
-        return with_store_group(orders.withColumn("store_name", storefront()), self._history).select(
-            *ORDER_KEY, F.to_date("created_at").alias("date"), "store_group"
-        )
+        grouped = with_store_group(orders.withColumn("store_name", storefront()), self._history)
+        return grouped.select(*ORDER_KEY, *_STORE_DAY)
 
 
 def charges_per_date(history: Sources) -> dict[str, int]:
@@ -132,7 +128,8 @@ def rebooked_days(
 
 
 def _orders(sources: Sources) -> DataFrame:
-    return sources.stored("shop_orders").select(*_ORDER_COLUMNS)
+    day = F.to_date("created_at").alias("date")
+    return sources.stored("shop_orders").select(*_ORDER_COLUMNS, day)
 
 
 def _is_charged() -> Column:
@@ -141,4 +138,5 @@ def _is_charged() -> Column:
 
 def _reduced(feeds: DataFrame) -> DataFrame:
     """The current rows of the feeds, and all rows that are charged for."""
-    return stack(feeds.where(_is_charged()), latest_version(feeds.where(~_is_charged()), _FEED_RECORD))
+    current = latest_version(feeds.where(~_is_charged()), _FEED_RECORD)
+    return stack(current, feeds.where(_is_charged()))

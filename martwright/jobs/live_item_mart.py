@@ -27,13 +27,15 @@ class LiveItemMart:
     """The mart at `target`, without a date of load. `sources` supply the calendar."""
 
     def __init__(self, spark: SparkSession, target: str, sources: Sources):
-        item_ids, order_ids = id_ranges("order_item_id"), id_ranges("entity_id")
+        schema, item_ids = mart_schema(stamped=False), id_ranges("order_item_id")
         self.table = StoredTable.create_if_missing(
-            spark, target, mart_schema(stamped=False), ITEM_KEY, sort_by=MART_SORT, range_by=item_ids
+            spark, target, schema, ITEM_KEY, sort_by=MART_SORT, range_by=item_ids
         )
         self._sources = sources
         self._items = self.table.companion("items", _by_item(sources).schema, ITEM_KEY, item_ids)
-        self._orders = self.table.companion("orders", _by_order(sources).schema, ORDER_KEY, order_ids)
+        self._orders = self.table.companion(
+            "orders", _by_order(sources).schema, ORDER_KEY, id_ranges("entity_id")
+        )
 
     def rebuild(self, history: Sources, progress: Progress | None = None) -> None:
         self._items.replace(latest_version(_by_item(history), _ITEM_RECORD))

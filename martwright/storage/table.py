@@ -173,7 +173,8 @@ class StoredTable:
         else:
             columns = (f"CAST(NULL AS {c.dataType.simpleString()}) `{c.name}`" for c in self.schema)
             source = "range(0)"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(columns)} FROM {source}")
+        query = f"SELECT {', '.join(columns)} FROM {source}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
 
     def _data(self, folder: str) -> str:
         return f"{self.path}/data/{folder}"

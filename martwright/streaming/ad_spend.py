@@ -33,7 +33,9 @@ def stream_ad_spend(
     figures = figures.withColumns({"month": month_start("date"), "cost": or_zero("cost")})
     target = target or new_folder(spark, "ad_spend")
     schema = StructType.fromDDL(_SPEND_DDL)
-    spend = StoredTable.create_if_missing(spark, target, schema, _FEED_MONTH, range_by=months("month"))
+    spend = StoredTable.create_if_missing(
+        spark, target, schema, _FEED_MONTH, range_by=months("month")
+    )
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         spend.rewrite(batch, lambda stored: _month_to_date(stack(stored, batch)))

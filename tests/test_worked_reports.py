@@ -44,7 +44,8 @@ def test_return_rates_are_not_capped_and_need_a_shipment(shop, result):
         shop.item(item, attribute_set=category, is_gift=int(category == "gifts"))
         shop.refund(2, item, qty=2, created_at="2022-01-01 00:00")
     shop.shipment(1, 0)
-    rates = result("return_rate_by_manufacturer", "attribute_set", "order_yearquarter", "return_rate")
+    columns = ("attribute_set", "order_yearquarter", "return_rate")
+    rates = result("return_rate_by_manufacturer", *columns)
     assert rates == [(None, "2021Q2", 2.0), ("", "2021Q2", None)]
 
 
