@@ -142,8 +142,9 @@ class _Page:
             chars += size
             linked += size * inside.is_link
             zones[inside.zone] += size
-        shares = linked, zones[_IN_ARTICLE], zones[_IN_WRAPPING] + zones[_IN_FURNITURE]
-        self.blocks.append(Block(text, inside.element, inside.container, *(n / chars for n in shares)))
+        parts = linked, zones[_IN_ARTICLE], zones[_IN_WRAPPING] + zones[_IN_FURNITURE]
+        shares = (part / chars for part in parts)
+        self.blocks.append(Block(text, inside.element, inside.container, *shares))
 
     def _pop_through(self, name: str) -> None:
         closed = None if self._depths.get(name) else name

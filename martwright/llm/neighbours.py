@@ -80,7 +80,7 @@ def nearest_neighbours(
         @F.arrow_udf("array<int>")
         def cells_in_reach(embeddings: pa.Array, bars: pa.Array) -> pa.Array:
             searches = zip(space.project(embeddings), map(space.reach, bars.to_pylist()))
-            return as_lists([router.leaves_near(*search) for search in searches])
+            return as_lists([router.leaves_near(point, reach) for point, reach in searches])
 
         # Of equal vectors only the k + 1 least ids can be among anyone's k nearest.
         copy_no = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
@@ -108,13 +108,14 @@ def nearest_neighbours(
         )
         far = searched(abroad.withColumn("cell", F.explode("cell")))
         scores = stack(near, far).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-        return materialize(_best(scores, "query_id", k).select("query_id", "rank", "vec_id", "score"))
+        nearest = _best(scores, "query_id", k)
+        return materialize(nearest.select("query_id", "rank", "vec_id", "score"))
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
     """The share of the exact neighbours, as a search with confidence 1 gives, that were found."""
-    wanted = exact.count()
-    return exact.join(found, ["query_id", "vec_id"], "left_semi").count() / wanted if wanted else 1.0
+    wanted, hits = exact.count(), exact.join(found, ["query_id", "vec_id"], "left_semi").count()
+    return hits / wanted if wanted else 1.0
 
 
 def chi_square_quantile(share: float, degrees: int) -> float:
@@ -137,7 +138,8 @@ class _Space:
     """The projection and its stopping test."""
 
     def __init__(self, length: int, search: ProjectedSearch):
-        self._directions = np.random.default_rng(search.seed).normal(size=(length, search.projections))
+        dice = np.random.default_rng(search.seed)
+        self._directions = dice.normal(size=(length, search.projections))
         self._quantile = chi_square_quantile(search.confidence, search.projections)
 
     def unpack(self, embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -183,18 +185,20 @@ def _search_cells(
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / search.block_rows).alias(name))
 
     # There are at most twice as many cells as sampled rows.
-    sizes = blocks_per_cell(indexed, "block").join(blocks_per_cell(visits, "batch"), "cell").toArrow()
+    counted = blocks_per_cell(indexed, "block").join(blocks_per_cell(visits, "batch"), "cell")
+    sizes = F.broadcast(materialize(counted))
 
     def dealt(rows: DataFrame, own: str, every: str) -> DataFrame:
         return (
-            rows.join(F.broadcast(rows.sparkSession.createDataFrame(sizes)), "cell")
+            rows.join(sizes, "cell")
             .withColumn(own, F.pmod(F.xxhash64("vec_id", "embedding"), F.col(own)))
             .withColumn(every, F.explode(F.sequence(F.lit(0), F.col(every) - 1)))
         )
 
-    blocks, batches = dealt(indexed, "block", "batch"), dealt(visits, "batch", "block")
     tile = "cell", "block", "batch"
-    return blocks.groupBy(*tile).cogroup(batches.groupBy(*tile)).applyInArrow(search_block, _FOUND_DDL)
+    blocks = dealt(indexed, "block", "batch").groupBy(*tile)
+    batches = dealt(visits, "batch", "block").groupBy(*tile)
+    return blocks.cogroup(batches).applyInArrow(search_block, _FOUND_DDL)
 
 
 def _search_block(space: _Space, k: int, block: pa.Table, queries: pa.Table) -> pa.Table:

@@ -57,7 +57,7 @@ class QualityModel:
         Each row is scored by itself from its whole text, without a shuffle. A null text counts as
         empty, and a null in the metadata is a category of its own.
         """
-        odds = {v.name: v.log_odds(model, v.features()) for v, model in self.views.items()}
+        odds = {view.name: view.log_odds(model) for view, model in self.views.items()}
         # The views are taken as independent given the class, so that their evidence adds up.
         odds["combined"] = sum(odds.values()) - self.prior
         return F.struct(*((1 / (1 + F.exp(-value))).alias(name) for name, value in odds.items()))
@@ -105,9 +105,10 @@ def _examples(
         .where(F.col("vote") != 0.5)
         .select("doc_id", (F.col("vote") > 0.5).cast("int").alias("label"))
     )
+    key = F.xxhash64(identity()).alias("key")
     features = (view.features().alias(view.name) for view in views)
     with Scratch(docs.sparkSession) as brief:
-        described = brief.keep(docs.select("doc_id", F.xxhash64(identity()).alias("key"), *features))
+        described = brief.keep(docs.select("doc_id", key, *features))
         return scratch.keep(lookup_join(described, votes, ["doc_id"], "left").drop("doc_id"))
 
 

@@ -36,12 +36,15 @@ class ContentView:
     def matrix(self, features: pa.Array) -> np.ndarray:
         return raw_bytes(features)[0].view("<f2").reshape(-1, self.width).astype(float)
 
-    def log_odds(self, model: Linear, features: Column) -> Column:
-        @F.arrow_udf("double")
-        def content_log_odds(values: pa.Array) -> pa.Array:
-            return pa.array(np.einsum("ij,j->i", self.matrix(values), model.weights) + model.offset)
+    def log_odds(self, model: Linear, stored: Column | None = None) -> Column:
+        """The model's verdict on each row, or on features that were `stored` earlier."""
 
-        return content_log_odds(features)
+        def weigh(features: pa.Array) -> pa.Array:
+            return pa.array((self.matrix(features) * model.weights).sum(axis=1) + model.offset)
+
+        if stored is not None:
+            return F.arrow_udf(weigh, "double")(stored)
+        return map_texts("text", "double", lambda: lambda texts: weigh(_content_features(texts)))
 
 
 class MetadataView:
@@ -54,7 +57,7 @@ class MetadataView:
         self._categories = categories
 
     def features(self) -> Column:
-        hashes = (F.hash(F.lit(n), value.cast("string")) for n, value in enumerate(self._categories))
+        hashes = (F.hash(F.lit(n), kind.cast("string")) for n, kind in enumerate(self._categories))
         return F.array(*(F.pmod(value, F.lit(self.width)) for value in hashes))
 
     def matrix(self, features: pa.Array) -> np.ndarray:
@@ -63,8 +66,8 @@ class MetadataView:
         np.add.at(counts, (rows, features.flatten().to_numpy()), 1)
         return counts
 
-    def log_odds(self, model: Linear, features: Column) -> Column:
-        weights = F.lit(model.weights)
+    def log_odds(self, model: Linear, stored: Column | None = None) -> Column:
+        features, weights = self.features() if stored is None else stored, F.lit(model.weights)
         return F.aggregate(features, F.lit(model.offset), lambda total, n: total + weights[n])
 
 

@@ -90,7 +90,9 @@ def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def token_round_trip(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:
+def token_round_trip(
+    spark: SparkSession, folder: str, vocabularies: str | None = None
+) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of what they decode to."""
     model = load_model(vocabulary_path(RANKS_FILE, vocabularies))
     encoded = encode_texts(read_table(spark, folder, "documents"), model).select("doc_id", "ids")

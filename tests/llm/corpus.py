@@ -14,8 +14,8 @@ ODD_TEXTS = [
     " \t\n\n ",
     "x",
     "It's 2 o'clock; we'll  wait,\tor not.\r\n\r\n  Then: go!  ",
-    "naïve café Ünïcode ß   x  　 y\u0085 z \x1c\x1f \x00 ﻿",
-    "日本語のテキスト、空白なし。🙂🙂 👩‍👩‍👧 é",
+    "naïve café Ünïcode ß\u00a0\u00a0 x\u2003 \u3000 y\u0085 z \x1c\x1f \x00 \ufeff",
+    "日本語のテキスト、空白なし。🙂🙂 👩\u200d👩\u200d👧 e\u0301",
     "a <|endoftext|> b<|endoftext|>. <unk> ▁",
 ]
 

@@ -30,13 +30,13 @@ def model():
 def expected_ids():
     lines = map(bytes.split, vocabulary_path(RANKS_FILE).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    codec = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    codec = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return lambda text: codec.encode_ordinary(text or "")
 
 
 def test_odd_and_long_texts_encode_like_tiktoken_and_come_back(spark, model, expected_ids):
     draw = random.Random(1)
-    alphabet = [*"aeZ19's.,! \n\t\r\x0b\x1c\x85\xa0    　é’、中", "  ", "'ll"]
+    alphabet = [*"aeZ19's.,! \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000é’、中", "  ", "'ll"]
     texts = ODD_TEXTS + ["".join(draw.choices(alphabet, k=60)) for _ in range(3_000)]
     texts += ["ab" * 20_000, " " * 5_000, "many words, " * 300_000]
     given = [*enumerate(texts), (4, texts[4]), (4, "another"), (None, "no id")]
@@ -80,7 +80,9 @@ def test_the_digests_of_the_sample(spark, sample, expected_ids):
     def digest(text):
         return hashlib.sha256(text.encode()).hexdigest()
 
-    assert rows(token_round_trip(spark, sample)) == in_order(
-        (doc_id, len(ids := expected_ids(text)), digest(",".join(map(str, ids))), digest(text or ""))
-        for doc_id, text in sample_rows(sample)
-    )
+    def expected(doc_id, text):
+        ids = expected_ids(text)
+        return doc_id, len(ids), digest(",".join(map(str, ids))), digest(text or "")
+
+    found = rows(token_round_trip(spark, sample))
+    assert found == in_order(expected(*row) for row in sample_rows(sample))

@@ -64,7 +64,8 @@ def test_odd_and_long_texts_have_fingerprints_of_their_own(spark):
 
 
 def test_likeness_is_the_share_of_agreeing_places(spark):
-    assert rows(spark.range(1).select(likeness(F.lit([1, 2, 3, 4]), F.lit([1, 3, 2, 5])))) == [(0.25,)]
+    share = likeness(F.lit([1, 2, 3, 4]), F.lit([1, 3, 2, 5]))
+    assert rows(spark.range(1).select(share)) == [(0.25,)]
 
 
 def test_no_documents_give_no_rows(spark):

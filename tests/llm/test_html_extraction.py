@@ -27,7 +27,8 @@ def extracted(spark, pages, tree=None):
 @pytest.mark.parametrize(
     ("page", "blocks"),
     [
-        ("<p>a <b>bo</b>ld\n\t one<p>two&nbsp;&amp;lt; &#233;&#xe9; &am", ["a bold one", "two &lt; éé &am"]),
+        ("<p>a <b>bo</b>ld\n\t one<p>two", ["a bold one", "two"]),
+        ("a&nbsp;&amp;lt; &#233;&#xe9; &am", ["a &lt; éé &am"]),
         ('<script>"</p>"</script><style>p{}</style><!-- <p>no --><title>no</title>yes', ["yes"]),
         ('<a title="1 > 0" href=x>link</a> 1 < 2 <3', ["link 1 < 2 <3"]),
         ("one<br>line<BR/> <br>next<hr>last", ["one line", "next", "last"]),
@@ -35,7 +36,7 @@ def extracted(spark, pages, tree=None):
         ("before<script>never closed", ["before"]),
         ("&#" + "9" * 5_000 + ";", ["�"]),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_markup_is_flattened_into_blocks(page, blocks):
     assert [block.text for block in text_blocks(page)] == blocks

@@ -68,7 +68,7 @@ def test_the_threshold_is_inclusive_and_whole_texts_count(spark):
 
 
 ODD_ROWS = [(1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, " two\tWORDS\r"), (6, "two")]
-ODD_ROWS += [(7, "É"), (8, "é"), (None, "two"), (None, "alone"), (9, "a b"), (9, "a b")]
+ODD_ROWS += [(7, "É"), (8, "é"), (None, "two"), (None, "alone"), (9, "a\u00a0b"), (9, "a\u00a0b")]
 ODD_ROWS += [(9, "two words")]
 
 

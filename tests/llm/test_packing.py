@@ -76,7 +76,7 @@ def test_billions_of_items_are_packed_and_best_fit_stands_without_search():
 @pytest.mark.parametrize("file", [TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_odd_and_long_texts_are_cut_with_the_short_piece_first(spark, file):
     draw = random.Random(3)
-    alphabet = [*"aeZ19's.,! \n\t\x85\xa0 　é’、", "  ", "<|endoftext|>"]
+    alphabet = [*"aeZ19's.,! \n\t\x85\xa0\u2003\u3000é’、", "  ", "<|endoftext|>"]
     texts = ODD_TEXTS + ["".join(draw.choices(alphabet, k=40)) for _ in range(1_000)]
     texts += [" a" * 63, " a" * 64, " a" * 127, "long text, " * 100_000]
     given = [*enumerate(texts), (4, texts[4]), (4, "another"), (None, "no id")]

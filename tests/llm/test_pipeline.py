@@ -42,7 +42,8 @@ def test_every_stage_takes_effect_and_leaves_clean_and_odd_rows_alone(spark, fol
 
     docs, texts = spark.read.parquet(f"{folder}/documents.parquet"), clean | junk | planted
     columns = docs.dtypes
-    effects = [(junk, {}), ([200], {201: own}), ([202], {}), ([], {203: f"{other} password=<SECRET>"})]
+    masked = {203: f"{other} password=<SECRET>"}
+    effects = [(junk, {}), ([200], {201: own}), ([202], {}), ([], masked)]
     for number, ((_, stage), (gone, changed)) in enumerate(zip(corpus_pipeline.STAGES, effects)):
         docs = materialize(stage(spark, docs, folder))
         texts = {doc_id: text for doc_id, text in texts.items() if doc_id not in gone} | changed

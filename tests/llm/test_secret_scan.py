@@ -4,7 +4,6 @@ import hashlib
 import random
 import re
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -59,11 +58,11 @@ def test_no_query_rules_out_a_match(pattern, data):
 
 def test_queries_demand_what_they_can():
     query = trigram_query("(?i)(Foo|bar)+.*ba[zq]")
-    assert [satisfies(query, text) for text in ("baq foo", "foo bar", "baz")] == [True, False, False]
+    assert [text for text in ("baq foo", "foo bar", "baz") if satisfies(query, text)] == ["baq foo"]
     for pattern in ("[0-9a-f]{24,}", "ab", "abc|d", r"\p{L}abc", "[a[bc]]def", "(abc)?"):
         assert trigram_query(pattern) == EVERYTHING
-    unindexed = [r.kind for r in BASE_RULES + FORMAT_RULES if trigram_query(r.pattern) == EVERYTHING]
-    assert unindexed == ["hex"]
+    rules = BASE_RULES + FORMAT_RULES
+    assert [rule.kind for rule in rules if trigram_query(rule.pattern) == EVERYTHING] == ["hex"]
 
 
 def test_a_complete_index_answers_any_pattern_also_across_its_windows(spark):
@@ -90,7 +89,7 @@ def test_random_odd_and_long_texts_match_brute_force(spark, any_scale):
 def test_other_formats_are_found_and_overlapping_secrets_get_one_mask(spark):
     cases = {
         "ghp_" + "x" * 36: "<SECRET>",
-        "﻿🙂 token=" + "ab" * 20 + "﻿ end": "﻿🙂 token=<SECRET>﻿ end",
+        "\ufeff🙂 token=" + "ab" * 20 + "\ufeff end": "\ufeff🙂 token=<SECRET>\ufeff end",
         "see ftp://kim:pa55@host and xoxb-" + "x" * 10: "see ftp://kim:<SECRET>@host and <SECRET>",
         "a" * 24 + "AKIA" + "X" * 16 + ".": "<SECRET>.",
         "-----BEGIN PRIVATE KEY-----\nxxxx\n-----END PRIVATE KEY-----\n": "<SECRET>\n",

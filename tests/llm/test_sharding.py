@@ -2,8 +2,6 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
-import pytest
-
 from martwright.llm.queries import shard_manifest
 from martwright.llm.sharding import assign_shards, best_fit_decreasing, even_capacity, write_shards
 from tests.llm.corpus import documents, sample_rows, with_clashes
