@@ -6,6 +6,9 @@ import numpy as np
 
 _MAX_STEPS = 50
 
+# Features are kept in half precision, and only this many rows are widened at a time.
+_ROWS_AT_ONCE = 2_048
+
 
 @dataclass(frozen=True)
 class Linear:
@@ -25,25 +28,30 @@ def fit_logistic(
 
     The prior makes the result unique for any rows: none, one class only, or separable ones.
     """
-    design = np.column_stack([features, np.ones(len(features))])
     centre = np.append(np.full(features.shape[1], prior), 0.0)
 
-    def loss(fit: np.ndarray) -> float:
-        margins = design @ fit
-        misfit = weights @ (np.logaddexp(0, margins) - targets * margins)
-        return misfit + np.square(fit - centre).sum() / 2
+    def measure(fit: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The loss, with its first and second derivatives."""
+        loss, slope, curvature = np.square(fit - centre).sum() / 2, fit - centre, np.eye(len(fit))
+        for start in range(0, len(features), _ROWS_AT_ONCE):
+            rows = slice(start, start + _ROWS_AT_ONCE)
+            design = np.column_stack([features[rows], np.ones(len(targets[rows]))])
+            margins = design @ fit
+            chances = np.exp(-np.logaddexp(0, -margins))
+            loss += weights[rows] @ (np.logaddexp(0, margins) - targets[rows] * margins)
+            slope += design.T @ (weights[rows] * (chances - targets[rows]))
+            design *= np.sqrt(weights[rows] * chances * (1 - chances))[:, None]
+            curvature += design.T @ design
+        return loss, slope, curvature
 
-    fit = centre
+    fit, (loss, slope, curvature) = centre, measure(centre)
     for _ in range(_MAX_STEPS):
-        chances = np.exp(-np.logaddexp(0, -(design @ fit)))
-        slope = design.T @ (weights * (chances - targets)) + fit - centre
-        scaled = design * np.sqrt(weights * chances * (1 - chances))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + np.eye(len(fit)), slope)
+        step = np.linalg.solve(curvature, slope)
         if slope @ step < 1e-6:
             break
-        while loss(fit - step) > loss(fit):
+        while (tried := measure(fit - step))[0] > loss:
             step /= 2
-        fit = fit - step
+        fit, (loss, slope, curvature) = fit - step, tried
     return Linear(fit[:-1], float(fit[-1]))
 
 

@@ -34,7 +34,7 @@ class ContentView:
         return map_texts("text", "binary", lambda: _content_features)
 
     def matrix(self, features: pa.Array) -> np.ndarray:
-        return raw_bytes(features)[0].view("<f2").reshape(-1, self.width).astype(float)
+        return raw_bytes(features)[0].view("<f2").reshape(-1, self.width)
 
     def log_odds(self, model: Linear, stored: Column | None = None) -> Column:
         """The model's verdict on each row, or on features that were `stored` earlier."""
@@ -61,7 +61,7 @@ class MetadataView:
         return F.array(*(F.pmod(value, F.lit(self.width)) for value in hashes))
 
     def matrix(self, features: pa.Array) -> np.ndarray:
-        counts = np.zeros((len(features), self.width))
+        counts = np.zeros((len(features), self.width), np.float16)
         rows = np.repeat(np.arange(len(features)), len(self._categories))
         np.add.at(counts, (rows, features.flatten().to_numpy()), 1)
         return counts

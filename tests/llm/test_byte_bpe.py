@@ -36,7 +36,8 @@ def expected_ids():
 
 def test_odd_and_long_texts_encode_like_tiktoken_and_come_back(spark, model, expected_ids):
     draw = random.Random(1)
-    alphabet = [*"aeZ19's.,! \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000é’、中", "  ", "'ll"]
+    alphabet = [*"aeZ19's.,! \n\t\r\x0b\x1c\x85é’、中", "  ", "'ll"]
+    alphabet += "\xa0\u1680\u2003\u2028\u205f\u3000"
     texts = ODD_TEXTS + ["".join(draw.choices(alphabet, k=60)) for _ in range(3_000)]
     texts += ["ab" * 20_000, " " * 5_000, "many words, " * 300_000]
     given = [*enumerate(texts), (4, texts[4]), (4, "another"), (None, "no id")]
