@@ -1,6 +1,6 @@
 """Orders and order items as they stand now."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.orders import is_guest, is_lost
@@ -71,11 +71,11 @@ def join_orders(
 def current_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Each order's latest version, unchanged, with the number of versions that are stored."""
     sources = open_sources(spark, source)
-    versions = (
-        sources.stored("shop_orders")
-        .groupBy(*ORDER_KEY)
-        .agg(F.count_distinct("row_id").alias("versions"))
-    )
+    stored = sources.stored("shop_orders")
+    if find_hot_keys(stored, ORDER_KEY) is None:
+        loads = F.collect_set("row_id").over(Window.partitionBy(*ORDER_KEY))
+        return latest_version(stored.withColumn("versions", F.size(loads).cast("long")), ORDER_KEY)
+    versions = stored.groupBy(*ORDER_KEY).agg(F.count_distinct("row_id").alias("versions"))
     return (
         sources.current("shop_orders")
         .join(versions, ORDER_KEY)
