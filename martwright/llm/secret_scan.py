@@ -87,8 +87,9 @@ def find_secrets(
         for number, (name, rule) in enumerate(named.items()):
             is_candidate = is_listed(candidates[name]) if name in queries else F.lit(True)
             matches = is_candidate & text_or_empty().rlike(rule.pattern)
-            found.append(F.when(matches, _spans(rule, number)).otherwise(F.array()))
-        return {output: F.transform(F.sort_array(F.concat(*found)), described)}
+            found.append(F.when(matches, _matches(rule, number)))
+        spans = F.flatten(F.transform(F.array_compact(F.array(*found)), _spans))
+        return {output: F.transform(F.sort_array(spans), described)}
 
     def described(span: Column) -> Column:
         kind = F.lit([rule.kind for rule in rules])[span["rule"]]
@@ -121,19 +122,27 @@ def masked(text: Column, secrets: Column, mask: str = "<SECRET>") -> Column:
     return F.when(F.size(secrets) > 0, let(F.encode(text, "UTF-32"), with_masks)).otherwise(text)
 
 
-def _spans(rule: Rule, number: int) -> Column:
-    """Spark reports no offsets of matches, so they are added up from the text between them."""
+def _matches(rule: Rule, number: int) -> Column:
     text, pattern = text_or_empty(), F.lit(rule.pattern)
-    strides = F.zip_with(
-        F.split(text, pattern),
-        F.regexp_extract_all(text, pattern, 0),
-        lambda before, match: F.length(before) + F.coalesce(F.length(match), F.lit(0)),
-    )
-    spans = F.zip_with(
-        F.regexp_extract_all(text, pattern, rule.group),
-        running_sums(strides),
-        lambda secret, end: F.struct(
-            (end - F.length(secret)).alias("start"), F.lit(number).alias("rule"), end.alias("end")
-        ),
+    return F.struct(
+        F.lit(number).alias("rule"),
+        F.lit(rule.min_chars).alias("min_chars"),
+        F.split(text, pattern).alias("between"),
+        F.regexp_extract_all(text, pattern, 0).alias("matches"),
+        F.regexp_extract_all(text, pattern, rule.group).alias("secrets"),
     )
-    return F.filter(spans, lambda span: span["end"] - span["start"] >= rule.min_chars)
+
+
+def _spans(found: Column) -> Column:
+    """Spark reports no offsets of matches, so they are added up from the text between them."""
+
+    def stride(before: Column, match: Column) -> Column:
+        return F.length(before) + F.coalesce(F.length(match), F.lit(0))
+
+    def located(secret: Column, end: Column) -> Column:
+        start = (end - F.length(secret)).alias("start")
+        return F.struct(start, found["rule"].alias("rule"), end.alias("end"))
+
+    ends = running_sums(F.zip_with(found["between"], found["matches"], stride))
+    spans = F.zip_with(found["secrets"], ends, located)
+    return F.filter(spans, lambda span: span["end"] - span["start"] >= found["min_chars"])
