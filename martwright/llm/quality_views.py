@@ -37,7 +37,7 @@ class ContentView:
         return raw_bytes(features)[0].view("<f2").reshape(-1, self.width)
 
     def log_odds(self, model: Linear, stored: Column | None = None) -> Column:
-        """The model's verdict on each row, or on features that were `stored` earlier."""
+        """The model's log-odds for each row, or for features that were `stored` earlier."""
 
         def weigh(features: pa.Array) -> pa.Array:
             return pa.array((self.matrix(features) * model.weights).sum(axis=1) + model.offset)
