@@ -29,7 +29,7 @@ from martwright.llm.jaccard_tiles import Similarity, Tile
 from martwright.llm.shingles import shingle_sets
 from martwright.operators.components import connected_components
 from martwright.operators.sizing import broadcast_if_small
-from martwright.operators.skew import lookup_join
+from martwright.operators.skew import lookup_join, skew_safe_join
 from martwright.operators.unions import stack
 from martwright.settings import Setting
 from martwright.storage.workspace import Scratch, materialize
@@ -38,9 +38,6 @@ from martwright.storage.workspace import Scratch, materialize
 BLOCK_SETS = Setting("spark.martwright.llm.blockSets", 256)
 _SHINGLES_PER_SET = 2048
 
-# Shingles of at most this many sets count as equally rare, and need not be looked up.
-_RARE_SETS = 8
-
 _PROFILE_DDL = "digest struct<high: long, low: long>, size long, front array<long>, may_own long"
 _TILE_DDL = "leader long, set_no long, reaches long, size long"
 
@@ -98,9 +95,10 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
             .agg(F.min("doc").alias("linked"), F.count("*").alias("rows"))
             .where(F.col("rows") > 1)
         )
-        firsts = materialize(stack(linked, copied).groupBy("digest").agg(F.min("linked").alias("to")))
+        earliest = F.min("linked").alias("earliest")
+        firsts = materialize(stack(linked, copied).groupBy("digest").agg(earliest))
     return lookup_join(profiles, firsts, ["digest"], "left").select(
-        "doc", "size", F.coalesce("to", "doc").alias("first")
+        "doc", "size", F.coalesce("earliest", "doc").alias("first")
     )
 
 
@@ -163,47 +161,48 @@ def _sets_of(suspects: DataFrame, docs: DataFrame, similarity: Similarity) -> Da
     def shingled(texts: pa.Array) -> pa.ListArray:
         return as_lists(shingle_sets(texts, similarity.words))
 
+    shingles = map_texts("text", "array<long>", lambda: shingled).alias("shingles")
     return (
         docs.select(identity().alias("doc"), "text")
         .join(broadcast_if_small(suspects), "doc")
         .dropDuplicates(["doc"])
-        .select("doc", "digest", map_texts("text", "array<long>", lambda: shingled).alias("shingles"))
+        .select("doc", "digest", shingles)
         .withColumn("set_no", F.monotonically_increasing_id())
     )
 
 
 def _rare_prefixes(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """Each set's `prefix` when shingles are ordered by how many sets have them, then by hash."""
-    postings = sets.select("set_no", F.explode("shingles").alias("shingle"))
-    common = scratch.keep(postings.groupBy("shingle").count().where(F.col("count") > _RARE_SETS))
-    tails = (
-        lookup_join(postings, common, ["shingle"])
-        .groupBy("set_no")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("tail"))
-    )
-    size, tail = F.size("shingles").cast("long"), F.coalesce("tail", F.array())
-    prefix_size = (size - F.ceil(size * similarity.percent / 100) + 1).cast("int")
-    return sets.join(tails, "set_no", "left").select(
-        "set_no",
-        size.alias("size"),
-        (size - F.size(tail)).alias("rare"),
-        F.slice(F.concat(F.array_except("shingles", tail), tail), 1, prefix_size).alias("prefix"),
+    """Each set's `prefix` when shingles are ordered by how many sets have them, then by hash.
+
+    It begins with the set's `own` shingles, which are only counted, since they meet no others.
+    """
+    size = F.col("size")
+    postings = sets.select("set_no", F.size("shingles").cast("long").alias("size"), "shingles")
+    postings = postings.select("set_no", size, F.explode("shingles").alias("shingle"))
+    shared = scratch.keep(postings.groupBy("shingle").count().where(F.col("count") > 1))
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
+    left = (size - F.ceil(size * similarity.percent / 100) + 1 - F.col("own")).cast("int")
+    return (
+        skew_safe_join(postings, shared, ["shingle"])
+        .groupBy("set_no", "size")
+        .agg(rarest_first.alias("shared"), (size - F.count("*")).alias("own"))
+        .where(left > 0)
+        .select("set_no", "size", "own", F.slice("shared", 1, left).alias("prefix"))
     )
 
 
 def _followers(prefixes: DataFrame, scratch: Scratch) -> DataFrame:
     """Rows of a `leader` and a `set_no`, such that sets whose prefixes meet share a leader.
 
-    The set with the fewest rare shingles leads: among near copies, it is nearest to the others.
+    The set with the fewest shingles of its own leads: among near copies, it is the most central.
     """
-    postings = prefixes.select("set_no", "size", "rare", F.explode("prefix").alias("shingle"))
+    postings = prefixes.select("set_no", "size", "own", F.explode("prefix").alias("shingle"))
+    leader = F.min(F.struct("own", "set_no"))["set_no"].alias("leader")
     leaders = scratch.keep(
-        postings.groupBy("shingle")
-        .agg(F.min(F.struct("rare", "set_no"))["set_no"].alias("leader"), F.count("*").alias("sets"))
-        .where(F.col("sets") > 1)
+        postings.groupBy("shingle").agg(leader, F.count("*").alias("sets")).where("sets > 1")
     )
     return scratch.keep(
-        lookup_join(postings, leaders, ["shingle"]).select("leader", "set_no", "size").distinct()
+        skew_safe_join(postings, leaders, ["shingle"]).select("leader", "set_no", "size").distinct()
     )
 
 
@@ -217,7 +216,7 @@ def _spanning_links(
         return _connect(similarity, tile)
 
     def compared(tiled: DataFrame) -> DataFrame:
-        filled = lookup_join(tiled, sets.select("set_no", "shingles"), ["set_no"])
+        filled = skew_safe_join(tiled, sets.select("set_no", "shingles"), ["set_no"])
         tiles = filled.select("leader", "tile", "set_no", "reaches", "shingles")
         return scratch.keep(tiles.groupBy("leader", "tile").applyInArrow(connect, _TILE_DDL))
 
