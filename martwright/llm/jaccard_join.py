@@ -216,7 +216,9 @@ def _spanning_links(
         return _connect(similarity, tile)
 
     def compared(tiled: DataFrame) -> DataFrame:
-        filled = skew_safe_join(tiled, sets.select("set_no", "shingles"), ["set_no"])
+        named = scratch.keep(tiled.select("set_no").distinct())
+        needed = lookup_join(sets.select("set_no", "shingles"), named, ["set_no"], "left_semi")
+        filled = skew_safe_join(tiled, needed, ["set_no"])
         tiles = filled.select("leader", "tile", "set_no", "reaches", "shingles")
         return scratch.keep(tiles.groupBy("leader", "tile").applyInArrow(connect, _TILE_DDL))
 
