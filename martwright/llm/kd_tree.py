@@ -1,17 +1,14 @@
 """A kd-tree that lists points by growing distance, and that can route points to its cells."""
 
-import heapq
-from collections.abc import Iterator
-
 import numpy as np
 
-_FIRST_BATCH = 64
-
 
 class KdTree:
     """A complete tree of median cuts. Node 1 is the root, and n has the children 2n and 2n + 1.
 
     Its cells cover all of space, so a tree that is built on a sample has a leaf for every point.
+    It holds its `points` leaf by leaf, each leaf from one of `starts` to the next, and `numbers`
+    tells where they stood in the input.
     """
 
     def __init__(self, points: np.ndarray, depth: int):
@@ -32,11 +29,13 @@ class KdTree:
             self._high[2 * node, axis] = self._low[2 * node + 1, axis] = cut
             beyond = points[own, axis] > cut
             members[2 * node], members[2 * node + 1] = own[~beyond], own[beyond]
-        self._leaves = {leaf: (own, points[own]) for leaf, own in members.items()}
+        self.numbers = np.concatenate(list(members.values()))
+        self.starts = np.cumsum([0, *map(len, members.values())])
+        self.points = points[self.numbers]
 
     def forget_points(self) -> None:
         """Keep only the cells, which is all that routing needs."""
-        self._leaves = {}
+        del self.numbers, self.starts, self.points
 
     def leaves_of(self, points: np.ndarray) -> np.ndarray:
         nodes, rows = np.ones(len(points), np.int32), np.arange(len(points))
@@ -52,47 +51,62 @@ class KdTree:
             nodes = nodes[self._gaps(point, nodes) <= reach]
         return nodes
 
-    def nearest_first(self, point: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The points' numbers and squared distances, nearest first, in ever larger batches.
-
-        Nodes are opened best first, and only when a batch may have a point in them.
-        """
-        gaps = self._gaps(point, slice(None)).tolist()
-        unopened = [(0.0, 1)]
-        numbers, distances = [np.empty(0, int)], [np.empty(0)]
-
-        def open_nearest() -> int:
-            _, node = heapq.heappop(unopened)
-            while node < self._first_leaf:
-                heapq.heappush(unopened, (gaps[2 * node], 2 * node))
-                _, node = heapq.heappushpop(unopened, (gaps[2 * node + 1], 2 * node + 1))
-            own, points = self._leaves[node]
-            numbers.append(own)
-            distances.append(_squared_lengths(points - point))
-            return len(own)
-
-        wanted, waiting = _FIRST_BATCH, 0
-        while unopened or waiting:
-            while unopened and waiting < wanted:
-                waiting += open_nearest()
-            reach = _nth_least(np.concatenate(distances), wanted)
-            while unopened and unopened[0][0] <= reach:
-                waiting += open_nearest()
-            found, apart = np.concatenate(numbers), np.concatenate(distances)
-            is_due = apart <= _nth_least(apart, wanted)
-            due = np.flatnonzero(is_due)
-            due = due[apart[due].argsort()]
-            yield found[due], apart[due]
-            numbers, distances = [found[~is_due]], [apart[~is_due]]
-            wanted, waiting = 4 * wanted, waiting - len(due)
+    def leaf_gaps(self, points: np.ndarray) -> np.ndarray:
+        """The squared distance from each point to the cell of each leaf."""
+        return self._gaps(points[:, None], slice(self._first_leaf, None))
 
     def _gaps(self, point: np.ndarray, nodes: np.ndarray | slice) -> np.ndarray:
         return _squared_lengths(np.clip(point, self._low[nodes], self._high[nodes]) - point)
 
 
-def _squared_lengths(rows: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", rows, rows)
+class Sweep:
+    """Searches from many centres at once, each taking a tree's points in shells around itself.
 
+    A leaf is opened for a centre only when a shell reaches its cell, and then by one matrix
+    product for all such centres. Memory is one number for each centre and point. All distances
+    are squared.
+    """
 
-def _nth_least(values: np.ndarray, n: int) -> float:
-    return np.partition(values, n - 1)[n - 1] if len(values) >= n else np.inf
+    def __init__(self, tree: KdTree, centres: np.ndarray):
+        self._tree, self._centres = tree, centres
+        self._unopened = tree.leaf_gaps(centres)
+        self._waiting = np.full((len(centres), len(tree.points)), np.inf)
+        self._open(np.zeros(len(centres)))
+        self._nearest = self._waiting.min(axis=1, initial=np.inf)
+
+    def frontier(self) -> np.ndarray:
+        """For each centre, a distance below which every point has been taken; infinite at last."""
+        return np.minimum(self._unopened.min(axis=1), self._nearest)
+
+    def next_in_sight(self) -> np.ndarray:
+        """For each centre, the distance of the next point in an open leaf, or else the frontier."""
+        return np.where(np.isfinite(self._nearest), self._nearest, self.frontier()).clip(0)
+
+    def take(self, radii: np.ndarray) -> np.ndarray:
+        """For each centre, mark the tree's `points` within its finite radius not taken before."""
+        self._open(radii)
+        taken = self._waiting <= radii[:, None]
+        np.putmask(self._waiting, taken, np.inf)
+        self._nearest = self._waiting.min(axis=1, initial=np.inf)
+        return taken
+
+    def keep(self, goes_on: np.ndarray) -> None:
+        """End the searches that are not marked."""
+        if not goes_on.all():
+            self._centres, self._nearest = self._centres[goes_on], self._nearest[goes_on]
+            self._unopened, self._waiting = self._unopened[goes_on], self._waiting[goes_on]
+
+    def _open(self, radii: np.ndarray) -> None:
+        reached = self._unopened <= radii[:, None]
+        self._unopened[reached] = np.inf
+        for leaf in np.flatnonzero(reached.any(axis=0)):
+            visitors, own = reached[:, leaf], slice(*self._tree.starts[leaf : leaf + 2])
+            centres, points = self._centres[visitors], self._tree.points[own]
+            apart = -2 * centres @ points.T
+            apart += _squared_lengths(centres)[:, None]
+            apart += _squared_lengths(points)
+            self._waiting[visitors, own] = apart
+
+
+def _squared_lengths(rows: np.ndarray) -> np.ndarray:
+    return np.einsum("...i,...i->...", rows, rows)

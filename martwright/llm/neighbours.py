@@ -1,9 +1,9 @@
 """Nearest neighbours by cosine, from a few stable projections (Sun et al., "SRS", 2014).
 
 Unit vectors are projected onto a few Gaussian directions. A projected squared distance is the true
-one times a chi-square variable. A search takes points from a kd-tree in order of projected
+one times a chi-square variable. A search takes points from a kd-tree in shells of growing projected
 distance, computes their true cosine, and stops once a point that is nearer than its k-th best
-would have come up with the wanted confidence.
+would have come up with the wanted confidence. Many searches advance together, as matrices.
 
 The upper levels of the tree deal the rows into cells, and a task builds the lower levels for one
 block of a cell. A query first searches its own cell, and then only those other cells that the
@@ -11,7 +11,7 @@ stopping test does not rule out.
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from math import ceil, exp, lgamma, log
 
 import numpy as np
@@ -20,11 +20,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.llm.batches import as_lists
-from martwright.llm.kd_tree import KdTree
+from martwright.llm.documents import wide_hash
+from martwright.llm.kd_tree import KdTree, Sweep
 from martwright.operators.unions import stack
 from martwright.storage.workspace import Scratch, materialize
 
-_LEAF_POINTS = 256
+_LEAF_POINTS = 512
+_SAMPLED_PER_CELL = 512
+# So many searches advance together, each doubling its squared radius from shell to shell.
+_SWEPT_QUERIES = 128
+_SHELL_GROWTH = 2
+# More than rounding can change a cosine by.
+_ROUNDING = 1e-12
 _FOUND = pa.schema(
     dict(query_no=pa.int64(), query_id=pa.int64(), vec_id=pa.int64(), score=pa.float64())
 )
@@ -61,16 +68,17 @@ def nearest_neighbours(
     if k < 1 or not 0 < search.confidence <= 1:
         raise ValueError("k must be positive, and confidence above 0 and at most 1")
     with Scratch(vectors.sparkSession) as scratch:
-        usable = scratch.keep(_usable(vectors))
+        usable = _usable(vectors)
         lengths = usable.groupBy(F.size("embedding").alias("length")).count()
         length, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         usable, asked = (t.where(F.size("embedding") == length) for t in (usable, _usable(queries)))
 
         space = _Space(length, search)
-        sample = usable.where(_lot() * count <= search.sample_rows).limit(search.sample_rows)
+        cells = ceil(count / search.block_rows)
+        drawn = min(search.sample_rows, cells * _SAMPLED_PER_CELL)
+        sample = usable.where(_lot() * count <= drawn).limit(drawn)
         points = space.project(sample.toArrow()["embedding"].combine_chunks())
-        cells = min(ceil(count / search.block_rows), len(points))
-        router = KdTree(points, max(cells - 1, 0).bit_length())
+        router = KdTree(points, max(min(cells, len(points)) - 1, 0).bit_length())
         router.forget_points()
 
         @F.arrow_udf("int")
@@ -79,13 +87,15 @@ def nearest_neighbours(
 
         @F.arrow_udf("array<int>")
         def cells_in_reach(embeddings: pa.Array, bars: pa.Array) -> pa.Array:
-            searches = zip(space.project(embeddings), map(space.reach, bars.to_pylist()))
+            searches = zip(space.project(embeddings), space.reach(bars.to_numpy()))
             return as_lists([router.leaves_near(point, reach) for point, reach in searches])
 
         # Of equal vectors only the k + 1 least ids can be among anyone's k nearest.
-        copy_no = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+        copy_no = F.row_number().over(Window.partitionBy("hash.high", "hash.low").orderBy("vec_id"))
         indexed = scratch.keep(
-            usable.withColumn("copy_no", copy_no)
+            usable.distinct()
+            .withColumn("hash", wide_hash(F.col("embedding")))
+            .withColumn("copy_no", copy_no)
             .where(F.col("copy_no") <= k + 1)
             .select("vec_id", "embedding", own_cell("embedding").alias("cell"))
         )
@@ -95,9 +105,9 @@ def nearest_neighbours(
 
         no_bar = F.lit(-np.inf)
         at_home = scratch.keep(
-            asked.withColumns({"cell": own_cell("embedding"), "bar": no_bar}).withColumn(
-                "query_no", F.monotonically_increasing_id()
-            )
+            asked.distinct()
+            .withColumns({"cell": own_cell("embedding"), "bar": no_bar})
+            .withColumn("query_no", F.monotonically_increasing_id())
         )
         near = scratch.keep(_best(searched(at_home), "query_no", k))
         bars = near.where(F.col("rank") == k).select("query_no", "score")
@@ -151,19 +161,37 @@ class _Space:
         rows, norms = self.unpack(embeddings)
         return rows / norms[:, None] @ self._directions
 
-    def reach(self, cosine: float) -> float:
-        """The projected squared distance within which a point of this cosine is expected."""
+    def reach(self, cosines: np.ndarray) -> np.ndarray:
+        """The projected squared distances within which points of these cosines are expected."""
         # The small addend keeps rounding from hiding vectors of the query's own direction.
-        return self._quantile * (max(2 - 2 * cosine, 0) + 1e-12)
+        return self._quantile * (np.maximum(2 - 2 * cosines, 0) + _ROUNDING)
+
+
+@dataclass(frozen=True)
+class _Vectors:
+    """Vectors as `rows`, with their `ids` and `norms`."""
+
+    ids: np.ndarray
+    rows: np.ndarray
+    norms: np.ndarray
+
+    def __getitem__(self, chosen: np.ndarray) -> "_Vectors":
+        return _Vectors(self.ids[chosen], self.rows[chosen], self.norms[chosen])
+
+    @cached_property
+    def units(self) -> np.ndarray:
+        return self.rows / self.norms[:, None]
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    return (
-        vectors.where(F.col("vec_id").isNotNull() & (squares > 0) & (squares < np.inf))
-        .select(F.col("vec_id").cast("long"), "embedding")
-        .distinct()
+    has_direction = F.aggregate(
+        "embedding",
+        F.lit(0.0),
+        lambda squares, x: squares + F.pow(x, 2),
+        lambda squares: (squares > 0) & (squares < np.inf),
     )
+    named = vectors.select(F.col("vec_id").cast("long"), "embedding").dropna(subset="vec_id")
+    return named.where(has_direction)
 
 
 def _lot() -> Column:
@@ -205,28 +233,61 @@ def _search_block(space: _Space, k: int, block: pa.Table, queries: pa.Table) ->
     """Up to k neighbours for each query, of those that may reach the score that is its `bar`."""
     held, asked = (table["embedding"].combine_chunks() for table in (block, queries))
     tree = KdTree(space.project(held), (len(block) // _LEAF_POINTS).bit_length())
-    ids, (vectors, norms) = block["vec_id"].to_numpy(), space.unpack(held)
+    indexed = _Vectors(block["vec_id"].to_numpy(), *space.unpack(held))[tree.numbers]
+    askers = _Vectors(queries["vec_id"].to_numpy(), *space.unpack(asked))
+    numbers, bars = queries["query_no"].to_numpy(), queries["bar"].to_numpy()
+    centres = space.project(asked)
+
     found = {name: [] for name in _FOUND.names}
-    details = (queries[name].to_pylist() for name in ("query_no", "vec_id", "bar"))
-    for number, query_id, bar, point, vector, norm in zip(
-        *details, space.project(asked), *space.unpack(asked)
-    ):
-        best: dict[int, float] = {}
-        for rows, distances in tree.nearest_first(point):
-            due = rows[(distances <= space.reach(bar)) & (ids[rows] != query_id)]
-            scores = np.einsum("ij,j->i", vectors[due], vector) / (norms[due] * norm)
-            best = _top(best, ids[due[scores >= bar]], scores[scores >= bar], k)
-            bar = min(best.values()) if len(best) == k else bar
-            if len(rows) and distances[-1] > space.reach(bar):
-                break
-        found["query_no"] += [number] * len(best)
-        found["query_id"] += [query_id] * len(best)
-        found["vec_id"] += best.keys()
-        found["score"] += best.values()
+    # Queries that lie close together open the same leaves and verify the same vectors.
+    by_leaf = tree.leaves_of(centres).argsort(kind="stable")
+    for start in range(0, len(by_leaf), _SWEPT_QUERIES):
+        part = by_leaf[start : start + _SWEPT_QUERIES]
+        sweep = Sweep(tree, centres[part])
+        for query, best in zip(part, _verify(space, k, sweep, indexed, askers[part], bars[part])):
+            found["query_no"] += [numbers[query]] * len(best)
+            found["query_id"] += [askers.ids[query]] * len(best)
+            found["vec_id"] += best.keys()
+            found["score"] += best.values()
     return pa.table(found, schema=_FOUND)
 
 
+def _verify(
+    space: _Space, k: int, sweep: Sweep, indexed: _Vectors, queries: _Vectors, bars: np.ndarray
+) -> list[dict[int, float]]:
+    """Each query's best scores by id, from the shells that it takes until its test says stop."""
+    best: list[dict[int, float]] = [{} for _ in bars]
+    bars, searching = bars.copy(), np.arange(len(bars))
+    while True:
+        frontier, reach = sweep.frontier(), space.reach(bars[searching])
+        goes_on = np.isfinite(frontier) & (frontier <= reach)
+        if not goes_on.any():
+            return best
+        sweep.keep(goes_on)
+        searching = searching[goes_on]
+        shell = sweep.take(np.minimum(_SHELL_GROWTH * sweep.next_in_sight(), reach[goes_on]))
+
+        # A matrix product may round equal vectors differently, so it only picks the contenders.
+        due = np.flatnonzero(shell.any(axis=0))
+        rough = queries.units[searching] @ indexed.units[due].T
+        contends = shell.take(due, axis=1) & (rough >= bars[searching, None] - _ROUNDING)
+        for nth in np.flatnonzero(contends.any(axis=1)):
+            query, rivals = searching[nth], indexed[due[contends[nth]]]
+            products = np.einsum("ij,j->i", rivals.rows, queries.rows[query])
+            scores = products / (rivals.norms * queries.norms[query])
+            counts = (scores >= bars[query]) & (rivals.ids != queries.ids[query])
+            best[query] = _top(best[query], rivals.ids[counts], scores[counts], k)
+            if len(best[query]) == k:
+                bars[query] = min(best[query].values())
+
+
 def _top(best: dict[int, float], ids: np.ndarray, scores: np.ndarray, k: int) -> dict[int, float]:
-    for vec_id, score in zip(ids.tolist(), scores.tolist()):
-        best[vec_id] = max(score, best.get(vec_id, score))
-    return dict(sorted(best.items(), key=lambda item: (-item[1], item[0]))[:k])
+    """The k best ids of the earlier and the new ones, each with its best score."""
+    ids = np.append(ids, np.fromiter(best, np.int64))
+    scores = np.append(scores, list(best.values()))
+    top: dict[int, float] = {}
+    for nth in np.lexsort((ids, -scores)):
+        top.setdefault(int(ids[nth]), float(scores[nth]))
+        if len(top) == k:
+            break
+    return top

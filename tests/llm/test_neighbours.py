@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from martwright.llm.kd_tree import KdTree
+from martwright.llm.kd_tree import KdTree, Sweep
 from martwright.llm.neighbours import (
     ProjectedSearch,
     chi_square_quantile,
@@ -33,12 +33,30 @@ def test_the_tree_lists_every_point_by_distance(count):
     dice = np.random.default_rng(1)
     points, query = dice.integers(0, 9, (count, 3)).astype(float), dice.normal(4, 2, 3)
     tree, apart = KdTree(points, depth=5), ((points - query) ** 2).sum(axis=1)
-    numbers, distances = map(np.concatenate, zip(*tree.nearest_first(query)))
-    assert sorted(numbers) == list(range(count)) and distances == pytest.approx(np.sort(apart))
+    sweep, numbers = Sweep(tree, query[None]), []
+    while np.isfinite(frontier := sweep.frontier()).all():
+        taken = tree.numbers[sweep.take(frontier)[0]]
+        assert apart[taken] == pytest.approx(frontier[0])
+        numbers += taken.tolist()
+    assert sorted(numbers) == list(range(count)) and apart[numbers] == pytest.approx(np.sort(apart))
     near = set(tree.leaves_near(query, 4))
     assert set(tree.leaves_of(points[apart <= 4])) <= near and (len(near) < 20 or count < 10)
 
 
+def test_searches_that_advance_together_each_get_their_own_shells():
+    dice = np.random.default_rng(3)
+    points, centres = dice.normal(size=(2_000, 4)), dice.normal(size=(9, 4))
+    tree = KdTree(points, depth=6)
+    apart = ((tree.points - centres[:, None]) ** 2).sum(axis=2)
+    sweep, radii = Sweep(tree, centres), dice.uniform(0.1, 2, 9)
+    assert (sweep.take(radii) == (apart <= radii[:, None])).all()
+    goes_on = np.arange(9) % 2 == 0
+    sweep.keep(goes_on)
+    outer = (apart > radii[:, None]) & (apart <= 3 * radii[:, None])
+    assert (sweep.take(3 * radii[goes_on]) == outer[goes_on]).all()
+    assert (sweep.frontier() > 3 * radii[goes_on]).all()
+
+
 def test_chi_square_quantiles_match_the_published_tables():
     found = [chi_square_quantile(*case) for case in ((0.95, 1), (0.5, 6), (0.99, 16))]
     assert found == pytest.approx([3.841, 5.348, 32.000], abs=1e-3)
