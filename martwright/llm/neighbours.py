@@ -91,13 +91,14 @@ def nearest_neighbours(
             return as_lists([router.leaves_near(point, reach) for point, reach in searches])
 
         # Of equal vectors only the k + 1 least ids can be among anyone's k nearest.
-        copy_no = F.row_number().over(Window.partitionBy("hash.high", "hash.low").orderBy("vec_id"))
+        copy_no = F.dense_rank().over(Window.partitionBy("hash.high", "hash.low").orderBy("vec_id"))
         indexed = scratch.keep(
-            usable.distinct()
+            usable.withColumn("cell", own_cell("embedding"))
+            .distinct()
             .withColumn("hash", wide_hash(F.col("embedding")))
             .withColumn("copy_no", copy_no)
             .where(F.col("copy_no") <= k + 1)
-            .select("vec_id", "embedding", own_cell("embedding").alias("cell"))
+            .select("vec_id", "embedding", "cell")
         )
 
         def searched(visits: DataFrame) -> DataFrame:
@@ -105,8 +106,8 @@ def nearest_neighbours(
 
         no_bar = F.lit(-np.inf)
         at_home = scratch.keep(
-            asked.distinct()
-            .withColumns({"cell": own_cell("embedding"), "bar": no_bar})
+            asked.withColumns({"cell": own_cell("embedding"), "bar": no_bar})
+            .distinct()
             .withColumn("query_no", F.monotonically_increasing_id())
         )
         near = scratch.keep(_best(searched(at_home), "query_no", k))
@@ -209,12 +210,14 @@ def _search_cells(
 ) -> DataFrame:
     """Let each block of a cell's vectors meet each block of the queries that visit the cell."""
 
-    def blocks_per_cell(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / search.block_rows).alias(name))
+    def parts(side: str) -> Column:
+        return F.ceil(F.count_if(F.col("side") == side) / search.block_rows).alias(side)
 
+    sides = {"block": indexed, "batch": visits}
+    both = stack(*(rows.select("cell", F.lit(side).alias("side")) for side, rows in sides.items()))
+    counted = both.groupBy("cell").agg(*map(parts, sides))
     # There are at most twice as many cells as sampled rows.
-    counted = blocks_per_cell(indexed, "block").join(blocks_per_cell(visits, "batch"), "cell")
-    sizes = F.broadcast(materialize(counted))
+    sizes = F.broadcast(counted.where(F.least(*sides) > 0))
 
     def dealt(rows: DataFrame, own: str, every: str) -> DataFrame:
         return (
