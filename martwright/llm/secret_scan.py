@@ -17,6 +17,10 @@ from martwright.llm.trigram_index import block, build_index, is_listed, search_i
 from martwright.llm.trigram_query import EVERYTHING, trigram_query
 from martwright.storage.workspace import materialize
 
+# An index for one scan holds so many trigrams of each word that a rule demands. The more common
+# ones would take most of the time to find, and rule out hardly any more documents.
+_TRIGRAMS_PER_WORD = 3
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -71,7 +75,7 @@ def find_secrets(
 
     Offsets count code points from 0, and `end` is exclusive. Secrets are ordered by start and then
     by rule; those of different rules may overlap. `index` may be a stored complete index of these
-    documents. Without one, the trigrams that the rules ask about are indexed first.
+    documents. Without one, the rarer trigrams that the rules ask about are indexed first.
 
     Every row is returned with its columns, whether its id is repeated or null, and a column named
     like `output` is replaced. A null or empty text has no secrets.
@@ -98,6 +102,7 @@ def find_secrets(
     if not queries:
         return docs.withColumns(verified(None))
     if index is None:
+        queries = {name: query.relaxed(_TRIGRAMS_PER_WORD) for name, query in queries.items()}
         index = build_index(docs, set().union(*(query.trigrams() for query in queries.values())))
     return with_findings(docs, block(), materialize(search_index(index, queries)), verified)
 

@@ -6,7 +6,7 @@ that share an id share a bit, which can only add candidates.
 """
 
 import re
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from functools import reduce
 from itertools import groupby
 
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.documents import text_or_empty
-from martwright.llm.trigram_query import Query
+from martwright.llm.trigram_query import Query, rarity
 
 # Long texts are indexed in overlapping windows, which bounds the arrays of trigrams.
 _WINDOW_CHARS = 256 * 1024
@@ -23,16 +23,17 @@ _WINDOW_CHARS = 256 * 1024
 def build_index(docs: DataFrame, trigrams: Collection[str] | None = None) -> DataFrame:
     """Rows of a `trigram` in lower case, a `block` and the bitmap of `docs` that contain it.
 
-    With `trigrams`, only those are indexed. Without, the index is complete, and can be stored
-    and asked about any pattern later.
+    With `trigrams`, which are printable ASCII as in any `Query`, only those are indexed. Without,
+    the index is complete, and can be stored and asked about any pattern later.
     """
-    wanted = "..." if trigrams is None else _any_string(sorted(trigrams))
+    patterns = ["(?s)(?=(...))"] if trigrams is None else _finders(trigrams)
     text = text_or_empty()
     windows = F.transform(
         F.sequence(F.lit(1), F.length(text) + 1, F.lit(_WINDOW_CHARS)),
         lambda start: F.substring(text, start, _WINDOW_CHARS + 2),
     )
-    found = F.array_distinct(F.regexp_extract_all("window", F.lit(f"(?si)(?=({wanted}))")))
+    matches = (F.regexp_extract_all("window", F.lit(pattern)) for pattern in patterns)
+    found = F.array_distinct(F.concat(F.array().cast("array<string>"), *matches))
     return (
         docs.select(block().alias("block"), _bit().alias("bit"), F.explode(windows).alias("window"))
         .select("block", "bit", F.explode(found).alias("trigram"))
@@ -79,6 +80,23 @@ def _bit() -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), _number().bitwiseAND(63).cast("int"))
 
 
+def _finders(trigrams: Collection[str]) -> Iterator[str]:
+    """Patterns whose first groups together are all occurrences of the trigrams, in either case.
+
+    Each skips ahead to the rarest character of a trigram, and only then looks around it. There is
+    one pattern for each place that this character can have, so overlapping trigrams are all found.
+    """
+
+    def anchor(trigram: str) -> int:
+        return trigram.index(max(trigram, key=rarity))
+
+    for at in range(3):
+        if alike := sorted(trigram for trigram in trigrams if anchor(trigram) == at):
+            rare = "".join(sorted({trigram[at] for trigram in alike}))
+            from_start = f"(?=((?i:{_any_string(alike)})))[ -~]{{{at + 1}}}"
+            yield f"[{re.escape(rare + rare.upper())}](?<={from_start})"
+
+
 def _any_string(strings: list[str]) -> str:
     """A pattern for sorted strings of one length that tests a common beginning only once."""
     if strings == [""]:

@@ -15,6 +15,9 @@ from re import _parser as syntax
 # A stretch of a pattern is spelled out while it matches at most this many strings.
 _MAX_SPELLINGS = 12
 
+# The characters of English prose, most frequent first. The order affects speed only.
+_BY_FREQUENCY = " etaoinshrdlcumwfgypb,.vkjxqz"
+
 
 @dataclass(frozen=True)
 class Query:
@@ -26,6 +29,13 @@ class Query:
     def trigrams(self) -> set[str]:
         return set().union(*({p} if isinstance(p, str) else p.trigrams() for p in self.parts))
 
+    def relaxed(self, keep: int) -> Query:
+        """A query that this one implies: each conjunction demands its `keep` rarest trigrams."""
+        own = [part for part in self.parts if isinstance(part, str)]
+        own.sort(key=lambda part: (sorted(map(rarity, part), reverse=True), part), reverse=True)
+        inner = [part.relaxed(keep) for part in self.parts if isinstance(part, Query)]
+        return Query(self.needs_all, frozenset(inner + (own[:keep] if self.needs_all else own)))
+
 
 # All of nothing: true for every text.
 EVERYTHING = Query(True, frozenset())
@@ -43,6 +53,11 @@ def trigram_query(pattern: str) -> Query:
         return EVERYTHING
 
 
+def rarity(character: str) -> int:
+    """A character's rank by frequency in prose. All that prose seldom has share the last rank."""
+    return (_BY_FREQUENCY + character).index(character)
+
+
 def _all_of(queries: Iterable[Query]) -> Query:
     parts = (query.parts if query.needs_all else {query} for query in queries)
     return Query(True, frozenset().union(*parts))

@@ -53,7 +53,8 @@ PATTERNS = st.recursive(
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(PATTERNS, st.data())
 def test_no_query_rules_out_a_match(pattern, data):
-    assert satisfies(trigram_query(pattern), data.draw(st.from_regex(pattern, fullmatch=True)))
+    query, text = trigram_query(pattern), data.draw(st.from_regex(pattern, fullmatch=True))
+    assert satisfies(query, text) and satisfies(query.relaxed(1), text)
 
 
 def test_queries_demand_what_they_can():
@@ -65,6 +66,21 @@ def test_queries_demand_what_they_can():
     assert [rule.kind for rule in rules if trigram_query(rule.pattern) == EVERYTHING] == ["hex"]
 
 
+def test_a_relaxed_query_keeps_every_choice_and_its_rarest_trigrams():
+    relaxed = trigram_query("authorization|token|abc").relaxed(2)
+    assert relaxed.trigrams() == {"riz", "iza", "ken", "tok", "abc"}
+
+
+def test_an_index_of_some_trigrams_is_that_part_of_the_complete_one(spark):
+    draw, alphabet = random.Random(2), "ekz-]^&\\ "
+    texts = ["".join(draw.choices(alphabet + "EKZ🙂é\n", k=n % 40)) for n in range(600)]
+    docs = documents(spark, enumerate(texts + ODD_TEXTS))
+    wanted = {"".join(draw.choices(alphabet, k=3)) for _ in range(300)}
+    complete = rows(build_index(docs))
+    assert rows(build_index(docs, wanted)) == [row for row in complete if row[0] in wanted] != []
+    assert build_index(docs, []).collect() == []
+
+
 def test_a_complete_index_answers_any_pattern_also_across_its_windows(spark):
     texts = ["xABCDx", "abc bcd", "abc", None, "-" * (256 * 1024 - 2) + "abcd"]
     docs = documents(spark, [*enumerate(texts), (-1, "abcd")])
