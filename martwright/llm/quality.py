@@ -19,7 +19,7 @@ from martwright.llm.documents import identity
 from martwright.llm.logistic import Linear, calibrated, fit_logistic
 from martwright.llm.quality_views import ContentView, MetadataView, page_metadata
 from martwright.operators.skew import lookup_join
-from martwright.storage.workspace import Scratch
+from martwright.storage.workspace import Scratch, materialize
 
 View = ContentView | MetadataView
 
@@ -51,13 +51,17 @@ class QualityModel:
     prior: float
     labels_given: Mapping[str, int]
 
-    def scores(self) -> Column:
+    def scores(self, from_features: bool = False) -> Column:
         """The chance that a row is good, by its `content`, by its `metadata`, and `combined`.
 
         Each row is scored by itself from its whole text, without a shuffle. A null text counts as
-        empty, and a null in the metadata is a category of its own.
+        empty, and a null in the metadata is a category of its own. With `from_features`, the rows
+        hold each view's features under its name instead.
         """
-        odds = {view.name: view.log_odds(model) for view, model in self.views.items()}
+        odds = {
+            view.name: view.log_odds(model, F.col(view.name) if from_features else None)
+            for view, model in self.views.items()
+        }
         # The views are taken as independent given the class, so that their evidence adds up.
         odds["combined"] = sum(odds.values()) - self.prior
         return F.struct(*((1 / (1 + F.exp(-value))).alias(name) for name, value in odds.items()))
@@ -75,22 +79,47 @@ def train_quality_model(
     vote; a tie or a null leaves the document unlabelled. Repeated rows are one example. Without
     labels or documents, every score is 0.5. No other columns of either table are read.
     """
-    views = ContentView(), MetadataView(metadata or page_metadata())
+    views = _views(metadata)
+    with Scratch(docs.sparkSession) as scratch:
+        return _co_train(_examples(docs, labels, views, scratch).drop("doc_id"), views, settings)
+
+
+def score_documents(
+    docs: DataFrame,
+    labels: DataFrame,
+    settings: CoTraining = CoTraining(),
+    metadata: Sequence[Column] | None = None,
+) -> DataFrame:
+    """Every row's `doc_id` and its `scores` under the model that `train_quality_model` gives.
+
+    The features that training has stored are scored, so each text is read only once. Repeated
+    rows and rows without an id are all returned, and no documents give no rows.
+    """
+    views = _views(metadata)
     with Scratch(docs.sparkSession) as scratch:
         examples = _examples(docs, labels, views, scratch)
-        labelled, unlabelled = (examples.where(is_it("label")) for is_it in (F.isnotnull, F.isnull))
-        known = _draw(labelled.withColumn("stratum", F.lit(0)), {0: settings.max_labelled}, 0)
-        good = int(known["label"].to_numpy().sum())
-        share = (good + 1) / (len(known) + 2)
-
-        given = {view: known.slice(0, 0) for view in views}
-        models = {view: _fit(view, known, given[view], settings) for view in views}
-        for round_no in range(1, settings.rounds + 1):
-            fresh = _confident(unlabelled, models, share, settings, round_no)
-            teachers = fresh["stratum"].to_numpy() // 2
-            for teacher, pupil in enumerate(reversed(views)):
-                given[pupil] = _merged(given[pupil], fresh.filter(teachers == teacher))
-                models[pupil] = _fit(pupil, known, given[pupil], settings)
+        scores = _co_train(examples.drop("doc_id"), views, settings).scores(from_features=True)
+        return materialize(examples.select("doc_id", scores.alias("scores")))
+
+
+def _views(metadata: Sequence[Column] | None) -> tuple[View, View]:
+    return ContentView(), MetadataView(metadata or page_metadata())
+
+
+def _co_train(examples: DataFrame, views: Sequence[View], settings: CoTraining) -> QualityModel:
+    labelled, unlabelled = (examples.where(is_it("label")) for is_it in (F.isnotnull, F.isnull))
+    known = _draw(labelled.withColumn("stratum", F.lit(0)), {0: settings.max_labelled}, 0)
+    good = int(known["label"].to_numpy().sum())
+    share = (good + 1) / (len(known) + 2)
+
+    given = {view: known.slice(0, 0) for view in views}
+    models = {view: _fit(view, known, given[view], settings) for view in views}
+    for round_no in range(1, settings.rounds + 1):
+        fresh = _confident(unlabelled, models, share, settings, round_no)
+        teachers = fresh["stratum"].to_numpy() // 2
+        for teacher, pupil in enumerate(reversed(views)):
+            given[pupil] = _merged(given[pupil], fresh.filter(teachers == teacher))
+            models[pupil] = _fit(pupil, known, given[pupil], settings)
     counts = {teacher.name: len(given[pupil]) for teacher, pupil in zip(views, reversed(views))}
     return QualityModel(models, log(share / (1 - share)), counts)
 
@@ -98,7 +127,7 @@ def train_quality_model(
 def _examples(
     docs: DataFrame, labels: DataFrame, views: Sequence[View], scratch: Scratch
 ) -> DataFrame:
-    """Every document's `key`, its features in each view, and its `label` if it has one."""
+    """Every row's `doc_id` and `key`, its features in each view, and its `label` if it has one."""
     votes = scratch.keep(
         labels.groupBy("doc_id")
         .agg(F.avg(F.col("quality").cast("double")).alias("vote"))
@@ -109,7 +138,7 @@ def _examples(
     features = (view.features().alias(view.name) for view in views)
     with Scratch(docs.sparkSession) as brief:
         described = brief.keep(docs.select("doc_id", key, *features))
-        return scratch.keep(lookup_join(described, votes, ["doc_id"], "left").drop("doc_id"))
+        return scratch.keep(lookup_join(described, votes, ["doc_id"], "left"))
 
 
 def _confident(

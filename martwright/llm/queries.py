@@ -10,7 +10,7 @@ from martwright.llm.jaccard_join import near_duplicate_groups
 from martwright.llm.line_dedup import dedup_lines
 from martwright.llm.neighbours import nearest_neighbours
 from martwright.llm.packing import cut_pieces, place_pieces
-from martwright.llm.quality import train_quality_model
+from martwright.llm.quality import score_documents
 from martwright.llm.secret_scan import BASE_RULES, find_secrets
 from martwright.llm.sharding import assign_shards
 from martwright.llm.word_cache import vocabulary_path
@@ -37,8 +37,7 @@ def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's chance of being good by each view and by both, and whether to `keep` it."""
     docs = read_table(spark, folder, "documents")
-    model = train_quality_model(docs, read_table(spark, folder, "labels"))
-    return docs.select("doc_id", model.scores().alias("scores")).select(
+    return score_documents(docs, read_table(spark, folder, "labels")).select(
         "doc_id",
         F.col("scores.content").alias("content_score"),
         F.col("scores.metadata").alias("metadata_score"),

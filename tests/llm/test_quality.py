@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.documents import read_table
 from martwright.llm.logistic import Linear, calibrated
-from martwright.llm.quality import CoTraining, train_quality_model
+from martwright.llm.quality import CoTraining, score_documents, train_quality_model
 from martwright.llm.queries import document_quality
 from tests.llm.corpus import ODD_TEXTS, with_clashes, words
 from tests.support.compare import rows
@@ -69,11 +69,14 @@ def test_odd_rows_and_labels_that_say_nothing_give_even_odds(spark):
     labels = spark.createDataFrame([(0, 1), (3, 1), (3, 1), (3, 0)], LABELS)
     model = train_quality_model(docs, labels, CoTraining(rounds=1))
     assert all(0.5 <= score < 1 for (score,) in rows(docs.select(model.scores()["combined"])))
+    from_features = score_documents(docs, labels, CoTraining(rounds=1))
+    assert rows(from_features) == rows(docs.select("doc_id", model.scores()))
 
 
 def test_no_documents_give_no_rows(spark):
     docs, labels = spark.createDataFrame([], DOCUMENTS), spark.createDataFrame([], LABELS)
     assert docs.select(train_quality_model(docs, labels).scores()).collect() == []
+    assert score_documents(docs, labels, CoTraining(rounds=1)).collect() == []
 
 
 def test_every_sample_document_is_scored(spark, sample):
