@@ -20,6 +20,7 @@ from martwright.audits.reconciliation import (
 )
 from martwright.jobs.export import store_access_export
 from martwright.jobs.incremental import channel_day_mart_incremental, order_item_mart_incremental
+from martwright.jobs.publication import mart_publication_cycle
 from martwright.jobs.quarantine import mart_type_violations
 from martwright.jobs.refresh import (
     channel_day_mart_refresh,
@@ -103,6 +104,7 @@ QUERY_GROUPS = {
         order_item_mart_refresh,
         order_item_mart_upsert,
         order_item_mart_incremental,
+        mart_publication_cycle,
         traffic_cost_mart_refresh,
         channel_day_mart_refresh,
         channel_day_mart_incremental,

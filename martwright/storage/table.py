@@ -162,6 +162,17 @@ class StoredTable:
         head = self._commits.head()
         self._commit(head, head.folders, progress)
 
+    def free_replaced(self, grace_writes: int = 0) -> None:
+        """Remove the folders that this object wrote and that the table no longer reads.
+
+        Those that the last `grace_writes` writes replaced stay, as do those of any other writer.
+        """
+        replaced = self._written.keys() - self._commits.head().folders.values()
+        self._replaced.append([self._written.pop(folder) for folder in replaced])
+        while len(self._replaced) > grace_writes:
+            for folder in self._replaced.popleft():
+                folder.remove()
+
     def publish(self, view: str) -> None:
         """Point a catalog view at the current content, for tools that read through SQL."""
         head = self._commits.head()
@@ -212,15 +223,14 @@ class StoredTable:
         required = [c.name for c in self.schema if not c.nullable and c.name not in folder_by]
 
         fresh = (self.path / "data").make_child(f"{head.number + 1:010d}")
+        # Should the write fail, its remains stay listed, and are freed like a replaced folder.
+        self._written[fresh.name] = fresh
         reject_nulls(rows, required).write.parquet(str(fresh), "append", folder_by or None)
+        del self._written[fresh.name]
         folders = self._ranges_in(fresh.name)
         self._written |= {folder: fresh / name for name, folder in folders.items()}
         return folders
 
     def _commit(self, head: Commit, folders: dict[str, str], progress: Progress | None) -> None:
         self._commits.advance(head, folders=folders, progress=progress or {})
-        replaced = self._written.keys() - folders.values()
-        self._replaced.append([self._written.pop(folder) for folder in replaced])
-        if len(self._replaced) > GRACE_WRITES:
-            for folder in self._replaced.popleft():
-                folder.remove()
+        self.free_replaced(GRACE_WRITES)
