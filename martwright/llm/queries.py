@@ -1,5 +1,7 @@
 """Each operator applied with its production settings to a folder of corpus tables."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from martwright.llm.line_dedup import dedup_lines
 from martwright.llm.neighbours import nearest_neighbours
 from martwright.llm.packing import cut_pieces, place_pieces
 from martwright.llm.quality import score_documents
-from martwright.llm.secret_scan import BASE_RULES, find_secrets
+from martwright.llm.secret_scan import BASE_RULES, FORMAT_RULES, find_secrets
 from martwright.llm.sharding import assign_shards
 from martwright.llm.word_cache import vocabulary_path
 
@@ -47,7 +49,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's secrets as `spans`, with counts and a digest for the base rules."""
+    """Every document's secrets as `spans`, with counts and a digest for the base rules.
+
+    A base span is a whole match, so that of an assignment starts at its keyword.
+    """
+    rules = [*(replace(rule, whole_match=True) for rule in BASE_RULES), *FORMAT_RULES]
     kinds = [rule.kind for rule in BASE_RULES]
 
     def of_kind(*wanted: str) -> Column:
@@ -57,7 +63,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(parts, ",")
 
-    return find_secrets(read_table(spark, folder, "documents")).select(
+    return find_secrets(read_table(spark, folder, "documents"), rules).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),

@@ -27,13 +27,15 @@ class Rule:
     """A kind of secret. Matches of `pattern` are taken from the left and do not overlap.
 
     The pattern must not match an empty text. The secret is its `group`, which has to end where
-    the match ends. A match whose secret has fewer than `min_chars` is passed over.
+    the match ends. A match whose secret has fewer than `min_chars` is passed over. With
+    `whole_match`, the span starts where the match does, and so includes a name before the secret.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_chars: int = 1
+    whole_match: bool = False
 
 
 # Assigned passwords and tokens, cloud access key ids, and long hexadecimal strings.
@@ -132,6 +134,7 @@ def _matches(rule: Rule, number: int) -> Column:
     return F.struct(
         F.lit(number).alias("rule"),
         F.lit(rule.min_chars).alias("min_chars"),
+        F.lit(rule.whole_match).alias("whole_match"),
         F.split(text, pattern).alias("between"),
         F.regexp_extract_all(text, pattern, 0).alias("matches"),
         F.regexp_extract_all(text, pattern, rule.group).alias("secrets"),
@@ -144,10 +147,13 @@ def _spans(found: Column) -> Column:
     def stride(before: Column, match: Column) -> Column:
         return F.length(before) + F.coalesce(F.length(match), F.lit(0))
 
-    def located(secret: Column, end: Column) -> Column:
-        start = (end - F.length(secret)).alias("start")
-        return F.struct(start, found["rule"].alias("rule"), end.alias("end"))
+    def width(match: Column, secret: Column) -> Column:
+        spanned = F.when(found["whole_match"], match).otherwise(secret)
+        return F.when(F.length(secret) >= found["min_chars"], F.length(spanned))
+
+    def located(chars: Column, end: Column) -> Column:
+        return F.struct((end - chars).alias("start"), found["rule"].alias("rule"), end.alias("end"))
 
     ends = running_sums(F.zip_with(found["between"], found["matches"], stride))
-    spans = F.zip_with(found["secrets"], ends, located)
-    return F.filter(spans, lambda span: span["end"] - span["start"] >= found["min_chars"])
+    spans = F.zip_with(F.zip_with(found["matches"], found["secrets"], width), ends, located)
+    return F.filter(spans, lambda span: span["start"].isNotNull())

@@ -23,9 +23,9 @@ PLAIN_RULES = [
 ]
 
 
-def by_brute_force(text):
+def by_brute_force(text, whole_match=False):
     found = (
-        (match.start(group), number, match.end(group), kind)
+        (match.start(0 if whole_match else group), number, match.end(group), kind)
         for number, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -120,9 +120,19 @@ def test_no_documents_give_no_rows(spark):
     assert find_secrets(documents(spark, [])).collect() == []
 
 
+def test_a_listed_assignment_starts_at_its_keyword_and_needs_a_long_value(spark, tmp_path):
+    texts = ['🙂 Token = "' + "ab" * 12 + '"', "password = short", "AKIA" + "X" * 16]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = ["assign:2:35,hex:11:35", "", "access:0:20"]
+    assert rows(document_secrets(spark, str(tmp_path)), "doc_id", "spans", "base_sha256") == [
+        (doc_id, spans, hashlib.sha256(spans.encode()).hexdigest())
+        for doc_id, spans in enumerate(listed)
+    ]
+
+
 def test_the_sample_is_scanned_without_python(spark, sample, capsys):
     def expected(doc_id, text):
-        spans = by_brute_force(text)
+        spans = by_brute_force(text, whole_match=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = ([span[0] for span in spans].count(kind) for kind, *_ in PLAIN_RULES)
         return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
