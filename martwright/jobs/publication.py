@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import moment
 from martwright.functions.money import total
 from martwright.jobs.refresh import item_mart_table
+from martwright.jobs.source_digests import SourceDigests, digest_sources
 from martwright.operators.unions import stack
 from martwright.plans.item_mart import order_item_mart
 from martwright.settings import RUN_DATE
 from martwright.sources import ITEM_ORDER_KEY, Source, open_sources
-from martwright.storage.workspace import materialize, new_folder
+from martwright.storage.workspace import Scratch, materialize, new_folder
 
 # The refreshes from the evening before a run date to its morning, in hours from its midnight.
 REFRESH_HOURS = (-3, 0, 3, 6, 9)
@@ -25,11 +26,16 @@ class MartPublisher:
     A publisher never has more than two copies of its own: the one that the view shows, and either
     the one before it or the one being written. Copies that an earlier program left at the target
     are counted by `stored_copies`, but are for a retention job to remove.
+
+    Its first refresh computes every row. Later ones compare all source rows by checksum, recompute
+    the items that differ, and carry the other rows over into the new copy without a shuffle.
     """
 
     def __init__(self, spark: SparkSession, target: str, view: str):
         self._spark, self._view = spark, view
         self._table = item_mart_table(spark, target)
+        self._digests = SourceDigests(self._table)
+        self._has_refreshed = False
 
     def refresh(self, source: Source, run_at: datetime) -> None:
         """Store the whole mart and repoint the view. After a failure it shows the old rows.
@@ -41,8 +47,16 @@ class MartPublisher:
         self._table.publish(self._view)
         self._table.free_replaced()
         sources = open_sources(self._spark, source, verify=True)
-        self._table.replace(order_item_mart(self._spark, sources, run_at.date()))
-        self._table.publish(self._view)
+        with Scratch(self._spark) as scratch:
+            digests, carried = scratch.keep(digest_sources(sources)), None
+            if self._has_refreshed and (found := self._digests.outdated(sources, digests, scratch)):
+                sources = found.sources
+                carried = found.valid.withColumn("updated_at", F.lit(run_at.date()))
+            computed = order_item_mart(self._spark, sources, run_at.date())
+            self._table.replace(computed, carried=carried)
+            self._table.publish(self._view)
+            self._digests.remember(digests)
+        self._has_refreshed = True
 
     def stored_copies(self) -> int:
         """How many whole or partial copies of the mart take up space, whoever wrote them."""

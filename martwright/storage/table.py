@@ -73,7 +73,7 @@ class StoredTable:
         return table
 
     def companion(
-        self, name: str, schema: StructType, key: Sequence[str], range_by: str
+        self, name: str, schema: StructType, key: Sequence[str], range_by: str | None = None
     ) -> StoredTable:
         """A table inside this one, in which the job that writes it remembers what it has seen."""
         path = f"{self.path}/_state/{name}"
@@ -118,11 +118,18 @@ class StoredTable:
         return having_keys(near, keys.select(*self.key).distinct(), self.key)
 
     def replace(
-        self, rows: DataFrame, progress: Progress | None = None, min_share: float = 0.0
+        self,
+        rows: DataFrame,
+        progress: Progress | None = None,
+        min_share: float = 0.0,
+        carried: DataFrame | None = None,
     ) -> None:
-        """Make `rows` the whole content, if they number at least `min_share` of the old rows."""
+        """Make `rows` the whole content, if they number at least `min_share` of the old rows.
+
+        `carried` are further rows, read from this table, that are copied over as they lie.
+        """
         head = self._commits.head()
-        folders = self._write(rows, head)
+        folders = self._write(rows, head, carried)
         if min_share:
             new, old = self._read(folders.values()).count(), self.read().count()
             if new < min_share * old:
@@ -210,13 +217,21 @@ class StoredTable:
         rows = self.spark.read.schema(schema).parquet(*map(self._data, folders))
         return rows.fillna("", by_columns).select(schema.names) if by_columns else rows
 
-    def _write(self, rows: DataFrame, head: Commit) -> dict[str, str]:
+    def _write(
+        self, rows: DataFrame, head: Commit, carried: DataFrame | None = None
+    ) -> dict[str, str]:
         rows, folder_by = conform(rows, self.schema), head.partition_by
         if head.range_by:
             # Rebalancing gathers a small range in one file and splits a large one over tasks.
             rows = rows.withColumn("range", F.expr(head.range_by)).hint("rebalance", "range")
             folder_by = ["range"]
-        if head.sort_by:
+        # Carried rows are sorted already, but a write into folders has to sort all rows anyway.
+        if head.sort_by and not folder_by:
+            rows = rows.sortWithinPartitions(*head.sort_by)
+        if carried is not None:
+            ranges = {"range": F.expr(head.range_by)} if head.range_by else {}
+            rows = rows.unionByName(conform(carried, self.schema).withColumns(ranges))
+        if head.sort_by and folder_by:
             rows = rows.sortWithinPartitions(*folder_by, *head.sort_by)
         # Before the sort, these checks would share a generated method with the joins that made
         # the rows, and on a wide table that method grows too long for the JVM to compile.
@@ -225,7 +240,7 @@ class StoredTable:
         fresh = (self.path / "data").make_child(f"{head.number + 1:010d}")
         # Should the write fail, its remains stay listed, and are freed like a replaced folder.
         self._written[fresh.name] = fresh
-        reject_nulls(rows, required).write.parquet(str(fresh), "append", folder_by or None)
+        reject_nulls(rows, required).write.parquet(str(fresh), "append", folder_by or None, "zstd")
         del self._written[fresh.name]
         folders = self._ranges_in(fresh.name)
         self._written |= {folder: fresh / name for name, folder in folders.items()}

@@ -1,19 +1,30 @@
 """What Spark has done so far, from the status that the session keeps in memory."""
 
+from collections import defaultdict
+
 from pyspark.sql import SparkSession
 
 
 def records_read(spark: SparkSession) -> int:
     """A running total of input records. The difference of two calls is what was read between."""
+    return _running_total(spark, "inputRecords")
+
+
+def records_shuffled(spark: SparkSession) -> int:
+    """A running total of the records that were written to shuffles."""
+    return _running_total(spark, "shuffleWriteRecords")
+
+
+def _running_total(spark: SparkSession, metric: str) -> int:
     context = spark.sparkContext._jsc.sc()
     context.listenerBus().waitUntilEmpty()
     no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
     stages = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
     while stages.hasNext():
         stage = stages.next()
-        _RECORDS_BY_STAGE[stage.stageId()] = stage.inputRecords()
-    return sum(_RECORDS_BY_STAGE.values())
+        _RECORDS_BY_STAGE[metric][stage.stageId()] = getattr(stage, metric)()
+    return sum(_RECORDS_BY_STAGE[metric].values())
 
 
 # Spark forgets old stages, so their figures are remembered here.
-_RECORDS_BY_STAGE: dict[int, int] = {}
+_RECORDS_BY_STAGE: dict[str, dict[int, int]] = defaultdict(dict)

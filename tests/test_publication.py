@@ -5,10 +5,14 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from martwright.jobs.publication import MartPublisher, mart_publication_cycle
-from tests.support.compare import rows
+from martwright.plans.item_mart import order_item_mart
+from martwright.sources import Sources
+from tests.support.compare import assert_as_defined, rows
 from tests.support.faults import stopped_at_commit
+from tests.support.metrics import records_shuffled
 
 MORNING = datetime(2022, 3, 22, 9)
 
@@ -62,3 +66,36 @@ def test_what_an_earlier_program_wrote_is_counted_and_left_alone(spark, empty, t
     for _ in range(3):
         publisher.refresh(empty, MORNING)
     assert inherited.is_dir() and publisher.stored_copies() == 3
+
+
+def test_a_later_refresh_stores_all_rows_but_shuffles_only_changed_ones(spark, shop, target):
+    for number in range(2_000):
+        shop.order(number)
+        shop.item(number + 5_000, order_id=number)
+    publisher = MartPublisher(spark, target, "carried_mart")
+    publisher.refresh(shop.deliver(), datetime(2022, 3, 21, 21))
+
+    shop.order(100, status="holded")
+    shop.item(5_500, order_id=1_500)
+    shop.item(5_700, order_id=700, is_last_edition=0)
+    shop.shipment(1, 5_900)
+    folder, before = shop.deliver(), records_shuffled(spark)
+    publisher.refresh(folder, MORNING)
+    assert records_shuffled(spark) - before < 2_000
+    assert_as_defined(spark.table("carried_mart"), folder, "order_item_mart")
+
+
+def test_a_refresh_follows_purged_rows_and_an_edited_calendar(spark, shop, target):
+    shop.order()
+    for number in (1, 100):
+        shop.item(number)
+    sources = Sources.from_folder(spark, shop.deliver())
+    items, calendar = sources.stored("order_items"), sources.stored("calendar_days")
+    purged = sources.replacing({"order_items": items.where("order_item_id = '1'")})
+    edited = purged.replacing({"calendar_days": calendar.withColumn("year", F.lit("any"))})
+
+    publisher = MartPublisher(spark, target, "corrected_mart")
+    publisher.refresh(sources, MORNING)
+    for state in (purged, edited):
+        publisher.refresh(state, MORNING)
+        assert rows(spark.table("corrected_mart")) == rows(order_item_mart(spark, state))
