@@ -6,29 +6,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.jobs.refresh import item_mart_table
+from martwright.jobs.source_digests import SourceDigests, digest_sources
 from martwright.operators.unions import stack
 from martwright.operators.versions import latest_version
 from martwright.plans.item_mart import order_item_mart
 from martwright.plans.item_mart_schema import MART_KEY, summary_columns
 from martwright.settings import PREVIOUS_RUN_DATE, RUN_DATE
 from martwright.sources import Source, open_sources
-from martwright.storage import StoredTable, new_folder
+from martwright.storage import Scratch, StoredTable, new_folder
 
 
 def load_order_item_mart(
-    spark: SparkSession, source: Source, target: str, run_date: date
+    spark: SparkSession, source: Source, target: str, run_date: date, recompute: bool = False
 ) -> StoredTable:
     """Merge one load into the table: per mart key, the row with the later `updated_at` stays.
 
     Rows whose key the load no longer has are kept, so the table remembers earlier statuses.
     Loads may be repeated and may come in any order.
+
+    A load that is later than all others computes and shuffles only the items whose source rows
+    differ from those of the newest load. For the other items it has that load's rows, with its
+    own date. After a change of logic, ask it to `recompute` them all.
     """
     table = item_mart_table(spark, target)
-    load = order_item_mart(spark, open_sources(spark, source, verify=True), run_date)
-    if not table.is_new:
-        both = stack(table.read(), load.withColumn("is_load", F.lit(True)))
-        load = latest_version(both, MART_KEY, ["updated_at", "is_load"])
-    table.replace(load)
+    sources, known = open_sources(spark, source, verify=True), SourceDigests(table)
+    stored, carried, loaded = table.read(), None, F.col("updated_at")
+    [newest] = stored.agg(F.max(loaded)).first()
+    is_latest = newest is None or newest.toordinal() < run_date.toordinal()
+
+    with Scratch(spark) as scratch:
+        digests = scratch.keep(digest_sources(sources)) if is_latest else None
+        if is_latest and not recompute and (found := known.outdated(sources, digests, scratch)):
+            renewed = F.when(loaded == F.lit(newest), F.lit(run_date)).otherwise(loaded)
+            sources, stored = found.sources, found.stale
+            carried = found.valid.withColumn("updated_at", renewed)
+        load = order_item_mart(spark, sources, run_date)
+        if not table.is_new:
+            both = stack(stored, load.withColumn("is_load", F.lit(True)))
+            load = latest_version(both, MART_KEY, ["updated_at", "is_load"])
+        table.replace(load, carried=carried)
+        if is_latest:
+            known.remember(digests)
     return table
 
 

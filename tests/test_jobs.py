@@ -19,6 +19,7 @@ from martwright.storage import StoredTable
 from martwright.storage.table import ShrunkenTableError
 from tests.support.compare import assert_as_defined, rows
 from tests.support.faults import stopped_at_commit
+from tests.support.metrics import records_shuffled
 
 LATER = "2021-07-01 12:00"
 
@@ -80,6 +81,25 @@ def test_loads_may_come_in_any_order_and_twice(spark, shop, target):
     ]
 
 
+def test_a_later_load_shuffles_only_what_changed_and_renews_the_rest(spark, shop, target):
+    for number in range(2_000):
+        shop.order(number, status="pending")
+        shop.item(number, order_id=number)
+    load_order_item_mart(spark, shop.deliver(), target, date(2021, 6, 30))
+
+    for number, day in ((1, date(2021, 7, 31)), (900, date(2021, 8, 31))):
+        shop.order(number, status="shipped", version_at=LATER)
+        folder, before = shop.deliver(), records_shuffled(spark)
+        table = load_order_item_mart(spark, folder, target, day)
+        assert records_shuffled(spark) - before < 2_000
+    assert rows(table.read().groupBy("updated_at", "status").count()) == [
+        ("2021-06-30", "pending", 1),
+        ("2021-07-31", "pending", 1),
+        ("2021-08-31", "pending", 1_998),
+        ("2021-08-31", "shipped", 2),
+    ]
+
+
 def test_an_update_rewrites_only_touched_items_and_survives_a_stop(spark, shop, target):
     cases = ("edited", "moved", "order changed", "order late", "shipped", "stale", "5000")
     for case in cases:
