@@ -1,16 +1,17 @@
 """The order-item mart as a table that is kept up item by item.
 
-An item, its order and its lines may arrive any time apart. Their newest rows are therefore kept in
+An item, its order and its lines may arrive any time apart. Their source rows are therefore kept in
 two companion tables with a folder for each range of ids, and a change reads and rewrites only the
-folders of the ids that it names.
+folders of the ids that it names. The mart's own folders are ranges of order ids, which is how its
+rows leave the join to the orders.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.operators.by_range import lie_by_range
 from martwright.operators.unions import stack
-from martwright.operators.versions import latest_version
-from martwright.plans.item_mart import mart_rows
+from martwright.plans.item_mart import mart_rows_by_range
 from martwright.plans.item_mart_changes import ITEM_TABLES
 from martwright.plans.item_mart_schema import MART_SORT, mart_schema
 from martwright.sources import ITEM_KEY, ITEM_ORDER_KEY, ORDER_KEY, Sources
@@ -18,29 +19,38 @@ from martwright.storage import Scratch, StoredTable
 from martwright.storage.ranges import id_ranges
 from martwright.storage.table import Progress
 
-# What tells records apart in the companion tables. Columns that a record lacks are null.
-_ITEM_RECORD = [*ITEM_KEY, "table", "type", "shipment_item_id", "id"]
+# What tells records apart in the companion tables. Columns that a record lacks are null. An item
+# keeps a version for each order that it has named, since its mart rows may lie with any of them.
+_ITEM_RECORD = [*ITEM_KEY, "table", "order_id", "type", "shipment_item_id", "id"]
 _ORDER_RECORD = [*ORDER_KEY, "order_item_id"]
 
+_ITEM_RANGES = id_ranges("order_item_id")
+_ORDER_RANGES = id_ranges("entity_id")
+_MART_RANGES = id_ranges("order_id")
+
 
 class LiveItemMart:
     """The mart at `target`, without a date of load. `sources` supply the calendar."""
 
     def __init__(self, spark: SparkSession, target: str, sources: Sources):
-        schema, item_ids = mart_schema(stamped=False), id_ranges("order_item_id")
+        schema = mart_schema(stamped=False)
         self.table = StoredTable.create_if_missing(
-            spark, target, schema, ITEM_KEY, sort_by=MART_SORT, range_by=item_ids
+            spark, target, schema, ITEM_KEY, sort_by=MART_SORT, range_by=_MART_RANGES
         )
         self._sources = sources
-        self._items = self.table.companion("items", _by_item(sources).schema, ITEM_KEY, item_ids)
+        self._items = self.table.companion(
+            "items", _by_item(sources).schema, ITEM_KEY, _ITEM_RANGES
+        )
         self._orders = self.table.companion(
-            "orders", _by_order(sources).schema, ORDER_KEY, id_ranges("entity_id")
+            "orders", _by_order(sources).schema, ORDER_KEY, _ORDER_RANGES
         )
 
     def rebuild(self, history: Sources, progress: Progress | None = None) -> None:
-        self._items.replace(latest_version(_by_item(history), _ITEM_RECORD))
-        self._orders.replace(latest_version(_by_order(history), _ORDER_RECORD))
-        self.table.replace(mart_rows(history), progress)
+        """Store the source rows and the mart. Superseded rows go when their key next changes."""
+        by_item, by_order = _by_item(history), _by_order(history)
+        self._items.replace(by_item, gathered=lie_by_range(by_item, _ITEM_RANGES))
+        self._orders.replace(by_order, gathered=lie_by_range(by_order, _ORDER_RANGES))
+        self.table.replace(mart_rows_by_range(history, _MART_RANGES), progress, gathered=True)
 
     def apply(self, changes: Sources, progress: Progress | None = None) -> None:
         """Exchange all mart rows of the items that new source rows touch.
@@ -56,10 +66,10 @@ class LiveItemMart:
             is_link = F.col("order_item_id").isNotNull()
             through_orders = self._orders.lookup(by_order.where(~is_link)).where(is_link)
             items = scratch.keep(self._items.lookup(stack(by_item, through_orders)))
-            their_orders = items.select(*ITEM_ORDER_KEY).toDF(*ORDER_KEY).dropna()
-            orders = self._orders.lookup(their_orders)
+            versions = items.where(F.col("order_id").isNotNull())
+            orders = self._orders.lookup(versions.select(*ITEM_ORDER_KEY).toDF(*ORDER_KEY))
             history = self._sources.untagged(items, ITEM_TABLES).untagged(orders, ["shop_orders"])
-            self.table.merge(mart_rows(history), items, progress)
+            self.table.merge(mart_rows_by_range(history, _MART_RANGES), versions, progress)
 
 
 def _by_item(sources: Sources) -> DataFrame:

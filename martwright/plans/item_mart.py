@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import local_date
 from martwright.functions.orders import storefront
+from martwright.operators.by_range import join_by_range, large_ranges
 from martwright.operators.calendar import CALENDAR_LABELS, with_calendar_labels
 from martwright.operators.skew import gather_unless_hot
-from martwright.operators.versions import latest_version
+from martwright.operators.versions import VERSION_ORDER, latest_version
 from martwright.plans.item_economics import attach_lines, fill_absent_lines, with_economics
 from martwright.plans.item_mart_schema import mart_schema
 from martwright.plans.lines import busy_items, has_line, stored_lines
 from martwright.plans.orders import items_in_force, join_orders, large_orders
 from martwright.settings import RUN_DATE, UTC_OFFSET_HOURS
-from martwright.sources import ITEM_KEY, Source, Sources, open_sources
+from martwright.sources import ITEM_KEY, ITEM_ORDER_KEY, Source, Sources, open_sources
 
 # The roles of the calendar: the date that each describes, and its labels for unknown dates.
 _CALENDAR_ROLES = {
@@ -52,8 +53,12 @@ def mart_facts(
     orders = sources.current("shop_orders").drop(
         "row_id", "version_at", "created_at", "shipment_created_at"
     )
+    return _as_facts(join_orders(with_economics(item_lines), orders, hot_orders), utc_offset_hours)
+
+
+def _as_facts(joined: DataFrame, utc_offset_hours: int) -> DataFrame:
     line_id = F.col("line_id")
-    return join_orders(with_economics(item_lines), orders, hot_orders).withColumns(
+    return joined.withColumns(
         {
             "shipment_item_id": F.when(line_id != 0, line_id.cast("string")).otherwise(""),
             "order_created_at": local_date("created_at", utc_offset_hours),
@@ -84,7 +89,31 @@ def mart_rows(
     sources: Sources, utc_offset_hours: int = UTC_OFFSET_HOURS, zero_fill: bool = False
 ) -> DataFrame:
     """Every column of the mart but the date of the load."""
-    rows = mart_facts(sources, utc_offset_hours, zero_fill)
+    return _labelled(mart_facts(sources, utc_offset_hours, zero_fill), sources)
+
+
+def mart_rows_by_range(sources: Sources, order_ranges: str) -> DataFrame:
+    """The same rows, gathered by ranges of `order_id` in the join to the orders."""
+    hot_items = busy_items(sources)
+    joined = join_by_range(
+        with_economics(keyed_item_lines(sources, hot_items)),
+        _order_fields(sources.stored("shop_orders")),
+        ITEM_ORDER_KEY,
+        order_ranges,
+        large_ranges(sources.stored("order_items"), order_ranges),
+        large_orders(sources, hot_items),
+        ["order_item_id", "line_id"],
+    )
+    return _labelled(_as_facts(joined, UTC_OFFSET_HOURS), sources)
+
+
+def _order_fields(orders: DataFrame) -> DataFrame:
+    orders = orders.drop("shipment_created_at").withColumnRenamed("entity_id", "order_id")
+    needed = {*mart_schema().names, *VERSION_ORDER}
+    return orders.select([name for name in orders.columns if name in needed])
+
+
+def _labelled(rows: DataFrame, sources: Sources) -> DataFrame:
     for role in _CALENDAR_ROLES:
         rows = with_labels(rows, sources, role)
     return rows.select(mart_schema(stamped=False).names)

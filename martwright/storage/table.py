@@ -59,8 +59,9 @@ class StoredTable:
         """Open the table, creating it empty if need be.
 
         `key` is what `merge` replaces by, and `range_by` an expression from `ranges` over its
-        columns. Readers that filter on `partition_by`, which are text columns without nulls, skip
-        whole folders; those that filter on `sort_by`, most of a file.
+        columns, or over others that are then given along with any keys. Readers that filter on
+        `partition_by`, which are text columns without nulls, skip whole folders; those that filter
+        on `sort_by`, most of a file.
         """
         if partition_by and range_by:
             raise ValueError("a table has folders either for columns or for ranges of its key")
@@ -123,13 +124,15 @@ class StoredTable:
         progress: Progress | None = None,
         min_share: float = 0.0,
         carried: DataFrame | None = None,
+        gathered: bool = False,
     ) -> None:
         """Make `rows` the whole content, if they number at least `min_share` of the old rows.
 
         `carried` are further rows, read from this table, that are copied over as they lie.
+        Rows that are `gathered` by the table's ranges already are not shuffled again.
         """
         head = self._commits.head()
-        folders = self._write(rows, head, carried)
+        folders = self._write(rows, head, carried, gathered)
         if min_share:
             new, old = self._read(folders.values()).count(), self.read().count()
             if new < min_share * old:
@@ -218,13 +221,18 @@ class StoredTable:
         return rows.fillna("", by_columns).select(schema.names) if by_columns else rows
 
     def _write(
-        self, rows: DataFrame, head: Commit, carried: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        head: Commit,
+        carried: DataFrame | None = None,
+        gathered: bool = False,
     ) -> dict[str, str]:
         rows, folder_by = conform(rows, self.schema), head.partition_by
         if head.range_by:
-            # Rebalancing gathers a small range in one file and splits a large one over tasks.
-            rows = rows.withColumn("range", F.expr(head.range_by)).hint("rebalance", "range")
-            folder_by = ["range"]
+            rows, folder_by = rows.withColumn("range", F.expr(head.range_by)), ["range"]
+            if not gathered:
+                # Rebalancing gathers a small range in one file and splits a large one over tasks.
+                rows = rows.hint("rebalance", "range")
         # Carried rows are sorted already, but a write into folders has to sort all rows anyway.
         if head.sort_by and not folder_by:
             rows = rows.sortWithinPartitions(*head.sort_by)

@@ -7,12 +7,14 @@ import pytest
 
 from martwright.catalog import QUERY_GROUPS
 from martwright.storage import StoredTable
+from martwright.streaming.item_mart import stream_order_item_mart
 from martwright.streaming.orders import stream_current_orders, stream_daily_orders
 from martwright.streaming.runner import Pace
 from martwright.streaming.shipments import stream_item_shipments
 from tests.support.compare import assert_as_defined, rows
 from tests.support.faults import stopped_at_commit
 from tests.support.messy import fill_messy
+from tests.support.metrics import records_shuffled
 
 
 @pytest.mark.parametrize("stream", QUERY_GROUPS["Streams"], ids=lambda stream: stream.__name__)
@@ -67,3 +69,28 @@ def test_a_line_waits_for_its_item_and_a_late_version_revises_the_verdict(spark,
     assert verdicts() == [(True,)]
     shop.item(created_at="2021-06-10 11:59:59")
     assert verdicts() == [(False,)]
+
+
+def test_the_first_batch_is_stored_without_shuffles_of_its_own(spark, shop, target):
+    sales = 1_000
+    for number in range(sales):
+        shop.order(number)
+        shop.item(number, order_id=number)
+    folder, before = shop.deliver(), records_shuffled(spark)
+    mart = stream_order_item_mart(spark, folder, target)
+    # An item moves to its lines and then to its order, which moves once.
+    assert records_shuffled(spark) - before < 3.5 * sales
+    assert_as_defined(mart, folder, "stream_order_item_mart")
+
+
+def test_an_item_that_moves_to_a_distant_order_leaves_no_row_behind(spark, shop, target):
+    for number in (1, 90_000):
+        shop.order(number)
+    shop.item(7, order_id=1)
+    stream_order_item_mart(spark, shop.deliver(), target)
+
+    shop.item(7, order_id=90_000)
+    folder = shop.deliver()
+    with stopped_at_commit(2, after=True):
+        stream_order_item_mart(spark, folder, target)
+    assert rows(stream_order_item_mart(spark, folder, target), "order_id") == [("90000",)]
