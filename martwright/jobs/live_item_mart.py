@@ -65,11 +65,14 @@ class LiveItemMart:
 
             is_link = F.col("order_item_id").isNotNull()
             through_orders = self._orders.lookup(by_order.where(~is_link)).where(is_link)
-            items = scratch.keep(self._items.lookup(stack(by_item, through_orders)))
+            touched = scratch.keep(stack(by_item, through_orders).select(*ITEM_KEY))
+            items = scratch.keep(self._items.lookup(touched))
             versions = items.where(F.col("order_id").isNotNull())
             orders = self._orders.lookup(versions.select(*ITEM_ORDER_KEY).toDF(*ORDER_KEY))
+            orders = scratch.keep(orders.where(~is_link))
             history = self._sources.untagged(items, ITEM_TABLES).untagged(orders, ["shop_orders"])
-            self.table.merge(mart_rows_by_range(history, _MART_RANGES), versions, progress)
+            rows = mart_rows_by_range(history, _MART_RANGES)
+            self.table.merge(rows, versions, progress, gathered=True)
 
 
 def _by_item(sources: Sources) -> DataFrame:

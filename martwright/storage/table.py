@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.operators.conform import conform, reject_nulls
-from martwright.operators.joins import having_keys, without_keys
+from martwright.operators.joins import having_keys, split_by_hash, without_keys
+from martwright.operators.sizing import reads_little
 from martwright.operators.versions import latest_version
+from martwright.settings import BROADCAST_KEYS
 from martwright.storage.commits import Commit, Commits
 from martwright.storage.files import OwnFolder, SharedPath
 
@@ -30,6 +32,9 @@ GRACE_WRITES = 8
 
 Progress = dict[str, Any]
 
+# Rows that have to be shuffled, and any others that can be written from where they are.
+_Parts = tuple[DataFrame, DataFrame | None]
+
 
 class ShrunkenTableError(RuntimeError):
     """The new content has far fewer rows than the old, as after a load that broke off."""
@@ -116,7 +121,8 @@ class StoredTable:
         """The current rows of the given keys. Only the folders of their ranges are read."""
         folders = self._commits.head().folders
         near = self._read([folders[name] for name in self._ranges_of(keys) & folders.keys()])
-        return having_keys(near, keys.select(*self.key).distinct(), self.key)
+        candidates, _ = self._split(near, keys)
+        return having_keys(candidates, keys.select(*self.key).distinct(), self.key)
 
     def replace(
         self,
@@ -146,26 +152,35 @@ class StoredTable:
         progress: Progress | None = None,
     ) -> None:
         """Exchange all rows in the ranges of `keys` for what `change` makes of them."""
-        head = self._commits.head()
-        touched = self._ranges_of(keys) & head.folders.keys()
-        written = self._write(change(self._read([head.folders[name] for name in touched])), head)
-        kept = {name: head.folders[name] for name in head.folders.keys() - touched}
-        if kept.keys() & written.keys():
-            raise ValueError("the changed rows reach beyond the ranges of the given keys")
-        self._commit(head, kept | written, progress)
+        self._rewrite(keys, lambda stored: (change(stored), None), progress)
 
-    def merge(self, rows: DataFrame, keys: DataFrame, progress: Progress | None = None) -> None:
+    def merge(
+        self,
+        rows: DataFrame,
+        keys: DataFrame,
+        progress: Progress | None = None,
+        gathered: bool = False,
+    ) -> None:
         """Exchange the stored rows of `keys` for `rows`. A key that has none of them is removed."""
 
-        def exchanged(stored: DataFrame) -> DataFrame:
-            others = without_keys(stored, keys.select(*self.key).distinct(), self.key)
-            return others.unionByName(conform(rows, self.schema))
+        def exchanged(stored: DataFrame) -> _Parts:
+            candidates, carried = self._split(stored, keys)
+            others = without_keys(candidates, keys.select(*self.key).distinct(), self.key)
+            if gathered and carried is not None:
+                return others, carried.unionByName(conform(rows, self.schema))
+            return others.unionByName(conform(rows, self.schema)), carried
 
-        self.rewrite(keys, exchanged, progress)
+        self._rewrite(keys, exchanged, progress)
 
     def keep_newest(self, versions: DataFrame, record: Sequence[str]) -> None:
         """Add versioned rows, and keep only the newest of those that agree in `record`."""
-        self.rewrite(versions, lambda stored: latest_version(stored.unionByName(versions), record))
+
+        def newest(stored: DataFrame) -> _Parts:
+            is_by_key = set(self.key) <= set(record)
+            candidates, carried = self._split(stored, versions) if is_by_key else (stored, None)
+            return latest_version(candidates.unionByName(versions), record), carried
+
+        self._rewrite(versions, newest, None)
 
     def record(self, progress: Progress) -> None:
         """Change only what is recorded beside the rows."""
@@ -197,6 +212,31 @@ class StoredTable:
         query = f"SELECT {', '.join(columns)} FROM {source}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
 
+    def _rewrite(
+        self, keys: DataFrame, change: Callable[[DataFrame], _Parts], progress: Progress | None
+    ) -> None:
+        head = self._commits.head()
+        touched = self._ranges_of(keys) & head.folders.keys()
+        rows, carried = change(self._read([head.folders[name] for name in touched]))
+        written = self._write(rows, head, carried)
+        kept = {name: head.folders[name] for name in head.folders.keys() - touched}
+        if kept.keys() & written.keys():
+            raise ValueError("the changed rows reach beyond the ranges of the given keys")
+        self._commit(head, kept | written, progress)
+
+    def _split(self, stored: DataFrame, keys: DataFrame) -> _Parts:
+        """The rows that may have one of the keys, and those that certainly have none.
+
+        All rows are of the first kind if they are few, or if the keys are too many to broadcast.
+        """
+        hashed = F.xxhash64(*self.key)
+        types = [keys.schema[name].dataType == stored.schema[name].dataType for name in self.key]
+        if not all(types) or reads_little(stored):
+            return stored, None
+        if keys.agg(F.approx_count_distinct(hashed)).first()[0] > BROADCAST_KEYS.value(self.spark):
+            return stored, None
+        return split_by_hash(stored, hashed, keys.select(hashed).distinct())
+
     def _data(self, folder: str) -> str:
         return f"{self.path}/data/{folder}"
 

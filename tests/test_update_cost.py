@@ -8,10 +8,13 @@ import pytest
 
 from martwright.catalog import QUERY_GROUPS
 from martwright.jobs.incremental import update_channel_day_mart, update_order_item_mart
+from martwright.plans.item_mart_schema import summary_columns
 from martwright.plans.order_charges import item_charge_allocation
 from martwright.reports.loyalty import multi_touch_revenue
-from martwright.settings import RUN_DATE
-from tests.support.metrics import records_read
+from martwright.settings import RUN_DATE, SMALL_TABLE_BYTES
+from tests.support.compare import assert_as_defined
+from tests.support.metrics import records_read, records_shuffled
+from tests.support.settings import overridden
 
 ORDERS = 8_000
 
@@ -46,6 +49,23 @@ def test_one_more_sale_reads_a_small_part_of_what_is_stored(spark, shop, target,
     assert 0 < records_read(spark) - before < stored / 5
 
 
+def test_changes_in_every_folder_do_not_shuffle_the_rows_beside_them(spark, shop, target):
+    for number in range(2_000):
+        shop.order(number)
+        shop.item(number, order_id=number)
+    update_order_item_mart(spark, shop.deliver(), target)
+
+    for number in range(0, 2_000, 100):
+        shop.order(number, status="holded")
+        shop.shipment(number + 1, number + 1)
+        shop.item(number + 2, order_id=number + 2, is_last_edition=0)
+    folder, before = shop.deliver(), records_shuffled(spark)
+    with overridden(spark, {SMALL_TABLE_BYTES.name: "0"}):
+        table = update_order_item_mart(spark, folder, target)
+    assert records_shuffled(spark) - before < 2_000
+    assert_as_defined(summary_columns(table.read()), folder, "order_item_mart_incremental")
+
+
 @pytest.mark.parametrize("report", [multi_touch_revenue, item_charge_allocation])
 def test_running_values_with_a_hot_key_do_not_go_back_to_the_sources(
     spark, shop, large_scale, report
